@@ -52,6 +52,10 @@ class Layout:
             item_fields={name: path for name, path in self.item_fields.items() if name in columns},
         )
 
+    def xml_paths(self) -> list[str]:
+        """The paths of all values of an XML layout, from the record down."""
+        return [*self.fields.values(), *(f"{self.items}/{path}" for path in self.item_fields.values())]
+
 
 @dataclass(frozen=True)
 class TransactionFeed:

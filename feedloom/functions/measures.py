@@ -45,6 +45,17 @@ def wall_clock(moment: datetime.date) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def whole_seconds(interval: Column) -> Column:
+def interval(length: datetime.timedelta) -> Column:
+    """A length of time as a literal."""
+    return F.expr(f"INTERVAL {length.total_seconds():.6f} SECONDS")
+
+
+def whole_seconds(elapsed: Column) -> Column:
     """The length of a non-negative interval, rounded down to seconds."""
-    return interval.cast("interval second").cast("bigint")
+    return elapsed.cast("interval second").cast("bigint")
+
+
+def as_instant(name: str) -> Column:
+    """A wall-clock column read as UTC, for watermarks, which need a zoned timestamp."""
+    since_epoch = F.col(name) - wall_clock(datetime.date(1970, 1, 1))
+    return F.timestamp_seconds(since_epoch.cast("interval second").cast("decimal(18,6)"))

@@ -43,3 +43,25 @@ def lookup_as_of(rows: DataFrame, changes: DataFrame, keys: Sequence[str], day:
     )
     answers = timeline.withColumn(value, F.last(value, ignorenulls=True).over(so_far)).where("_asked").drop("_asked")
     return lookup(rows, answers, [*keys, day])
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_side: int = 2000) -> DataFrame:
+    """An inner join for keys that may repeat on both sides. Null keys are equal.
+
+    Such a join can be small going in and huge coming out, which adaptive execution does not see. A
+    key with more than `tile_side` rows on a side is cut into tiles of about that many rows each way,
+    and the tiles are spread over all tasks. Both inputs are read twice.
+    """
+    sides = {"_left": left, "_right": right}
+    tagged = stack(rows.select(*keys, F.lit(side).alias("_side")) for side, rows in sides.items())
+    n_stripes = (F.ceil(F.count_if(F.col("_side") == side) / tile_side).alias(side) for side in sides)
+    hot_keys = tagged.groupBy(*keys).agg(*n_stripes).where("_left * _right > 1")
+    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row goes to one stripe of its own side, and to every stripe of the other."""
+        striped = lookup(rows, hot_keys, keys).fillna(1, list(sides)).withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
+        tiled = striped.withColumn(other, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other) - 1)))
+        return tiled.withColumn("_tile", F.struct(*keys, *sides)).drop(*sides).repartition(n_tasks, "_tile")
+
+    return tiles(left, "_left", "_right").join(tiles(right, "_right", "_left").drop(*keys), "_tile").drop("_tile")

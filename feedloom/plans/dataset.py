@@ -13,8 +13,9 @@ from feedloom.feeds import C_PAYMENTS, TRANSACTION_FEEDS, CsvFeed, TransactionFe
 from feedloom.model import FACT_LINE, ITEM_LINEAGE
 from feedloom.operators.joins import stack
 from feedloom.plans import customers, orders, products, transactions
-from feedloom.plans.transactions import ALL_FIELDS, FACT_FIELDS
+from feedloom.plans.transactions import ALL_FIELDS, DECIDING_FIELDS, FACT_FIELDS
 from feedloom.sources import banner_csv
+from feedloom.sources.documents import parse_json_files, parse_xml_files
 from feedloom.sources.landing import Landing
 from feedloom.sources.records import extract_records, read_records
 from feedloom.storage.warehouse import Warehouse, is_warehouse
@@ -23,13 +24,17 @@ from feedloom.storage.warehouse import Warehouse, is_warehouse
 class Dataset(ABC):
     """Derives every table from bronze rows and transaction records. Nothing runs until a table is used.
 
-    `fields` names the fields to parse out of the records. The others come back as if not delivered.
+    `fields` names the fields to parse out of the records, because Spark cannot prune them by itself.
     """
 
     @abstractmethod
     def rows(self, feed: CsvFeed) -> DataFrame:
         """A CSV feed's all-text rows."""
 
+    @abstractmethod
+    def documents(self, feed: TransactionFeed) -> DataFrame:
+        """A transaction feed's well-formed XML records or valid JSON documents, in `raw_data`."""
+
     @abstractmethod
     def records(self, feed: TransactionFeed, fields: Collection[str] = ALL_FIELDS) -> DataFrame:
         """A transaction feed's all-text records."""
@@ -60,13 +65,14 @@ class Dataset(ABC):
     ) -> DataFrame:
         return stack(transactions.line_items(self.records(feed, fields), feed) for feed in feeds)
 
-    def fact(self, feed: TransactionFeed | None = None) -> DataFrame:
-        """The fact lines of one feed or of all, with their places in the files."""
-        items = self.line_items(feeds=[feed] if feed else TRANSACTION_FEEDS)
-        return transactions.kept_items(items).select(*FACT_LINE, *ITEM_LINEAGE)
+    def fact(self, fields: Collection[str] = FACT_FIELDS, feed: TransactionFeed | None = None) -> DataFrame:
+        """The fact lines of one feed or of all: their key, total, place in the files and `fields`."""
+        items = self.line_items((*DECIDING_FIELDS, *fields), [feed] if feed else TRANSACTION_FEEDS)
+        return transactions.kept_items(items).select(_fact_columns(fields))
 
-    def transaction_totals(self, feed: TransactionFeed | None = None) -> DataFrame:
-        return transactions.totals(self.fact(feed))
+    def totals(self, fields: Collection[str] = FACT_FIELDS, feed: TransactionFeed | None = None) -> DataFrame:
+        """One row per transaction of the fact, with its total and those of `fields` that are not per item."""
+        return transactions.totals(self.fact(fields, feed))
 
 
 class LandedData(Dataset):
@@ -82,6 +88,11 @@ class LandedData(Dataset):
         """The rows in a feed's waiting files."""
         return banner_csv.feed_rows(banner_csv.parse_files(self.landing.files("csv")), feed)
 
+    def documents(self, feed: TransactionFeed) -> DataFrame:
+        files = self.landing.files(feed.file_format)
+        parsed = parse_xml_files(files, feed.layout.records) if feed.file_format == "xml" else parse_json_files(files)
+        return parsed.where("readable").drop("readable", "content")
+
     def records(self, feed: TransactionFeed, fields: Collection[str] = ALL_FIELDS) -> DataFrame:
         return read_records(self.landing.files(feed.file_format), feed.layout.only(fields))
 
@@ -95,9 +106,11 @@ class BronzeData(Dataset):
     def rows(self, feed: CsvFeed) -> DataFrame:
         return self.warehouse.raw_rows(feed).read().select(*feed.schema)
 
+    def documents(self, feed: TransactionFeed) -> DataFrame:
+        return self.warehouse.raw_transactions(feed.file_format).read().drop("ingested_at")
+
     def records(self, feed: TransactionFeed, fields: Collection[str] = ALL_FIELDS) -> DataFrame:
-        stored = self.warehouse.raw_transactions(feed.file_format).read().drop("ingested_at")
-        return extract_records(stored, feed.layout.only(fields))
+        return extract_records(self.documents(feed), feed.layout.only(fields))
 
 
 class SilverData(BronzeData):
@@ -109,9 +122,9 @@ class SilverData(BronzeData):
     def dim_products(self) -> DataFrame:
         return self.warehouse.dim_products.read()
 
-    def fact(self, feed: TransactionFeed | None = None) -> DataFrame:
+    def fact(self, fields: Collection[str] = FACT_FIELDS, feed: TransactionFeed | None = None) -> DataFrame:
         table = self.warehouse.fact.part(feed.client_source) if feed else self.warehouse.fact
-        return table.read().select(*FACT_LINE, *ITEM_LINEAGE)
+        return table.read().select(_fact_columns(fields))
 
 
 def open_dataset(spark: SparkSession, data_dir: str) -> Dataset:
@@ -126,3 +139,8 @@ def open_deliveries(spark: SparkSession, data_dir: str) -> Dataset:
     if is_warehouse(spark, data_dir):
         return BronzeData(Warehouse(spark, data_dir))
     return LandedData(Landing(spark, data_dir))
+
+
+def _fact_columns(fields: Collection[str]) -> list[str]:
+    wanted = {"client_source", *DECIDING_FIELDS, *fields}
+    return [*(name for name in FACT_LINE if name in wanted), *ITEM_LINEAGE]

@@ -24,7 +24,7 @@ from feedloom.operators.joins import stack
 from feedloom.plans import customers, products, silver, transactions
 from feedloom.runtime import cached, run_together
 from feedloom.sources.landing import FILE_SCHEMAS, Landing
-from feedloom.sources.records import read_records
+from feedloom.sources.records import opens_file, read_records
 from feedloom.storage.warehouse import Warehouse
 
 EXAMPLE_MAPPING = str(Path(__file__).with_name("example_mapping.toml"))
@@ -172,8 +172,7 @@ def _unreadable(feed: MappedFeed, records: DataFrame) -> DataFrame:
 
 def _report(warehouse: Warehouse, feed: MappedFeed, records: DataFrame) -> DataFrame:
     stored = warehouse.core_tables()["silver", feed.table].read().where(F.col("client_source") == feed.client_source)
-    is_first_of_file = F.coalesce("record_pos", F.lit(1)) == 1
-    delivered = records.select(is_first_of_file.alias("opens_file"), "readable")
+    delivered = records.select(opens_file().alias("opens_file"), "readable")
     return delivered.unionByName(stored.select(F.lit(True).alias("stored")), allowMissingColumns=True).agg(
         F.lit(feed.table).alias("table_name"),
         F.lit(feed.client_source).alias("client_source"),

@@ -14,6 +14,12 @@ from feedloom.operators.history import versions
 from feedloom.operators.joins import stack
 
 
+def tagged_rows(rows_of: Callable[[CsvFeed], DataFrame]) -> DataFrame:
+    """Both clients' catalog rows as delivered, each with its `client_source`."""
+    feeds = (A_PRODUCTS, C_PRODUCTS)
+    return stack(rows_of(feed).withColumn("client_source", F.lit(feed.client_source)) for feed in feeds)
+
+
 def conform(raw: DataFrame) -> DataFrame:
     """Clean and type catalog rows that carry a `client_source`, noting their `repairs`. Repeats stay."""
     price_text = clean("unit_price")
@@ -34,8 +40,7 @@ def conform(raw: DataFrame) -> DataFrame:
 
 def conform_all(rows_of: Callable[[CsvFeed], DataFrame]) -> DataFrame:
     """Every delivery of a product by either client."""
-    feeds = (A_PRODUCTS, C_PRODUCTS)
-    return conform(stack(rows_of(feed).withColumn("client_source", F.lit(feed.client_source)) for feed in feeds))
+    return conform(tagged_rows(rows_of))
 
 
 def first_deliveries(deliveries: DataFrame) -> DataFrame:

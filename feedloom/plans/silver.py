@@ -1,6 +1,6 @@
 """Writing the star schema, in full or by merging new deliveries into it."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,7 @@ from feedloom.operators.dedupe import require_unique_key
 from feedloom.operators.joins import lookup, stack
 from feedloom.plans import customers, transactions, validation
 from feedloom.plans.dataset import Dataset
+from feedloom.plans.transactions import FACT_FIELDS
 from feedloom.runtime import run_together
 from feedloom.sources.records import read_records
 from feedloom.storage.warehouse import Warehouse
@@ -40,7 +41,7 @@ def load_fact(
         validation.require_none(type_violations(data, feeds))
 
     def load(feed: TransactionFeed) -> None:
-        warehouse.fact.part(feed.client_source).replace(data.fact(feed))
+        warehouse.fact.part(feed.client_source).replace(data.fact(feed=feed))
 
     run_together(warehouse.spark, [partial(load, feed) for feed in feeds])
 
@@ -57,9 +58,9 @@ def merge_customers(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     return customers.with_merge_action(after, before)
 
 
-def fact_candidates(files: DataFrame, feed: TransactionFeed) -> DataFrame:
+def fact_candidates(files: DataFrame, feed: TransactionFeed, fields: Collection[str] = FACT_FIELDS) -> DataFrame:
     """The line items in some files that may enter the fact."""
-    records = read_records(files, feed.layout.only(transactions.FACT_FIELDS))
+    records = read_records(files, feed.layout.only(fields))
     return transactions.line_items(records, feed).where("eligible")
 
 

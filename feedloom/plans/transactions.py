@@ -11,16 +11,21 @@ from pyspark.sql import functions as F
 
 from feedloom.feeds import TransactionFeed
 from feedloom.functions.casts import parse_currency, parse_date, parse_money, parse_quantity
-from feedloom.functions.measures import line_amount
 from feedloom.functions.text import is_filled, or_default, valid_email, word
-from feedloom.model import FACT_KEY, FACT_LINE, ITEM_LINEAGE, MONEY_SUM, best_copy_first
+from feedloom.model import FACT_KEY, FACT_LINE, ITEM_LINEAGE, best_copy_first
 from feedloom.operators.dedupe import keep_first
 from feedloom.sources.records import count_items
 
+# Groups of fields to parse. The deciding ones tell which copy of a line is kept, and a header needs
+# one item field so that its items can be counted.
+DECIDING_FIELDS = ("transaction_id", "sku", "total_amount")
+HEADER_FIELDS = (*DECIDING_FIELDS, "order_id", "customer_key", "order_date", "payment_method")
 CUSTOMER_FIELDS = ("first_name", "last_name", "customer_name", "email")
 FACT_FIELDS = tuple(name for name in FACT_LINE if name != "client_source")
 ALL_FIELDS = (*FACT_FIELDS, *CUSTOMER_FIELDS, "description")
 
+_HEADER_COLUMNS = ("order_id", "customer_key", "order_date", "currency", "payment_method", "total_amount")
+
 # The repair rule that each default counts under.
 _DEFAULT_RULES = {
     "default_order": "order_id",
@@ -97,7 +102,7 @@ def line_items(records: DataFrame, feed: TransactionFeed) -> DataFrame:
             "unit_price": F.abs("signed_unit_price"),
             "total_amount": F.abs("signed_total"),
             "client_source": F.lit(feed.client_source),
-            "eligible": F.isnotnull("transaction_id") if feed.require_id else F.lit(True),
+            "eligible": may_enter_fact(feed),
             "repairs": repairs,
         }
     ).select(
@@ -113,42 +118,27 @@ def line_items(records: DataFrame, feed: TransactionFeed) -> DataFrame:
     )
 
 
+def may_enter_fact(feed: TransactionFeed) -> Column:
+    """Whether a record has an id, or needs none."""
+    return F.isnotnull("transaction_id") if feed.require_id else F.lit(True)
+
+
 def kept_items(items: DataFrame) -> DataFrame:
     """The line items that make up the fact: the best copy of each source, transaction and SKU."""
     return keep_first(items.where("eligible"), FACT_KEY, best_copy_first())
 
 
-def totals(fact: DataFrame) -> DataFrame:
-    """One row per transaction, whose total is counted once and compared with the sum of its lines.
+def totals(fact: DataFrame, *measures: Column) -> DataFrame:
+    """One row per identified transaction, with its header columns and any `measures` of its lines.
 
-    The fact repeats the total on every line, and lines can come from different copies, so the header
-    is that of the lead line: the one with the greatest total, then the least SKU.
+    The fact repeats the total on every line, so it must never be summed there. Lines can come from
+    different copies, and the header is that of the lead line: greatest total, then least SKU.
     """
-    header = F.struct("order_id", "customer_key", "order_date", "currency", "payment_method", "total_amount")
+    header = F.struct(*(name for name in _HEADER_COLUMNS if name in fact.columns))
     lead_first = F.struct(F.isnull("total_amount"), -F.col("total_amount"), F.isnull("sku"), "sku")
-    amount = line_amount()
-    grouped = (
-        fact.where(is_filled("transaction_id"))
-        .groupBy("client_source", "transaction_id")
-        .agg(
-            F.min_by(header, lead_first).alias("lead"),
-            F.count("*").alias("n_lines"),
-            F.when(F.count(amount) == F.count("*"), F.sum(amount)).alias("line_total"),
-        )
-    )
-    difference = (F.col("lead.total_amount") - F.col("line_total")).cast(MONEY_SUM)
-    status = (
-        F.when(difference == 0, "balanced").when(difference > 0, "over").when(difference < 0, "under").otherwise("unknown")
-    )
-    return grouped.select(
-        "client_source",
-        "transaction_id",
-        "lead.*",
-        "n_lines",
-        "line_total",
-        difference.alias("difference"),
-        status.alias("status"),
-    )
+    keys = ["client_source", "transaction_id"]
+    grouped = fact.where(is_filled("transaction_id")).groupBy(*keys).agg(F.min_by(header, lead_first).alias("lead"), *measures)
+    return grouped.select(*("lead.*" if name == "lead" else name for name in grouped.columns))
 
 
 def _defaulted(feed: TransactionFeed, name: str) -> Column:

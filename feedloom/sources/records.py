@@ -57,11 +57,15 @@ def count_items() -> Column:
     return F.coalesce(F.array_size("items"), F.lit(0))
 
 
+def opens_file() -> Column:
+    """True on exactly one row of each file, so that files can be counted without a distinct."""
+    return F.coalesce("record_pos", F.lit(1)) == 1
+
+
 def _xml_records(bronze: DataFrame, layout: Layout) -> DataFrame:
-    paths = [*layout.fields.values(), *(f"{layout.items}/{path}" for path in layout.item_fields.values())]
     text, record = F.col("raw_data"), F.col(_RECORD)
     readable = F.when(F.col("record_pos").isNotNull(), text.isNotNull() & xml_text.is_well_formed(record))
-    parsed = with_column_once(bronze, _RECORD, xml_text.parse_xml(text, paths))
+    parsed = with_column_once(bronze, _RECORD, xml_text.parse_xml(text, layout.xml_paths()))
     return parsed.withColumns({"readable": readable, **_values(layout, xml_text.value_at, xml_text.elements_at)})
 
 
