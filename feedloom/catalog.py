@@ -1,4 +1,4 @@
-"""The jobs by name. A job is a public function of a job module, taking a session and a folder."""
+"""The jobs and streams by name. A job is a public function of a job module, taking a session and a folder."""
 
 import inspect
 from collections.abc import Callable
@@ -12,6 +12,7 @@ from feedloom.quality import jobs as quality
 from feedloom.reports import jobs as reports
 from feedloom.sources import jobs as sources
 from feedloom.steps import fields, nested, reading, rows
+from feedloom.streaming import alerts, health, loads, revenue, settlement
 from feedloom.streaming import jobs as streaming
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -21,6 +22,16 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
 
+STREAMS = {
+    "csv_load": loads.start_csv_load,
+    "fact_load": loads.start_fact_load,
+    "customer_load": loads.start_customer_load,
+    "feed_health": health.start_feed_health,
+    "daily_revenue": revenue.start_daily_revenue,
+    "duplicate_alerts": alerts.start_duplicate_alerts,
+    "order_settlement": settlement.start_order_settlement,
+}
+
 
 def purpose(name: str) -> str:
     """What a job is for, in one line."""

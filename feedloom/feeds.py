@@ -71,6 +71,8 @@ class TransactionFeed:
         return self.layout.file_format
 
 
+BUILT_IN_CLIENTS = ("A", "C")
+
 # The seven CSV feeds and their columns, in delivery order.
 PRODUCT_COLUMNS = ("sku", "product_name", "category", "unit_price", "currency", "is_active")
 A_CUSTOMERS = CsvFeed(

@@ -41,7 +41,8 @@ def split_fields(record: Column) -> Column:
 def field_value(fields: Column, index: Column | int, null_tokens: Collection[str] = NULL_TOKENS) -> Column:
     """The unquoted field at `index`, from 0; null if there is none or it is a null token."""
     raw = F.get(fields, index)
-    unquoted = F.replace(F.regexp_replace(raw, _ENCLOSED, "$1"), F.lit('""'), F.lit('"'))
+    enclosed = F.replace(F.regexp_extract(raw, _ENCLOSED, 1), F.lit('""'), F.lit('"'))
+    unquoted = F.concat(enclosed, F.regexp_replace(raw, _ENCLOSED, ""))
     return tokens_to_null(F.when(raw.startswith('"'), unquoted).otherwise(raw), null_tokens)
 
 

@@ -10,16 +10,24 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRING = r'"(?:[^"\\\n]++|\\[^\n]?)*+"?'
-_UP_TO_COMMENT = rf'\G((?:[^"/]++|{_STRING}|/(?!/))*+)//[^\n]*+'
+from feedloom.functions.text import is_banner
 
+_STRING = r'"(?:[^"\\]++|\\.?)*+"?'
+_UP_TO_COMMENT = rf'(?s)\A(?:[^"/]++|{_STRING}|/(?!/))*+'
 
-def strip_comments(text: Column) -> Column:
-    """Cut each line at its first `//` outside a string, so that URLs survive.
 
-    Strings honour backslash escapes, and an unclosed one ends with its line.
+def strip_comment(line: Column) -> Column:
+    """Cut a line at its first `//` outside a string, so that URLs survive.
+
+    Strings honour backslash escapes, and an unclosed one ends with the line.
     """
-    return F.regexp_replace(text, _UP_TO_COMMENT, "$1")
+    return F.when(line.contains("//"), F.regexp_extract(line, _UP_TO_COMMENT, 0)).otherwise(line)
+
+
+def without_framing(content: Column) -> Column:
+    """A delivered file without its banners and comments. Blank lines and CRs are JSON white space."""
+    lines = F.transform(F.split(content, "\n"), lambda line: F.when(~is_banner(line), strip_comment(line)))
+    return F.array_join(lines, "\n")
 
 
 def parse_enclosed(text: Column) -> Column:

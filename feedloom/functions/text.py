@@ -18,8 +18,6 @@ EMAIL_PATTERN = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
 
 ASCII_WHITE_SPACE = " \t\n\r\f\v"
 
-_FRAMING_LINE = rf"\n(?:(?:{START_BANNER}|{END_BANNER})[^\n]*+| *+)(?![^\n])"
-
 
 def blank_to_null(value: Column | str) -> Column:
     """Null for the empty string."""
@@ -89,16 +87,15 @@ def is_usable_key(key: Column) -> Column:
 
 def split_lines(content: Column) -> Column:
     """The lines of a text. They end at LF or CRLF, and a final line end opens no further line."""
-    pieces = F.split(_with_lf(content), "\n")
-    n_line_ends = F.octet_length(content) - F.octet_length(F.replace(content, F.lit("\n")))
+    pieces = _pieces(content)
     unterminated = (content != "") & ~content.endswith("\n")
-    return F.slice(pieces, 1, n_line_ends + unterminated.cast("int"))
+    return F.slice(pieces, 1, F.size(pieces) - 1 + unterminated.cast("int"))
 
 
 def file_body(content: Column) -> Column:
-    """A file without its banners and blank lines, each remaining line preceded by LF."""
-    return F.regexp_replace(F.concat(F.lit("\n"), _with_lf(content)), _FRAMING_LINE, "")
+    """A file without its banners and blank lines, the remaining ones separated by LF."""
+    return F.array_join(F.filter(_pieces(content), lambda line: ~(is_banner(line) | is_blank(line))), "\n")
 
 
-def _with_lf(content: Column) -> Column:
-    return F.replace(content, F.lit("\r\n"), F.lit("\n"))
+def _pieces(content: Column) -> Column:
+    return F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n")

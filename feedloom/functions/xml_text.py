@@ -23,25 +23,33 @@ _OPTIONS = {
     "attributePrefix": _ATTRIBUTE,
     "ignoreSurroundingSpaces": "false",
 }
-# The second branch passes over an unclosed comment once instead of searching again from each opening.
-_COMMENT = r"(?s)<!--.*?-->|(<!--.*)"
+# The second branch keeps an unclosed comment, passing over it once instead of from each later opening.
+_COMMENT = r"(?s)<!--(?:.*?-->|(?<=(<!--))(.*))"
 
 
 def split_records(content: Column, tag: str) -> Column:
     """The text of each `tag` record in a delivered file, outside banners and comments.
 
     Records are found by their tags alone, so a missing or broken root loses none. A record without
-    an end tag stops where the next one starts and does not take its neighbour down with it.
+    an end tag stops where the next one starts and does not take its neighbour down with it. The
+    patterns that scan text open with a literal, which lets the matcher skip ahead.
     """
     name = re.escape(tag)
-    attributes = r"(?:\s[^<>]*)?"
-    start, end = rf"{name}{attributes}/?>", rf"/{name}\s*>"
-    record = rf"<{name}{attributes}/>|<{start}(?:[^<]++|<(?!{start}|{end}))*+(?:<{end})?"
-    return F.regexp_extract_all(F.regexp_replace(file_body(content), _COMMENT, "$1"), F.lit(record), 0)
 
+    def record(rest: Column) -> Column:
+        to_end_tag = F.regexp_replace(rest, rf"(?s)</{name}(\s*>).*", f"</{tag}$1")
+        empty_element = F.regexp_substr(rest, F.lit(r"\A[^<>]*/>"))
+        return F.concat(F.lit(f"<{tag}"), F.coalesce(empty_element, to_end_tag))
 
-def parse_xml(text: Column, paths: Iterable[str] = ()) -> Column:
-    """Parse one element, keeping what lies on the given paths below it for `value_at` and `elements_at`."""
+    pieces = F.split(F.regexp_replace(file_body(content), _COMMENT, "$1$2"), rf"<{name}(?=(?:\s[^<>]*)?/?>)")
+    return F.transform(F.filter(pieces, lambda _, index: index > 0), record)
+
+
+def parse_xml(text: Column, paths: Iterable[str] = (), case_sensitive_session: bool = False) -> Column:
+    """Parse one element, keeping what lies on the given paths below it for `value_at` and `elements_at`.
+
+    Names are case-sensitive. That costs a further pass over the text unless the session is too.
+    """
     tree: dict = {}
     names: set[str] = set()
     for path in paths:
@@ -50,7 +58,9 @@ def parse_xml(text: Column, paths: Iterable[str] = ()) -> Column:
         node = tree
         for step in steps if steps[-1].startswith(_ATTRIBUTE) else [*steps, _TEXT]:
             node = node.setdefault(step, {})
-    return F.from_xml(_hide_other_cases(text, names) if names else text, _struct_type({**tree, _ERROR: {}}), _OPTIONS)
+    if names and not case_sensitive_session:
+        text = _hide_other_cases(text, names)
+    return F.from_xml(text, _struct_type({**tree, _ERROR: {}}), _OPTIONS)
 
 
 def is_well_formed(parsed: Column) -> Column:

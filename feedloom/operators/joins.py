@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.runtime import materialize
@@ -50,18 +50,25 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_side
 
     Such a join can be small going in and huge coming out, which adaptive execution does not see. A
     key with more than `tile_side` rows on a side is cut into tiles of about that many rows each way,
-    and the tiles are spread over all tasks. Both inputs are read twice.
+    and the tiles are dealt out to the tasks in turn. Both inputs are read twice.
     """
-    sides = {"_left": left, "_right": right}
-    tagged = stack(rows.select(*keys, F.lit(side).alias("_side")) for side, rows in sides.items())
-    n_stripes = (F.ceil(F.count_if(F.col("_side") == side) / tile_side).alias(side) for side in sides)
-    hot_keys = tagged.groupBy(*keys).agg(*n_stripes).where("_left * _right > 1")
+    tagged = left.selectExpr(*keys, "true AS _is_left").union(right.selectExpr(*keys, "false"))
+    grids = tagged.groupBy(*keys).agg(
+        F.ceil(F.count_if("_is_left") / tile_side).alias("_height"),
+        F.ceil(F.count_if(~F.col("_is_left")) / tile_side).alias("_width"),
+    )
+    hot_keys = grids.where("_height * _width > 1")
+    height, width = (F.coalesce(name, F.lit(1)) for name in ("_height", "_width"))
     n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
-        """Each row goes to one stripe of its own side, and to every stripe of the other."""
-        striped = lookup(rows, hot_keys, keys).fillna(1, list(sides)).withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
-        tiled = striped.withColumn(other, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other) - 1)))
-        return tiled.withColumn("_tile", F.struct(*keys, *sides)).drop(*sides).repartition(n_tasks, "_tile")
-
-    return tiles(left, "_left", "_right").join(tiles(right, "_right", "_left").drop(*keys), "_tile").drop("_tile")
+    def dealt(rows: DataFrame, tiles: Column) -> DataFrame:
+        tiled = lookup(rows, hot_keys, keys).select(*rows.columns, F.explode(tiles).alias("_tile"))
+        task = F.pmod(F.hash(*keys) + F.col("_tile"), n_tasks).cast("int")
+        return tiled.withColumns({"_keys": F.struct(*keys), "_task": task}).repartitionById(n_tasks, "_task")
+
+    # Tiles are numbered row by row. A left row goes to one row of tiles, and a right row to one column.
+    row, column = F.pmod(F.xxhash64(*left.columns), height), F.pmod(F.xxhash64(*right.columns), width)
+    across = dealt(left, F.sequence(row * width, (row + 1) * width - 1))
+    down = dealt(right, F.sequence(column, height * width - 1, width)).drop(*keys)
+    place = ["_task", "_keys", "_tile"]
+    return across.join(down, place).drop(*place)

@@ -42,6 +42,13 @@ def medallion_full_load(
     return medallion.control_totals(warehouse)
 
 
+def medallion_incremental_load(spark: SparkSession, landing_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take only the files that are new through bronze into the star schema, and report control totals."""
+    warehouse = Warehouse(spark, output_dir)
+    medallion.incremental_load(Landing(spark, landing_dir), warehouse)
+    return medallion.control_totals(warehouse)
+
+
 def load_bronze_csv(spark: SparkSession, landing_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load new CSV files by position into the seven all-text bronze tables, quarantining bad lines."""
     return _load_csv(Landing(spark, landing_dir), Warehouse(spark, output_dir), by_header=False)
@@ -98,12 +105,14 @@ def customers_c(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the customer dimension of both clients, one row per key."""
-    return silver.write_customers(Warehouse(spark, output_dir), open_deliveries(spark, data_dir).dim_customers())
+    table = Warehouse(spark, output_dir).dim_customers
+    return silver.renew_dimension(table, open_deliveries(spark, data_dir).dim_customers())
 
 
 def dim_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the product dimension of both clients, one row per SKU, with repaired prices."""
-    return silver.write_products(Warehouse(spark, output_dir), open_deliveries(spark, data_dir).dim_products())
+    table = Warehouse(spark, output_dir).dim_products
+    return silver.renew_dimension(table, open_deliveries(spark, data_dir).dim_products())
 
 
 def silver_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -155,7 +164,7 @@ def merge_customers(spark: SparkSession, landing_dir: str, output_dir: str | Non
     """Upsert the waiting customer files into the stored dimension, which is built first if there is none."""
     data, warehouse = LandedData(Landing(spark, landing_dir)), Warehouse(spark, output_dir)
     if not warehouse.dim_customers.labels():
-        silver.write_customers(warehouse, data.dim_customers())
+        silver.renew_dimension(warehouse.dim_customers, data.dim_customers())
     return silver.merge_customers(warehouse, customers.conform_all(data.file_rows))
 
 
@@ -168,10 +177,10 @@ def merge_facts(
     """
     landing, warehouse = Landing(spark, landing_dir), Warehouse(spark, output_dir)
     _start_fact(landing.before(cutoff), warehouse)
-    before, later = warehouse.fact.read(), landing.since(cutoff)
+    later = landing.since(cutoff)
     merges = [partial(silver.merge_fact_by_month, warehouse, later.files(f.file_format), f) for f in TRANSACTION_FEEDS]
     run_together(spark, merges)
-    return silver.with_merge_action(warehouse.fact.read(), before)
+    return silver.with_merge_action(warehouse.fact.read(), stack(part.baseline() for part in warehouse.fact.parts()))
 
 
 def reload_source(

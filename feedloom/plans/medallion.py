@@ -1,18 +1,21 @@
 """The whole load: landed files to bronze, stored bronze to silver, and control totals."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.feeds import TRANSACTION_FEEDS, TransactionFeed
 from feedloom.functions.measures import sum_money, sum_or_zero
 from feedloom.model import MONEY_SUM, conform
 from feedloom.operators.joins import stack
-from feedloom.plans import silver
-from feedloom.plans.bronze import CsvLoader, JsonLoader, XmlLoader
+from feedloom.plans import silver, transactions, validation
+from feedloom.plans.bronze import BulkCsvLoader, CsvLoader, JsonLoader, XmlLoader
 from feedloom.plans.dataset import BronzeData
 from feedloom.runtime import run_together
 from feedloom.sources.landing import Landing
+from feedloom.sources.records import extract_records
 from feedloom.storage.warehouse import Warehouse
 
 CONTROL_TOTALS = {
@@ -25,30 +28,44 @@ CONTROL_TOTALS = {
     "sum_quantity": "bigint",
 }
 
+# A write to the fact is labelled with the version of bronze that it has caught up with.
+_UP_TO_BRONZE = "bronze-"
+
 
 def full_load(landing: Landing, warehouse: Warehouse, strict: bool = False) -> None:
     """Rebuild the warehouse from everything that has landed.
 
     Bronze starts afresh, while each silver table keeps its old rows until the new ones are complete.
-    After a stop, run the load again.
+    With `strict`, a value that does not fit the fact stops the load before silver is touched. After a
+    stop, run the load again.
     """
     warehouse.reset(["bronze"])
-    loaders = [CsvLoader(warehouse, handover=landing), XmlLoader(warehouse), JsonLoader(warehouse)]
-    run_together(warehouse.spark, [partial(loader.load, landing.files(loader.file_format)) for loader in loaders])
-    build_silver(warehouse, strict)
+    load_bronze(landing, warehouse)
+    if strict:
+        validation.require_none(silver.type_violations(BronzeData(warehouse)))
+    _write_silver(warehouse, _rebuild_fact)
 
 
-def build_silver(warehouse: Warehouse, strict: bool = False) -> None:
-    """Rewrite both dimensions and the fact from the stored bronze."""
-    bronze = BronzeData(warehouse)
-    run_together(
-        warehouse.spark,
-        [
-            lambda: silver.load_fact(warehouse, bronze, strict=strict),
-            lambda: silver.write_customers(warehouse, bronze.dim_customers()),
-            lambda: silver.write_products(warehouse, bronze.dim_products()),
-        ],
-    )
+def incremental_load(landing: Landing, warehouse: Warehouse) -> None:
+    """Bring the warehouse to where a full load would, reading only the files that are new.
+
+    Their lines are merged into the fact. The dimensions, which are far smaller, are rebuilt from bronze.
+    """
+    warehouse.create()
+    load_bronze(landing, warehouse)
+    _write_silver(warehouse, _extend_fact)
+
+
+def load_bronze(landing: Landing, warehouse: Warehouse) -> None:
+    """Add the files of every format that bronze does not have yet."""
+
+    def load_csv() -> None:
+        CsvLoader(warehouse, handover=landing).load(landing.files("csv"))
+        if (lines := landing.bulk_lines()) is not None:
+            BulkCsvLoader(warehouse, handover=landing).load(lines)
+
+    documents = (partial(loader(warehouse).load, landing.files(loader.file_format)) for loader in (XmlLoader, JsonLoader))
+    run_together(warehouse.spark, [load_csv, *documents])
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
@@ -72,3 +89,27 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
         return conform(totals.withColumns(absent), CONTROL_TOTALS)
 
     return stack(measure(layer, name, table.read()) for (layer, name), table in warehouse.core_tables().items())
+
+
+def _write_silver(warehouse: Warehouse, write_fact: Callable[[Warehouse, TransactionFeed], None]) -> None:
+    bronze = BronzeData(warehouse)
+    writes = [
+        *(partial(write_fact, warehouse, feed) for feed in TRANSACTION_FEEDS),
+        lambda: silver.renew_dimension(warehouse.dim_customers, bronze.dim_customers()),
+        lambda: silver.renew_dimension(warehouse.dim_products, bronze.dim_products()),
+    ]
+    run_together(warehouse.spark, writes)
+
+
+def _rebuild_fact(warehouse: Warehouse, feed: TransactionFeed) -> None:
+    label = f"{_UP_TO_BRONZE}{warehouse.raw_transactions(feed.file_format).version()}"
+    warehouse.fact.part(feed.client_source).replace(BronzeData(warehouse).fact(feed=feed), label)
+
+
+def _extend_fact(warehouse: Warehouse, feed: TransactionFeed) -> None:
+    raw, fact = warehouse.raw_transactions(feed.file_format), warehouse.fact.part(feed.client_source)
+    versions = (label.removeprefix(_UP_TO_BRONZE) for label in fact.labels() if label.startswith(_UP_TO_BRONZE))
+    merged, latest = max(map(int, versions), default=0), raw.version()
+    if latest > merged:
+        records = extract_records(raw.written_after(merged), feed.layout.only(transactions.FACT_FIELDS))
+        fact.upsert(transactions.line_items(records, feed).where("eligible"), f"{_UP_TO_BRONZE}{latest}")

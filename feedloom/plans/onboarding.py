@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.errors import MappingError
-from feedloom.feeds import Layout, TransactionFeed
+from feedloom.feeds import BUILT_IN_CLIENTS, Layout, TransactionFeed
 from feedloom.functions.casts import parse_boolean
 from feedloom.functions.text import clean, is_usable_key, or_default, valid_email, word
-from feedloom.model import DEFAULTS, client_of
+from feedloom.model import DEFAULTS
 from feedloom.operators.joins import stack
 from feedloom.plans import customers, products, silver, transactions
 from feedloom.runtime import cached, run_together
@@ -59,6 +59,8 @@ def read_mapping(path: str) -> list[MappedFeed]:
     client = declared.get("client", "")
     if not re.fullmatch(r"[A-Z0-9_]+", client):
         raise MappingError("`client` must be a name of capital letters, digits and underscores.")
+    if client in BUILT_IN_CLIENTS:
+        raise MappingError(f"There already is a client {client}.")
     feeds = [_declared_feed(client, **feed) for feed in declared.get("feeds", [])]
     if not feeds or len({(feed.table, feed.client_source) for feed in feeds}) < len(feeds):
         raise MappingError("Declare at least one feed, and at most one per table and format.")
@@ -136,14 +138,12 @@ def _load_customers(warehouse: Warehouse, parsed: Sequence[tuple[MappedFeed, Dat
             "is_active": parse_boolean(F.col("is_active")),
         }
     )
-    rows = _beside_other_clients(warehouse.dim_customers.read(), customers.dimension(typed), parsed[0][0])
-    silver.write_customers(warehouse, rows, "onboarding")
+    silver.renew_dimension(warehouse.dim_customers, customers.dimension(typed), {feed.client for feed, _ in parsed})
 
 
 def _load_products(warehouse: Warehouse, parsed: Sequence[tuple[MappedFeed, DataFrame]]) -> None:
     typed = products.conform(stack(_cleaned(*pair) for pair in parsed))
-    rows = _beside_other_clients(warehouse.dim_products.read(), products.dimension(typed), parsed[0][0])
-    silver.write_products(warehouse, rows, "onboarding")
+    silver.renew_dimension(warehouse.dim_products, products.dimension(typed), {feed.client for feed, _ in parsed})
 
 
 def _load_transactions(warehouse: Warehouse, parsed: Sequence[tuple[MappedFeed, DataFrame]]) -> None:
@@ -159,13 +159,6 @@ _LOADS: dict[str, Callable] = {
 }
 
 
-def _beside_other_clients(stored: DataFrame, rows: DataFrame, feed: MappedFeed) -> DataFrame:
-    """The dimension with this client's rows renewed. A key that another client holds stays theirs."""
-    key = MAPPABLE_COLUMNS[feed.table][0]
-    others = stored.where(~client_of().eqNullSafe(feed.client))
-    return others.unionByName(rows.join(others, key, "left_anti"))
-
-
 def _unreadable(feed: MappedFeed, records: DataFrame) -> DataFrame:
     return records.where(~F.col("readable")).select(F.lit(feed.table).alias("table_name"), "file_name", "record_pos")
 

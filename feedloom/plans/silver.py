@@ -6,9 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.feeds import TRANSACTION_FEEDS, TransactionFeed
+from feedloom.feeds import BUILT_IN_CLIENTS, TRANSACTION_FEEDS, TransactionFeed
 from feedloom.functions.measures import month_of, wall_clock
-from feedloom.model import FACT_KEY, FACT_LINE
+from feedloom.model import FACT_KEY, FACT_LINE, client_of
 from feedloom.operators.dedupe import require_unique_key
 from feedloom.operators.joins import lookup, stack
 from feedloom.plans import customers, transactions, validation
@@ -16,17 +16,21 @@ from feedloom.plans.dataset import Dataset
 from feedloom.plans.transactions import FACT_FIELDS
 from feedloom.runtime import run_together
 from feedloom.sources.records import read_records
+from feedloom.storage.tables import Table
 from feedloom.storage.warehouse import Warehouse
 
 
-def write_customers(warehouse: Warehouse, rows: DataFrame, label: str = "load") -> DataFrame:
-    """Replace the customer dimension, unless a key is missing or repeated. Returns it as stored."""
-    return warehouse.dim_customers.replace(rows, label, partial(require_unique_key, key="customer_key"))
+def write_dimension(table: Table, rows: DataFrame, label: str) -> DataFrame:
+    """Replace a dimension, unless its first column, the key, is null or repeated. Returns it as stored."""
+    return table.replace(rows, label, partial(require_unique_key, key=next(iter(table.schema))))
 
 
-def write_products(warehouse: Warehouse, rows: DataFrame, label: str = "load") -> DataFrame:
-    """Replace the product dimension, unless a SKU is missing or repeated. Returns it as stored."""
-    return warehouse.dim_products.replace(rows, label, partial(require_unique_key, key="sku"))
+def renew_dimension(table: Table, rows: DataFrame, clients: Collection[str] = BUILT_IN_CLIENTS) -> DataFrame:
+    """`write_dimension` for the rows of some clients. Other clients keep their rows, and so their keys."""
+    if table.labels():
+        others = table.read().where(~client_of().isin(*clients))
+        rows = others.unionByName(rows.join(others, next(iter(table.schema)), "left_anti"))
+    return write_dimension(table, rows, "load")
 
 
 def load_fact(
@@ -54,7 +58,7 @@ def type_violations(data: Dataset, feeds: Sequence[TransactionFeed] = TRANSACTIO
 def merge_customers(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     """Upsert conformed deliveries into the stored dimension. Returns it with each row's `merge_action`."""
     before = warehouse.dim_customers.read()
-    after = write_customers(warehouse, customers.apply_changes(before, deliveries), "merge")
+    after = write_dimension(warehouse.dim_customers, customers.apply_changes(before, deliveries), "merge")
     return customers.with_merge_action(after, before)
 
 

@@ -68,8 +68,10 @@ def with_header(records: DataFrame, feed: TransactionFeed) -> DataFrame:
 
 def explode_items(records: DataFrame) -> DataFrame:
     """One all-text row per item of each readable record, with `item_pos` and the record's columns."""
-    items = records.where("readable").select("*", F.posexplode("items").alias("item_pos", "item"))
-    return items.select("*", "item.*").drop("readable", "items", "item").withColumn("item_pos", F.col("item_pos") + 1)
+    # Before an inner explode Catalyst would test the array for emptiness, building it twice more.
+    items = records.where("readable").select("*", F.posexplode_outer("items").alias("index", "item"))
+    numbered = items.where("index IS NOT NULL").selectExpr("*", "index + 1 AS item_pos", "item.*")
+    return numbered.drop("readable", "items", "index", "item")
 
 
 def line_items(records: DataFrame, feed: TransactionFeed) -> DataFrame:

@@ -115,11 +115,11 @@ def infer_missing_customers(spark: SparkSession, data_dir: str, output_dir: str
     """Add the customers known only from transactions to the stored dimension, and return those added."""
     data, warehouse = open_dataset(spark, data_dir), Warehouse(spark, output_dir)
     if not warehouse.dim_customers.labels():
-        silver.write_customers(warehouse, data.dim_customers())
+        silver.renew_dimension(warehouse.dim_customers, data.dim_customers())
     known = warehouse.dim_customers.read()
     headers = data.headers(("customer_key", *CUSTOMER_FIELDS))
     missing = materialize(integrity.missing_customers(data.fact(["customer_key"]), headers, known))
-    silver.write_customers(warehouse, integrity.with_inferred(known, missing), "inferred")
+    silver.write_dimension(warehouse.dim_customers, integrity.with_inferred(known, missing), "inferred")
     return missing
 
 

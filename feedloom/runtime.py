@@ -15,6 +15,8 @@ from feedloom.storage import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_LEAST_PARTITION_BYTES = 4 * 1024 * 1024
+
 _checkpoint_lock = threading.Lock()
 
 
@@ -49,11 +51,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold `rows` on the executors while several actions use them. Lost blocks are recomputed."""
+    """Hold `rows` on the executors while several actions use them. Lost blocks are recomputed.
+
+    Their size is then known, so a small batch is handed on in few partitions and leaves few files.
+    """
     rows.persist()
     try:
         rows.write.format("noop").mode("append").save()
-        yield rows
+        n_bytes = rows.select("*")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        yield rows.coalesce(min(n_bytes // _LEAST_PARTITION_BYTES + 1, 2**31 - 1))
     finally:
         rows.unpersist()
 

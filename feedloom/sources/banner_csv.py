@@ -16,7 +16,7 @@ POSITIONAL_COLUMNS = [f"c{number + 1}" for number in range(max(len(feed.columns)
 
 def expected_columns() -> Column:
     """The business columns of a file's `feed`; null for a feed that is not declared."""
-    return F.coalesce(*(F.when(F.col("feed") == feed.name, F.lit(list(feed.columns))) for feed in CSV_FEEDS))
+    return F.split(F.coalesce(*(F.when(F.col("feed") == feed.name, ",".join(feed.columns)) for feed in CSV_FEEDS)), ",")
 
 
 def delivered_columns(header_line: int = CSV_HEADER_LINE) -> Column:
@@ -50,40 +50,35 @@ def with_header_positions(files: DataFrame, wanted: Column, header_line: int = C
 
 
 def parse_files(files: DataFrame, by_header: bool = False) -> DataFrame:
-    """`parse_lines` for whole files, with the `reason` for whatever is not readable.
+    """One row per line of each file, with a readable row's values in c1, c2 and so on, and the `reason`
+    and `raw_text` of an unreadable one.
 
     A file that cannot be loaded at all is one unreadable row with line number 0. With `by_header`,
-    `feed_rows` takes fields from where the header names them, not from their declared positions.
+    values come from where the header names the feed's columns, not from their declared positions.
     """
     content = F.col("content")
-    refusal = F.when(content.isNull(), "damaged_file").when(expected_columns().isNull(), "unknown_feed")
-    refused = F.col("reason").isNotNull()
-    files = (with_header_positions(files, expected_columns()) if by_header else files).withColumn("reason", refusal)
-    lines = explode_lines(files, F.when(refused, F.array(content)).otherwise(split_lines(content)))
-    return parse_lines(lines).withColumns(
-        {
-            "line_num": F.when(refused, 0).otherwise(F.col("line_num")),
-            "line_text": F.when(refused | ~F.col("readable"), F.col("line_text")),
-            "readable": F.when(refused, False).otherwise(F.col("readable")),
-            "reason": F.coalesce("reason", F.when(~F.col("readable"), "bad_quote")),
-        }
-    )
+    refusal = F.when(content.isNull(), "damaged_file").otherwise(_feed_refusal())
+    files = (with_header_positions(files, expected_columns()) if by_header else files).withColumn("refusal", refusal)
+    accepted = F.isnull("refusal")
+    lines = explode_lines(files, F.when(accepted, split_lines(content)).otherwise(F.array(content)))
+    return _with_values(lines.withColumn("line_num", F.when(accepted, F.col("line_num")).otherwise(0)), by_header)
+
+
+def parse_bulk(lines: DataFrame) -> DataFrame:
+    """`parse_files`, by position, for files that come as numbered lines. An unknown feed is refused line by line."""
+    return _with_values(lines.withColumn("refusal", _feed_refusal()), by_header=False)
 
 
 def feed_rows(parsed: DataFrame, feed: CsvFeed) -> DataFrame:
     """One feed's readable rows under its column names. Short rows are padded and long ones cut."""
-    by_header = "positions" in parsed.columns
-    values = (
-        field_value(F.col("fields"), F.get("positions", index) if by_header else index).alias(name)
-        for index, name in enumerate(feed.columns)
-    )
-    return parsed.where(F.col("readable") & (F.col("feed") == feed.name)).select(*values, *ROW_LINEAGE)
+    named = (f"{position} AS {name}" for position, name in zip(POSITIONAL_COLUMNS, feed.columns))
+    return parsed.where(f"readable AND feed = '{feed.name}'").selectExpr(*named, *ROW_LINEAGE)
 
 
 def rejects(parsed: DataFrame) -> DataFrame:
     """The lines and files that `parse_files` could not read, for the quarantine."""
     return parsed.where(~F.col("readable")).selectExpr(
-        "'csv' AS file_format", "file_name", "line_num AS reject_pos", "reason", "line_text AS raw_text"
+        "'csv' AS file_format", "file_name", "line_num AS reject_pos", "reason", "raw_text"
     )
 
 
@@ -96,3 +91,25 @@ def stack_by_position(rows_of: Callable[[CsvFeed], DataFrame], feeds: Sequence[C
         return rows_of(feed).selectExpr(f"'{feed.name}' AS feed", *ROW_LINEAGE, *renamed)
 
     return stack(map(positional, feeds))
+
+
+def _feed_refusal() -> Column:
+    return F.when(~F.col("feed").isin([feed.name for feed in CSV_FEEDS]), "unknown_feed")
+
+
+def _with_values(lines: DataFrame, by_header: bool) -> DataFrame:
+    refused, readable = F.isnotnull("refusal"), F.col("readable")
+    values = (
+        field_value(F.col("fields"), F.get("positions", index) if by_header else index).alias(name)
+        for index, name in enumerate(POSITIONAL_COLUMNS)
+    )
+    return parse_lines(lines).select(
+        "feed",
+        "file_name",
+        "line_num",
+        "landed_at",
+        *values,
+        F.when(refused, False).otherwise(readable).alias("readable"),
+        F.coalesce("refusal", F.when(~readable, "bad_quote")).alias("reason"),
+        F.when(refused | ~readable, F.col("line_text")).alias("raw_text"),
+    )

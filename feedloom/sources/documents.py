@@ -4,12 +4,14 @@ Both parsers mark each row as `readable` or not and keep a row for every file, s
 account for all it was given. `readable` is null where an XML file has no record.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.feeds import Layout
 from feedloom.functions import json_text, xml_text
-from feedloom.functions.text import ASCII_WHITE_SPACE, file_body
+from feedloom.functions.text import ASCII_WHITE_SPACE
 from feedloom.runtime import with_column_once
 
 
@@ -27,6 +29,12 @@ def split_xml(files: DataFrame, tag: str) -> DataFrame:
     return records.drop("content").withColumns({"record_pos": F.col("record_pos") + 1, "raw_data": trimmed})
 
 
+def with_xml_element(rows: DataFrame, text: str, paths: Iterable[str], name: str) -> DataFrame:
+    """Add the column `text` as a parsed element, with what lies on the given paths."""
+    case_sensitive = rows.sparkSession.conf.get("spark.sql.caseSensitive") == "true"
+    return with_column_once(rows, name, xml_text.parse_xml(F.col(text), paths, case_sensitive))
+
+
 def is_readable_xml(text: Column) -> Column:
     """Whether a record has a text that is well-formed on its own."""
     return text.isNotNull() & xml_text.is_well_formed(xml_text.parse_xml(text))
@@ -62,7 +70,7 @@ def parse_json_files(files: DataFrame) -> DataFrame:
 
     Only files that are not `readable` keep their `content`.
     """
-    cleaned = files.withColumn("_text", json_text.strip_comments(file_body(F.col("content"))))
+    cleaned = files.withColumn("_text", json_text.without_framing(F.col("content")))
     readable = F.col("raw_data").isNotNull()
     parsed = with_json_document(cleaned, "_text").drop("_text")
     return parsed.withColumns({"readable": readable, "content": F.when(~readable, F.col("content"))})

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from feedloom.operators.joins import lookup
 from feedloom.storage import filesystem
 
+# By default a stream ignores files dated a week before its newest, but deliveries come months late.
+NO_FILE_IS_TOO_OLD = {"maxFileAge": "36500d"}
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -24,12 +27,12 @@ def read_files(spark: SparkSession, path: str, base: str | None = None) -> DataF
 
 def stream_files(spark: SparkSession, path: str, base: str | None = None, **options: str) -> DataFrame:
     """`read_files` as a stream of the non-empty files that are or will be in the folder."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**NO_FILE_IS_TOO_OLD)
     return _as_landed(reader.options(recursiveFileLookup="true", **options).load(path), base or path)
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """`file_name`, `line_num` and `line_text` for files too large to be read whole.
+def read_numbered_lines(spark: SparkSession, path: str, base: str | None = None) -> DataFrame:
+    """`file_name`, `landed_at`, `line_num` and `line_text` for files too large to be read whole.
 
     A plain file is read by many tasks. A first pass counts the lines of each block, which gives the
     second the number that the block starts at. Compressed files are recognised by extension here.
@@ -37,6 +40,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
         F.monotonically_increasing_id().alias("read_order"),
         F.regexp_replace("value", r"\r\z", "").alias("line_text"),
     )
@@ -44,7 +48,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     offsets = lines.groupBy("uri", "block").count().select("uri", "block", (so_far - F.col("count")).alias("offset"))
     in_block = F.row_number().over(Window.partitionBy("uri", "block").orderBy("read_order"))
     return lookup(lines.withColumn("in_block", in_block), offsets, ["uri", "block"]).select(
-        _relative(spark, _path_of(F.col("uri")), _folder_of(spark, path)).alias("file_name"),
+        _relative(spark, _path_of(F.col("uri")), base or _folder_of(spark, path)).alias("file_name"),
+        "landed_at",
         (F.col("offset") + F.col("in_block")).alias("line_num"),
         "line_text",
     )
@@ -61,7 +66,7 @@ def _as_landed(scan: DataFrame, base: str) -> DataFrame:
 def _listed_paths(scan: DataFrame) -> DataFrame:
     """The listing that Spark made to plan the scan, handed over inside the JVM."""
     spark = scan.sparkSession
-    uris = getattr(spark._jvm, "java.util.Arrays").asList(scan._jdf.inputFiles())
+    uris = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
     strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
     listing = DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark)
     return listing.select(_path_of(F.col("value")).alias("path"))

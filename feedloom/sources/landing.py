@@ -4,6 +4,7 @@ Each kind of input may be a folder of files, or a Parquet table with one row per
 which many millions of small files are best kept. The table is used if both exist.
 
     csv/<feed>/...   or  csv_files.parquet       banner-wrapped CSV
+    bulk/<feed>/...                              the same, in files too large for one task
     xml/...          or  xml_files.parquet       client A's transactions
     json/...         or  json_files.parquet      client C's transactions
     uploads/...      or  plain_uploads.parquet   side deliveries in the standard formats
@@ -62,6 +63,13 @@ class Landing:
             files = no_rows(self.spark, FILE_SCHEMAS[file_format])
         return files.where(self._visible)
 
+    def bulk_lines(self) -> DataFrame | None:
+        """The numbered lines of the bulk CSV files, with their `feed`; None without such a folder."""
+        if not filesystem.exists(self.spark, f"{self.root}/bulk"):
+            return None
+        lines = folders.read_numbered_lines(self.spark, f"{self.root}/bulk", self.root)
+        return lines.withColumn("feed", _feed_of_file()).where(self._visible)
+
     def uploads(self) -> DataFrame:
         """The side deliveries as stored bytes, one row per file."""
         if self.has_table("plain_uploads"):
@@ -100,19 +108,20 @@ class Landing:
         return self.spark.read.schema(ddl(schema)).parquet(self.table_path(name))
 
     def _stream_table(self, name: str, schema: Schema, options: dict[str, str]) -> DataFrame:
-        return self.spark.readStream.schema(ddl(schema)).options(**options).parquet(self.table_path(name))
+        reader = self.spark.readStream.schema(ddl(schema)).options(**folders.NO_FILE_IS_TOO_OLD)
+        return reader.options(**options).parquet(self.table_path(name))
 
     def _packed_files(self, name: str, schema: Schema) -> DataFrame:
         """Parsing costs far more per byte than scanning, so a table too small to give every core a
         full split is dealt out first. A larger one is parsed where it is read."""
         files = self._table(name, schema)
-        small = _FULL_SPLIT_BYTES * self.spark.sparkContext.defaultParallelism
-        return deal_out(files) if filesystem.total_bytes(self.spark, self.table_path(name)) < small else files
+        n_cores = self.spark.sparkContext.defaultParallelism
+        is_small = filesystem.total_bytes(self.spark, self.table_path(name)) < n_cores * _FULL_SPLIT_BYTES
+        return files.repartition(n_cores, "file_name") if is_small else files
 
 
-def deal_out(files: DataFrame) -> DataFrame:
-    """Spread a limited amount of files over all cores."""
-    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_name")
+def _feed_of_file() -> Column:
+    return F.regexp_extract("file_name", r"\A[^/]+/([^/]+)/", 1)
 
 
 def _as_text(files: DataFrame, file_format: str) -> DataFrame:
@@ -120,7 +129,7 @@ def _as_text(files: DataFrame, file_format: str) -> DataFrame:
     described = files.withColumns(
         {
             "content": decode_utf8(decompress(F.col("content"))),
-            "feed": F.regexp_extract("file_name", r"\Acsv/([^/]+)/", 1),
+            "feed": _feed_of_file(),
             "sender_id": F.regexp_extract("file_name", r"/sender=([0-9]+)/", 1).try_cast("bigint"),
         }
     )

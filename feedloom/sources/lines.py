@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.json_text import strip_comments
+from feedloom.functions.json_text import strip_comment
 from feedloom.functions.text import blank_to_null, is_banner, is_blank, split_lines
 
 _LINES_PER_CHUNK = 4096
@@ -32,7 +32,7 @@ def reassemble(lines: DataFrame) -> DataFrame:
     line = F.col("line_text")
     kept_text = (
         F.when(is_banner(line), None)
-        .when(F.col("file_name").startswith("json/"), strip_comments(line))
+        .when(F.col("file_name").startswith("json/"), strip_comment(line))
         .when(~is_blank(line), line)
     )
     chunks = (

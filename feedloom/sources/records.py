@@ -65,7 +65,7 @@ def opens_file() -> Column:
 def _xml_records(bronze: DataFrame, layout: Layout) -> DataFrame:
     text, record = F.col("raw_data"), F.col(_RECORD)
     readable = F.when(F.col("record_pos").isNotNull(), text.isNotNull() & xml_text.is_well_formed(record))
-    parsed = with_column_once(bronze, _RECORD, xml_text.parse_xml(text, layout.xml_paths()))
+    parsed = documents.with_xml_element(bronze, "raw_data", layout.xml_paths(), _RECORD)
     return parsed.withColumns({"readable": readable, **_values(layout, xml_text.value_at, xml_text.elements_at)})
 
 

@@ -12,10 +12,9 @@ from pyspark.sql.types import StringType
 from feedloom.feeds import Layout
 from feedloom.functions import csv_text, xml_text
 from feedloom.functions.binary import decode_utf8, decompress, is_gzip
-from feedloom.runtime import with_column_once
-from feedloom.sources.documents import with_json_document
+from feedloom.sources.documents import with_json_document, with_xml_element
 
-REPLACEMENT_CHARACTER = "�"
+REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
 
 def inventory(files: DataFrame) -> DataFrame:
@@ -69,7 +68,7 @@ def xml_documents(files: DataFrame, root: str) -> DataFrame:
             parser.XmlDeclHandler, parser.StartElementHandler = note_declaration, note_root
             try:
                 parser.Parse(content, True)
-                return content.decode(seen["encoding"]).removeprefix("﻿") if seen["root"] == root else None
+                return content.decode(seen["encoding"]).removeprefix("\N{BYTE ORDER MARK}") if seen["root"] == root else None
             except (expat.ExpatError, LookupError, ValueError):
                 return None
 
@@ -81,9 +80,8 @@ def xml_documents(files: DataFrame, root: str) -> DataFrame:
 def xml_rows(documents: DataFrame, root_fields: Mapping[str, str], layout: Layout) -> DataFrame:
     """One row per record under the root of each `document`, with the root's fields and `n_items`."""
     record_paths = (f"{layout.records}/{path}" for path in [*layout.fields.values(), layout.items])
-    parsed = xml_text.parse_xml(F.col("document"), [*root_fields.values(), *record_paths])
     root, record = F.col("root"), F.col("record")
-    records = with_column_once(documents, "root", parsed).select(
+    records = with_xml_element(documents, "document", [*root_fields.values(), *record_paths], "root").select(
         "file_name",
         *(xml_text.value_at(root, path).alias(name) for name, path in root_fields.items()),
         xml_text.elements_at(root, layout.records).alias("records"),

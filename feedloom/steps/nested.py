@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.feeds import A_TRANSACTIONS, C_TRANSACTIONS, TransactionFeed
-from feedloom.functions.json_text import strip_comments, typed_at
+from feedloom.functions.json_text import strip_comment, typed_at
 from feedloom.model import ITEM_LINEAGE, MONEY
 from feedloom.plans.dataset import open_dataset
 from feedloom.plans.transactions import explode_items
@@ -20,7 +20,7 @@ _RECORD_PLACE = ("file_name", "record_pos")
 def strip_line_comments(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Cut the `//` comments from every line of the JSON files, leaving those inside strings."""
     numbered = lines.number_lines(Landing(spark, landing_dir).files("json").select("file_name", "content"))
-    return numbered.withColumn("value", strip_comments(F.col("line_text")))
+    return numbered.withColumn("value", strip_comment(F.col("line_text")))
 
 
 def parse_xml_column(spark: SparkSession, landing_dir: str) -> DataFrame:

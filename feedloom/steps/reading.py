@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedloom.feeds import A_ORDERS, C_ORDERS, C_PAYMENTS, CSV_FEEDS
 from feedloom.functions.binary import decode_utf8, decompress
 from feedloom.functions.csv_text import field_value
-from feedloom.functions.text import is_banner, is_blank, tokens_to_null
+from feedloom.functions.text import is_banner, is_blank, split_lines, tokens_to_null
 from feedloom.model import ORDERS, ROW_LINEAGE
 from feedloom.plans import medallion, orders
 from feedloom.plans.dataset import open_dataset
@@ -37,7 +37,9 @@ def drop_blank_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def read_banner_csv(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Split the rows after each CSV file's banner and header into unquoted fields, one per result row."""
-    rows = _parsed_csv(spark, landing_dir).select("*", F.posexplode("fields").alias("index", "quoted"))
+    files = Landing(spark, landing_dir).files("csv").where(banner_csv.expected_columns().isNotNull())
+    lines = banner_csv.parse_lines(banner_csv.explode_lines(files, split_lines(F.col("content"))))
+    rows = lines.select("*", F.posexplode_outer("fields").alias("index", "quoted")).where("index IS NOT NULL")
     delivered = field_value(F.col("fields"), F.col("index"), null_tokens=())
     return rows.select("file_name", "line_num", (F.col("index") + 1).alias("field_pos"), delivered.alias("delivered"))
 

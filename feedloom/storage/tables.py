@@ -58,6 +58,18 @@ class Table:
         """The table as it is now. Later writes do not change the result."""
         return self._scan(self._live_writes())
 
+    def baseline(self) -> DataFrame:
+        """The table as it was last replaced, before any batch was added."""
+        return self._scan([write for write in self._writes_since_replaced()[:1] if write.is_full])
+
+    def version(self) -> int:
+        """A number that grows with every finished write; 0 before the first."""
+        return max((write.number for write in self._finished_writes()), default=0)
+
+    def written_after(self, version: int) -> DataFrame:
+        """The table's rows that were written after it had that `version`."""
+        return self._scan([write for write in self._live_writes() if write.number > version])
+
     def replace(self, rows: DataFrame, label: str = "load", check: Check | None = None) -> DataFrame:
         """Make `rows` the whole table and return them as stored.
 
@@ -72,11 +84,7 @@ class Table:
 
     def labels(self) -> set[str]:
         """The labels of the writes whose rows make up the table; none if it was never written."""
-        labels: set[str] = set()
-        for write in self._finished_writes():
-            starts_afresh = write.is_full and write.label != _FOLD
-            labels = {write.label} if starts_afresh else labels | {write.label}
-        return labels
+        return {write.label for write in self._writes_since_replaced()}
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded and abandoned writes, for whoever manages retention to expire."""
@@ -110,6 +118,11 @@ class Table:
         markers = filesystem.matching(self.spark, f"{self.path}/[0-9]*-*-*/{MARKER}")
         return [_Write.at(marker.removesuffix(f"/{MARKER}")) for marker in markers]
 
+    def _writes_since_replaced(self) -> list[_Write]:
+        writes = self._finished_writes()
+        replacements = (index for index, write in enumerate(writes) if write.is_full and write.label != _FOLD)
+        return writes[max(replacements, default=0) :]
+
     def _live_writes(self) -> list[_Write]:
         full, batches = [], {}
         for write in self._finished_writes():
@@ -173,9 +186,6 @@ class PartitionedTable:
         parts = self.parts() or [self.part("empty")]
         return reduce(DataFrame.unionByName, (part.read() for part in parts))
 
-    def unused_folders(self) -> list[str]:
-        return [folder for part in self.parts() for folder in part.unused_folders()]
-
 
 def folder_name(name: str) -> str:
     """`name`, if it is safe as one step of a path."""

@@ -10,7 +10,7 @@ from feedloom import model
 from feedloom.feeds import CSV_FEEDS, CsvFeed
 from feedloom.runtime import run_together, scratch_folder
 from feedloom.storage import filesystem
-from feedloom.storage.tables import Check, KeyedTable, PartitionedTable, Table
+from feedloom.storage.tables import MARKER, Check, KeyedTable, PartitionedTable, Table
 
 LAYERS = ("bronze", "silver")
 
@@ -104,7 +104,13 @@ class Warehouse:
         for (_, name), table in self.core_tables().items():
             table.read().createOrReplaceTempView(name)
 
+    def unused_folders(self) -> list[str]:
+        """The `Table.unused_folders` of every table, core or not."""
+        markers = (filesystem.matching(self.spark, self.path(f"{table}/*-*/{MARKER}")) for table in ("*/*", "*/*/*"))
+        paths = sorted({marker.rsplit("/", 2)[0] for found in markers for marker in found})
+        return [folder for path in paths for folder in Table(self.spark, path, {}).unused_folders()]
+
 
 def is_warehouse(spark: SparkSession, root: str) -> bool:
-    """Whether a load has laid out both layers under `root`."""
-    return all(filesystem.exists(spark, f"{root}/{layer}") for layer in LAYERS)
+    """Whether anything has been loaded under `root`."""
+    return any(filesystem.exists(spark, f"{root}/{layer}") for layer in LAYERS)

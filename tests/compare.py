@@ -1,5 +1,6 @@
 """Comparing Spark's results with plain Python values and with the library's DuckDB SQL."""
 
+import threading
 from collections import Counter
 from collections.abc import Iterable
 from functools import cache
@@ -14,6 +15,8 @@ LOAD_TIMES = ("ingested_at", "processed_at")
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
+_database_lock = threading.Lock()
+
 
 def bag(rows: DataFrame | Iterable) -> Counter:
     """Rows as a multiset of tuples, with floats rounded."""
@@ -29,9 +32,10 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
 
 def sql_result(landing_dir: str, name: str) -> duckdb.DuckDBPyRelation:
     """The result of one of the library's SQL files on a landing area that no longer changes."""
-    database = _database(landing_dir)
-    for table, select in definitions(name).items():
-        database.execute(f"CREATE TABLE IF NOT EXISTS {table} AS {select}")
+    with _database_lock:
+        database = _database(landing_dir).cursor()
+        for table, select in definitions(name).items():
+            database.execute(f"CREATE TABLE IF NOT EXISTS {table} AS {select}")
     return database.table(name)
 
 

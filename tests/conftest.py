@@ -6,6 +6,8 @@ from hypothesis import settings
 
 from feedloom.session import local_session
 from feedloom.storage.warehouse import Warehouse
+from tests import awkward
+from tests.deliveries import land
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -34,6 +36,12 @@ def large_sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    """A landing area made of edge cases."""
+    return land(tmp_path_factory.mktemp("awkward"), awkward.tables())
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
