@@ -37,6 +37,6 @@ def learned_customer_linkage(spark: SparkSession, data_dir: str, output_dir: str
     """
     warehouse = Warehouse(spark, output_dir)
     accounts = linkage.with_features(linkage.account_profiles(open_dataset(spark, data_dir).customer_deliveries()))
-    model = linkage.fit(linkage.count_agreements(accounts))
+    model = linkage.fit(linkage.count_agreements(linkage.without_crowds(accounts)))
     links = warehouse.publish("silver/customer_links", linkage.link(accounts, model))
     return warehouse.publish("silver/golden_customers", linkage.golden_records(accounts, links))

@@ -13,7 +13,7 @@ features. The work is linear in the number of accounts, however many share a val
 import math
 from collections import Counter
 from dataclasses import astuple, dataclass
-from itertools import combinations
+from itertools import combinations, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +37,9 @@ PATTERNS = [
 # How a pair agrees: its features, each with the chance that an unrelated account shares the value.
 Agreement = tuple[tuple[str, float], ...]
 
+# A suffix after a comma, and anything that is not a letter.
+_NOT_NAME = r",.*|[^\p{L}\p{M}]"
+_CROWD = 50
 _PRIOR_PAIRS = 20
 _MAX_ITERATIONS = 200
 
@@ -85,16 +88,30 @@ def account_profiles(deliveries: DataFrame) -> DataFrame:
 def with_features(profiles: DataFrame) -> DataFrame:
     """Add each feature, and beside it the chance that another account shares its value by accident.
 
-    Frequencies are rounded to powers of two, which bounds the number of distinct agreements.
+    The chance is null for a value that no other account has.
     """
-    first, last = (blank_to_null(F.regexp_replace(F.lower(name), r",.*|[^\p{L}\p{M}]", "")) for name in ATTRIBUTES[:2])
+    first, last = (blank_to_null(F.regexp_replace(F.lower(name), _NOT_NAME, "")) for name in ATTRIBUTES[:2])
     mailbox = F.regexp_replace(F.lower("email"), r"\+[^@]*", "")
-    accounts = materialize(profiles.withColumns(dict(zip(FEATURES, (F.left(first, F.lit(1)), first, last, mailbox)))))
-    n_accounts, featured = max(accounts.count(), 1), accounts
+    values = (F.left(first, F.lit(1)), first, last, mailbox)
+    accounts = materialize(profiles.withColumns(dict(zip(FEATURES, values))))
+    chances = materialize(_chances(accounts))
     for feature in FEATURES:
-        chance = (F.pow(2.0, F.round(F.log2(F.count("*")))) / n_accounts).alias(f"{feature}_chance")
-        featured = lookup(featured, accounts.where(F.isnotnull(feature)).groupBy(feature).agg(chance), [feature])
-    return materialize(featured)
+        own = chances.where(F.col("feature") == feature)
+        accounts = lookup(accounts, own.selectExpr(f"value AS {feature}", f"chance AS {feature}_chance"), [feature])
+    return materialize(accounts)
+
+
+def without_crowds(accounts: DataFrame) -> DataFrame:
+    """The accounts to learn from: those whose full name and mailbox are not a crowd's.
+
+    Thousands of guests agree on first and last name at once, which the model could explain only by
+    taking them for one person. They are scored afterwards like everyone else.
+    """
+    kept = accounts
+    for features in (["first", "last"], ["mailbox"]):
+        crowds = accounts.dropna(subset=features).groupBy(*features).count().where(F.col("count") >= _CROWD)
+        kept = lookup(kept, crowds, features, "left_anti")
+    return materialize(kept)
 
 
 def count_agreements(accounts: DataFrame) -> dict[Agreement, int]:
@@ -143,15 +160,17 @@ def link(accounts: DataFrame, model: LinkageModel, threshold: float = 0.9) -> Da
 
     Further agreement only adds evidence, so a whole group is linked once its pattern reaches `threshold`.
     """
-    probabilities = (
-        F.when(F.col("pattern") == number, model.match_probability({f: F.get("chances", i) for i, f in enumerate(pattern)}))
-        for number, pattern in enumerate(PATTERNS)
-    )
-    likely = (
-        _memberships(accounts)
-        .select("customer_key", F.struct("pattern", "values").alias("evidence"), F.coalesce(*probabilities).alias("probability"))
-        .where(F.col("probability") >= threshold)
+
+    def probability(number: int, pattern: tuple[str, ...]) -> Column:
+        chances = {feature: F.get("chances", index) for index, feature in enumerate(pattern)}
+        return F.when(F.col("pattern") == number, model.match_probability(chances))
+
+    scored = _memberships(accounts).select(
+        "customer_key",
+        F.struct("pattern", "values").alias("evidence"),
+        F.coalesce(*starmap(probability, enumerate(PATTERNS))).alias("probability"),
     )
+    likely = scored.where(F.col("probability") >= threshold)
     shared = lookup(likely, likely.groupBy("evidence").count().where("count > 1"), ["evidence"], "left_semi")
     links = shared.unionByName(accounts.select("customer_key"), allowMissingColumns=True)
     linked = with_component(links, "customer_key", "evidence", "person_key")
@@ -175,8 +194,24 @@ def _latest_known(recency: Column) -> list[Column]:
     return [F.max_by(name, F.when(F.col(name).cast("string") != "", recency)).alias(name) for name in ATTRIBUTES]
 
 
+def _chances(accounts: DataFrame) -> DataFrame:
+    """The `chance` of each `feature` and shared `value`.
+
+    Frequencies are rounded to powers of two, which bounds the number of distinct agreements. A value
+    that occurs just twice is often one person's, so its own count says little. It gets the Good-Turing
+    estimate instead, which asks how often values of that feature occur a third time.
+    """
+    count = F.col("count")
+    values = accounts.unpivot([], list(FEATURES), "feature", "value").where("value IS NOT NULL")
+    shared = values.groupBy("feature", "value").count().where(count > 1)
+    if_twice = F.least((3 * F.count_if(count == 3) + 1) / (F.count_if(count == 2) + 1), F.lit(2.0))
+    estimated = lookup(shared, shared.groupBy("feature").agg(if_twice.alias("if_twice")), ["feature"])
+    frequency = F.when(count == 2, F.col("if_twice")).otherwise(F.pow(2.0, F.round(F.log2(count))))
+    return estimated.select("feature", "value", (frequency / max(accounts.count(), 1)).alias("chance"))
+
+
 def _memberships(accounts: DataFrame) -> DataFrame:
-    """One row per account and pattern for which it has every feature: the `values` and their `chances`."""
+    """One row per account and pattern whose every value it shares with someone: the `values` and their `chances`."""
     memberships = (
         F.struct(
             F.lit(number).alias("pattern"),
@@ -185,7 +220,7 @@ def _memberships(accounts: DataFrame) -> DataFrame:
         )
         for number, pattern in enumerate(PATTERNS)
     )
-    return accounts.select("customer_key", F.inline(F.array(*memberships))).where(F.forall("values", F.isnotnull))
+    return accounts.select("customer_key", F.inline(F.array(*memberships))).where(F.forall("chances", F.isnotnull))
 
 
 def _expected_pairs(model: LinkageModel, agreements: dict[Agreement, int]) -> tuple[Counter, Counter]:
