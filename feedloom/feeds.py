@@ -38,10 +38,10 @@ class Layout:
 
     file_format: str
     records: str = ""
-    fields: Mapping[str, str] = field(default_factory=dict)
+    fields: Mapping[str, str] = field(default_factory=dict, hash=False)
     items: str = ""
-    item_fields: Mapping[str, str] = field(default_factory=dict)
-    null_tokens: Collection[str] = ()
+    item_fields: Mapping[str, str] = field(default_factory=dict, hash=False)
+    null_tokens: Collection[str] = field(default=(), hash=False)
     header_line: int = CSV_HEADER_LINE
 
     def only(self, columns: Collection[str]) -> "Layout":
@@ -64,7 +64,7 @@ class TransactionFeed:
     client_source: str
     layout: Layout
     require_id: bool = True
-    defaults: Mapping[str, str] = field(default_factory=DEFAULTS.copy)
+    defaults: Mapping[str, str] = field(default_factory=DEFAULTS.copy, hash=False)
 
     @property
     def file_format(self) -> str:

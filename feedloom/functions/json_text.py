@@ -5,11 +5,11 @@ numbers through a double on their way to text.
 """
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedloom.functions.once import let
 from feedloom.functions.text import is_banner
 
 _STRING = r'"(?:[^"\\]++|\\.?)*+"?'
@@ -30,19 +30,22 @@ def without_framing(content: Column) -> Column:
     return F.array_join(lines, "\n")
 
 
-def parse_enclosed(text: Column) -> Column:
-    """First step of strict parsing: the variant of `[text, hash of text]`, or null.
+def parse_strictly(text: Column) -> Column:
+    """The document if `text` is exactly one strict JSON value with no repeated key; else null.
 
-    Spark stops reading after the first JSON value and would accept `{} junk`. Inside the array, the
-    hash is found in second place only if exactly one value came before it.
+    Spark stops reading after the first JSON value and would accept `{} junk`. So `[text, hash of text]`
+    is parsed instead: the hash is found in second place only if exactly one value came before it.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
 
+    def parse(body: Column) -> Column:
+        seal = F.xxhash64(body)
 
-def enclosed_document(enclosed: Column, text: Column) -> Column:
-    """Second step: the document if `text` is one strict JSON value with no repeated key; else null."""
-    intact = F.try_variant_get(enclosed, "$[1]", "bigint") == F.xxhash64(text)
-    return F.when(intact, F.try_variant_get(enclosed, "$[0]", "variant"))
+        def unwrap(pair: Column) -> Column:
+            return F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, F.try_variant_get(pair, "$[0]", "variant"))
+
+        return let(F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]"))), unwrap)
+
+    return let(text, parse)
 
 
 def typed_at(document: Column, path: str, kind: str) -> Column:
@@ -69,6 +72,6 @@ def struct_type(kinds: Mapping[str, str]) -> str:
     return f"struct<{', '.join(fields)}>"
 
 
-def member_at(struct: Column, path: str) -> Column:
-    """The member of a `struct_type` value at a dotted path."""
-    return reduce(lambda node, key: node[key], path.split("."), struct)
+def member(struct: str, path: str) -> str:
+    """The quoted name of what a `struct_type` value holds at a dotted path."""
+    return struct + "".join(f".`{key}`" for key in path.split("."))

@@ -1,16 +1,20 @@
 """XML records, elements and attributes of text that is already in a column.
 
-`parse_xml` wraps `from_xml` so that nothing is guessed: every value stays text, so `007` keeps its
-zeros, and every element is an array, so one `Item` is read like many.
+`read_values` wraps `from_xml` so that nothing is guessed: every value stays text, so `007` keeps its
+zeros, every element is an array, so one `Item` is read like many, and names are case-sensitive.
+
+A path is element names separated by slashes, and may end in `@attribute`. `count(path)` is the number
+of elements at a path.
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedloom.functions.text import ASCII_WHITE_SPACE, blank_to_null, file_body
+from feedloom.functions.once import let
+from feedloom.functions.text import ASCII_WHITE_SPACE, file_body
 
 # No XML name can start with these characters, so no delivered element collides with them.
 _TEXT = "#text"
@@ -25,6 +29,10 @@ _OPTIONS = {
 }
 # The second branch keeps an unclosed comment, passing over it once instead of from each later opening.
 _COMMENT = r"(?s)<!--(?:.*?-->|(?<=(<!--))(.*))"
+_COUNT = re.compile(r"count\((.+)\)")
+
+# What is wanted of an element: its text, attributes and child elements, each with what is wanted below.
+_Wanted = dict[str, "_Wanted"]
 
 
 def split_records(content: Column, tag: str) -> Column:
@@ -38,78 +46,141 @@ def split_records(content: Column, tag: str) -> Column:
 
     def record(rest: Column) -> Column:
         to_end_tag = F.regexp_replace(rest, rf"(?s)</{name}(\s*>).*", f"</{tag}$1")
-        empty_element = F.regexp_substr(rest, F.lit(r"\A[^<>]*/>"))
+        empty_element = F.when(~rest.startswith(">"), F.regexp_substr(rest, F.lit(r"\A[^<>]*/>")))
         return F.concat(F.lit(f"<{tag}"), F.coalesce(empty_element, to_end_tag))
 
     pieces = F.split(F.regexp_replace(file_body(content), _COMMENT, "$1$2"), rf"<{name}(?=(?:\s[^<>]*)?/?>)")
     return F.transform(F.filter(pieces, lambda _, index: index > 0), record)
 
 
-def parse_xml(text: Column, paths: Iterable[str] = (), case_sensitive_session: bool = False) -> Column:
-    """Parse one element, keeping what lies on the given paths below it for `value_at` and `elements_at`.
+def is_well_formed(text: Column) -> Column:
+    """Whether there is a text and it is a well-formed element."""
+    return text.isNotNull() & F.from_xml(text, f"`{_ERROR}` string", _OPTIONS)[_ERROR].isNull()
+
 
-    Names are case-sensitive. That costs a further pass over the text unless the session is too.
+def read_values(
+    text: Column, fields: Mapping[str, str], items: str = "", item_fields: Mapping[str, str] | None = None
+) -> Column:
+    """Parse one element into a struct of `well_formed`, the value at each path of `fields` and, with
+    `item_fields`, `items`: the values of each element at that path, null or empty if there is none.
+
+    Values are decoded and trimmed, and null if absent or empty. Where an element repeats, the first counts.
+
+    `from_xml` is much faster on elements declared as strings, but would take child elements for their
+    text, and it ignores case unless the session does not. So a text is read that way only if it gives
+    no occasion for either mistake.
     """
-    tree: dict = {}
-    names: set[str] = set()
+    item_fields = item_fields or {}
+    wanted = _wanted([*fields.values(), *(_below(items, path) for path in item_fields.values())])
+
+    def read(source: Column, as_strings: bool) -> Column:
+        def values(node: str, base: str, paths: Mapping[str, str]) -> Iterator[str]:
+            for name, path in paths.items():
+                is_string = as_strings and _is_text_only(wanted, _below(base, path))
+                yield f"{_value_sql(node, path, is_string)} AS `{name}`"
+
+        members = [f"root IS NOT NULL AND root.`{_ERROR}` IS NULL AS well_formed", *values("root", "", fields)]
+        if item_fields:
+            item = f"struct({', '.join(values('item', items, item_fields))})"
+            members.append(f"transform({_elements_sql('root', items)}, item -> {item}) AS items")
+        parsed = F.from_xml(source, _struct_type({**wanted, _ERROR: {}}, as_strings), _OPTIONS)
+        return let(parsed, f"root -> struct({', '.join(members)})")
+
+    if not wanted:
+        return read(text, as_strings=True)
+    with_care = read(_hide_other_cases(text, wanted), as_strings=False)
+    return F.when(text.rlike(_unusual_tag(wanted)), with_care).otherwise(read(text, as_strings=True))
+
+
+def _below(base: str, path: str) -> str:
+    """The path from the root to what `path` names below `base`."""
+    return "/".join(filter(None, [base, _COUNT.sub(r"\1", path)]))
+
+
+def _wanted(paths: Iterable[str]) -> _Wanted:
+    root: _Wanted = {}
     for path in paths:
-        steps = path.split("/")
-        names.update(steps)
-        node = tree
+        node, steps = root, _below("", path).split("/")
         for step in steps if steps[-1].startswith(_ATTRIBUTE) else [*steps, _TEXT]:
             node = node.setdefault(step, {})
-    if names and not case_sensitive_session:
-        text = _hide_other_cases(text, names)
-    return F.from_xml(text, _struct_type({**tree, _ERROR: {}}), _OPTIONS)
+    return root
 
 
-def is_well_formed(parsed: Column) -> Column:
-    """Whether `parse_xml` read its whole element."""
-    return parsed[_ERROR].isNull()
+def _is_text_only(wanted: _Wanted, path: str) -> bool:
+    for step in path.split("/"):
+        wanted = wanted[step]
+    return wanted.keys() == {_TEXT}
 
 
-def value_at(node: Column, path: str) -> Column:
-    """The decoded, trimmed text or attribute at `path`; null if absent or empty.
+def _members_by_name(wanted: _Wanted, name: str = "") -> dict[str, set[str]]:
+    """All that is wanted of the elements of each name, wherever they lie. The root has the empty name."""
+    found = {name: set(wanted)}
+    for child, below in wanted.items():
+        for descendant, members in _members_by_name(below, child).items() if below else ():
+            found.setdefault(descendant, set()).update(members)
+    return found
+
+
+def _struct_type(wanted: _Wanted, as_strings: bool) -> str:
+    def kind(name: str, below: _Wanted) -> str:
+        if name == _TEXT or (as_strings and below.keys() == {_TEXT}):
+            return "array<string>"
+        return f"array<{_struct_type(below, as_strings)}>" if below else "string"
+
+    return "struct<" + ", ".join(f"`{name}`: {kind(name, below)}" for name, below in wanted.items()) + ">"
 
-    Where an element repeats, the first one counts.
-    """
-    *steps, last = path.split("/")
-    for step in steps:
-        node = F.get(node[step], 0)
-    text = node[last] if last.startswith(_ATTRIBUTE) else F.array_join(F.get(node[last], 0)[_TEXT], "")
-    return blank_to_null(F.btrim(text, F.lit(ASCII_WHITE_SPACE)))
 
+def _value_sql(node: str, path: str, is_string: bool) -> str:
+    if counted := _COUNT.fullmatch(path):
+        return f"coalesce(array_size({_elements_sql(node, counted[1])}), 0)"
+    for step in path.split("/"):
+        node = f"{node}.`{step}`" if step.startswith(_ATTRIBUTE) else f"get({node}.`{step}`, 0)"
+    text = node if is_string or _ATTRIBUTE in path else f"array_join({node}.`{_TEXT}`, '')"
+    return f"nullif(btrim({text}, '{ASCII_WHITE_SPACE}'), '')"
 
-def elements_at(node: Column, path: str) -> Column:
-    """All elements at `path`, in document order; null or empty if there is none."""
+
+def _elements_sql(node: str, path: str) -> str:
     first, *steps = path.split("/")
-    found = node[first]
+    found = f"{node}.`{first}`"
     for step in steps:
-        found = F.flatten(F.array_compact(found[step]))
+        found = f"flatten(array_compact({found}.`{step}`))"
     return found
 
 
-def _struct_type(tree: dict) -> str:
-    def member(name: str, children: dict) -> str:
-        if children:
-            return f"array<{_struct_type(children)}>"
-        return "array<string>" if name == _TEXT else "string"
+def _any_of(names: Iterable[str]) -> str:
+    return "|".join(map(re.escape, sorted(names))) or "(?!)"
 
-    return "struct<" + ", ".join(f"`{name}`: {member(name, children)}" for name, children in tree.items()) + ">"
 
+def _attributes(members: Iterable[str]) -> set[str]:
+    return {member.removeprefix(_ATTRIBUTE) for member in members if member.startswith(_ATTRIBUTE)}
 
-def _hide_other_cases(text: Column, names: set[str]) -> Column:
-    """Double each name that differs from a wanted one only in case: `<sku>` becomes `<skusku>`.
 
-    XML names are case-sensitive, but `from_xml` follows the session's setting, which usually is not.
-    """
+def _unusual_tag(wanted: _Wanted) -> str:
+    """A pattern for a start tag that has a wanted name in another case, further attributes beside
+    wanted ones, or markup inside a wanted text."""
+
+    def usual_rest(members: set[str]) -> str:
+        names = _attributes(members)
+        attributes = rf'(?: (?:{_any_of(names)})="[^"]*+")*+' if names else "(?: [^>]*+)?+"
+        return f"{attributes}>" + ("[^<]*+</" if _TEXT in members else "")
+
+    elements = _members_by_name(wanted)
+    root = elements.pop("")
+    usual = "|".join(re.escape(name) + usual_rest(members) for name, members in elements.items())
+    pattern = rf"<(?!/|{usual})(?i:{_any_of(elements)})[\s/>]"
+    return rf"\A(?!<\w++{usual_rest(root)})|{pattern}" if _attributes(root) else pattern
+
+
+def _hide_other_cases(text: Column, wanted: _Wanted) -> Column:
+    """Double each name that differs from a wanted one only in case: `<sku>` becomes `<skusku>`."""
 
-    def other_case(wanted: Iterable[str], then: str) -> str:
-        choice = "|".join(map(re.escape, sorted(wanted))) or "(?!)"
+    def other_case(names: Iterable[str], then: str) -> str:
+        choice = _any_of(names)
         return rf"(?!(?:{choice}){then})((?i:{choice}))(?={then})"
 
-    element = other_case((name for name in names if name[0] != _ATTRIBUTE), r"[\s/>]")
-    attribute = other_case((name[1:] for name in names if name[0] == _ATTRIBUTE), r"\s*=")
+    elements = _members_by_name(wanted)
+    element = other_case(elements.keys() - {""}, r"[\s/>]")
+    attribute = other_case(_attributes(set().union(*elements.values())), r"\s*=")
     earlier_attributes = r"""[^\s<>/]++(?:\s++[^\s<>=]++\s*+=\s*+(?:"[^"]*+"|'[^']*+'))*?\s++"""
     pattern = rf"(?s)<(?:!\[CDATA\[.*?\]\]>|/?{element}|{earlier_attributes}{attribute})"
     return F.regexp_replace(text, pattern, "$0$1$2")

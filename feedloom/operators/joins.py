@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.runtime import materialize
+from feedloom.runtime import materialize, shuffle_partitions
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -59,7 +59,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_side
     )
     hot_keys = grids.where("_height * _width > 1")
     height, width = (F.coalesce(name, F.lit(1)) for name in ("_height", "_width"))
-    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = shuffle_partitions(left.sparkSession)
 
     def dealt(rows: DataFrame, tiles: Column) -> DataFrame:
         tiled = lookup(rows, hot_keys, keys).select(*rows.columns, F.explode(tiles).alias("_tile"))

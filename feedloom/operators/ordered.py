@@ -1,8 +1,8 @@
 """Lag, lead, running sums and ranks over groups of any size.
 
-A plain window sorts a whole group in one task. Here the rows are cut into balanced ranges of
-(keys, order), windows run inside each range, and the few groups that cross a range boundary are
-stitched together from one summary row per range.
+A plain window sorts a whole group in one task, so it is used only after a count has shown that no
+group is hot. Otherwise the rows are cut into balanced ranges of (keys, order), windows run inside each
+range, and the few groups that cross a range boundary are stitched together from one row per range.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.operators.joins import lookup
-from feedloom.runtime import materialize
+from feedloom.runtime import materialize, shuffle_partitions
 
 _RANGE = "_range"
+_BUCKETS_PER_TASK = 16
 
 
 def scan_in_order(
@@ -32,6 +33,49 @@ def scan_in_order(
     columns of `order` ascend and must tell a group's rows apart.
     """
     previous, following, running = previous or {}, following or {}, running or {}
+    rows = materialize(rows)
+    if _has_hot_group(rows, keys):
+        return _scan_in_ranges(rows, keys, order, previous, following, running)
+    group = Window.partitionBy(*keys).orderBy(*order)
+    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumns(
+        {
+            **{name: F.lag(value).over(group) for name, value in previous.items()},
+            **{name: F.lead(value).over(group) for name, value in following.items()},
+            **{name: F.sum(value).over(so_far) for name, value in running.items()},
+        }
+    )
+
+
+def rank_descending(rows: DataFrame, keys: Sequence[str], value: str, rank: str) -> DataFrame:
+    """Add `rank`: 1 plus the number of rows in the group with a greater `value`; null for a null value.
+
+    Only the distinct values are put in order, so a value that many rows share costs nothing extra.
+    """
+    rows = materialize(rows)
+    ties = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_ties"))
+    counted = scan_in_order(
+        ties.withColumn("_negated", -F.col(value)), keys, ["_negated"], running={"_at_least": F.col("_ties")}
+    )
+    ranks = counted.select(*keys, value, (F.col("_at_least") - F.col("_ties") + 1).alias(rank))
+    return lookup(rows, ranks, [*keys, value])
+
+
+def _has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a group may exceed one task's share. Groups are counted in buckets, so little is shuffled."""
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    buckets = rows.groupBy(F.pmod(F.hash(*keys), n_tasks * _BUCKETS_PER_TASK)).count()
+    return bool(buckets.agg(F.max("count") * n_tasks > F.sum("count")).first()[0])
+
+
+def _scan_in_ranges(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    previous: Mapping[str, Column],
+    following: Mapping[str, Column],
+    running: Mapping[str, Column],
+) -> DataFrame:
     # Range boundaries are sampled, so they are fixed in storage before anything relies on them.
     ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id()))
 
@@ -68,20 +112,6 @@ def scan_in_order(
     return lookup(ranged, carries, [_RANGE, *keys]).withColumns(columns).drop(_RANGE, "_carry")
 
 
-def rank_descending(rows: DataFrame, keys: Sequence[str], value: str, rank: str) -> DataFrame:
-    """Add `rank`: 1 plus the number of rows in the group with a greater `value`; null for a null value.
-
-    Only the distinct values are put in order, so a value that many rows share costs nothing extra.
-    """
-    rows = materialize(rows)
-    ties = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_ties"))
-    counted = scan_in_order(
-        ties.withColumn("_negated", -F.col(value)), keys, ["_negated"], running={"_at_least": F.col("_ties")}
-    )
-    ranks = counted.select(*keys, value, (F.col("_at_least") - F.col("_ties") + 1).alias(rank))
-    return lookup(rows, ranks, [*keys, value])
-
-
 def _rows_of_outer_groups(ranged: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of each range's first and last group; no other group can reach into another range."""
     group = F.struct(*keys)

@@ -14,6 +14,7 @@ from feedloom.model import FACT_LINE, ITEM_LINEAGE
 from feedloom.operators.joins import stack
 from feedloom.plans import customers, orders, products, transactions
 from feedloom.plans.transactions import ALL_FIELDS, DECIDING_FIELDS, FACT_FIELDS
+from feedloom.runtime import materialize
 from feedloom.sources import banner_csv
 from feedloom.sources.documents import parse_json_files, parse_xml_files
 from feedloom.sources.landing import Landing
@@ -39,6 +40,10 @@ class Dataset(ABC):
     def records(self, feed: TransactionFeed, fields: Collection[str] = ALL_FIELDS) -> DataFrame:
         """A transaction feed's all-text records."""
 
+    def parsed_once(self, fields: Collection[str]) -> "Dataset":
+        """The same tables, for a job that needs both headers and lines but no other fields than these."""
+        return _ParsedData(self, fields)
+
     def customer_deliveries(self) -> DataFrame:
         return customers.conform_all(self.rows)
 
@@ -116,6 +121,9 @@ class BronzeData(Dataset):
 class SilverData(BronzeData):
     """A loaded warehouse: the star schema as stored, and everything else from bronze."""
 
+    def parsed_once(self, fields: Collection[str]) -> Dataset:
+        return self
+
     def dim_customers(self) -> DataFrame:
         return self.warehouse.dim_customers.read()
 
@@ -127,6 +135,21 @@ class SilverData(BronzeData):
         return table.read().select(_fact_columns(fields))
 
 
+class _ParsedData(Dataset):
+    def __init__(self, source: Dataset, fields: Collection[str]):
+        self.source = source
+        self.parsed = {feed: materialize(source.records(feed, fields)) for feed in TRANSACTION_FEEDS}
+
+    def rows(self, feed: CsvFeed) -> DataFrame:
+        return self.source.rows(feed)
+
+    def documents(self, feed: TransactionFeed) -> DataFrame:
+        return self.source.documents(feed)
+
+    def records(self, feed: TransactionFeed, fields: Collection[str] = ALL_FIELDS) -> DataFrame:
+        return self.parsed[feed]
+
+
 def open_dataset(spark: SparkSession, data_dir: str) -> Dataset:
     """The tables of a warehouse, or else of a landing area."""
     if is_warehouse(spark, data_dir):

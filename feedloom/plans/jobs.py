@@ -213,8 +213,8 @@ def resume_file_load(
     def rehearse(file_format: str) -> DataFrame:
         loader, files = bronze.LOADERS[file_format](warehouse), landing.files(file_format)
         loader.load(landing.before(cutoff).files(file_format))
-        if (pending := loader.pending(files)) is not None:
-            loader.write_rows(loader.parse(pending))
+        if (portion := next(loader.pending(files), None)) is not None:
+            loader.write_rows(loader.parse(portion))
         loader.load(files)
         return bronze.audit_ledger(warehouse, file_format)
 

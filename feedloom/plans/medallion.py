@@ -10,12 +10,11 @@ from feedloom.feeds import TRANSACTION_FEEDS, TransactionFeed
 from feedloom.functions.measures import sum_money, sum_or_zero
 from feedloom.model import MONEY_SUM, conform
 from feedloom.operators.joins import stack
-from feedloom.plans import silver, transactions, validation
-from feedloom.plans.bronze import BulkCsvLoader, CsvLoader, JsonLoader, XmlLoader
+from feedloom.plans import silver, validation
+from feedloom.plans.bronze import LOADERS, BulkCsvLoader, CsvLoader
 from feedloom.plans.dataset import BronzeData
 from feedloom.runtime import run_together
 from feedloom.sources.landing import Landing
-from feedloom.sources.records import extract_records
 from feedloom.storage.warehouse import Warehouse
 
 CONTROL_TOTALS = {
@@ -28,9 +27,6 @@ CONTROL_TOTALS = {
     "sum_quantity": "bigint",
 }
 
-# A write to the fact is labelled with the version of bronze that it has caught up with.
-_UP_TO_BRONZE = "bronze-"
-
 
 def full_load(landing: Landing, warehouse: Warehouse, strict: bool = False) -> None:
     """Rebuild the warehouse from everything that has landed.
@@ -43,7 +39,7 @@ def full_load(landing: Landing, warehouse: Warehouse, strict: bool = False) -> N
     load_bronze(landing, warehouse)
     if strict:
         validation.require_none(silver.type_violations(BronzeData(warehouse)))
-    _write_silver(warehouse, _rebuild_fact)
+    _write_silver(warehouse, silver.rebuild_fact)
 
 
 def incremental_load(landing: Landing, warehouse: Warehouse) -> None:
@@ -53,7 +49,7 @@ def incremental_load(landing: Landing, warehouse: Warehouse) -> None:
     """
     warehouse.create()
     load_bronze(landing, warehouse)
-    _write_silver(warehouse, _extend_fact)
+    _write_silver(warehouse, silver.extend_fact)
 
 
 def load_bronze(landing: Landing, warehouse: Warehouse) -> None:
@@ -61,11 +57,14 @@ def load_bronze(landing: Landing, warehouse: Warehouse) -> None:
 
     def load_csv() -> None:
         CsvLoader(warehouse, handover=landing).load(landing.files("csv"))
-        if (lines := landing.bulk_lines()) is not None:
-            BulkCsvLoader(warehouse, handover=landing).load(lines)
+        if (bulk_files := landing.bulk_files()) is not None:
+            BulkCsvLoader(warehouse, landing).load(bulk_files)
+
+    def load_documents(file_format: str) -> None:
+        LOADERS[file_format](warehouse).load(landing.files(file_format))
 
-    documents = (partial(loader(warehouse).load, landing.files(loader.file_format)) for loader in (XmlLoader, JsonLoader))
-    run_together(warehouse.spark, [load_csv, *documents])
+    documents = [partial(load_documents, feed.file_format) for feed in TRANSACTION_FEEDS]
+    run_together(warehouse.spark, [*documents, load_csv])
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
@@ -99,17 +98,3 @@ def _write_silver(warehouse: Warehouse, write_fact: Callable[[Warehouse, Transac
         lambda: silver.renew_dimension(warehouse.dim_products, bronze.dim_products()),
     ]
     run_together(warehouse.spark, writes)
-
-
-def _rebuild_fact(warehouse: Warehouse, feed: TransactionFeed) -> None:
-    label = f"{_UP_TO_BRONZE}{warehouse.raw_transactions(feed.file_format).version()}"
-    warehouse.fact.part(feed.client_source).replace(BronzeData(warehouse).fact(feed=feed), label)
-
-
-def _extend_fact(warehouse: Warehouse, feed: TransactionFeed) -> None:
-    raw, fact = warehouse.raw_transactions(feed.file_format), warehouse.fact.part(feed.client_source)
-    versions = (label.removeprefix(_UP_TO_BRONZE) for label in fact.labels() if label.startswith(_UP_TO_BRONZE))
-    merged, latest = max(map(int, versions), default=0), raw.version()
-    if latest > merged:
-        records = extract_records(raw.written_after(merged), feed.layout.only(transactions.FACT_FIELDS))
-        fact.upsert(transactions.line_items(records, feed).where("eligible"), f"{_UP_TO_BRONZE}{latest}")

@@ -12,13 +12,16 @@ from feedloom.model import FACT_KEY, FACT_LINE, client_of
 from feedloom.operators.dedupe import require_unique_key
 from feedloom.operators.joins import lookup, stack
 from feedloom.plans import customers, transactions, validation
-from feedloom.plans.dataset import Dataset
+from feedloom.plans.dataset import BronzeData, Dataset
 from feedloom.plans.transactions import FACT_FIELDS
 from feedloom.runtime import run_together
-from feedloom.sources.records import read_records
+from feedloom.sources.records import extract_records, read_records
 from feedloom.storage.tables import Table
 from feedloom.storage.warehouse import Warehouse
 
+# A write to the fact from bronze is labelled with the version of bronze that it has caught up with.
+_UP_TO_BRONZE = "bronze-"
+
 
 def write_dimension(table: Table, rows: DataFrame, label: str) -> DataFrame:
     """Replace a dimension, unless its first column, the key, is null or repeated. Returns it as stored."""
@@ -50,6 +53,22 @@ def load_fact(
     run_together(warehouse.spark, [partial(load, feed) for feed in feeds])
 
 
+def rebuild_fact(warehouse: Warehouse, feed: TransactionFeed) -> None:
+    """Replace a feed's fact rows with those of all its stored bronze."""
+    label = f"{_UP_TO_BRONZE}{warehouse.raw_transactions(feed.file_format).version()}"
+    warehouse.fact.part(feed.client_source).replace(BronzeData(warehouse).fact(feed=feed), label)
+
+
+def extend_fact(warehouse: Warehouse, feed: TransactionFeed) -> None:
+    """Merge into the fact what a feed's bronze has gained since the last `rebuild_fact` or `extend_fact`."""
+    raw, fact = warehouse.raw_transactions(feed.file_format), warehouse.fact.part(feed.client_source)
+    versions = (label.removeprefix(_UP_TO_BRONZE) for label in fact.labels() if label.startswith(_UP_TO_BRONZE))
+    merged, latest = max(map(int, versions), default=0), raw.version()
+    if latest > merged:
+        records = extract_records(raw.written_after(merged), feed.layout.only(FACT_FIELDS))
+        fact.upsert(transactions.line_items(records, feed).where("eligible"), f"{_UP_TO_BRONZE}{latest}")
+
+
 def type_violations(data: Dataset, feeds: Sequence[TransactionFeed] = TRANSACTION_FEEDS) -> DataFrame:
     """The values that would stop a strict load."""
     return stack(validation.violations(data.records(feed, validation.TYPED_FIELDS), feed) for feed in feeds)

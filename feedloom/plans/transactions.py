@@ -4,14 +4,14 @@ The rules are the same for every feed and format. A feed only says where its val
 defaults are and whether a record needs an id. Nothing here shuffles before the final deduplication.
 """
 
-from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.feeds import TransactionFeed
 from feedloom.functions.casts import parse_currency, parse_date, parse_money, parse_quantity
-from feedloom.functions.text import is_filled, or_default, valid_email, word
+from feedloom.functions.text import blank_to_null, is_filled, or_default, valid_email, word
 from feedloom.model import FACT_KEY, FACT_LINE, ITEM_LINEAGE, best_copy_first
 from feedloom.operators.dedupe import keep_first
 from feedloom.sources.records import count_items
@@ -25,8 +25,10 @@ FACT_FIELDS = tuple(name for name in FACT_LINE if name != "client_source")
 ALL_FIELDS = (*FACT_FIELDS, *CUSTOMER_FIELDS, "description")
 
 _HEADER_COLUMNS = ("order_id", "customer_key", "order_date", "currency", "payment_method", "total_amount")
+_SIGNED_COLUMNS = {"quantity": "signed_quantity", "unit_price": "signed_unit_price", "total_amount": "signed_total"}
 
-# The repair rule that each default counts under.
+# The repair rules, each with the column that it changes.
+_SIGN_RULES = {"negative_quantity": "quantity", "negative_price": "unit_price", "negative_total": "total_amount"}
 _DEFAULT_RULES = {
     "default_order": "order_id",
     "default_customer": "customer_key",
@@ -43,27 +45,8 @@ def headers(records: DataFrame, feed: TransactionFeed) -> DataFrame:
 
 def with_header(records: DataFrame, feed: TransactionFeed) -> DataFrame:
     """`headers` for every row, `readable` or not, for jobs that also account for files."""
-    first_name, last_name = F.col("first_name"), F.col("last_name")
-    if "customer_name" in records.columns:
-        first_name, last_name = (word(F.trim("customer_name"), position) for position in (1, 2))
-    return _with_absent(records, ALL_FIELDS).select(
-        F.lit(feed.client_source).alias("client_source"),
-        "file_name",
-        "record_pos",
-        "sender_id",
-        "landed_at",
-        "transaction_id",
-        _defaulted(feed, "order_id").alias("order_id"),
-        _defaulted(feed, "customer_key").alias("customer_key"),
-        parse_date(_date_text(feed)).alias("order_date"),
-        F.abs(parse_money(F.col("total_amount"))).alias("total_amount"),
-        _defaulted(feed, "payment_method").alias("payment_method"),
-        first_name.alias("first_name"),
-        last_name.alias("last_name"),
-        valid_email(F.trim("email")).alias("email"),
-        (count_items() if "items" in records.columns else F.lit(None).cast("int")).alias("n_items"),
-        "readable",
-    )
+    n_items = count_items() if "items" in records.columns else F.lit(None).cast("int")
+    return _with_all_fields(records).select(*_typed_header(feed), n_items.alias("n_items"), "readable")
 
 
 def explode_items(records: DataFrame) -> DataFrame:
@@ -80,44 +63,7 @@ def line_items(records: DataFrame, feed: TransactionFeed) -> DataFrame:
     Besides the fact's columns and the lineage, a row has its `description`, its numbers with their
     delivered signs, a struct of the `repairs` made, and whether it is `eligible` for the fact.
     """
-    signed = _with_absent(explode_items(records), ALL_FIELDS).withColumns(
-        {
-            "order_date": F.nullif("order_date", F.lit("")),
-            "signed_quantity": parse_quantity(F.col("quantity")),
-            "signed_unit_price": parse_money(F.col("unit_price")),
-            "signed_total": parse_money(F.col("total_amount")),
-        }
-    )
-    repairs = F.struct(
-        (F.col("signed_quantity") < 0).alias("negative_quantity"),
-        (F.col("signed_unit_price") < 0).alias("negative_price"),
-        (F.col("signed_total") < 0).alias("negative_total"),
-        *(F.isnull(name).alias(rule) for rule, name in _DEFAULT_RULES.items()),
-    )
-    plain_defaults = ("order_id", "customer_key", "payment_method", "transaction_status")
-    return signed.withColumns(
-        {
-            **{name: _defaulted(feed, name) for name in plain_defaults},
-            "order_date": parse_date(_defaulted(feed, "order_date")),
-            "currency": parse_currency(_defaulted(feed, "currency")),
-            "quantity": F.abs("signed_quantity"),
-            "unit_price": F.abs("signed_unit_price"),
-            "total_amount": F.abs("signed_total"),
-            "client_source": F.lit(feed.client_source),
-            "eligible": may_enter_fact(feed),
-            "repairs": repairs,
-        }
-    ).select(
-        *FACT_LINE,
-        *ITEM_LINEAGE,
-        "landed_at",
-        "description",
-        "signed_quantity",
-        "signed_unit_price",
-        "signed_total",
-        "repairs",
-        "eligible",
-    )
+    return _with_all_fields(explode_items(records)).select("*", *_signed_numbers()).select(*_typed_line(feed))
 
 
 def may_enter_fact(feed: TransactionFeed) -> Column:
@@ -138,20 +84,71 @@ def totals(fact: DataFrame, *measures: Column) -> DataFrame:
     """
     header = F.struct(*(name for name in _HEADER_COLUMNS if name in fact.columns))
     lead_first = F.struct(F.isnull("total_amount"), -F.col("total_amount"), F.isnull("sku"), "sku")
-    keys = ["client_source", "transaction_id"]
-    grouped = fact.where(is_filled("transaction_id")).groupBy(*keys).agg(F.min_by(header, lead_first).alias("lead"), *measures)
+    identified = fact.where(is_filled("transaction_id")).groupBy("client_source", "transaction_id")
+    grouped = identified.agg(F.min_by(header, lead_first).alias("lead"), *measures)
     return grouped.select(*("lead.*" if name == "lead" else name for name in grouped.columns))
 
 
-def _defaulted(feed: TransactionFeed, name: str) -> Column:
-    return or_default(name, feed.defaults[name])
+# The expressions below take hundreds of calls into the JVM to build, and streams need them for every batch.
+@cache
+def _typed_header(feed: TransactionFeed) -> tuple[Column, ...]:
+    first_name, last_name = F.col("first_name"), F.col("last_name")
+    if "customer_name" in feed.layout.fields:
+        first_name, last_name = (word(F.trim("customer_name"), position) for position in (1, 2))
+    return (
+        F.lit(feed.client_source).alias("client_source"),
+        *map(F.col, ("file_name", "record_pos", "sender_id", "landed_at", "transaction_id")),
+        _defaulted(feed, "order_id").alias("order_id"),
+        _defaulted(feed, "customer_key").alias("customer_key"),
+        parse_date(_defaulted(feed, "order_date")).alias("order_date"),
+        F.abs(parse_money(F.col("total_amount"))).alias("total_amount"),
+        _defaulted(feed, "payment_method").alias("payment_method"),
+        first_name.alias("first_name"),
+        last_name.alias("last_name"),
+        valid_email(F.trim("email")).alias("email"),
+    )
 
 
-def _date_text(feed: TransactionFeed) -> Column:
-    return or_default(F.nullif("order_date", F.lit("")), feed.defaults["order_date"])
+@cache
+def _signed_numbers() -> tuple[Column, ...]:
+    return (
+        parse_quantity(F.col("quantity")).alias("signed_quantity"),
+        parse_money(F.col("unit_price")).alias("signed_unit_price"),
+        parse_money(F.col("total_amount")).alias("signed_total"),
+    )
+
+
+@cache
+def _typed_line(feed: TransactionFeed) -> tuple[Column, ...]:
+    typed = {
+        **{name: _defaulted(feed, name) for name in feed.defaults},
+        **{name: F.abs(signed) for name, signed in _SIGNED_COLUMNS.items()},
+        "order_date": parse_date(_defaulted(feed, "order_date")),
+        "currency": parse_currency(_defaulted(feed, "currency")),
+        "client_source": F.lit(feed.client_source),
+    }
+    repairs = F.struct(
+        *((F.col(_SIGNED_COLUMNS[name]) < 0).alias(rule) for rule, name in _SIGN_RULES.items()),
+        *(_delivered(name).isNull().alias(rule) for rule, name in _DEFAULT_RULES.items()),
+    )
+    return (
+        *(typed[name].alias(name) if name in typed else F.col(name) for name in FACT_LINE),
+        *map(F.col, (*ITEM_LINEAGE, "landed_at", "description", *_SIGNED_COLUMNS.values())),
+        repairs.alias("repairs"),
+        may_enter_fact(feed).alias("eligible"),
+    )
+
+
+def _delivered(name: str) -> Column:
+    """A field's text, or null if it is missing. Only a date is missing when it is empty."""
+    return blank_to_null(name) if name == "order_date" else F.col(name)
+
+
+def _defaulted(feed: TransactionFeed, name: str) -> Column:
+    return or_default(_delivered(name), feed.defaults[name])
 
 
-def _with_absent(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+def _with_all_fields(rows: DataFrame) -> DataFrame:
     """Add, as nulls, the fields that the feed does not deliver or that were not read."""
     present = set(rows.columns)
-    return rows.selectExpr("*", *(f"CAST(NULL AS string) AS {name}" for name in names if name not in present))
+    return rows.selectExpr("*", *(f"CAST(NULL AS string) AS {name}" for name in ALL_FIELDS if name not in present))

@@ -117,8 +117,9 @@ def infer_missing_customers(spark: SparkSession, data_dir: str, output_dir: str
     if not warehouse.dim_customers.labels():
         silver.renew_dimension(warehouse.dim_customers, data.dim_customers())
     known = warehouse.dim_customers.read()
-    headers = data.headers(("customer_key", *CUSTOMER_FIELDS))
-    missing = materialize(integrity.missing_customers(data.fact(["customer_key"]), headers, known))
+    details = ("customer_key", *CUSTOMER_FIELDS)
+    data = data.parsed_once((*DECIDING_FIELDS, *details))
+    missing = materialize(integrity.missing_customers(data.fact(["customer_key"]), data.headers(details), known))
     silver.write_dimension(warehouse.dim_customers, integrity.with_inferred(known, missing), "inferred")
     return missing
 

@@ -3,13 +3,13 @@
 import tempfile
 import threading
 import uuid
+import weakref
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.storage import filesystem
 
@@ -18,6 +18,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _LEAST_PARTITION_BYTES = 4 * 1024 * 1024
 
 _checkpoint_lock = threading.Lock()
+_materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -45,8 +46,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into shared storage, where they outlive any executor."""
+    if rows in _materialized:
+        return rows
     checkpoint_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    _materialized.add(stored)
+    return stored
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle feeds before small ones are merged."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's idea of a table's size: that of its files, or of its cache once that is filled."""
+    return rows.select("*")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 @contextmanager
@@ -58,8 +74,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     rows.persist()
     try:
         rows.write.format("noop").mode("append").save()
-        n_bytes = rows.select("*")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        yield rows.coalesce(min(n_bytes // _LEAST_PARTITION_BYTES + 1, 2**31 - 1))
+        yield rows.coalesce(min(estimated_bytes(rows) // _LEAST_PARTITION_BYTES + 1, 2**31 - 1))
     finally:
         rows.unpersist()
 
@@ -73,12 +88,3 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         futures = [pool.submit(action) for action in actions]
     return [future.result() for future in futures]
-
-
-def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column that is evaluated once per row, whatever is done with it afterwards.
-
-    Catalyst pushes filters through `withColumn` by copying the expression, which would parse a
-    document twice. It does not push them through a generator.
-    """
-    return rows.withColumn(name, F.explode_outer(F.array(costly)))

@@ -4,17 +4,18 @@ Both parsers mark each row as `readable` or not and keep a row for every file, s
 account for all it was given. `readable` is null where an XML file has no record.
 """
 
-from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.feeds import Layout
 from feedloom.functions import json_text, xml_text
+from feedloom.functions.once import with_column_once
 from feedloom.functions.text import ASCII_WHITE_SPACE
-from feedloom.runtime import with_column_once
 
 
+@cache
 def xml_record_texts(tag: str) -> Column:
     """The records in a file's `content`. A damaged file counts as one record without text."""
     content = F.col("content")
@@ -29,20 +30,9 @@ def split_xml(files: DataFrame, tag: str) -> DataFrame:
     return records.drop("content").withColumns({"record_pos": F.col("record_pos") + 1, "raw_data": trimmed})
 
 
-def with_xml_element(rows: DataFrame, text: str, paths: Iterable[str], name: str) -> DataFrame:
-    """Add the column `text` as a parsed element, with what lies on the given paths."""
-    case_sensitive = rows.sparkSession.conf.get("spark.sql.caseSensitive") == "true"
-    return with_column_once(rows, name, xml_text.parse_xml(F.col(text), paths, case_sensitive))
-
-
-def is_readable_xml(text: Column) -> Column:
-    """Whether a record has a text that is well-formed on its own."""
-    return text.isNotNull() & xml_text.is_well_formed(xml_text.parse_xml(text))
-
-
 def parse_xml_files(files: DataFrame, tag: str) -> DataFrame:
     """`split_xml`, with whether each record is `readable`."""
-    readable = F.when(F.col("record_pos").isNotNull(), is_readable_xml(F.col("raw_data")))
+    readable = F.when(F.col("record_pos").isNotNull(), xml_text.is_well_formed(F.col("raw_data")))
     return with_column_once(split_xml(files, tag), "readable", readable)
 
 
@@ -58,22 +48,13 @@ def xml_rejects(parsed: DataFrame) -> DataFrame:
     )
 
 
-def with_json_document(rows: DataFrame, text: str) -> DataFrame:
-    """Add `raw_data`: the column `text` as a variant if it is strict JSON; else null."""
-    enclosed = rows.withColumn("_enclosed", json_text.parse_enclosed(F.col(text)))
-    document = json_text.enclosed_document(F.col("_enclosed"), F.col(text))
-    return with_column_once(enclosed, "raw_data", document).drop("_enclosed")
-
-
 def parse_json_files(files: DataFrame) -> DataFrame:
     """One row per file, parsed into `raw_data` without its banners and comments.
 
     Only files that are not `readable` keep their `content`.
     """
-    cleaned = files.withColumn("_text", json_text.without_framing(F.col("content")))
-    readable = F.col("raw_data").isNotNull()
-    parsed = with_json_document(cleaned, "_text").drop("_text")
-    return parsed.withColumns({"readable": readable, "content": F.when(~readable, F.col("content"))})
+    parsed = with_column_once(files, "raw_data", _delivered_json())
+    return parsed.withColumns({"readable": F.isnotnull("raw_data"), "content": F.expr("nvl2(raw_data, NULL, content)")})
 
 
 def json_rejects(parsed: DataFrame, layout: Layout) -> DataFrame:
@@ -86,7 +67,7 @@ def json_rejects(parsed: DataFrame, layout: Layout) -> DataFrame:
     )
     shape = f"array<{json_text.struct_type({layout.items: 'variant'})}>"
     elements = F.posexplode(json_text.typed_at(F.col("raw_data"), layout.records, shape)).alias("index", "record")
-    items = json_text.member_at(F.col("record"), layout.items)
+    items = F.col(json_text.member("record", layout.items))
     items_misshapen = (
         items.isNotNull() & ~F.is_variant_null(items) & json_text.typed_at(items, "", "array<variant>").isNull()
     )
@@ -99,3 +80,8 @@ def json_rejects(parsed: DataFrame, layout: Layout) -> DataFrame:
     return files.unionByName(records, allowMissingColumns=True).selectExpr(
         "'json' AS file_format", "file_name", "CAST(reject_pos AS bigint) AS reject_pos", "reason", "raw_text"
     )
+
+
+@cache
+def _delivered_json() -> Column:
+    return json_text.parse_strictly(json_text.without_framing(F.col("content")))

@@ -20,27 +20,36 @@ def read_files(spark: SparkSession, path: str, base: str | None = None) -> DataF
     starting with `.` or `_` are hidden, as everywhere in Spark, and suit uploads in progress.
     """
     base = base or _folder_of(spark, path)
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    scan = _scan(spark, path)
     empty = _listed_paths(scan).join(scan.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
     return _as_landed(scan.unionByName(empty, allowMissingColumns=True), base)
 
 
+def list_files(spark: SparkSession, path: str, base: str) -> DataFrame:
+    """`file_name` and `landed_at` of the non-empty files at or below `path`. None of them is opened."""
+    return _as_landed(_scan(spark, path), base).drop("content")
+
+
 def stream_files(spark: SparkSession, path: str, base: str | None = None, **options: str) -> DataFrame:
     """`read_files` as a stream of the non-empty files that are or will be in the folder."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**NO_FILE_IS_TOO_OLD)
     return _as_landed(reader.options(recursiveFileLookup="true", **options).load(path), base or path)
 
 
-def read_numbered_lines(spark: SparkSession, path: str, base: str | None = None) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str, base: str, period: Column) -> DataFrame:
     """`file_name`, `landed_at`, `line_num` and `line_text` for files too large to be read whole.
+    Only files whose `landed_at` meets the condition `period` are opened.
 
     A plain file is read by many tasks. A first pass counts the lines of each block, which gives the
     second the number that the block starts at. Compressed files are recognised by extension here.
     """
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+    scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    landed_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    lines = scan.select("value", "_metadata", landed_at.alias("landed_at")).where(period)
+    lines = lines.select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        "landed_at",
         F.monotonically_increasing_id().alias("read_order"),
         F.regexp_replace("value", r"\r\z", "").alias("line_text"),
     )
@@ -48,13 +57,19 @@ def read_numbered_lines(spark: SparkSession, path: str, base: str | None = None)
     offsets = lines.groupBy("uri", "block").count().select("uri", "block", (so_far - F.col("count")).alias("offset"))
     in_block = F.row_number().over(Window.partitionBy("uri", "block").orderBy("read_order"))
     return lookup(lines.withColumn("in_block", in_block), offsets, ["uri", "block"]).select(
-        _relative(spark, _path_of(F.col("uri")), base or _folder_of(spark, path)).alias("file_name"),
+        _relative(spark, _path_of(F.col("uri")), base).alias("file_name"),
         "landed_at",
         (F.col("offset") + F.col("in_block")).alias("line_num"),
         "line_text",
     )
 
 
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    """The time comes from `_metadata`, because Spark applies any filter on that to its listing."""
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return scan.select("path", F.col("_metadata.file_modification_time").alias("modificationTime"), "content")
+
+
 def _as_landed(scan: DataFrame, base: str) -> DataFrame:
     return scan.select(
         _relative(scan.sparkSession, F.col("path"), base).alias("file_name"),

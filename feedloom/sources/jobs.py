@@ -42,10 +42,11 @@ def read_xml(spark: SparkSession, landing_dir: str, output_dir: str | None = Non
 
     The other files are listed in `control/unreadable_xml_uploads`.
     """
-    documents = materialize(uploads.xml_documents(_uploads_in(spark, landing_dir, "xml"), EXPORT_ROOT))
-    unreadable = documents.where(F.col("document").isNull()).select("file_name")
+    files = _uploads_in(spark, landing_dir, "xml")
+    documents = materialize(uploads.xml_documents(files, EXPORT_ROOT, EXPORT_ROOT_FIELDS, EXPORT_LAYOUT))
+    unreadable = documents.where("NOT well_formed").select("file_name")
     Warehouse(spark, output_dir).publish("control/unreadable_xml_uploads", unreadable)
-    return uploads.xml_rows(documents, EXPORT_ROOT_FIELDS, EXPORT_LAYOUT)
+    return uploads.xml_rows(documents)
 
 
 def read_json(spark: SparkSession, landing_dir: str, output_dir: str | None = None) -> DataFrame:

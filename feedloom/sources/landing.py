@@ -63,12 +63,16 @@ class Landing:
             files = no_rows(self.spark, FILE_SCHEMAS[file_format])
         return files.where(self._visible)
 
-    def bulk_lines(self) -> DataFrame | None:
-        """The numbered lines of the bulk CSV files, with their `feed`; None without such a folder."""
+    def bulk_files(self) -> DataFrame | None:
+        """The names and times of the bulk CSV files; None without such a folder."""
         if not filesystem.exists(self.spark, f"{self.root}/bulk"):
             return None
-        lines = folders.read_numbered_lines(self.spark, f"{self.root}/bulk", self.root)
-        return lines.withColumn("feed", _feed_of_file()).where(self._visible)
+        return folders.list_files(self.spark, f"{self.root}/bulk", self.root).where(self._visible)
+
+    def bulk_lines(self, period: Column) -> DataFrame:
+        """The numbered lines, with their `feed`, of the bulk files whose `landed_at` meets `period`."""
+        lines = folders.read_numbered_lines(self.spark, f"{self.root}/bulk", self.root, period)
+        return lines.withColumn("feed", _feed_of_file())
 
     def uploads(self) -> DataFrame:
         """The side deliveries as stored bytes, one row per file."""

@@ -6,7 +6,7 @@ record without items. `readable` is false for what could not be parsed, and null
 a file without records. Elements and keys that the layout does not name change nothing.
 """
 
-from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,17 +14,15 @@ from pyspark.sql import functions as F
 from feedloom.feeds import Layout
 from feedloom.functions import json_text, xml_text
 from feedloom.functions.csv_text import field_value
+from feedloom.functions.once import with_column_once
 from feedloom.functions.text import split_lines, tokens_to_null
-from feedloom.runtime import with_column_once
 from feedloom.sources import banner_csv, documents
 
-_RECORD = "_record"
-
 
 def read_records(files: DataFrame, layout: Layout) -> DataFrame:
     """The records of landed files."""
     if layout.file_format == "csv":
-        return _csv_records(files, layout)
+        return _without_null_tokens(_csv_records(files, layout), layout)
     if layout.file_format == "xml":
         return extract_records(documents.split_xml(files, layout.records), layout)
     return extract_records(documents.parse_json_files(files).drop("content"), layout)
@@ -33,13 +31,13 @@ def read_records(files: DataFrame, layout: Layout) -> DataFrame:
 def extract_records(bronze: DataFrame, layout: Layout) -> DataFrame:
     """The records in a `raw_data` column of XML record texts or JSON documents."""
     extract = _xml_records if layout.file_format == "xml" else _json_records
-    return extract(bronze, layout).drop("raw_data", _RECORD)
+    return _without_null_tokens(extract(bronze, layout), layout)
 
 
 def count_records(files: DataFrame, layout: Layout) -> DataFrame:
     """Replace the `content` of XML or JSON files with `n_records` and `n_unreadable`, without a shuffle."""
     if layout.file_format == "xml":
-        verdicts = F.transform(documents.xml_record_texts(layout.records), documents.is_readable_xml)
+        verdicts = F.transform(documents.xml_record_texts(layout.records), xml_text.is_well_formed)
     else:
         files, document = documents.parse_json_files(files), F.col("raw_data")
         objects = F.transform(json_text.typed_at(document, layout.records, "array<struct<>>"), F.isnotnull)
@@ -63,54 +61,67 @@ def opens_file() -> Column:
 
 
 def _xml_records(bronze: DataFrame, layout: Layout) -> DataFrame:
-    text, record = F.col("raw_data"), F.col(_RECORD)
-    readable = F.when(F.col("record_pos").isNotNull(), text.isNotNull() & xml_text.is_well_formed(record))
-    parsed = documents.with_xml_element(bronze, "raw_data", layout.xml_paths(), _RECORD)
-    return parsed.withColumns({"readable": readable, **_values(layout, xml_text.value_at, xml_text.elements_at)})
+    parsed = bronze.select(*_other_columns(bronze), _xml_values(layout))
+    return parsed.selectExpr("* EXCEPT (well_formed)", "nvl2(record_pos, well_formed, NULL) AS readable")
+
+
+@cache
+def _xml_values(layout: Layout) -> Column:
+    values = xml_text.read_values(F.col("raw_data"), layout.fields, layout.items, layout.item_fields)
+    return F.inline_outer(F.array(values))
 
 
 def _json_records(bronze: DataFrame, layout: Layout) -> DataFrame:
     kinds = dict.fromkeys(layout.fields.values(), "string")
+    values = [f"{json_text.member('record', path)} AS {name}" for name, path in layout.fields.items()]
     if layout.item_fields:
         kinds[layout.items] = f"array<{json_text.struct_type(dict.fromkeys(layout.item_fields.values(), 'string'))}>"
-    document, position = F.col("raw_data"), F.col("record_pos")
-    elements = json_text.typed_at(document, layout.records, f"array<{json_text.struct_type(kinds)}>")
-    readable = F.when(document.isNull(), False).when(position.isNotNull(), F.col(_RECORD).isNotNull())
-    return bronze.select("*", F.posexplode_outer(elements).alias("record_pos", _RECORD)).withColumns(
-        {"record_pos": position + 1, "readable": readable, **_values(layout, json_text.member_at, json_text.member_at)}
-    )
+        item = ", ".join(f"{json_text.member('item', path)} AS {name}" for name, path in layout.item_fields.items())
+        values.append(f"transform({json_text.member('record', layout.items)}, item -> struct({item})) AS items")
+    elements = json_text.typed_at(F.col("raw_data"), layout.records, f"array<{json_text.struct_type(kinds)}>")
+    others = _other_columns(bronze)
+    # Judged before the explode, which would otherwise carry the whole document along with every record.
+    judged = bronze.withColumn("invalid", F.isnull("raw_data"))
+    records = judged.select(*others, "invalid", F.posexplode_outer(elements).alias("index", "record"))
+    readable = "CASE WHEN invalid THEN false WHEN index IS NOT NULL THEN record IS NOT NULL END AS readable"
+    return records.selectExpr(*others, "index + 1 AS record_pos", *values, readable)
 
 
 def _csv_records(files: DataFrame, layout: Layout) -> DataFrame:
     """A row is a record with one item, and its line number is its position."""
     names = [*layout.fields.values(), *layout.item_fields.values()]
     located = banner_csv.with_header_positions(files, F.lit([name.lower() for name in names]), layout.header_line)
-    lines = banner_csv.explode_lines(located.withColumn("_damaged", F.isnull("content")), split_lines(F.col("content")))
-    rows = banner_csv.parse_lines(lines, layout.header_line).withColumnRenamed("fields", _RECORD)
+    lines = banner_csv.explode_lines(located.withColumn("damaged", F.isnull("content")), split_lines(F.col("content")))
 
-    def value_at(fields: Column, name: str) -> Column:
-        return field_value(fields, F.get("positions", names.index(name)), null_tokens=("",))
+    def value(name: str) -> Column:
+        return field_value(F.col("fields"), F.get("positions", names.index(name)), null_tokens=("",))
 
     columns = {
         "record_pos": F.col("line_num").cast("int"),
-        "readable": F.when(F.col("_damaged"), False).otherwise(F.col("readable")),
-        **_values(layout, value_at, lambda fields, _: F.array(fields)),
+        "readable": F.when(F.col("damaged"), False).otherwise(F.col("readable")),
+        **{column: value(name) for column, name in layout.fields.items()},
     }
-    records = rows.withColumns(columns).drop("line_num", "line_text", "positions", "_damaged", _RECORD)
-    return records.where(F.col("readable").isNotNull() | (F.coalesce("record_pos", F.lit(1)) == 1))
+    if layout.item_fields:
+        item = F.struct(*(value(name).alias(column) for column, name in layout.item_fields.items()))
+        columns["items"] = F.array(item)
+    records = banner_csv.parse_lines(lines, layout.header_line).withColumns(columns)
+    kept = records.where(F.isnotnull("readable") | opens_file())
+    return kept.drop("line_num", "line_text", "positions", "damaged", "fields")
 
 
-def _values(
-    layout: Layout, value_at: Callable[[Column, str], Column], elements_at: Callable[[Column, str], Column]
-) -> dict[str, Column]:
-    def value(node: Column, path: str) -> Column:
-        return tokens_to_null(value_at(node, path), layout.null_tokens)
+def _without_null_tokens(records: DataFrame, layout: Layout) -> DataFrame:
+    tokens = layout.null_tokens
+    if not tokens:
+        return records
 
     def item_values(item: Column) -> Column:
-        return F.struct(*(value(item, path).alias(name) for name, path in layout.item_fields.items()))
+        return F.struct(*(tokens_to_null(item[name], tokens).alias(name) for name in layout.item_fields))
 
-    record = F.col(_RECORD)
-    columns = {name: value(record, path) for name, path in layout.fields.items()}
+    columns = {name: tokens_to_null(F.col(name), tokens) for name in layout.fields}
     if layout.item_fields:
-        columns["items"] = F.transform(elements_at(record, layout.items), item_values)
-    return columns
+        columns["items"] = F.transform("items", item_values)
+    return records.withColumns(columns)
+
+
+def _other_columns(bronze: DataFrame) -> list[str]:
+    return [name for name in bronze.columns if name not in ("raw_data", "readable")]

@@ -1,6 +1,6 @@
 """Files in the standard formats, without banners, given as plain or gzip bytes in `content`."""
 
-import codecs
+import re
 from collections.abc import Mapping, Sequence
 from xml.parsers import expat
 
@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from feedloom.feeds import Layout
-from feedloom.functions import csv_text, xml_text
+from feedloom.functions import csv_text, json_text, xml_text
 from feedloom.functions.binary import decode_utf8, decompress, is_gzip
-from feedloom.sources.documents import with_json_document, with_xml_element
 
 REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
@@ -45,64 +44,59 @@ def csv_rows(files: DataFrame, columns: Sequence[str], header_records: int = 1)
     return rows.select("file_name", *values)
 
 
-def xml_documents(files: DataFrame, root: str) -> DataFrame:
-    """`file_name` and `document`: the text if the file is one well-formed document under `root`; else null.
+def xml_documents(files: DataFrame, root: str, root_fields: Mapping[str, str], layout: Layout) -> DataFrame:
+    """Per file: whether it is one `well_formed` document under `root`, the root's fields, and in `items`
+    the fields and `n_items` of each record."""
+    text = F.col("text")
+    document = F.when(text.rlike(rf"\A<{re.escape(root)}[\s/>]"), text)
+    record_fields = {**layout.fields, "n_items": f"count({layout.items})"}
+    values = xml_text.read_values(document, root_fields, layout.records, record_fields)
+    texts = files.select("file_name", _root_element(decompress(F.col("content"))).alias("text"))
+    return texts.select("file_name", F.inline_outer(F.array(values)))
 
-    `from_xml` looks neither at the root's name, nor past its end, nor at the declared encoding, so
-    the standard library's parser makes this check while the bytes are in Python for decompression.
-    """
-
-    @F.arrow_udf(StringType())
-    def checked_text(contents: pa.Array) -> pa.Array:
-        def check(content):
-            seen = {"encoding": "utf-16" if content[:2] in (codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE) else "utf-8"}
-
-            def note_declaration(version, encoding, standalone):
-                seen["encoding"] = encoding or seen["encoding"]
-
-            def note_root(name, attributes):
-                seen["root"] = name
-                parser.StartElementHandler = None
-
-            parser = expat.ParserCreate()
-            parser.XmlDeclHandler, parser.StartElementHandler = note_declaration, note_root
-            try:
-                parser.Parse(content, True)
-                return content.decode(seen["encoding"]).removeprefix("\N{BYTE ORDER MARK}") if seen["root"] == root else None
-            except (expat.ExpatError, LookupError, ValueError):
-                return None
 
-        return pa.array([check(content) if content else None for content in contents.to_pylist()], pa.string())
+def xml_rows(documents: DataFrame) -> DataFrame:
+    """One row per record of the well-formed `xml_documents`, with the root's fields."""
+    root_fields = documents.drop("file_name", "well_formed", "items").columns
+    records = documents.where("well_formed").select("*", F.posexplode("items").alias("index", "record"))
+    return records.selectExpr("file_name", "index + 1 AS record_pos", *root_fields, "record.*")
 
-    return files.select("file_name", checked_text(decompress(F.col("content"))).alias("document"))
 
+def json_documents(files: DataFrame) -> DataFrame:
+    """`file_name`, the whole file as the variant `raw_data`, null if invalid, and `n_replaced`.
 
-def xml_rows(documents: DataFrame, root_fields: Mapping[str, str], layout: Layout) -> DataFrame:
-    """One row per record under the root of each `document`, with the root's fields and `n_items`."""
-    record_paths = (f"{layout.records}/{path}" for path in [*layout.fields.values(), layout.items])
-    root, record = F.col("root"), F.col("record")
-    records = with_xml_element(documents, "document", [*root_fields.values(), *record_paths], "root").select(
-        "file_name",
-        *(xml_text.value_at(root, path).alias(name) for name, path in root_fields.items()),
-        xml_text.elements_at(root, layout.records).alias("records"),
-    )
-    return records.select("*", F.posexplode("records").alias("index", "record")).select(
+    Bytes that are not UTF-8 become U+FFFD and are counted. An outer array stays one document.
+    """
+    texts = files.select("file_name", decode_utf8(decompress(F.col("content"))).alias("text"))
+    return texts.select(
         "file_name",
-        (F.col("index") + 1).alias("record_pos"),
-        *root_fields,
-        *(xml_text.value_at(record, path).alias(name) for name, path in layout.fields.items()),
-        F.coalesce(F.array_size(xml_text.elements_at(record, layout.items)), F.lit(0)).alias("n_items"),
+        json_text.parse_strictly(F.col("text")).alias("raw_data"),
+        _occurrences(F.col("text"), REPLACEMENT_CHARACTER).alias("n_replaced"),
     )
 
 
-def json_documents(files: DataFrame) -> DataFrame:
-    """`file_name`, the whole file as the variant `raw_data`, null if invalid, and `n_replaced`.
+def _root_element(content: Column) -> Column:
+    """The text of a well-formed document's root, without comments and with its own entities expanded.
 
-    Bytes that are not UTF-8 become U+FFFD and are counted. An outer array stays one document.
+    `from_xml` looks neither past the root's end, nor at the declared encoding or document type, so the
+    standard library's parser does that while the bytes are in Python for decompression.
     """
-    texts = files.select("file_name", decode_utf8(decompress(F.col("content"))).alias("text"))
-    counted = texts.withColumn("n_replaced", _occurrences(F.col("text"), REPLACEMENT_CHARACTER))
-    return with_json_document(counted, "text").select("file_name", "raw_data", "n_replaced")
+
+    def read(document: bytes) -> str | None:
+        pieces, parser = [], expat.ParserCreate()
+        parser.DefaultHandlerExpand, parser.EndDoctypeDeclHandler = pieces.append, pieces.clear
+        parser.XmlDeclHandler = parser.CommentHandler = parser.ProcessingInstructionHandler = lambda *_: None
+        try:
+            parser.Parse(document, True)
+        except (expat.ExpatError, LookupError, ValueError):
+            return None
+        return "".join(pieces).strip()
+
+    @F.arrow_udf(StringType())
+    def read_all(documents: pa.Array) -> pa.Array:
+        return pa.array([read(document or b"") for document in documents.to_pylist()], pa.string())
+
+    return read_all(content)
 
 
 def _occurrences(text: Column, character: str) -> Column:

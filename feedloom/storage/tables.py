@@ -13,13 +13,14 @@ Nothing is ever deleted, so readers are not disturbed by writers. A table has on
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.model import INGESTED_AT, PROCESSED_AT, Schema, conform, ddl, no_rows
 from feedloom.operators.dedupe import keep_first
+from feedloom.operators.joins import lookup, stack
 from feedloom.storage import filesystem
 
 Check = Callable[[DataFrame], None]
@@ -29,6 +30,7 @@ MAX_UNFOLDED_BATCHES = 64
 
 _AUDIT_COLUMNS = (*INGESTED_AT, *PROCESSED_AT)
 _FOLD = "fold"
+_LIGHT_BATCHES = 0.1
 
 
 @dataclass(frozen=True)
@@ -146,8 +148,17 @@ class KeyedTable(Table):
         self.keys, self.order = keys, order
 
     def read(self) -> DataFrame:
+        """While the batches are light, only the rows that they contest are ranked. Spark broadcasts their
+        keys if the size of their files allows, and the other rows are then not shuffled at all."""
         writes = self._live_writes()
-        return self._scan(writes) if len(writes) <= 1 else self.winners(self._scan(writes))
+        if len(writes) <= 1:
+            return self._scan(writes)
+        oldest_bytes, *batch_bytes = self._sizes(writes)
+        if sum(batch_bytes) > oldest_bytes * _LIGHT_BATCHES:
+            return self.winners(self._scan(writes))
+        oldest, batches = self._scan(writes[:1]), self._scan(writes[1:])
+        oldest_rows = partial(lookup, oldest, batches.select(*self.keys), self.keys)
+        return oldest_rows("left_anti").unionByName(self.winners(oldest_rows("left_semi").unionByName(batches)))
 
     def candidates(self) -> DataFrame:
         """The stored rows, beaten ones included. Narrow them down before asking for `winners`."""
@@ -160,7 +171,7 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame, label: str, retain: Column | None = None) -> None:
         """Merge a batch. Rows that fail `retain` are dropped when the table is next folded."""
         self.append(self.winners(self._conform(rows)), label)
-        oldest, *later = [filesystem.total_bytes(self.spark, write.path) for write in self._live_writes()]
+        oldest, *later = self._sizes(self._live_writes())
         if len(later) >= MAX_UNFOLDED_BATCHES or (len(later) > 1 and sum(later) > oldest):
             self.fold(retain)
 
@@ -169,6 +180,9 @@ class KeyedTable(Table):
         rows = self.read()
         self.replace(rows if retain is None else rows.where(retain), _FOLD)
 
+    def _sizes(self, writes: Sequence[_Write]) -> list[int]:
+        return [filesystem.total_bytes(self.spark, write.path) for write in writes]
+
 
 class PartitionedTable:
     """A table whose parts, such as one per source, are each read and written on their own."""
@@ -183,8 +197,7 @@ class PartitionedTable:
         return [self._open_part(path) for path in filesystem.matching(self.spark, f"{self.path}/*")]
 
     def read(self) -> DataFrame:
-        parts = self.parts() or [self.part("empty")]
-        return reduce(DataFrame.unionByName, (part.read() for part in parts))
+        return stack(part.read() for part in self.parts() or [self.part("empty")])
 
 
 def folder_name(name: str) -> str:

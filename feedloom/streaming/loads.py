@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedloom.feeds import TRANSACTION_FEEDS
+from feedloom.feeds import TRANSACTION_FEEDS, TransactionFeed
 from feedloom.model import DIM_CUSTOMERS, ROW_LINEAGE
 from feedloom.operators.joins import stack
 from feedloom.plans import customers
 from feedloom.plans.bronze import LOADERS, CsvLoader
-from feedloom.plans.silver import fact_candidates
+from feedloom.plans.silver import extend_fact
 from feedloom.runtime import run_together
 from feedloom.sources.landing import Landing
 from feedloom.storage.tables import KeyedTable
@@ -26,15 +26,18 @@ def start_csv_load(landing: Landing, warehouse: Warehouse, pace: Pace = DRAIN) -
 
 
 def start_fact_load(landing: Landing, warehouse: Warehouse, pace: Pace = DRAIN) -> StreamingQuery:
-    """Land arriving transaction files in bronze, and upsert their lines into the fact."""
+    """Land arriving transaction files in bronze, and upsert their lines into the fact.
+
+    Progress is recorded as the incremental load records it, so either can take over from the other.
+    """
+
+    def load(batch: DataFrame, feed: TransactionFeed) -> None:
+        files = batch.where(F.col("file_format") == feed.file_format).drop("file_format")
+        LOADERS[feed.file_format](warehouse).load(files)
+        extend_fact(warehouse, feed)
 
     def store(batch: DataFrame, label: str) -> None:
-        writes = []
-        for feed in TRANSACTION_FEEDS:
-            files = batch.where(F.col("file_format") == feed.file_format).drop("file_format")
-            writes.append(partial(LOADERS[feed.file_format](warehouse).load, files))
-            writes.append(partial(warehouse.fact.part(feed.client_source).upsert, fact_candidates(files, feed), label))
-        run_together(warehouse.spark, writes)
+        run_together(warehouse.spark, [partial(load, batch, feed) for feed in TRANSACTION_FEEDS])
 
     arrivals = stack(
         landing.stream_files(feed.file_format, **pace.source_options).withColumn("file_format", F.lit(feed.file_format))

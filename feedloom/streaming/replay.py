@@ -2,14 +2,12 @@
 
 from collections.abc import Callable, Mapping
 from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedloom.functions.measures import wall_clock
 from feedloom.operators.joins import stack
+from feedloom.operators.periods import arrival_periods
 from feedloom.runtime import run_together, scratch_folder
 from feedloom.sources.landing import Landing
 from feedloom.storage import filesystem
@@ -29,12 +27,8 @@ def replay(
     filesystem.make_folder(spark, inbox_dir)
     inbox = Landing(spark, inbox_dir)
 
-    landed_at = F.col("landed_at")
-    times = stack(rows.select(landed_at) for rows in tables.values())
-    ends = times.agg(F.percentile_approx(landed_at, [(n + 1) / n_batches for n in range(n_batches)])).first()[0] or []
-    has_landed = [landed_at.isNull() | (landed_at <= wall_clock(end)) for end in sorted(set(ends))[:-1]]
-    for landed_before, landed_now in pairwise([F.lit(False), *has_landed, F.lit(True)]):
-        batches = {inbox.table_path(name): rows.where(landed_now & ~landed_before) for name, rows in tables.items()}
+    for period in arrival_periods(stack(rows.select("landed_at") for rows in tables.values()), n_batches):
+        batches = {inbox.table_path(name): rows.where(period) for name, rows in tables.items()}
         run_together(spark, [partial(rows.write.parquet, path, mode="append") for path, rows in batches.items()])
         start(inbox, warehouse).awaitTermination()
     return warehouse

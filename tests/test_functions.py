@@ -6,8 +6,10 @@ import decimal
 import gzip
 import io
 import json
+import random
 import re
 from collections.abc import Callable, Sequence
+from xml.etree import ElementTree
 from xml.parsers import expat
 
 import pyarrow as pa
@@ -112,10 +114,8 @@ def test_json_is_valid_only_as_one_strict_value(spark, texts):
             return False
         return True
 
-    def parses(value: Column) -> Column:
-        return json_text.enclosed_document(json_text.parse_enclosed(value), value).isNotNull()
-
-    assert evaluate(spark, parses, texts) == list(map(is_valid, texts))
+    verdicts = evaluate(spark, lambda value: json_text.parse_strictly(value).isNotNull(), texts)
+    assert verdicts == list(map(is_valid, texts))
 
 
 def test_json_comments_end_outside_strings_only(spark):
@@ -133,8 +133,9 @@ def test_xml_is_well_formed_when_expat_says_so(spark, bodies):
         return True
 
     records = [f"<r>{body}</r>" for body in bodies]
-    verdicts = evaluate(spark, lambda record: xml_text.is_well_formed(xml_text.parse_xml(record, ["a", "b/@c"])), records)
-    assert verdicts == list(map(is_well_formed, records))
+    expected, fields = list(map(is_well_formed, records)), {"text": "a", "attribute": "b/@c"}
+    assert evaluate(spark, xml_text.is_well_formed, records) == expected
+    assert evaluate(spark, lambda record: xml_text.read_values(record, fields)["well_formed"], records) == expected
 
 
 def test_xml_values_follow_exact_paths(spark):
@@ -147,7 +148,41 @@ def test_xml_values_follow_exact_paths(spark):
         "<r><a>only text</a></r>": None,
         "<r><a><b>\n</b></a></r>": None,
     }
-    assert_maps(spark, lambda record: xml_text.value_at(xml_text.parse_xml(record, ["a/b"]), "a/b"), cases)
+    assert_maps(spark, lambda record: xml_text.read_values(record, {"value": "a/b"})["value"], cases)
+
+
+def random_element(chance: random.Random, name: str, depth: int) -> str:
+    texts = ["007", " x ", "\n  ", "&lt;b&gt;", "&#233;", "<![CDATA[<B>1</B>]]>"]
+    attributes = chance.choice(["", "", "", ' u="1"', ' u=" &amp;> "', ' U="2"', " v='3' u='4'", "\n"])
+    children = chance.choices(["a", "b", "c", "A", "B", "z"], [8, 8, 4, 1, 1, 2], k=chance.randint(0, 2 * depth))
+    content = [random_element(chance, child, depth - 1) for child in children]
+    content += chance.choices(texts, k=chance.randint(0, 2))
+    chance.shuffle(content)
+    return f"<{name}{attributes}>{''.join(content)}</{name}>" if content else f"<{name}{attributes}/>"
+
+
+@pytest.mark.parametrize("case_sensitive", ["true", "false"])
+@pytest.mark.parametrize("paths", [["a/b", "c"], ["b", "b/@u"], ["@u", "a", "a/c/@u"]])
+def test_xml_values_agree_with_element_tree(spark, configure, case_sensitive, paths):
+    configure({"spark.sql.caseSensitive": case_sensitive})
+    chance = random.Random(5)
+    records = [random_element(chance, "r", chance.randint(1, 3)) for _ in range(3000)]
+
+    def value(node: ElementTree.Element | None, path: str) -> str | None:
+        step, _, rest = path.partition("/")
+        if node is None or step.startswith("@"):
+            return None if node is None else node.get(step[1:], "").strip() or None
+        if step:
+            return value(node.find(step), rest)
+        return "".join(piece or "" for piece in [node.text, *(child.tail for child in node)]).strip() or None
+
+    def read(record: Column) -> Column:
+        return xml_text.read_values(record, {f"f{i}": path for i, path in enumerate(paths)}, "a/a", {"value": "b"})
+
+    for record, row in zip(records, evaluate(spark, read, records), strict=True):
+        root, (well_formed, *values, items) = ElementTree.fromstring(record), row
+        assert well_formed and values == [value(root, path) for path in paths], record
+        assert [item.value for item in items or ()] == [value(item, "b") for item in root.findall("a/a")], record
 
 
 def test_patterns_cope_with_very_long_values(spark):

@@ -12,7 +12,7 @@ import pytest
 from feedloom.errors import DataQualityError
 from feedloom.feeds import A_CUSTOMERS, A_ORDERS, C_TRANSACTIONS, CSV_FEEDS
 from feedloom.model import FACT_TRANSACTIONS
-from feedloom.plans import jobs
+from feedloom.plans import bronze, jobs
 from feedloom.quality.jobs import infer_missing_customers, orphan_keys
 from feedloom.steps.reading import audit_timestamp
 from feedloom.storage.warehouse import Warehouse
@@ -108,6 +108,23 @@ def test_incremental_loads_end_where_one_full_load_does(spark, tmp_path, awkward
     assert stored_files(warehouse.path("bronze")) | stored_files(warehouse.fact.path) == untouched
 
 
+def test_a_backlog_is_loaded_in_portions_and_a_stop_costs_only_one(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr(bronze, "STORED_BYTES_PER_CORE", 0)
+    monkeypatch.setattr(bronze, "FILES_PER_CORE", 1)
+    days = range(1, 3 * spark.sparkContext.defaultParallelism + 1)
+    for day in days:
+        drop_file(tmp_path / "landing", f"xml/{day}.xml", xml_record(f"T-{day}"), datetime.datetime(2024, 1, day))
+    with stop_at_write("ledger/xml/00000002"), pytest.raises(Stopped):
+        jobs.ingest_xml(spark, str(tmp_path / "landing"), warehouse.root)
+    first_load = bag(warehouse.ledger.read())
+
+    records = jobs.ingest_xml(spark, str(tmp_path / "landing"), warehouse.root)
+
+    assert_same_rows(records.select("file_name"), [(f"xml/{day}.xml",) for day in days])
+    assert_same_rows(warehouse.ledger.read().groupBy("load_num").count(), [(n, len(days) // 3) for n in (1, 2, 3)])
+    assert first_load == bag(warehouse.ledger.read().where("load_num = 1"))
+
+
 def test_files_that_land_between_a_stop_and_the_restart_are_loaded_once(spark, tmp_path, warehouse):
     landing_dir = land(tmp_path / "landing", {"csv_files": [csv_file(A_ORDERS, "2.csv", "2025-01-02", "O-2")]})
     with stop_at_write("ledger"), pytest.raises(Stopped):

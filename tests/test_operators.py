@@ -31,17 +31,25 @@ def chance() -> random.Random:
     return random.Random(7)
 
 
-@pytest.mark.parametrize("n_rows", [0, 3, 300])
-def test_scanning_in_order_equals_a_plain_window(spark, chance, n_rows):
-    values = [(chance.choice(["hot", "hot", None, f"k{n % 20}"]), n, chance.choice([None, 1, 5])) for n in range(n_rows)]
+@pytest.mark.parametrize(("n_rows", "hot_keys"), [(0, []), (3, []), (300, []), (300, ["hot", "hot", None])])
+def test_scanning_in_order_equals_a_plain_window(spark, chance, n_rows, hot_keys):
+    values = [(chance.choice([*hot_keys, f"k{n % 60}"]), n, chance.choice([None, 1, 5])) for n in range(n_rows)]
     rows = spark.createDataFrame(values, "key string, position int, value int")
     value, window = F.col("value"), Window.partitionBy("key").orderBy("position")
+    wanted = {"previous": {"a": value}, "following": {"b": value}, "running": {"c": value}}
 
-    scanned = scan_in_order(rows, ["key"], ["position"], previous={"a": value}, following={"b": value}, running={"c": value})
+    scanned = scan_in_order(rows, ["key"], ["position"], **wanted)
 
     assert_same_rows(scanned, rows.select("*", *(f(value).over(window) for f in (F.lag, F.lead, F.sum))))
 
 
+def test_a_hot_group_is_scanned_by_several_tasks(spark):
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    scanned = scan_in_order(rows, ["key"], ["id"], running={"place": F.lit(1)})
+    hot = [row for row in scanned.withColumn("task", F.spark_partition_id()).collect() if row.key == 0]
+    assert all(row.place == row.id // 3 + 1 for row in hot) and len({row.task for row in hot}) > 1
+
+
 def test_ranks_share_ties_and_skip_nulls(spark, chance):
     values = [(chance.choice(["hot", None]), chance.choice([None, 0, 0, chance.randrange(30)])) for _ in range(200)]
 

@@ -1,5 +1,6 @@
 """The shape of the plans: what is read, parsed and shuffled, and what becomes of a hot key."""
 
+import re
 from unittest import mock
 
 import pytest
@@ -13,6 +14,7 @@ from feedloom.runtime import checkpoint_folder
 from feedloom.sources.landing import Landing
 from feedloom.storage.warehouse import Warehouse
 from tests.compare import final_plan
+from tests.deliveries import at, drop_file
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +33,8 @@ def test_the_fact_takes_one_shuffle_with_copies_dropped_before_it(loaded):
 @pytest.mark.parametrize("name", ["transaction_records", "daily_revenue", "month_end_restatement", "orphan_keys"])
 def test_documents_are_parsed_once_and_in_the_jvm(spark, awkward_dir, name):
     plan = final_plan(JOBS[name](spark, awkward_dir))
-    assert (plan.count("from_xml("), plan.count("parseJson("), plan.count("Python")) == (1, 1, 0)
+    assert re.search(r"(?s)CASE WHEN RLIKE\(raw_data.* THEN .*from_xml\(.* ELSE .*from_xml\(", plan)
+    assert (plan.count("from_xml("), plan.count("parseJson("), plan.count("Python")) == (2, 1, 0)
 
 
 def test_a_report_reads_only_its_columns_of_the_stored_fact(spark, loaded):
@@ -45,6 +48,14 @@ def test_a_time_limit_on_landed_files_reaches_the_scan(spark, awkward_dir):
     assert "LessThan(landed_at,2024-07-01T00:00)" in final_plan(files)
 
 
+def test_a_time_limit_keeps_older_files_in_a_folder_from_being_opened(spark, tmp_path, configure):
+    drop_file(tmp_path, "xml/old.xml", "too long to be read", at("2024-01-01"))
+    drop_file(tmp_path, "xml/new.xml", "short", at("2024-12-01"))
+    configure({"spark.sql.sources.binaryFile.maxLength": "10"})
+    files = Landing(spark, str(tmp_path)).since(MID_YEAR).files("xml")
+    assert [row.content for row in files.collect()] == ["short"]
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_a_lookup_splits_a_hot_key_even_against_a_freshly_grouped_table(spark, configure, how):
     configure(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedloom.errors import DataQualityError
 from feedloom.feeds import A_ORDERS
+from feedloom.model import ddl
 from feedloom.operators.dedupe import require_unique_key
 from feedloom.storage.tables import KeyedTable
 from tests.compare import assert_same_rows, final_plan
@@ -68,6 +69,17 @@ def test_small_upserts_leave_the_stored_rows_alone_until_they_outweigh_them(spar
     assert {"better", "worse", "large"} <= table.labels()
 
 
+def test_reading_after_a_light_upsert_shuffles_only_the_contested_rows(spark, warehouse):
+    table = KeyedTable(spark, warehouse.path("silver/things"), SCHEMA, ["id"], [F.desc("value")])
+    table.replace(rows(spark, range(20_000), "b").replace(0, None))
+    table.upsert(spark.createDataFrame([(None, "c"), (1, "a"), (2, "c"), (-1, "a")], ddl(SCHEMA)), "light")
+
+    assert_same_rows(table.read().where("NOT id > 3 OR id IS NULL"), zip([None, -1, 1, 2, 3], "cabcb"))
+    assert table.read().count() == 20_001
+    before_shuffle, _, shuffled = final_plan(table.read()).partition("Exchange hashpartitioning")
+    assert "LeftAnti" in before_shuffle and "LeftSemi" in shuffled and "hashpartitioning" not in shuffled
+
+
 def test_labels_cannot_leave_the_table_folder(spark, warehouse):
     with pytest.raises(ValueError, match="letters, digits"):
         warehouse.table("silver/things", SCHEMA).append(rows(spark, range(1), "x"), "../elsewhere")
