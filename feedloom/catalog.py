@@ -9,15 +9,19 @@ from feedloom.learning import jobs as learning
 from feedloom.matching import jobs as matching
 from feedloom.plans import jobs as plans
 from feedloom.quality import jobs as quality
+from feedloom.recovery import jobs as recovery
 from feedloom.reports import jobs as reports
 from feedloom.sources import jobs as sources
 from feedloom.steps import fields, nested, reading, rows
 from feedloom.streaming import alerts, health, loads, revenue, settlement
 from feedloom.streaming import jobs as streaming
 
+_JOB_MODULES = (plans, sources, quality, recovery, reports, matching, learning, streaming)
+_STEP_MODULES = (reading, rows, fields, nested)
+
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (plans, sources, quality, reports, matching, learning, streaming, reading, rows, fields, nested)
+    for module in (*_JOB_MODULES, *_STEP_MODULES)
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }

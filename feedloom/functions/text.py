@@ -65,6 +65,11 @@ def valid_email(value: Column) -> Column:
     return F.when(value.rlike(rf"\A{EMAIL_PATTERN}\z"), value)
 
 
+def shape_of(value: Column) -> Column:
+    """The value with `a` for each run of words and `9` for each run of digits: `AC-042` gives `a-9`."""
+    return F.regexp_replace(F.regexp_replace(value, r"[\p{L}\p{M}]++(?: [\p{L}\p{M}]++)*+", "a"), "[0-9]++", "9")
+
+
 def is_banner(line: Column) -> Column:
     """Whether a line opens or closes a delivered file."""
     return line.startswith(START_BANNER) | line.startswith(END_BANNER)

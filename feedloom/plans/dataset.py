@@ -15,8 +15,7 @@ from feedloom.operators.joins import stack
 from feedloom.plans import customers, orders, products, transactions
 from feedloom.plans.transactions import ALL_FIELDS, DECIDING_FIELDS, FACT_FIELDS
 from feedloom.runtime import materialize
-from feedloom.sources import banner_csv
-from feedloom.sources.documents import parse_json_files, parse_xml_files
+from feedloom.sources import banner_csv, documents
 from feedloom.sources.landing import Landing
 from feedloom.sources.records import extract_records, read_records
 from feedloom.storage.warehouse import Warehouse, is_warehouse
@@ -36,6 +35,10 @@ class Dataset(ABC):
     def documents(self, feed: TransactionFeed) -> DataFrame:
         """A transaction feed's well-formed XML records or valid JSON documents, in `raw_data`."""
 
+    @abstractmethod
+    def rejects(self, feed: TransactionFeed) -> DataFrame:
+        """What the quarantine holds of a transaction feed."""
+
     @abstractmethod
     def records(self, feed: TransactionFeed, fields: Collection[str] = ALL_FIELDS) -> DataFrame:
         """A transaction feed's all-text records."""
@@ -94,10 +97,12 @@ class LandedData(Dataset):
         return banner_csv.feed_rows(banner_csv.parse_files(self.landing.files("csv")), feed)
 
     def documents(self, feed: TransactionFeed) -> DataFrame:
-        files = self.landing.files(feed.file_format)
-        parsed = parse_xml_files(files, feed.layout.records) if feed.file_format == "xml" else parse_json_files(files)
+        parsed = documents.parse_files(self.landing.files(feed.file_format), feed.layout)
         return parsed.where("readable").drop("readable", "content")
 
+    def rejects(self, feed: TransactionFeed) -> DataFrame:
+        return documents.rejects(documents.parse_files(self.landing.files(feed.file_format), feed.layout), feed.layout)
+
     def records(self, feed: TransactionFeed, fields: Collection[str] = ALL_FIELDS) -> DataFrame:
         return read_records(self.landing.files(feed.file_format), feed.layout.only(fields))
 
@@ -114,6 +119,9 @@ class BronzeData(Dataset):
     def documents(self, feed: TransactionFeed) -> DataFrame:
         return self.warehouse.raw_transactions(feed.file_format).read().drop("ingested_at")
 
+    def rejects(self, feed: TransactionFeed) -> DataFrame:
+        return self.warehouse.quarantine.part(feed.file_format).read().drop("ingested_at")
+
     def records(self, feed: TransactionFeed, fields: Collection[str] = ALL_FIELDS) -> DataFrame:
         return extract_records(self.documents(feed), feed.layout.only(fields))
 
@@ -146,6 +154,9 @@ class _ParsedData(Dataset):
     def documents(self, feed: TransactionFeed) -> DataFrame:
         return self.source.documents(feed)
 
+    def rejects(self, feed: TransactionFeed) -> DataFrame:
+        return self.source.rejects(feed)
+
     def records(self, feed: TransactionFeed, fields: Collection[str] = ALL_FIELDS) -> DataFrame:
         return self.parsed[feed]
 

@@ -22,7 +22,7 @@ from feedloom.feeds import (
 from feedloom.functions.json_text import string_at, typed_at
 from feedloom.model import FACT_LINE, FACT_TRANSACTIONS
 from feedloom.operators.joins import stack
-from feedloom.plans import bronze, customers, medallion, onboarding, products, silver
+from feedloom.plans import bronze, customers, medallion, onboarding, products, silver, transactions
 from feedloom.plans.dataset import LandedData, open_dataset, open_deliveries
 from feedloom.runtime import run_together
 from feedloom.sources.banner_csv import stack_by_position
@@ -61,7 +61,7 @@ def load_csv_by_header(spark: SparkSession, landing_dir: str, output_dir: str |
 
 def ingest_xml(spark: SparkSession, landing_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the records of new XML files in bronze, and list every record, quarantined ones included."""
-    loaded, quarantined = _ingest(spark, landing_dir, output_dir, "xml")
+    loaded, quarantined = _ingest(spark, landing_dir, output_dir, A_TRANSACTIONS)
     well_formed = loaded.selectExpr("file_name", "record_pos", "raw_data", "true AS well_formed", "ingested_at")
     malformed = quarantined.selectExpr("file_name", "CAST(reject_pos AS int)", "raw_text", "false", "ingested_at")
     return well_formed.union(malformed)
@@ -69,7 +69,7 @@ def ingest_xml(spark: SparkSession, landing_dir: str, output_dir: str | None = N
 
 def ingest_json(spark: SparkSession, landing_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land new JSON files in bronze as parsed documents, and list every file, quarantined ones included."""
-    loaded, quarantined = _ingest(spark, landing_dir, output_dir, "json")
+    loaded, quarantined = _ingest(spark, landing_dir, output_dir, C_TRANSACTIONS)
     document = F.col("raw_data")
     records = typed_at(document, C_TRANSACTIONS.layout.records, "array<struct<>>")
     valid = loaded.select(
@@ -88,7 +88,7 @@ def ingest_json(spark: SparkSession, landing_dir: str, output_dir: str | None =
 def load_rejects(spark: SparkSession, landing_dir: str, output_dir: str | None = None) -> DataFrame:
     """Gather all that the loads cannot use, with its place and reason, in `control/landing_rejects`."""
     landing, warehouse = Landing(spark, landing_dir), Warehouse(spark, output_dir)
-    loaders = [loader(warehouse) for loader in bronze.LOADERS.values()]
+    loaders = [bronze.CsvLoader(warehouse), *(bronze.TransactionLoader(warehouse, feed) for feed in TRANSACTION_FEEDS)]
     rejects = stack(loader.rejects(loader.parse(landing.files(loader.file_format))) for loader in loaders)
     return warehouse.publish("control/landing_rejects", rejects.hint("rebalance"))
 
@@ -160,6 +160,11 @@ def fact_transactions(
     return warehouse.fact.read().select(*FACT_TRANSACTIONS)
 
 
+def fact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which copy of each fact line counted on which days, to reproduce a report as of any date."""
+    return transactions.history(open_dataset(spark, data_dir).line_items())
+
+
 def merge_customers(spark: SparkSession, landing_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the waiting customer files into the stored dimension, which is built first if there is none."""
     data, warehouse = LandedData(Landing(spark, landing_dir)), Warehouse(spark, output_dir)
@@ -210,16 +215,18 @@ def resume_file_load(
     """
     landing, warehouse = Landing(spark, landing_dir), Warehouse(spark, output_dir)
 
-    def rehearse(file_format: str) -> DataFrame:
-        loader, files = bronze.LOADERS[file_format](warehouse), landing.files(file_format)
-        loader.load(landing.before(cutoff).files(file_format))
+    def rehearse(feed: TransactionFeed) -> DataFrame:
+        loader, files = bronze.TransactionLoader(warehouse, feed), landing.files(feed.file_format)
+        loader.load(landing.before(cutoff).files(feed.file_format))
+        n_first_loads = loader.n_loads()
         if (portion := next(loader.pending(files), None)) is not None:
             loader.write_rows(loader.parse(portion))
         loader.load(files)
-        return bronze.audit_ledger(warehouse, file_format)
+        ledger = bronze.audit_ledger(warehouse, feed.file_format)
+        return ledger.withColumn("in_first_run", F.col("load_num") <= n_first_loads)
 
-    ledger = stack(run_together(spark, [partial(rehearse, feed.file_format) for feed in TRANSACTION_FEEDS]))
-    return ledger.selectExpr("file_format", "file_name", "load_num = 1 AS in_first_run", "n_loaded", "n_rejected", "status")
+    ledger = stack(run_together(spark, [partial(rehearse, feed) for feed in TRANSACTION_FEEDS]))
+    return ledger.select("file_format", "file_name", "in_first_run", "n_loaded", "n_rejected", "status")
 
 
 def onboard_client_feed(
@@ -238,11 +245,13 @@ def _load_csv(landing: Landing, warehouse: Warehouse, by_header: bool) -> DataFr
     return stack_by_position(lambda feed: warehouse.raw_rows(feed).read())
 
 
-def _ingest(spark: SparkSession, landing_dir: str, output_dir: str | None, file_format: str) -> tuple[DataFrame, DataFrame]:
+def _ingest(
+    spark: SparkSession, landing_dir: str, output_dir: str | None, feed: TransactionFeed
+) -> tuple[DataFrame, DataFrame]:
     warehouse = Warehouse(spark, output_dir)
-    loader = bronze.LOADERS[file_format](warehouse)
-    loader.load(Landing(spark, landing_dir).files(file_format))
-    return warehouse.raw_transactions(file_format).read(), loader.quarantine.read()
+    loader = bronze.TransactionLoader(warehouse, feed)
+    loader.load(Landing(spark, landing_dir).files(feed.file_format))
+    return warehouse.raw_transactions(feed.file_format).read(), loader.quarantine.read()
 
 
 def _load_source(

@@ -11,7 +11,7 @@ from feedloom.functions.measures import sum_money, sum_or_zero
 from feedloom.model import MONEY_SUM, conform
 from feedloom.operators.joins import stack
 from feedloom.plans import silver, validation
-from feedloom.plans.bronze import LOADERS, BulkCsvLoader, CsvLoader
+from feedloom.plans.bronze import BulkCsvLoader, CsvLoader, TransactionLoader
 from feedloom.plans.dataset import BronzeData
 from feedloom.runtime import run_together
 from feedloom.sources.landing import Landing
@@ -60,11 +60,10 @@ def load_bronze(landing: Landing, warehouse: Warehouse) -> None:
         if (bulk_files := landing.bulk_files()) is not None:
             BulkCsvLoader(warehouse, landing).load(bulk_files)
 
-    def load_documents(file_format: str) -> None:
-        LOADERS[file_format](warehouse).load(landing.files(file_format))
+    def load_transactions(feed: TransactionFeed) -> None:
+        TransactionLoader(warehouse, feed).load(landing.files(feed.file_format))
 
-    documents = [partial(load_documents, feed.file_format) for feed in TRANSACTION_FEEDS]
-    run_together(warehouse.spark, [*documents, load_csv])
+    run_together(warehouse.spark, [*(partial(load_transactions, feed) for feed in TRANSACTION_FEEDS), load_csv])
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:

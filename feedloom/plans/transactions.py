@@ -6,7 +6,7 @@ defaults are and whether a record needs an id. Nothing here shuffles before the
 
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.feeds import TransactionFeed
@@ -76,6 +76,24 @@ def kept_items(items: DataFrame) -> DataFrame:
     return keep_first(items.where("eligible"), FACT_KEY, best_copy_first())
 
 
+def contenders(items: DataFrame, period: Column) -> DataFrame:
+    """The best copy of each line per `period` of arrival, with the period that it `arrived` in and the
+    first in which a better copy did, `beaten`.
+
+    No other copy can ever have counted, so the calendar bounds the window however often a line was resent.
+    """
+    best = keep_first(items.where("eligible").withColumn("arrived", period), [*FACT_KEY, "arrived"], best_copy_first())
+    better = Window.partitionBy(*FACT_KEY).orderBy(*best_copy_first()).rowsBetween(Window.unboundedPreceding, -1)
+    return best.withColumn("beaten", F.min("arrived").over(better))
+
+
+def history(items: DataFrame) -> DataFrame:
+    """The copies that a daily load would have kept, from the day they landed until, exclusively,
+    the day that a better one did."""
+    days = contenders(items, F.col("landed_at").cast("date")).where("beaten IS NULL OR beaten > arrived")
+    return days.selectExpr(*FACT_LINE, "file_name", "arrived AS valid_from", "beaten AS valid_to")
+
+
 def totals(fact: DataFrame, *measures: Column) -> DataFrame:
     """One row per identified transaction, with its header columns and any `measures` of its lines.
 

@@ -22,7 +22,7 @@ TYPED_FIELDS = tuple(_PARSERS)
 
 
 def violations(records: DataFrame, feed: TransactionFeed) -> DataFrame:
-    """One row per value that is present yet would become null, with its place and `reason`.
+    """One row per value that is present yet would become null, with its place, `delivered` text and `reason`.
 
     `item_pos` is 0 for the values of the record itself. Missing values are no violations, and nor
     are numbers that only need their sign repaired or rounding.
@@ -40,9 +40,8 @@ def violations(records: DataFrame, feed: TransactionFeed) -> DataFrame:
 def require_none(found: DataFrame) -> None:
     """Raise if there is any violation, naming one."""
     if first := found.first():
-        raise DataQualityError(
-            f"Strict load stopped: {first.column_name} is {first.reason} in {first.file_name}, record {first.record_pos}."
-        )
+        place = f"{first.file_name}, record {first.record_pos}"
+        raise DataQualityError(f"Strict load stopped: {first.column_name} is {first.reason} in {place}.")
 
 
 def _findings(item_pos: Column, values: Iterable[tuple[str, Column]]) -> Column:
@@ -51,7 +50,8 @@ def _findings(item_pos: Column, values: Iterable[tuple[str, Column]]) -> Column:
             reason = F.lit(_FIXED_REASONS[name])
         else:
             reason = F.when(is_number(text), "overflow").otherwise("not_a_number")
-        details = F.struct(item_pos.alias("item_pos"), F.lit(name).alias("column_name"), reason.alias("reason"))
+        place = item_pos.alias("item_pos"), F.lit(name).alias("column_name")
+        details = F.struct(*place, text.alias("delivered"), reason.alias("reason"))
         return F.when((text != "") & _PARSERS[name](text).isNull(), details)
 
     return F.array(*(finding(name, text) for name, text in values))

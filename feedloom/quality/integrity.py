@@ -11,8 +11,16 @@ from feedloom.operators.joins import lookup, stack
 _EMBEDDED_DETAILS = ("first_name", "last_name", "email", "client_source")
 
 
-def orphans(fact: DataFrame, customers: DataFrame, products: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Per relation and source, the keys that their target table lacks. Nulls and stand-ins are no orphans.
+def known_keys(customers: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
+    """Every `key` that can be pointed at, with the `domain` in which it is unique."""
+    return stack(
+        table.select(_domain(key).alias("domain"), F.col(key).alias("key"))
+        for table, key in ((customers, "customer_key"), (products, "sku"), (orders, "order_id"))
+    )
+
+
+def orphans(fact: DataFrame, orders: DataFrame, payments: DataFrame, known: DataFrame) -> DataFrame:
+    """Per relation and source, the keys that are not `known` in their domain. Nulls and stand-ins are no orphans.
 
     References are counted per key before they meet the targets, so hot keys reach the join as one row.
     """
@@ -23,14 +31,9 @@ def orphans(fact: DataFrame, customers: DataFrame, products: DataFrame, orders:
             _references(payments, payment_order="order_id"),
         ]
     ).where(~F.col("missing_key").isin(UNKNOWN_CUSTOMER, UNKNOWN_ORDER))
-    counted = references.groupBy("relation", "client_source", "domain", "missing_key").agg(F.count("*").alias("n_rows"))
-    known = stack(
-        table.select(_domain(key).alias("domain"), F.col(key).alias("missing_key"))
-        for table, key in ((customers, "customer_key"), (products, "sku"), (orders, "order_id"))
-    )
-    return counted.join(known, ["domain", "missing_key"], "left_anti").select(
-        "relation", "client_source", "missing_key", "n_rows"
-    )
+    counted = references.groupBy("relation", "client_source", "domain", "missing_key").count()
+    missing = counted.join(known.withColumnRenamed("key", "missing_key"), ["domain", "missing_key"], "left_anti")
+    return missing.selectExpr("relation", "client_source", "domain", "missing_key", "count AS n_rows")
 
 
 def missing_customers(fact: DataFrame, headers: DataFrame, customers: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def repair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_fact_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every delivered value that does not fit the fact's types and would stop a strict load."""
-    return silver.type_violations(open_dataset(spark, data_dir))
+    return silver.type_violations(open_dataset(spark, data_dir)).drop("delivered")
 
 
 def bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +55,11 @@ def bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.column_profiles(profile.cells(open_dataset(spark, data_dir).rows))
 
 
+def value_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the notations used in each bronze CSV column, so that a new date or number format stands out."""
+    return profile.shapes(profile.cells(open_dataset(spark, data_dir).rows))
+
+
 def extract_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate inline notes from the values they pollute, across all bronze CSV tables."""
     return profile.annotations(profile.cells(open_dataset(spark, data_dir).rows))
@@ -107,8 +112,9 @@ def csv_header_drift(spark: SparkSession, landing_dir: str) -> DataFrame:
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check referential integrity across the fact, the dimensions, orders and payments."""
     data = open_dataset(spark, data_dir)
+    known = integrity.known_keys(data.dim_customers(), data.dim_products(), data.orders())
     fact = data.fact(["customer_key", "order_id"])
-    return integrity.orphans(fact, data.dim_customers(), data.dim_products(), data.orders(), data.payments())
+    return integrity.orphans(fact, data.orders(), data.payments(), known).drop("domain")
 
 
 def infer_missing_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

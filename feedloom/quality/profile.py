@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.feeds import CSV_FEEDS, CsvFeed
-from feedloom.functions.measures import sum_or_zero
-from feedloom.functions.text import NOTE_MARKER, blank_to_null, clean, note_of
-from feedloom.operators.joins import stack
+from feedloom.functions.measures import ratio, sum_or_zero
+from feedloom.functions.text import NOTE_MARKER, blank_to_null, clean, note_of, shape_of
+from feedloom.operators.joins import lookup, stack
+from feedloom.runtime import materialize
 
 CELL_PLACE = ["table_name", "file_name", "line_num", "column_name"]
 
@@ -30,6 +31,19 @@ def annotations(fields: DataFrame) -> DataFrame:
     return noted.select(*CELL_PLACE, clean(value).alias("clean_value"), blank_to_null(note_of(value)).alias("note"))
 
 
+def shapes(fields: DataFrame) -> DataFrame:
+    """Each shape of value in each column, with its share of the column's values and an example."""
+    column, value = ["table_name", "column_name"], F.col("value")
+    counted = materialize(
+        fields.where(value.isNotNull())
+        .groupBy(*column, shape_of(value).alias("shape"))
+        .agg(F.count("*").alias("n_values"), F.min(value).alias("example"))
+    )
+    totals = counted.groupBy(*column).agg(F.sum("n_values").alias("n_in_column"))
+    share = ratio(F.col("n_values"), F.col("n_in_column")).alias("share")
+    return lookup(counted, totals, column).select(*column, "shape", "n_values", share, "example")
+
+
 def column_profiles(fields: DataFrame) -> DataFrame:
     """Exact statistics of each column's values as stored. The columns of empty tables are listed too.
 

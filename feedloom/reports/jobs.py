@@ -33,6 +33,12 @@ def revenue_by_segment_category(spark: SparkSession, data_dir: str) -> DataFrame
     return revenue.by_segment_and_category(lines)
 
 
+def revenue_by_segment_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report monthly revenue by the segment that customers were in when they bought, not the one stored."""
+    data = open_dataset(spark, data_dir)
+    return revenue.by_segment_at_sale(data.fact(star.LINE_FIELDS), data.customer_deliveries())
+
+
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten best-selling products per category, month and currency, with their share of revenue."""
     data = open_dataset(spark, data_dir)

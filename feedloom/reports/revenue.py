@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.measures import line_amount, month_of, ratio, sum_money, sum_or_zero
 from feedloom.functions.text import blank_to_null, is_filled
-from feedloom.model import FACT_KEY, UNKNOWN_CUSTOMER, best_copy_first, is_known_date
-from feedloom.operators.dedupe import keep_first, top_rows
-from feedloom.operators.joins import lookup
+from feedloom.model import UNKNOWN_CUSTOMER, client_of, is_known_date
+from feedloom.operators.dedupe import keep_last, top_rows
+from feedloom.operators.joins import lookup, lookup_as_of
 from feedloom.plans.orders import FAILED, REFUNDED, SETTLED
+from feedloom.plans.transactions import contenders
 from feedloom.runtime import materialize
 
 REVENUE_FIELDS = ("order_date", "quantity", "unit_price", "currency")
@@ -50,6 +51,29 @@ def by_segment_and_category(wide_lines: DataFrame) -> DataFrame:
     return totals.select("currency", "subtotal_level", *axes, "n_lines", "n_customers", "revenue")
 
 
+def by_segment_at_sale(fact: DataFrame, customer_deliveries: DataFrame) -> DataFrame:
+    """Monthly sales by the segment that each client had last stated for the customer on the order date.
+
+    `customer_known` is false for sales to customers whose first delivery came later, or never.
+    """
+    customer, day = ["client", "customer_key"], "order_date"
+    sales = (
+        fact.where(is_known_date(day))
+        .groupBy("client_source", client_of().alias("client"), "customer_key", day, "currency")
+        .agg(F.count("*").alias("n_lines"), F.sum(line_amount()).alias("revenue"))
+    )
+    stated = customer_deliveries.withColumns(
+        {"client": client_of(), day: F.col("landed_at").cast("date"), "state": F.struct("customer_segment")}
+    )
+    changes = keep_last(stated, [*customer, day], ["landed_at", "file_name", "line_num"])
+    month, is_known = month_of(day).alias("order_month"), F.isnotnull("state").alias("customer_known")
+    return (
+        lookup_as_of(sales, changes, customer, day, "state")
+        .groupBy("client_source", month, "currency", is_known, "state.customer_segment")
+        .agg(F.sum("n_lines").alias("n_lines"), sum_money("revenue").alias("revenue"))
+    )
+
+
 def best_sellers(fact: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
     """The `n` SKUs with the most revenue per month, currency and category, and their share of it."""
     group = ["order_month", "currency", "category"]
@@ -69,17 +93,11 @@ def restatements(items: DataFrame) -> DataFrame:
     """Each month's revenue as it stood when the month closed, and as it stands with all files.
 
     All closings are worked out in one pass. A copy of a line counted at the close of its order month
-    if it had landed by then and no better copy had. Only the best copy per month of arrival can
-    matter, which bounds the window however often a line was resent.
+    if it had landed by then and no better copy had.
     """
-    arrivals = items.where("eligible").withColumn("landed_month", month_of("landed_at"))
-    contenders = keep_first(arrivals, [*FACT_KEY, "landed_month"], best_copy_first())
-    better_copies = Window.partitionBy(*FACT_KEY).orderBy(*best_copy_first()).rowsBetween(Window.unboundedPreceding, -1)
-    judged = contenders.withColumns(
-        {"beaten_in": F.min("landed_month").over(better_copies), "order_month": month_of("order_date")}
-    )
-    final = F.isnull("beaten_in")
-    closed = (F.col("landed_month") <= F.col("order_month")) & (final | (F.col("beaten_in") > F.col("order_month")))
+    judged = contenders(items, month_of("landed_at")).withColumn("order_month", month_of("order_date"))
+    final = F.isnull("beaten")
+    closed = (F.col("arrived") <= F.col("order_month")) & (final | (F.col("beaten") > F.col("order_month")))
     months = (
         judged.where(is_known_date("order_date") & (closed | final))
         .groupBy("client_source", "order_month", "currency")

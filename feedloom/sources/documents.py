@@ -15,6 +15,16 @@ from feedloom.functions.once import with_column_once
 from feedloom.functions.text import ASCII_WHITE_SPACE
 
 
+def parse_files(files: DataFrame, layout: Layout) -> DataFrame:
+    """The XML records or JSON documents of landed files, in `raw_data`."""
+    return parse_xml_files(files, layout.records) if layout.file_format == "xml" else parse_json_files(files)
+
+
+def rejects(parsed: DataFrame, layout: Layout) -> DataFrame:
+    """What `parse_files` could not read, for the quarantine."""
+    return _xml_rejects(parsed) if layout.file_format == "xml" else _json_rejects(parsed, layout)
+
+
 @cache
 def xml_record_texts(tag: str) -> Column:
     """The records in a file's `content`. A damaged file counts as one record without text."""
@@ -36,8 +46,16 @@ def parse_xml_files(files: DataFrame, tag: str) -> DataFrame:
     return with_column_once(split_xml(files, tag), "readable", readable)
 
 
-def xml_rejects(parsed: DataFrame) -> DataFrame:
-    """The records that `parse_xml_files` could not read, for the quarantine."""
+def parse_json_files(files: DataFrame) -> DataFrame:
+    """One row per file, parsed into `raw_data` without its banners and comments.
+
+    Only files that are not `readable` keep their `content`.
+    """
+    parsed = with_column_once(files, "raw_data", _delivered_json())
+    return parsed.withColumns({"readable": F.isnotnull("raw_data"), "content": F.expr("nvl2(raw_data, NULL, content)")})
+
+
+def _xml_rejects(parsed: DataFrame) -> DataFrame:
     damaged = F.col("raw_data").isNull()
     return parsed.where(~F.col("readable")).select(
         F.lit("xml").alias("file_format"),
@@ -48,17 +66,8 @@ def xml_rejects(parsed: DataFrame) -> DataFrame:
     )
 
 
-def parse_json_files(files: DataFrame) -> DataFrame:
-    """One row per file, parsed into `raw_data` without its banners and comments.
-
-    Only files that are not `readable` keep their `content`.
-    """
-    parsed = with_column_once(files, "raw_data", _delivered_json())
-    return parsed.withColumns({"readable": F.isnotnull("raw_data"), "content": F.expr("nvl2(raw_data, NULL, content)")})
-
-
-def json_rejects(parsed: DataFrame, layout: Layout) -> DataFrame:
-    """Invalid files, and the records of valid ones that have the wrong shape, for the quarantine."""
+def _json_rejects(parsed: DataFrame, layout: Layout) -> DataFrame:
+    """Invalid files, and the records of valid ones that have the wrong shape."""
     files = parsed.where(~F.col("readable")).select(
         "file_name",
         F.lit(0).alias("reject_pos"),

@@ -10,7 +10,7 @@ from feedloom.feeds import TRANSACTION_FEEDS, TransactionFeed
 from feedloom.model import DIM_CUSTOMERS, ROW_LINEAGE
 from feedloom.operators.joins import stack
 from feedloom.plans import customers
-from feedloom.plans.bronze import LOADERS, CsvLoader
+from feedloom.plans.bronze import CsvLoader, TransactionLoader
 from feedloom.plans.silver import extend_fact
 from feedloom.runtime import run_together
 from feedloom.sources.landing import Landing
@@ -33,7 +33,7 @@ def start_fact_load(landing: Landing, warehouse: Warehouse, pace: Pace = DRAIN)
 
     def load(batch: DataFrame, feed: TransactionFeed) -> None:
         files = batch.where(F.col("file_format") == feed.file_format).drop("file_format")
-        LOADERS[feed.file_format](warehouse).load(files)
+        TransactionLoader(warehouse, feed).load(files)
         extend_fact(warehouse, feed)
 
     def store(batch: DataFrame, label: str) -> None:
