@@ -67,6 +67,7 @@ def _parser() -> argparse.ArgumentParser:
     sql = add("sql", _sql, result)
     sql.add_argument("warehouse_dir")
     sql.add_argument("query")
+    add("compact", _compact, session).add_argument("warehouse_dir")
     add("unused", _unused, session).add_argument("warehouse_dir")
     return parser
 
@@ -95,12 +96,17 @@ def _stream(arguments: argparse.Namespace) -> None:
 
 
 def _sql(arguments: argparse.Namespace) -> None:
-    """Query the bronze and silver tables of a warehouse."""
+    """Query the bronze and silver tables, the quarantine and the ledger of a warehouse."""
     warehouse = _loaded_warehouse(arguments)
     warehouse.register_views()
     _deliver(warehouse.spark.sql(arguments.query), arguments)
 
 
+def _compact(arguments: argparse.Namespace) -> None:
+    """Rewrite the fact without the copies that merges have beaten."""
+    _loaded_warehouse(arguments).compact()
+
+
 def _unused(arguments: argparse.Namespace) -> None:
     """List the folders of a warehouse that no table needs any more."""
     for folder in _loaded_warehouse(arguments).unused_folders():

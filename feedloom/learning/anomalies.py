@@ -43,10 +43,11 @@ def score_transactions(fact: DataFrame, customers: DataFrame, products: DataFram
         *(F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(f"{name}_quartiles") for name in _HABITS.values()),
     )
     rows = lookup(described, materialize(quartiles), _PEERS)
-    habits = rows.groupBy(*_CUSTOMER).agg(
-        F.count("*").alias("n_own"),
-        *(F.struct(F.sum(_clipped(name)).alias("sum"), F.count(name).alias("n")).alias(f"own_{name}") for name in _HABITS.values()),
+    own_sums = (
+        F.struct(F.sum(_clipped(name)).alias("sum"), F.count(name).alias("n")).alias(f"own_{name}")
+        for name in _HABITS.values()
     )
+    habits = rows.groupBy(*_CUSTOMER).agg(F.count("*").alias("n_own"), *own_sums)
     rows = lookup(rows, habits, _CUSTOMER)
     for group, name in ((_PEERS, "n_peer_in_category"), (_CUSTOMER, "n_own_in_category")):
         rows = lookup(rows, described.groupBy(*group, "category").agg(F.count("*").alias(name)), [*group, "category"])
@@ -58,6 +59,7 @@ def score_transactions(fact: DataFrame, customers: DataFrame, products: DataFram
         "balance_score": _log_distance("total_amount", "line_total") / _USUAL_DEVIATION,
     }
     score = F.coalesce(F.greatest(*SIGNALS), F.lit(0.0))
+    main_signal = F.coalesce(*(F.when(F.col(name) == score, name.removesuffix("_score")) for name in SIGNALS))
     return rows.withColumns(signals).select(
         "client_source",
         "transaction_id",
@@ -66,7 +68,7 @@ def score_transactions(fact: DataFrame, customers: DataFrame, products: DataFram
         "total_amount",
         *SIGNALS,
         score.alias("anomaly_score"),
-        F.coalesce(*(F.when(F.col(name) == score, name.removesuffix("_score")) for name in SIGNALS)).alias("main_signal"),
+        main_signal.alias("main_signal"),
         (score >= threshold).alias("is_anomaly"),
     )
 
@@ -74,10 +76,11 @@ def score_transactions(fact: DataFrame, customers: DataFrame, products: DataFram
 def _describe(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     catalog = products.selectExpr("sku", "category", "unit_price AS list_price", "currency AS list_currency")
     amount = line_amount()
+    deviation = F.when(F.col("currency") == F.col("list_currency"), _log_distance("unit_price", "list_price"))
     totals = transactions.totals(
         lookup(fact, catalog, ["sku"]),
         F.log1p(F.max("quantity")).alias("log_quantity"),
-        F.max(F.when(F.col("currency") == F.col("list_currency"), _log_distance("unit_price", "list_price"))).alias("price_deviation"),
+        F.max(deviation).alias("price_deviation"),
         F.when(F.count(amount) == F.count("*"), F.sum(amount)).alias("line_total"),
         F.max_by("category", F.struct(amount, "sku")).alias("category"),
     )
@@ -105,7 +108,8 @@ def _if_known_customer(value: Column) -> Column:
 
 def _habit_score(name: str) -> Column:
     own = F.col(f"own_{name}")
-    return F.abs(_standardized(name) - _if_known_customer((own["sum"] - _clipped(name)) / (own["n"] - 1 + _PEER_WEIGHT)))
+    usual = (own["sum"] - _clipped(name)) / (own["n"] - 1 + _PEER_WEIGHT)
+    return F.abs(_standardized(name) - _if_known_customer(usual))
 
 
 def _product_score() -> Column:

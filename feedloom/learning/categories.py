@@ -27,7 +27,8 @@ def with_data_role(products: DataFrame) -> DataFrame:
         .when(F.crc32(F.col("sku").cast("binary")) % _HOLDOUT_ONE_IN == 0, "holdout")
         .otherwise("train")
     )
-    return products.where(F.isnotnull("product_name")).select("sku", "product_name", "category", role.alias("data_role"))
+    named = products.where(F.isnotnull("product_name"))
+    return named.select("sku", "product_name", "category", role.alias("data_role"))
 
 
 def train(examples: DataFrame) -> PipelineModel | None:
@@ -51,6 +52,7 @@ def train(examples: DataFrame) -> PipelineModel | None:
 def predict(products: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Add `predicted_category` and its `confidence` to named products; both null without a model."""
     if model is None:
-        return products.selectExpr("*", "CAST(NULL AS string) AS predicted_category", "CAST(NULL AS double) AS confidence")
+        null = F.lit(None)
+        return products.withColumns({"predicted_category": null.cast("string"), "confidence": null.cast("double")})
     confidence = F.array_max(vector_to_array("probability")).alias("confidence")
     return model.transform(products).select(*products.columns, "predicted_category", confidence)

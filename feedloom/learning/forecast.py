@@ -52,6 +52,9 @@ def daily_orders(
         .withColumn("margin", _Z_95 * F.sqrt(at_least_zero(expected * dispersion)))
         .where(date >= F.lit(forecast_from))
         .select(
-            *days.columns, expected, at_least_zero(expected - margin).alias("lower_bound"), (expected + margin).alias("upper_bound")
+            *days.columns,
+            expected,
+            at_least_zero(expected - margin).alias("lower_bound"),
+            (expected + margin).alias("upper_bound"),
         )
     )

@@ -37,8 +37,10 @@ def train(examples: DataFrame) -> PipelineModel | None:
 
     Equal inputs are counted into one weighted row, so the payments are read once and not per iteration.
     """
-    inputs = SQLTransformer(statement=f"SELECT *, {', '.join(f'{e} AS {name}' for name, e in _INPUTS.items())} FROM __THIS__")
-    cells = materialize(inputs.transform(examples).groupBy(*_INPUTS, F.col("failed").cast("double").alias("label")).count())
+    derived = ", ".join(f"{expression} AS {name}" for name, expression in _INPUTS.items())
+    inputs = SQLTransformer(statement=f"SELECT *, {derived} FROM __THIS__")
+    label = F.col("failed").cast("double").alias("label")
+    cells = materialize(inputs.transform(examples).groupBy(*_INPUTS, label).count())
     if cells.isEmpty():
         return None
     stages = [

@@ -58,7 +58,10 @@ def _cluster_means(points: DataFrame, centres: list[Point]) -> dict[int, Point]:
 
 
 def _nearest(centres: list[Point]) -> Column:
-    choices = (F.struct(_distance(centre).alias("distance"), F.lit(i).alias("number")) for i, centre in enumerate(centres))
+    choices = (
+        F.struct(_distance(centre).alias("distance"), F.lit(number).alias("number"))
+        for number, centre in enumerate(centres)
+    )
     return F.array_min(F.array(*choices))
 
 

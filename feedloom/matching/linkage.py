@@ -69,7 +69,7 @@ class LinkageModel:
         person *= either("first", self.person_first_given_initial) if "initial" in chances else 1
         person *= either("last", self.person_last) * either("mailbox", self.person_mailbox)
         name_by_chance = chances.get("first", chances.get("initial", 1.0))
-        household = name_by_chance * (self.household_share * either("last", self.household_last) * either("mailbox", 1.0))
+        household = name_by_chance * self.household_share * either("last", self.household_last) * either("mailbox", 1.0)
         unrelated = name_by_chance * chances.get("last", 1.0) * chances.get("mailbox", 1.0)
         return person, household, unrelated * (1 - self.person_share - self.household_share)
 

@@ -22,7 +22,11 @@ def similar_customers(customers: DataFrame, source_a: str, source_c: str) -> Dat
     """
     named = materialize(
         customers.where(is_filled("first_name") & is_filled("last_name")).selectExpr(
-            "client_source", "customer_key", "lower(email) AS email", "lower(last_name) AS block", "lower(first_name) AS text"
+            "client_source",
+            "customer_key",
+            "lower(email) AS email",
+            "lower(last_name) AS block",
+            "lower(first_name) AS text",
         )
     )
     side_a, side_c = (named.where(F.col("client_source") == source) for source in (source_a, source_c))
@@ -34,14 +38,17 @@ def similar_customers(customers: DataFrame, source_a: str, source_c: str) -> Dat
     )
 
 
-def similar_products(products: DataFrame, source_a: str, source_c: str, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
+def similar_products(
+    products: DataFrame, source_a: str, source_c: str, threshold: Fraction = Fraction(4, 5)
+) -> DataFrame:
     """For each product of `source_c`, the one of `source_a` whose name shares the most of their words.
 
     Products with no partner at `threshold` or above are left out, and ties go to the least SKU.
     """
     tokens = F.sort_array(F.array_distinct(F.regexp_extract_all(F.lower("product_name"), F.lit(WORD_PATTERN), 0)))
     offer = F.struct("sku", "unit_price", "currency")
-    worded = materialize(products.select("client_source", tokens.alias("tokens"), offer.alias("offer"))).where(F.size("tokens") > 0)
+    offers = materialize(products.select("client_source", tokens.alias("tokens"), offer.alias("offer")))
+    worded = offers.where(F.size("tokens") > 0)
     side_a, side_c = (worded.where(F.col("client_source") == source) for source in (source_a, source_c))
 
     least_offers = side_a.groupBy(F.col("tokens").alias("right")).agg(F.min("offer").alias("a"))
@@ -49,5 +56,8 @@ def similar_products(products: DataFrame, source_a: str, source_c: str, threshol
     best = keep_first(pairs, ["left"], [F.desc("similarity"), "a.sku"])
     difference = F.when(F.col("c.currency") == F.col("a.currency"), F.col("c.unit_price") - F.col("a.unit_price"))
     return lookup(side_c.selectExpr("tokens AS left", "offer AS c"), best, ["left"], "inner").select(
-        F.col("c.sku").alias("sku_c"), F.col("a.sku").alias("sku_a"), "similarity", difference.cast(MONEY).alias("price_difference")
+        F.col("c.sku").alias("sku_c"),
+        F.col("a.sku").alias("sku_a"),
+        "similarity",
+        difference.cast(MONEY).alias("price_difference"),
     )

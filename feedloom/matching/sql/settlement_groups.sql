@@ -10,7 +10,8 @@ WITH RECURSIVE ties AS (
     JOIN recurring.labels held ON held.client_source = b.client_source AND held.transaction_id = b.transaction_id
     WHERE changed.group_id < held.group_id GROUP BY ALL
 ), sizes AS (
-    SELECT client_source, group_id, count(DISTINCT transaction_id) AS n_transactions, count(DISTINCT order_id) AS n_orders
+    SELECT client_source, group_id, count(DISTINCT transaction_id) AS n_transactions,
+           count(DISTINCT order_id) AS n_orders
     FROM labels JOIN ties USING (client_source, transaction_id) GROUP BY ALL
 )
 SELECT *, n_transactions > 1 AND n_orders > 1 AS tangled FROM labels JOIN sizes USING (client_source, group_id)

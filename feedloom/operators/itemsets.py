@@ -25,7 +25,8 @@ def frequent_itemsets(contents: DataFrame, max_size: int, min_baskets: int, min_
     """
     contents = materialize(contents)
     n_baskets = F.col("n_baskets")
-    is_frequent = (n_baskets >= min_baskets) & (n_baskets * min_share.denominator >= F.col("n_in_scope") * min_share.numerator)
+    has_share = n_baskets * min_share.denominator >= F.col("n_in_scope") * min_share.numerator
+    is_frequent = (n_baskets >= min_baskets) & has_share
     sizes = contents.groupBy("scope").agg(F.count_distinct("basket").alias("n_in_scope"))
     singles = lookup(contents.groupBy("scope", "item").agg(F.count("*").alias("n_baskets")), sizes, ["scope"])
     baskets = materialize(
@@ -46,7 +47,7 @@ def frequent_itemsets(contents: DataFrame, max_size: int, min_baskets: int, min_
             .agg(F.sum("weight").alias("n_baskets"))
         )
         levels.append(materialize(counts.where(is_frequent)))
-    return stack(levels).select("scope", F.array_append("stem", F.col("item")).alias("items"), "n_baskets", "n_in_scope")
+    return stack(levels).selectExpr("scope", "array_append(stem, item) AS items", "n_baskets", "n_in_scope")
 
 
 def _extend_stems(growing: DataFrame) -> DataFrame:
@@ -59,6 +60,6 @@ def _extend_stems(growing: DataFrame) -> DataFrame:
 
 def _keep_frequent_rest(growing: DataFrame, frequent: DataFrame) -> DataFrame:
     """Drop the items that are not frequent together with the stem: no larger set with them can be."""
-    extensions = frequent.groupBy("scope", "stem").agg(F.collect_list("item").alias("allowed")).where(F.size("allowed") > 1)
-    joined = lookup(growing.where(F.size("rest") > 1), extensions, ["scope", "stem"], "inner")
+    extensions = frequent.groupBy("scope", "stem").agg(F.collect_list("item").alias("allowed"))
+    joined = lookup(growing.where("size(rest) > 1"), extensions.where("size(allowed) > 1"), ["scope", "stem"], "inner")
     return joined.withColumn("rest", F.sort_array(F.array_intersect("rest", "allowed"))).drop("allowed")

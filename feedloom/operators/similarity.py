@@ -18,9 +18,8 @@ def within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
     deleted from each. Repeats are removed first, so the alphabet bounds how many share a signature.
     """
     text = F.col("text")
-    variants = F.transform(
-        F.sequence(F.lit(0), F.length(text)), lambda cut: F.xxhash64(F.concat(F.left(text, cut), F.substr(text, cut + 2)))
-    )
+    cuts = F.sequence(F.lit(0), F.length(text))
+    variants = F.transform(cuts, lambda cut: F.xxhash64(F.concat(F.left(text, cut), F.substr(text, cut + 2))))
 
     def signed(rows: DataFrame, side: str) -> DataFrame:
         signature = F.explode(F.array_distinct(variants)).alias("signature")
@@ -74,11 +73,9 @@ def _sign_small(sets: DataFrame) -> DataFrame:
 def _sign_large(sets: DataFrame, threshold: Fraction) -> DataFrame:
     identified = sets.withColumn("set_id", F.sha2(F.to_json(F.struct("is_left", "tokens")), 256))
     members = identified.select("set_id", F.explode("tokens").alias("token"))
-    ordered = (
-        lookup(members, members.groupBy("token").count(), ["token"])
-        .groupBy("set_id")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "token", F.xxhash64("token").alias("hash"))))["hash"].alias("hashes"))
-    )
+    counted = lookup(members, members.groupBy("token").count(), ["token"])
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "token", F.xxhash64("token").alias("hash"))))
+    ordered = counted.groupBy("set_id").agg(rarest_first["hash"].alias("hashes"))
 
     def rarest(shared: Fraction) -> Column:
         """One more token than the set can miss while still sharing this fraction of itself."""
@@ -86,5 +83,8 @@ def _sign_large(sets: DataFrame, threshold: Fraction) -> DataFrame:
         return F.slice("hashes", 1, n_spare.cast("int") + 1)
 
     return identified.join(ordered, "set_id").select(
-        "tokens", "is_left", rarest(2 * threshold / (1 + threshold)).alias("as_smaller"), rarest(threshold).alias("as_larger")
+        "tokens",
+        "is_left",
+        rarest(2 * threshold / (1 + threshold)).alias("as_smaller"),
+        rarest(threshold).alias("as_larger"),
     )

@@ -146,7 +146,9 @@ def fact_from_xml(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return _load_source(spark, data_dir, output_dir, A_TRANSACTIONS, strict)
 
 
-def fact_from_json(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
+def fact_from_json(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Replace client C's share of the fact with the repaired, deduplicated items of its JSON documents."""
     return _load_source(spark, data_dir, output_dir, C_TRANSACTIONS, strict)
 

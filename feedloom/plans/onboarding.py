@@ -89,14 +89,17 @@ def _declared_feed(
     **layout_settings,
 ) -> MappedFeed:
     file_format = folder.partition("/")[0]
-    if table not in MAPPABLE_COLUMNS or file_format not in FILE_SCHEMAS:
-        raise MappingError(f"Each feed needs a `table` from {list(MAPPABLE_COLUMNS)} and a `folder` under csv, xml or json.")
+    if table not in MAPPABLE_COLUMNS:
+        raise MappingError(f"Each feed needs a `table` from {list(MAPPABLE_COLUMNS)}.")
+    if file_format not in FILE_SCHEMAS:
+        raise MappingError("Each feed needs a `folder` under csv, xml or json.")
     try:
         layout = Layout(file_format, **layout_settings)
     except TypeError as error:
         raise MappingError(f"Feed {folder}: {error}") from error
     columns, defaults, is_fact = MAPPABLE_COLUMNS[table], defaults or {}, table == "fact_transactions"
-    unknown = {*layout.fields, *layout.item_fields} - set(columns) | set(defaults) - set(DEFAULTS if is_fact else columns)
+    unknown = {*layout.fields, *layout.item_fields} - set(columns)
+    unknown |= set(defaults) - set(DEFAULTS if is_fact else columns)
     faults = {
         f"{table} cannot take {sorted(unknown)}": unknown,
         f"`fields` must map the key {columns[0]}": columns[0] not in layout.fields,
@@ -149,7 +152,8 @@ def _load_products(warehouse: Warehouse, parsed: Sequence[tuple[MappedFeed, Data
 def _load_transactions(warehouse: Warehouse, parsed: Sequence[tuple[MappedFeed, DataFrame]]) -> None:
     for feed, records in parsed:
         rules = TransactionFeed(feed.client_source, feed.layout, feed.require_id, {**DEFAULTS, **feed.defaults})
-        warehouse.fact.part(feed.client_source).replace(transactions.kept_items(transactions.line_items(records, rules)))
+        kept = transactions.kept_items(transactions.line_items(records, rules))
+        warehouse.fact.part(feed.client_source).replace(kept)
 
 
 _LOADS: dict[str, Callable] = {

@@ -62,6 +62,5 @@ def price_history(deliveries: DataFrame) -> DataFrame:
     """The periods in which each client's list price held, with the change from the period before."""
     periods = versions(priced(deliveries), ["client_source", "sku"], ["unit_price", "currency"])
     change = F.when(F.col("currency") == F.col("replaced.currency"), F.col("unit_price") - F.col("replaced.unit_price"))
-    return periods.select(
-        "client_source", "sku", "valid_from", "valid_to", "unit_price", "currency", change.cast(MONEY).alias("price_change")
-    )
+    prices = ("client_source", "sku", "valid_from", "valid_to", "unit_price", "currency")
+    return periods.select(*prices, change.cast(MONEY).alias("price_change"))

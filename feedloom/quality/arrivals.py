@@ -38,12 +38,15 @@ def arrival_lags(headers: DataFrame, late_after_days: int = LATE_AFTER_DAYS) ->
     )
     histogram = (
         first.where(is_known_date("order_date"))
-        .withColumns({"order_month": month_of("order_date"), "lag": F.datediff(F.col("landed_at").cast("date"), "order_date")})
+        .withColumn("order_month", month_of("order_date"))
+        .withColumn("lag", F.datediff(F.col("landed_at").cast("date"), "order_date"))
         .groupBy(*month, "lag")
         .count()
     )
     n_arrived, in_month = F.sum(F.when(lag >= 0, n)), Window.partitionBy(*month)
-    cumulated = histogram.withColumns({"up_to": n_arrived.over(in_month.orderBy("lag")), "out_of": n_arrived.over(in_month)})
+    cumulated = histogram.withColumns(
+        {"up_to": n_arrived.over(in_month.orderBy("lag")), "out_of": n_arrived.over(in_month)}
+    )
 
     def percentile(percent: int) -> Column:
         return F.min(F.when(F.col("up_to") * 100 >= F.col("out_of") * percent, lag))
@@ -73,7 +76,8 @@ def score_senders(records: DataFrame) -> DataFrame:
         | (F.col("n_items") == 0)
     )
     counted = {"n_files": opens_file(), "n_records": readable, "n_faulty": readable & faulty}
-    moments = records.groupBy(*sender, "landed_at").agg(*(F.count_if(what).alias(name) for name, what in counted.items()))
+    counts = (F.count_if(condition).alias(name) for name, condition in counted.items())
+    moments = records.groupBy(*sender, "landed_at").agg(*counts)
     paired = scan_in_order(moments, sender, ["landed_at"], previous={"before": F.col("landed_at")})
     silence = F.coalesce(F.max(whole_seconds(F.col("landed_at") - F.col("before"))), F.when(F.sum("n_files") > 1, 0))
     senders = paired.groupBy(*sender).agg(

@@ -27,7 +27,10 @@ def xml_paths(records: DataFrame, layout: Layout) -> DataFrame:
     found = records.select("file_name", "landed_at", F.explode(_count_xml_paths("raw_data")).alias("path", "n"))
     per_file = found.groupBy("path", "file_name", "landed_at").agg(F.sum("n").alias("n"), F.count("*").alias("records"))
     paths = per_file.groupBy("path").agg(
-        F.sum("n").alias("n_occurrences"), F.sum("records").alias("n_records"), F.count("*").alias("n_files"), *_seen_between()
+        F.sum("n").alias("n_occurrences"),
+        F.sum("records").alias("n_records"),
+        F.count("*").alias("n_files"),
+        *_seen_between(),
     )
     used = _with_ancestors(f"{layout.records}/{path}" for path in layout.only(FACT_FIELDS).xml_paths())
     return paths.withColumn("used", F.col("path").isin(*used))

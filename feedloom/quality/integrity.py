@@ -38,7 +38,8 @@ def orphans(fact: DataFrame, orders: DataFrame, payments: DataFrame, known: Data
 
 def missing_customers(fact: DataFrame, headers: DataFrame, customers: DataFrame) -> DataFrame:
     """The fact's customers that the dimension lacks, with the details embedded in their latest record."""
-    missing = fact.groupBy("customer_key").agg(F.count("*").alias("n_fact_rows")).join(customers, "customer_key", "left_anti")
+    buyers = fact.groupBy("customer_key").agg(F.count("*").alias("n_fact_rows"))
+    missing = buyers.join(customers, "customer_key", "left_anti")
     latest = keep_last(
         headers.where(F.col("customer_key") != UNKNOWN_CUSTOMER),
         ["customer_key"],
@@ -72,7 +73,8 @@ def recoverable_fields(kept: DataFrame, orders: DataFrame, products: DataFrame)
         .agg(F.min("sku").alias("known_sku"), F.count("*").alias("n_products"))
         .where("n_products = 1")
     )
-    damaged = kept.where(lost_date | lost_customer | lost_sku).select("*", client, F.lower(F.trim("description")).alias("name"))
+    name = F.lower(F.trim("description")).alias("name")
+    damaged = kept.where(lost_date | lost_customer | lost_sku).select("*", client, name)
     return lookup(lookup(damaged, order_values, ["client", "order_id"]), unique_names, ["client", "name"]).select(
         *FACT_KEY,
         F.when(lost_date, F.col("known_date")).alias("recovered_date"),

@@ -81,7 +81,8 @@ def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Detect transaction files that were uploaded again under another name."""
     landing, formats = Landing(spark, landing_dir), [feed.file_format for feed in TRANSACTION_FEEDS]
-    return duplicates.repeated_files(stack(landing.files(name).withColumn("file_format", F.lit(name)) for name in formats))
+    files = stack(landing.files(name).withColumn("file_format", F.lit(name)) for name in formats)
+    return duplicates.repeated_files(files)
 
 
 def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:

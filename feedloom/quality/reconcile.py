@@ -22,7 +22,11 @@ def orders_with_transactions(orders: DataFrame, totals: DataFrame) -> DataFrame:
         "date": F.when(is_known_date("order_date"), F.col("order_date")),
     }
     ordered = orders.where(is_real).select(
-        client, "order_id", "order_status", F.lit(True).alias("has_order"), *(v.alias(name) for name, v in compared.items())
+        client,
+        "order_id",
+        "order_status",
+        F.lit(True).alias("has_order"),
+        *(value.alias(name) for name, value in compared.items()),
     )
     sold = (
         totals.where(is_real)

@@ -1,6 +1,7 @@
 WITH counted AS (
     SELECT h.feed, file_name, h.header, h.expected, count(line_num) AS n_rows,
-           count(*) FILTER (len(fields) < len(h.header)) AS n_short, count(*) FILTER (len(fields) > len(h.header)) AS n_long
+           count(*) FILTER (len(fields) < len(h.header)) AS n_short,
+           count(*) FILTER (len(fields) > len(h.header)) AS n_long
     FROM csv_headers h LEFT JOIN (SELECT * FROM csv_lines WHERE accepted) USING (file_name) GROUP BY ALL
 )
 SELECT feed, file_name,

@@ -1,5 +1,6 @@
 WITH found AS (
-    SELECT file_name, record_pos, landed_at, replace(regexp_replace(t.fullkey[3:], '\[\d+\]', '[]', 'g'), '"', '') AS path,
+    SELECT file_name, record_pos, landed_at,
+           replace(regexp_replace(t.fullkey[3:], '\[\d+\]', '[]', 'g'), '"', '') AS path,
            CASE WHEN t.type = 'VARCHAR' THEN 'string' WHEN t.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
                 ELSE lower(t.type) END AS json_type
     FROM (SELECT * FROM json_elements WHERE json_type(element) = 'OBJECT'), json_tree(element) t WHERE t.fullkey <> '$'

@@ -7,6 +7,7 @@ WITH events AS (
 )
 SELECT client_source, file_name, count(*) FILTER (event IN ('record', 'itemless')) AS n_records,
        count(*) FILTER (event = 'unreadable') AS n_unreadable, count(*) FILTER (event = 'itemless') AS n_itemless,
-       count(*) FILTER (event IN ('no_id', 'duplicate', 'kept')) AS n_items, count(*) FILTER (event = 'no_id') AS n_no_id,
+       count(*) FILTER (event IN ('no_id', 'duplicate', 'kept')) AS n_items,
+       count(*) FILTER (event = 'no_id') AS n_no_id,
        count(*) FILTER (event = 'duplicate') AS n_duplicate, count(*) FILTER (event = 'kept') AS n_kept
 FROM events GROUP BY ALL

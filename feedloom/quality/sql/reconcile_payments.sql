@@ -1,7 +1,8 @@
 WITH sums AS (
     SELECT order_id, currency, count(transaction_id) AS n_transactions, count(payment_id) AS n_payments,
            coalesce(sum(total_amount), 0) AS billed, coalesce(sum(amount) FILTER (status = 'SETTLED'), 0) AS settled,
-           coalesce(sum(abs(amount)) FILTER (status = 'REFUNDED'), 0) AS refunded, bool_or(status = 'SETTLED') AS was_paid
+           coalesce(sum(abs(amount)) FILTER (status = 'REFUNDED'), 0) AS refunded,
+           bool_or(status = 'SETTLED') AS was_paid
     FROM (SELECT * EXCLUDE (status) FROM transaction_totals WHERE client_source = 'CLIENT_C_JSON'
           UNION ALL BY NAME SELECT * FROM silver_payments)
     WHERE order_id <> 'UNKNOWN_ORD' GROUP BY order_id, currency

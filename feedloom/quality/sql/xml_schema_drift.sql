@@ -1,7 +1,8 @@
 WITH found AS (
     SELECT file_name, record_pos, path FROM xml_elements
     UNION ALL
-    SELECT file_name, record_pos, path || '/@' || unnest(regexp_extract_all(token, '([^\s=]+)\s*=\s*("[^"]*"|''[^'']*'')', 1))
+    SELECT file_name, record_pos,
+           path || '/@' || unnest(regexp_extract_all(token, '([^\s=]+)\s*=\s*("[^"]*"|''[^'']*'')', 1))
     FROM xml_elements
 )
 SELECT path, count(*) AS n_occurrences, count(DISTINCT (file_name, record_pos)) AS n_records,

@@ -31,7 +31,8 @@ def salvaged_items(rejects: DataFrame, documents: DataFrame, feed: TransactionFe
         records = texts.select("file_name", "landed_at", position.alias("record_pos"), mended.alias("raw_data"))
         return line_items(extract_records(records, layout), feed)
     array = json_text.parse_strictly(_sound_records(json_text.without_framing(F.col("raw_text")), layout.records))
-    records = extract_records(texts.select("file_name", "landed_at", array.alias("raw_data")), replace(layout, records=""))
+    arrays = texts.select("file_name", "landed_at", array.alias("raw_data"))
+    records = extract_records(arrays, replace(layout, records=""))
     return line_items(records, feed).unionByName(line_items(_records_with_a_lone_item(documents, layout), feed))
 
 

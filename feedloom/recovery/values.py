@@ -35,7 +35,7 @@ def reread_values(violations: DataFrame) -> DataFrame:
         reading(rule, pattern, F.translate(F.regexp_replace(text, noise, ""), mark, "."))
         for rule, (pattern, noise, mark) in _NUMBER_RULES.items()
     )
-    dates = (reading(rule, pattern, F.regexp_replace(text, pattern, iso)) for rule, (pattern, iso) in _DATE_RULES.items())
+    dates = (reading(rule, form, F.regexp_replace(text, form, iso)) for rule, (form, iso) in _DATE_RULES.items())
     first_fit = F.when(reason == "not_a_number", F.coalesce(*numbers)).when(reason == "bad_date", F.coalesce(*dates))
     rewritten = F.col("reading.text")
     suggested = (

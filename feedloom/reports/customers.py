@@ -48,11 +48,10 @@ def cohorts(fact: DataFrame) -> DataFrame:
 
     Both the months of a customer and the rows of a cohort are bounded by the calendar.
     """
-    customers = (
-        dated_purchases(fact).groupBy("client_source", "customer_key").agg(F.collect_set(month_of("order_date")).alias("months"))
-    )
-    active = customers.select("client_source", F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    cohort, months = ["client_source", "cohort_month"], F.collect_set(month_of("order_date")).alias("months")
+    customers = dated_purchases(fact).groupBy("client_source", "customer_key").agg(months)
+    active = customers.selectExpr("client_source", "array_min(months) AS cohort_month", "explode(months) AS month")
     months_since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
-    counts = active.groupBy("client_source", "cohort_month", months_since).agg(F.count("*").alias("n_active"))
-    sized = counts.withColumn("cohort_size", F.max("n_active").over(Window.partitionBy("client_source", "cohort_month")))
+    counts = active.groupBy(*cohort, months_since).agg(F.count("*").alias("n_active"))
+    sized = counts.withColumn("cohort_size", F.max("n_active").over(Window.partitionBy(*cohort)))
     return sized.withColumn("retention", ratio(F.col("n_active"), F.col("cohort_size")))

@@ -27,16 +27,17 @@ def daily_buyer_sketches(fact: DataFrame) -> DataFrame:
     """Per source and day, the number of lines and a HyperLogLog sketch of the customers."""
     # Keys are hashed first because the sketch would ignore an empty string.
     sketch = F.hll_sketch_agg(F.xxhash64("customer_key"), _HLL_LOG_REGISTERS)
-    return dated_purchases(fact).groupBy("client_source", "order_date").agg(F.count("*").alias("n_lines"), sketch.alias("buyers"))
+    days = dated_purchases(fact).groupBy("client_source", "order_date")
+    return days.agg(F.count("*").alias("n_lines"), sketch.alias("buyers"))
 
 
 def buyers_per_period(sketches: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:
     """Estimate the distinct customers of every period by merging `daily_buyer_sketches`."""
-    periods = (F.struct(F.lit(grain).alias("grain"), F.trunc("order_date", grain).alias("period_start")) for grain in grains)
+    buyers = F.hll_sketch_estimate(F.hll_union_agg("buyers"))
     return (
-        sketches.select("*", F.inline(F.array(*periods)))
-        .groupBy("client_source", "grain", "period_start")
-        .agg(F.sum("n_lines").alias("n_lines"), F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("approx_customers"))
+        sketches.withColumn("grain", F.explode(F.lit(list(grains))))
+        .groupBy("client_source", "grain", F.expr("trunc(order_date, grain)").alias("period_start"))
+        .agg(F.sum("n_lines").alias("n_lines"), buyers.alias("approx_customers"))
     )
 
 
@@ -59,11 +60,10 @@ def hot_keys(fact: DataFrame, columns: Sequence[str] = ("customer_key", "sku"))
     """The values that dominate a column of a source: all with 1% of its rows, and none under 0.5%."""
     values = fact.unpivot("client_source", list(columns), "column_name", "value").where(F.isnotnull("value"))
     most_frequent = F.expr(f"approx_top_k(value, {round(2 / _HOT_SHARE)}, {_TRACKED_KEYS})")
-    sketched = values.groupBy("client_source", "column_name").agg(most_frequent.alias("top"), F.count("*").alias("n_rows"))
-    return (
-        sketched.select("client_source", "column_name", F.inline("top").alias("key_value", "approx_count"), "n_rows")
-        .where(F.col("approx_count") >= _HOT_SHARE * F.col("n_rows"))
-    )
+    column = ["client_source", "column_name"]
+    sketched = values.groupBy(*column).agg(most_frequent.alias("top"), F.count("*").alias("n_rows"))
+    leaders = sketched.select(*column, F.inline("top").alias("key_value", "approx_count"), "n_rows")
+    return leaders.where(F.col("approx_count") >= _HOT_SHARE * F.col("n_rows"))
 
 
 def monetary_unit_sample(totals: DataFrame, n_points: int = 100) -> DataFrame:

@@ -1,5 +1,7 @@
 """Revenue, always as quantity times unit price: the fact's totals repeat on every line."""
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,7 +43,7 @@ def by_segment_and_category(wide_lines: DataFrame) -> DataFrame:
     customers = wide_lines.groupBy("currency", *axes, "customer_key").agg(
         F.count("*").alias("n_lines"), F.sum("line_amount").alias("revenue")
     )
-    subsets = [["currency", *(axis for bit, axis in enumerate(axes) if mask >> bit & 1)] for mask in range(2 ** len(axes))]
+    subsets = [["currency", *kept] for size in range(len(axes) + 1) for kept in combinations(axes, size)]
     totals = customers.groupingSets(subsets, "currency", *axes).agg(
         F.grouping_id().cast("int").alias("subtotal_level"),
         F.sum("n_lines").alias("n_lines"),

@@ -46,7 +46,8 @@ def explode_lines(files: DataFrame, lines: Column) -> DataFrame:
 def with_header_positions(files: DataFrame, wanted: Column, header_line: int = CSV_HEADER_LINE) -> DataFrame:
     """Add `positions`: where each file's header first names each of `wanted`, from 0, or -1."""
     header = delivered_columns(header_line)
-    return files.withColumn("positions", F.transform(wanted, lambda name: F.array_position(header, name).cast("int") - 1))
+    positions = F.transform(wanted, lambda name: F.array_position(header, name).cast("int") - 1)
+    return files.withColumn("positions", positions)
 
 
 def parse_files(files: DataFrame, by_header: bool = False) -> DataFrame:

@@ -38,7 +38,7 @@ def reassemble(lines: DataFrame) -> DataFrame:
     chunks = (
         lines.groupBy("file_name", F.expr(f"line_num div {_LINES_PER_CHUNK}").alias("chunk"))
         .agg(F.sort_array(F.collect_set(F.struct("line_num", kept_text.alias("text")))).alias("lines"))
-        .select("file_name", "chunk", F.col("lines.line_num").alias("numbers"), F.array_compact("lines.text").alias("kept"))
+        .selectExpr("file_name", "chunk", "lines.line_num AS numbers", "array_compact(lines.text) AS kept")
     )
     chunk_text = F.when(F.size("kept") > 0, F.struct("chunk", F.array_join("kept", "\n").alias("text")))
     n_kept = F.sum(F.size("kept"))

@@ -16,7 +16,8 @@ WITH RECURSIVE elements AS (
                FOR p IN regexp_extract_all(token, '&[^;]*;|[^&]+')], '')) AS piece
     FROM xml_nodes WHERE kind IN ('text', 'cdata')
 ), texts AS (
-    SELECT file_name, record_pos, parent_pos AS owner, string_agg(piece, '' ORDER BY pos) AS text FROM decoded GROUP BY ALL
+    SELECT file_name, record_pos, parent_pos AS owner,
+           string_agg(piece, '' ORDER BY pos) AS text FROM decoded GROUP BY ALL
 )
 SELECT w.*, nullif(regexp_replace(text, '^\s+|\s+$', '', 'g'), '') AS text
 FROM walked w LEFT JOIN texts t ON w.file_name = t.file_name AND w.record_pos = t.record_pos AND w.pos = t.owner

@@ -43,7 +43,8 @@ def normalize_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split client C's full names into their first two words."""
     name = text.without_note(_DELIVERED)
-    return _apply(spark, data_dir, C_CUSTOMERS, "customer_name", first_name=text.word(name, 1), last_name=text.word(name, 2))
+    first_name, last_name = text.word(name, 1), text.word(name, 2)
+    return _apply(spark, data_dir, C_CUSTOMERS, "customer_name", first_name=first_name, last_name=last_name)
 
 
 def validate_email(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,9 @@ def xml_element_text(spark: SparkSession, data_dir: str, path: str = "Order/Cust
     return _xml_values(spark, data_dir, path)
 
 
-def xml_attribute(spark: SparkSession, data_dir: str, path: str = "Payment/Amount", name: str = "currency") -> DataFrame:
+def xml_attribute(
+    spark: SparkSession, data_dir: str, path: str = "Payment/Amount", name: str = "currency"
+) -> DataFrame:
     """Read the attribute `name` of the element at `path` in every XML record."""
     return _xml_values(spark, data_dir, f"{path}/@{name}")
 

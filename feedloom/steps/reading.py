@@ -72,7 +72,8 @@ def create_layers(spark: SparkSession, landing_dir: str, output_dir: str | None
     """Create or reset the twelve core tables, seed bronze with the rows that came loaded, and count them."""
     landing, warehouse = Landing(spark, landing_dir), Warehouse(spark, output_dir)
     warehouse.reset()
-    run_together(spark, [partial(warehouse.raw_rows(feed).append, landing.earlier_rows(feed), "handover") for feed in CSV_FEEDS])
+    seeds = [partial(warehouse.raw_rows(feed).append, landing.earlier_rows(feed), "handover") for feed in CSV_FEEDS]
+    run_together(spark, seeds)
     return medallion.control_totals(warehouse).select("layer", "table_name", "n_rows")
 
 

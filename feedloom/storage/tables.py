@@ -175,6 +175,10 @@ class KeyedTable(Table):
         if len(later) >= MAX_UNFOLDED_BATCHES or (len(later) > 1 and sum(later) > oldest):
             self.fold(retain)
 
+    def is_folded(self) -> bool:
+        """Whether no beaten row is stored."""
+        return len(self._live_writes()) <= 1
+
     def fold(self, retain: Column | None = None) -> None:
         """Rewrite the table without its beaten rows, so that reading it needs no shuffle."""
         rows = self.read()

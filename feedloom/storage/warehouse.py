@@ -100,9 +100,13 @@ class Warehouse:
         run_together(self.spark, [partial(t.replace, model.no_rows(self.spark, t.schema), "reset") for t in written])
 
     def register_views(self) -> None:
-        """Make the core tables, as they are now, available to `spark.sql` under their names."""
-        for (_, name), table in self.core_tables().items():
-            table.read().createOrReplaceTempView(name)
+        """Make the core tables, the quarantine and the ledger, as they are now, available to `spark.sql`."""
+        for table in (*self.core_tables().values(), self.quarantine, self.ledger):
+            table.read().createOrReplaceTempView(table.path.rpartition("/")[2])
+
+    def compact(self) -> None:
+        """Fold each source's share of the fact that has had batches merged into it."""
+        run_together(self.spark, [part.fold for part in self.fact.parts() if not part.is_folded()])
 
     def unused_folders(self) -> list[str]:
         """The `Table.unused_folders` of every table, core or not."""

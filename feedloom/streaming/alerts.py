@@ -1,7 +1,6 @@
 """Alerts for transaction ids that arrive again soon after they last did."""
 
 import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +36,8 @@ _SIGHTING = {**_RECORD, "total_amount": MONEY}
 
 
 def duplicate_alerts(warehouse: Warehouse) -> Table:
-    return warehouse.table("reports/duplicate_alerts", {**_RECORD, "previous_file_name": "string", "total_changed": "boolean"})
+    schema = {**_RECORD, "previous_file_name": "string", "total_changed": "boolean"}
+    return warehouse.table("reports/duplicate_alerts", schema)
 
 
 def last_sightings(warehouse: Warehouse) -> KeyedTable:
@@ -58,13 +58,15 @@ def start_duplicate_alerts(landing: Landing, warehouse: Warehouse, pace: Pace =
         if label in memory.labels():
             return
         with cached(batch) as sightings:
-            remembered = memory.winners(lookup(memory.candidates(), sightings.select(*_ID).distinct(), _ID, "left_semi"))
+            ids = sightings.select(*_ID).distinct()
+            remembered = memory.winners(lookup(memory.candidates(), ids, _ID, "left_semi"))
             alerts.append(_repeats(sightings, remembered), label)
             recent = _is_recent(sightings)
             memory.upsert(sightings.where(recent), label, retain=recent)
 
     def sightings_of(feed: TransactionFeed) -> DataFrame:
-        records = read_records(landing.stream_files(feed.file_format, **pace.source_options), feed.layout.only(_SIGHTING))
+        files = landing.stream_files(feed.file_format, **pace.source_options)
+        records = read_records(files, feed.layout.only(_SIGHTING))
         return transactions.headers(records, feed).where(is_filled("transaction_id")).select(*_SIGHTING)
 
     return start(stack(map(sightings_of, TRANSACTION_FEEDS)), warehouse, _NAME, pace, store)
@@ -72,15 +74,20 @@ def start_duplicate_alerts(landing: Landing, warehouse: Warehouse, pace: Pace =
 
 def _repeats(sightings: DataFrame, remembered: DataFrame) -> DataFrame:
     timeline = sightings.withColumn("is_new", F.lit(True)).unionByName(remembered, allowMissingColumns=True)
-    paired = scan_in_order(timeline, _ID, _ARRIVAL_ORDER, previous={"earlier": F.struct("landed_at", "file_name", "total_amount")})
+    sighting = F.struct("landed_at", "file_name", "total_amount")
+    paired = scan_in_order(timeline, _ID, _ARRIVAL_ORDER, previous={"earlier": sighting})
     is_soon = F.col("landed_at") - F.col("earlier.landed_at") <= interval(MEMORY)
     return paired.where(F.col("is_new") & is_soon).selectExpr(
-        *_RECORD, "earlier.file_name AS previous_file_name", "NOT total_amount <=> earlier.total_amount AS total_changed"
+        *_RECORD,
+        "earlier.file_name AS previous_file_name",
+        "NOT total_amount <=> earlier.total_amount AS total_changed",
     )
 
 
 def _is_recent(sightings: DataFrame) -> Column:
     """Whether a record can still be some later one's predecessor. Each source keeps its own clock."""
     clocks = sightings.groupBy("client_source").agg(F.max("landed_at")).collect()
-    recent = ((F.col("client_source") != source) | (F.col("landed_at") >= wall_clock(now - MEMORY)) for source, now in clocks)
-    return reduce(lambda one, other: one & other, recent, F.lit(True))
+    recent = F.lit(True)
+    for source, now in clocks:
+        recent &= (F.col("client_source") != source) | (F.col("landed_at") >= wall_clock(now - MEMORY))
+    return recent

@@ -28,7 +28,8 @@ def feed_health(warehouse: Warehouse) -> Table:
 def start_feed_health(landing: Landing, warehouse: Warehouse, pace: Pace = DRAIN) -> StreamingQuery:
     """Keep `feed_health` current. The state is one row per source and day, so it needs no watermark
     and a file counts however late it comes."""
-    files = stack(_measure(landing.stream_files(feed.file_format, **pace.source_options), feed) for feed in TRANSACTION_FEEDS)
+    arrivals = {feed: landing.stream_files(feed.file_format, **pace.source_options) for feed in TRANSACTION_FEEDS}
+    files = stack(_measure(arriving, feed) for feed, arriving in arrivals.items())
     days = files.groupBy("client_source", F.col("landed_at").cast("date").alias("landed_date")).agg(
         F.count("*").alias("n_files"),
         *(sum_or_zero(name).alias(name) for name in ("n_bytes", "n_records", "n_unreadable")),

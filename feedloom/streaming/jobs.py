@@ -57,7 +57,9 @@ def stream_order_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     return decided.unionByName(settlement.waiting_orders(warehouse), allowMissingColumns=True)
 
 
-def _files(spark: SparkSession, landing_dir: str, formats: Iterable[str] = _TRANSACTION_FORMATS) -> dict[str, DataFrame]:
+def _files(
+    spark: SparkSession, landing_dir: str, formats: Iterable[str] = _TRANSACTION_FORMATS
+) -> dict[str, DataFrame]:
     landing = Landing(spark, landing_dir)
     return {f"{file_format}_files": landing.files(file_format) for file_format in formats}
 

@@ -17,7 +17,12 @@ from feedloom.storage.tables import KeyedTable, Table
 from feedloom.storage.warehouse import Warehouse
 from feedloom.streaming.runner import DRAIN, Pace, start
 
-DAILY_REVENUE = {**{name: FACT_LINE[name] for name in DAY_KEY}, "n_lines": "bigint", "units": "bigint", "revenue": MONEY_SUM}
+DAILY_REVENUE = {
+    **{name: FACT_LINE[name] for name in DAY_KEY},
+    "n_lines": "bigint",
+    "units": "bigint",
+    "revenue": MONEY_SUM,
+}
 
 _NAME = "daily_revenue"
 _FIELDS = (*DECIDING_FIELDS, *REVENUE_FIELDS)
@@ -35,7 +40,8 @@ def start_daily_revenue(landing: Landing, warehouse: Warehouse, pace: Pace = DRA
     memory and carries the batch's label, so a retried batch is never applied twice.
     """
     revenue = daily_revenue(warehouse)
-    counted = KeyedTable(warehouse.spark, warehouse.path(f"streams/{_NAME}/lines"), _COUNTED_LINES, FACT_KEY, best_copy_first())
+    path = warehouse.path(f"streams/{_NAME}/lines")
+    counted = KeyedTable(warehouse.spark, path, _COUNTED_LINES, FACT_KEY, best_copy_first())
 
     def store(batch: DataFrame, label: str) -> None:
         with cached(counted.winners(batch)) as arrivals:

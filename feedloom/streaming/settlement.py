@@ -51,19 +51,20 @@ def start_order_settlement(
     """
 
     def events(rows: DataFrame, side: str, *identity: str) -> DataFrame:
-        timed = rows.select(*identity, F.col("landed_at").alias(f"{side}_landed_at"), as_instant("landed_at").alias(f"{side}_time"))
+        times = F.col("landed_at").alias(f"{side}_landed_at"), as_instant("landed_at").alias(f"{side}_time")
+        timed = rows.select(*identity, *times)
         return timed.withWatermark(f"{side}_time", f"{lateness.total_seconds():.0f} seconds").distinct()
 
     orders = conform_orders(landing.stream_rows(C_ORDERS, **pace.source_options), C_ORDERS)
     payments = conform_payments(landing.stream_rows(C_PAYMENTS, **pace.source_options))
     completed = events(orders.where(F.col("order_status") == COMPLETED), "order", "order_id")
-    settled = events(
-        payments.where((F.col("status") == SETTLED) & (F.col("order_id") != UNKNOWN_ORDER)), "payment", "order_id", "payment_id"
-    )
+    settles_an_order = (F.col("status") == SETTLED) & (F.col("order_id") != UNKNOWN_ORDER)
+    settled = events(payments.where(settles_an_order), "payment", "order_id", "payment_id")
+    settled = settled.withColumnRenamed("order_id", "paid_order_id")
 
     reach = interval(PAYMENT_TERM + _CLOCK_CHANGE)
     paired = completed.withColumn("shard", F.explode(F.lit(list(range(n_shards))))).join(
-        settled.withColumnRenamed("order_id", "paid_order_id").withColumn("paid_shard", F.pmod(F.hash("payment_id"), n_shards)),
+        settled.withColumn("paid_shard", F.pmod(F.hash("payment_id"), n_shards)),
         [
             F.col("order_id") == F.col("paid_order_id"),
             F.col("shard") == F.col("paid_shard"),
@@ -91,4 +92,5 @@ def waiting_orders(warehouse: Warehouse) -> DataFrame:
     operators = warehouse.spark.read.format("state-metadata").load(checkpoint)
     join = operators.where(F.col("operatorName") == "symmetricHashJoin").first()
     held = warehouse.spark.read.format("statestore").load(checkpoint, operatorId=join.operatorId, joinSide="left")
-    return held.where("value.shard = 0").select("value.*").select(*_ORDER_EVENT).join(table.read(), _ORDER_EVENT, "left_anti")
+    orders = held.select("value.*").where("shard = 0").select(*_ORDER_EVENT)
+    return orders.join(table.read(), _ORDER_EVENT, "left_anti")

@@ -15,13 +15,23 @@ def _xml_files() -> list[tuple]:
         xml_file(
             "b.xml",
             "2024-03-02 10:00",
-            xml_record("T-001", [("007", "-2.5", "1.005"), ("007", "9", "9"), (None, "x", "12,50"), ("", "1", "1")], "-20"),
+            xml_record(
+                "T-001", [("007", "-2.5", "1.005"), ("007", "9", "9"), (None, "x", "12,50"), ("", "1", "1")], "-20"
+            ),
             xml_record(None),
             xml_record("  ", order=None),
             xml_record("T-002", [], total="99999999.995", date="2024-02-30", currency="Dollars"),
             xml_record(" T-005\t", order="", customer=None, date="", currency=None, total=None),
-            xml_record("T-006", [("a&amp;b&#233;", "99999999999999999999", "<![CDATA[3.5]]>")], date="1.3.2024", currency=" eur "),
-            xml_record("T-007", extra="<Audit k='1'><TransactionID>X</TransactionID><N>007</N><N/></Audit><payment>no</payment>"),
+            xml_record(
+                "T-006",
+                [("a&amp;b&#233;", "99999999999999999999", "<![CDATA[3.5]]>")],
+                date="1.3.2024",
+                currency=" eur ",
+            ),
+            xml_record(
+                "T-007",
+                extra="<Audit k='1'><TransactionID>X</TransactionID><N>007</N><N/></Audit><payment>no</payment>",
+            ),
             f"<!-- {xml_record('T-900')} -->",
             xml_record("T-901", customer="a & b"),
             xml_record("T-902").replace("</Order>", "</Ordr>"),
@@ -32,11 +42,18 @@ def _xml_files() -> list[tuple]:
         ),
         xml_file("a.XML", "2024-04-01 10:00", xml_record("T-001", [("007", "4", "5")], "20.00", "O-2", "2024-03-05")),
         xml_file("c.txt", "2024-10-05 00:00", xml_record("T-001", [("007", "5", "5"), ("S-2", "1", "1")], "26", "O-3")),
-        xml_file("d.xml", "2024-12-01 00:00", xml_record("T-011", _BASKET), xml_record("T-012", _BASKET, date="2025-02-01")),
+        xml_file(
+            "d.xml", "2024-12-01 00:00", xml_record("T-011", _BASKET), xml_record("T-012", _BASKET, date="2025-02-01")
+        ),
         ("xml/e.xml", 3, at("2024-07-01 00:00"), resent),
         ("xml/f.xml", 3, at("2024-07-01 00:00"), bannered("  ", *resent.split("\n"), line_end="\r\n")),
         ("xml/g.xml", 4, at("2024-07-31 00:00:00.000001"), resent + "\n"),
-        ("xml/cut.xml", 5, at("2024-05-01 00:00"), "</SalesData>\r<!-- open\n" + xml_record("T-020") + resent[:60] + " \n"),
+        (
+            "xml/cut.xml",
+            5,
+            at("2024-05-01 00:00"),
+            "</SalesData>\r<!-- open\n" + xml_record("T-020") + resent[:60] + " \n",
+        ),
         ("xml/empty.xml", 6, at("2024-05-01 00:00"), ""),
         ("xml/frame.xml", 6, at("2024-05-03 00:00:01.5"), bannered("")),
     ]
@@ -45,6 +62,7 @@ def _xml_files() -> list[tuple]:
 def _json_files() -> list[tuple]:
     invalid = ["", "{} {}", '{"a": 1, "a": 2}', '{"transactions": [{"id": "T', "[1,]", "1], [2", "NaN"]
     valid_but_empty = ["null", "[]", '{"client": 5, "transactions": {"id": "T-1"}}', '{"Transactions": [{}]}']
+    barren = invalid + valid_but_empty
     return [
         json_file(
             "b.json",
@@ -62,9 +80,13 @@ def _json_files() -> list[tuple]:
             {"id": "T-032", "order": "none", "items": [5, None, {"sku": 42, "price": 3}], "payment": {"Total": 1}},
             {"tags": [[1, True], {"deep": None}]},
         ),
-        json_file("a.json", "2024-04-08 08:00", json_record("T-001", [("S-1", 1, 3)], None), json_record("T-040", order="O-4")),
-        json_file("c.json", "2024-11-02 08:00", json_record("T-040", [("S-1", 3, 4)], 12, "O-4", "2024-04-01", currency="EUR")),
-        *((f"json/odd-{number}.txt", 7, at("2024-08-01"), text) for number, text in enumerate(invalid + valid_but_empty)),
+        json_file(
+            "a.json", "2024-04-08 08:00", json_record("T-001", [("S-1", 1, 3)], None), json_record("T-040", order="O-4")
+        ),
+        json_file(
+            "c.json", "2024-11-02 08:00", json_record("T-040", [("S-1", 3, 4)], 12, "O-4", "2024-04-01", currency="EUR")
+        ),
+        *((f"json/odd-{number}.txt", 7, at("2024-08-01"), text) for number, text in enumerate(barren)),
     ]
 
 
@@ -84,11 +106,22 @@ def _csv_files() -> list[tuple]:
             ",,,",
         ),
         csv_file(C_CUSTOMERS, "1.csv", "2025-01-02", "C-1,Bo Lind,bo@shop.example,vip,Y", "A-1,Ana Late,,,"),
-        csv_file(A_PRODUCTS, "swapped.csv", "2025-01-03", "Pot,S-9,x,-3", header=" Product_Name ,SKU,sku,unit_price,colour"),
+        csv_file(
+            A_PRODUCTS, "swapped.csv", "2025-01-03", "Pot,S-9,x,-3", header=" Product_Name ,SKU,sku,unit_price,colour"
+        ),
         csv_file(C_PRODUCTS, "headless.csv", "2025-01-03", "S-8,Pan,Kitchen,4,USD,true", header=""),
-        csv_file(A_ORDERS, "wide.csv", "2025-01-03", "O-9,A-1,,,,x", header=",".join([*A_ORDERS.columns, "note"]).upper()),
-        csv_file(C_ORDERS, "reversed.csv", "2025-01-03", "PENDING,,C-1,O-9", header=",".join(reversed(C_ORDERS.columns))),
-        ("csv/client_c_payments/crlf.csv", C_PAYMENTS.name, at("2025-01-04"), "x\r\npayment_id\r\nP-9,a\rb\r\n\r\nP-8\r"),
+        csv_file(
+            A_ORDERS, "wide.csv", "2025-01-03", "O-9,A-1,,,,x", header=",".join([*A_ORDERS.columns, "note"]).upper()
+        ),
+        csv_file(
+            C_ORDERS, "reversed.csv", "2025-01-03", "PENDING,,C-1,O-9", header=",".join(reversed(C_ORDERS.columns))
+        ),
+        (
+            "csv/client_c_payments/crlf.csv",
+            C_PAYMENTS.name,
+            at("2025-01-04"),
+            "x\r\npayment_id\r\nP-9,a\rb\r\n\r\nP-8\r",
+        ),
         ("csv/client_c_payments/empty.csv", C_PAYMENTS.name, at("2025-01-05"), ""),
         ("csv/client_z_notes/1.csv", "client_z_notes", at("2025-01-05"), bannered("a,b", '"1,2')),
     ]
@@ -136,7 +169,13 @@ def _products() -> Tables:
         ("S-3", f"{_LONG_NAME} ten", " ", "100000000", None, None),
         (" <-- no key", "?!", None, None, None, None),
     )
-    for landed_at, price, currency in [("2024-02-01", "-10", "USD"), ("2024-03-01 08:00", "9", "USD"), ("2024-03-01 23:00", "11", "USD"), ("2024-06-01", "11", "usd")]:
+    prices = [
+        ("2024-02-01", "-10", "USD"),
+        ("2024-03-01 08:00", "9", "USD"),
+        ("2024-03-01 23:00", "11", "USD"),
+        ("2024-06-01", "11", "usd"),
+    ]
+    for landed_at, price, currency in prices:
         client_a += raw_rows(f"a/{landed_at}.csv", landed_at, ("S-1", "Big Red Tea Cup", None, price, currency, None))
     client_c = raw_rows(
         "c/1.csv",

@@ -27,7 +27,8 @@ def bag(rows: DataFrame | Iterable) -> Counter:
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     actual, expected = bag(actual), bag(expected)
     unexpected, missing = list(actual - expected), list(expected - actual)
-    assert not (unexpected or missing), f"{len(unexpected)} unexpected: {unexpected[:3]}, {len(missing)} missing: {missing[:3]}"
+    summary = f"{len(unexpected)} unexpected: {unexpected[:3]}, {len(missing)} missing: {missing[:3]}"
+    assert not (unexpected or missing), summary
 
 
 def sql_result(landing_dir: str, name: str) -> duckdb.DuckDBPyRelation:

@@ -6,6 +6,7 @@ import json
 import os
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import starmap
 from pathlib import Path
 
 import pyarrow as pa
@@ -80,24 +81,39 @@ def xml_record(
     def element(name: str, text: object, attributes: str = "") -> str:
         return "" if text is None else f"<{name}{attributes}>{text}</{name}>"
 
-    lines = "".join(
-        element("Item", element("SKU", sku) + element("Description", "Blue Mug") + element("Quantity", quantity) + element("UnitPrice", price))
-        for sku, quantity, price in items
-    )
+    def item(sku: object, quantity: object, price: object) -> str:
+        values = {"SKU": sku, "Description": "Blue Mug", "Quantity": quantity, "UnitPrice": price}
+        return element("Item", "".join(starmap(element, values.items())))
+
     person = "<Name><FirstName>Ana</FirstName><LastName>Vidal</LastName></Name><Email>ana@shop.example</Email>"
-    header = element("OrderID", order) + element("OrderDate", date) + element("Customer", element("CustomerID", customer) + person)
-    payment = element("Method", "Card") + element("Amount", total, "" if currency is None else f' currency="{currency}"')
-    parts = [element("TransactionID", transaction_id), element("Order", header), element("Items", lines), element("Payment", payment)]
+    buyer = element("Customer", element("CustomerID", customer) + person)
+    amount = element("Amount", total, "" if currency is None else f' currency="{currency}"')
+    parts = [
+        element("TransactionID", transaction_id),
+        element("Order", element("OrderID", order) + element("OrderDate", date) + buyer),
+        element("Items", "".join(starmap(item, items))),
+        element("Payment", element("Method", "Card") + amount),
+    ]
     return element("Transaction", "\n  ".join(["", *parts, extra]))
 
 
 def json_record(
-    transaction_id="T-1", items=(("S-1", 1, 10),), total=10, order="O-1", date="2024-03-01", customer="C-1", currency="USD"
+    transaction_id="T-1",
+    items=(("S-1", 1, 10),),
+    total=10,
+    order="O-1",
+    date="2024-03-01",
+    customer="C-1",
+    currency="USD",
 ) -> dict:
     """One of client C's records. Items are (SKU, quantity, price)."""
     return {
         "id": transaction_id,
-        "order": {"id": order, "date": date, "customer": {"id": customer, "name": " Bo Lind Jr", "email": "bo@shop.example "}},
+        "order": {
+            "id": order,
+            "date": date,
+            "customer": {"id": customer, "name": " Bo Lind Jr", "email": "bo@shop.example "},
+        },
         "items": [
             {"sku": sku, "description": " red cup ", "qty": quantity, "price": {"amount": price, "currency": currency}}
             for sku, quantity, price in items

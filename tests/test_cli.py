@@ -18,6 +18,9 @@ def test_stream_then_report_then_query(spark, awkward_dir, warehouse, tmp_path,
     report = str(tmp_path / "report")
 
     assert main(["stream", "fact_load", awkward_dir, warehouse.root]) == 0
+    assert main(["compact", warehouse.root]) == 0
+    assert main(["sql", warehouse.root, "SELECT min(reason) FROM quarantine"]) == 0
+    assert "invalid_document" in capsys.readouterr().out
     assert main(["run", "daily_revenue", warehouse.root, "--save", report]) == 0
     assert main(["sql", warehouse.root, "SELECT max(client_source) FROM fact_transactions"]) == 0
 

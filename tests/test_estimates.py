@@ -91,6 +91,8 @@ def test_hot_keys_of_delivered_lines(spark, sample_dir):
 
 def test_hot_keys_among_more_values_than_the_sketch_holds(spark):
     fact = spark.range(100_000).selectExpr(
-        "'A' AS client_source", "if(id % 100 = 0, '', string(id)) AS customer_key", "if(id < 5, NULL, string(id % 100)) AS sku"
+        "'A' AS client_source",
+        "if(id % 100 = 0, '', string(id)) AS customer_key",
+        "if(id < 5, NULL, string(id % 100)) AS sku",
     )
     assert_hot_keys(estimates.hot_keys(fact).collect(), fact.collect())

@@ -123,7 +123,9 @@ def test_json_comments_end_outside_strings_only(spark):
     assert_maps(spark, json_text.strip_comment, {r'"a\\" // b': r'"a\\" ', '// "a"': "", **dict(zip(kept, kept))})
 
 
-@given(texts_of("<a>", "</a>", "<A>", "</A>", "<b/>", "<b c='1'>", "</b>", "x", "&", "&lt;", "<![CDATA[<]]>", max_pieces=4))
+@given(
+    texts_of("<a>", "</a>", "<A>", "</A>", "<b/>", "<b c='1'>", "</b>", "x", "&", "&lt;", "<![CDATA[<]]>", max_pieces=4)
+)
 def test_xml_is_well_formed_when_expat_says_so(spark, bodies):
     def is_well_formed(record: str) -> bool:
         try:
@@ -190,7 +192,8 @@ def test_patterns_cope_with_very_long_values(spark):
     assert evaluate(spark, json_text.strip_comment, [f'"{body}"// gone']) == [f'"{body}"']
     assert evaluate(spark, lambda line: F.size(csv_text.split_fields(line)), ['"' + '"",' * 200_000 + '",b']) == [2]
     record = "<T>" + "<a>1</a>" * 100_000 + "</T>"
-    assert evaluate(spark, lambda content: xml_text.split_records(content, "T"), [record + "<!--" * 100_000]) == [[record]]
+    content = record + "<!--" * 100_000
+    assert evaluate(spark, lambda value: xml_text.split_records(value, "T"), [content]) == [[record]]
 
 
 @given(st.lists(st.lists(st.sampled_from(b"a\x80\xbf\xc2\xe0\xed\xa0\xf0\xf4\x90\xff")).map(bytes), min_size=50))

@@ -36,14 +36,16 @@ def test_a_single_wordless_example_is_enough_to_train_on(spark):
 
 
 def test_later_payment_failures_are_ranked_and_calibrated_and_the_model_is_reusable(spark, large_sample_dir, warehouse):
-    holdout = jobs.predict_payment_failure(spark, large_sample_dir, warehouse.root).where("data_role = 'holdout'").toPandas()
+    scored = jobs.predict_payment_failure(spark, large_sample_dir, warehouse.root)
+    holdout = scored.where("data_role = 'holdout'").toPandas()
 
     n_failed, ranks = holdout.failed.sum(), holdout.failure_probability.rank()
     area_under_roc = (ranks[holdout.failed].mean() - (n_failed + 1) / 2) / (len(holdout) - n_failed)
     assert area_under_roc >= 0.68
     assert abs(holdout.failure_probability.mean() - holdout.failed.mean()) <= 0.03
     unseen = spark.createDataFrame([("Barter", None, None, False)], PAYMENT)
-    assert 0 < payment_risk.predict(unseen, load_model(warehouse, payment_risk.MODEL_NAME)).first().failure_probability < 1
+    model = load_model(warehouse, payment_risk.MODEL_NAME)
+    assert 0 < payment_risk.predict(unseen, model).first().failure_probability < 1
 
 
 @pytest.mark.parametrize("failed", [False, True])
@@ -60,7 +62,9 @@ def test_clusters_are_tight_and_numbered_by_spend(spark, sample_dir):
     distances = np.linalg.norm(points[:, None] - means.to_numpy(), axis=2)
 
     customers = sql_result(sample_dir, "customer_value").filter("currency = 'USD' AND recency_days IS NOT NULL")
-    expected = customers.select("client_source, customer_key, ln(1 + recency_days), ln(1 + n_transactions), ln(1 + spend)")
+    expected = customers.select(
+        "client_source, customer_key, ln(1 + recency_days), ln(1 + n_transactions), ln(1 + spend)"
+    )
     assert_same_rows(result.iloc[:, :5].itertuples(index=False), expected.fetchall())
     assert list(means.index) == [1, 2, 3, 4, 5] and means.log_spend.is_monotonic_increasing
     assert result.distance.to_numpy() == pytest.approx(distances[np.arange(len(result)), result.cluster_id - 1])
@@ -106,8 +110,11 @@ def test_the_forecast_days_do_not_influence_the_forecast(spark):
 def test_planted_corruptions_are_flagged_and_habits_are_not(spark):
     chance, lines = random.Random(5), []
 
-    def sell(transaction: str, customer: str, quantity: int, price: int = 10, total: int | None = None, sku: str = "mug") -> None:
-        lines.append(("A", transaction, sku, customer, quantity, Decimal(price), Decimal(total or quantity * price), "USD"))
+    def sell(
+        transaction: str, customer: str, quantity: int, price: int = 10, total: int | None = None, sku: str = "mug"
+    ) -> None:
+        amounts = Decimal(price), Decimal(total or quantity * price)
+        lines.append(("A", transaction, sku, customer, quantity, *amounts, "USD"))
 
     for number in range(600):
         sell(f"usual-{number}", f"customer-{number % 10}", chance.randint(1, 3))
@@ -119,10 +126,13 @@ def test_planted_corruptions_are_flagged_and_habits_are_not(spark):
     sell("bad-total", "customer-3", 2, total=2000)
     sell("bad-product", "customer-4", 2, sku="anvil")
     columns = "client_source string, transaction_id string, sku string, customer_key string, quantity bigint"
-    fact = spark.createDataFrame(lines, f"{columns}, unit_price decimal(10,2), total_amount decimal(10,2), currency string")
-    catalog = [(sku, sku, category, Decimal(10), "USD", "A") for sku, category in (("mug", "Kitchen"), ("anvil", "Tools"))]
+    amounts = "unit_price decimal(10,2), total_amount decimal(10,2), currency string"
+    fact = spark.createDataFrame(lines, f"{columns}, {amounts}")
+    category_of = {"mug": "Kitchen", "anvil": "Tools"}
+    catalog = [(sku, sku, category, Decimal(10), "USD", "A") for sku, category in category_of.items()]
+    products = spark.createDataFrame(catalog, ddl(DIM_PRODUCTS))
 
-    scores = anomalies.score_transactions(fact, no_rows(spark, DIM_CUSTOMERS), spark.createDataFrame(catalog, ddl(DIM_PRODUCTS)))
+    scores = anomalies.score_transactions(fact, no_rows(spark, DIM_CUSTOMERS), products)
 
     flagged = dict(scores.where("is_anomaly").select("transaction_id", "main_signal").collect())
     assert flagged.pop("bad-quantity") in ("amount", "quantity")

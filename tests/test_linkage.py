@@ -31,7 +31,8 @@ def population(tmp_path_factory) -> str:
             variants += [(first[:-1], last, email), (first, name(), email), (first, last, None)]
             later.append((f"{person}/2", *variants[person % 6], "SILVER"))
         elif person < 340:
-            later.append((f"relative of {person}/1", chance.choice(first_names), chance.choice([last, name()]), email, None))
+            relative = chance.choice(first_names), chance.choice([last, name()])
+            later.append((f"relative of {person}/1", *relative, email, None))
     later += [(f"guest {number}/1", "Guest", "Customer", None, None) for number in range(700)]
     rows = [
         row
@@ -51,7 +52,8 @@ def pairs_within(groups: dict[str, str]) -> set[tuple[str, str]]:
 def test_people_are_merged_but_not_households_offices_or_guests(spark, population, warehouse):
     golden = {row.person_key: row for row in learned_customer_linkage(spark, population, warehouse.root).collect()}
 
-    links = dict(warehouse.table("silver/customer_links", {"customer_key": "string", "person_key": "string"}).read().collect())
+    stored = warehouse.table("silver/customer_links", {"customer_key": "string", "person_key": "string"})
+    links = dict(stored.read().collect())
     found, true = pairs_within(links), pairs_within({account: account.partition("/")[0] for account in links})
     assert len(found & true) >= 0.95 * len(found) and len(found & true) >= 0.9 * len(true)
     assert {key: row.n_accounts for key, row in golden.items()} == Counter(links.values())

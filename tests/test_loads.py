@@ -17,7 +17,7 @@ from feedloom.quality.jobs import infer_missing_customers, orphan_keys
 from feedloom.steps.reading import audit_timestamp
 from feedloom.storage.warehouse import Warehouse
 from tests import awkward
-from tests.compare import assert_matches_sql, assert_same_rows, bag
+from tests.compare import assert_matches_sql, assert_same_rows, bag, final_plan
 from tests.deliveries import at, csv_file, drop_file, json_file, json_record, land, xml_file, xml_record
 from tests.stops import Stopped, stop_at_write
 
@@ -28,10 +28,14 @@ def stored_files(folder: str) -> dict[Path, int]:
 
 def test_repairs_and_deduplication_worked_out_by_hand(spark, tmp_path):
     xml = [
-        xml_file("1.xml", "2024-03-01", xml_record(items=[("007", "-2.5", "-1.005")], total="-30", date="", order=None)),
+        xml_file(
+            "1.xml", "2024-03-01", xml_record(items=[("007", "-2.5", "-1.005")], total="-30", date="", order=None)
+        ),
         xml_file("0.xml", "2024-03-02", xml_record(items=[("007", "1", "1")], total="29.99"), xml_record(None)),
     ]
-    documents = [json_file("1.json", "2024-03-01", json_record(None, [(None, "x", 2)], None, date="soon", customer=None))]
+    documents = [
+        json_file("1.json", "2024-03-01", json_record(None, [(None, "x", 2)], None, date="soon", customer=None)),
+    ]
 
     fact = jobs.fact_transactions(spark, land(tmp_path, {"xml_files": xml, "json_files": documents}))
 
@@ -66,7 +70,8 @@ def test_damaged_gzip_files_are_quarantined(spark, tmp_path, warehouse):
 
     jobs.medallion_full_load(spark, str(tmp_path / "landing"), warehouse.root)
 
-    assert_same_rows(warehouse.quarantine.read().select("file_name", "reason"), [(name, "damaged_file") for name in names])
+    rejects = warehouse.quarantine.read().select("file_name", "reason")
+    assert_same_rows(rejects, [(name, "damaged_file") for name in names])
 
 
 def test_a_bulk_file_is_read_in_blocks_with_exact_line_numbers(spark, tmp_path, warehouse, configure):
@@ -79,7 +84,8 @@ def test_a_bulk_file_is_read_in_blocks_with_exact_line_numbers(spark, tmp_path,
 
     loaded = warehouse.raw_rows(A_ORDERS).read().select("order_id", "customer_id", "line_num")
     assert_same_rows(loaded, [(f"O-{number}", "a\rb", number) for number in range(3, 500) if number != 250])
-    assert_same_rows(warehouse.quarantine.read().select("file_name", "reject_pos"), [("bulk/client_a_orders/dump.csv", 250)])
+    rejects = warehouse.quarantine.read().select("file_name", "reject_pos")
+    assert_same_rows(rejects, [("bulk/client_a_orders/dump.csv", 250)])
 
 
 @pytest.mark.parametrize("table", ["raw_client_c_orders", "ledger/xml", "CLIENT_C_JSON"])
@@ -103,6 +109,9 @@ def test_incremental_loads_end_where_one_full_load_does(spark, tmp_path, awkward
 
     assert_matches_sql(totals, awkward_dir, "medallion_full_load")
     assert_matches_sql(warehouse.fact.read().select(*FACT_TRANSACTIONS), awkward_dir, "fact_lines")
+    warehouse.compact()
+    assert "Exchange" not in final_plan(warehouse.fact.read())
+    assert_matches_sql(warehouse.fact.read().select(*FACT_TRANSACTIONS), awkward_dir, "fact_lines")
     untouched = stored_files(warehouse.path("bronze")) | stored_files(warehouse.fact.path)
     jobs.medallion_incremental_load(spark, landing_dir, warehouse.root)
     assert stored_files(warehouse.path("bronze")) | stored_files(warehouse.fact.path) == untouched
@@ -135,7 +144,8 @@ def test_files_that_land_between_a_stop_and_the_restart_are_loaded_once(spark, t
 
 
 @pytest.mark.parametrize(
-    "job", [jobs.ingest_xml, jobs.ingest_json, jobs.dim_customers, jobs.dim_products, jobs.silver_orders, jobs.fact_from_json]
+    "job",
+    [jobs.ingest_xml, jobs.ingest_json, jobs.dim_customers, jobs.dim_products, jobs.silver_orders, jobs.fact_from_json],
 )
 def test_running_a_job_again_changes_nothing(spark, awkward_dir, warehouse, job):
     assert bag(job(spark, awkward_dir, warehouse.root)) == bag(job(spark, awkward_dir, warehouse.root))
@@ -150,7 +160,9 @@ def test_bronze_keeps_unknown_json_fields_and_exact_numbers(spark, tmp_path):
 
 @pytest.mark.parametrize("load", [jobs.fact_transactions, jobs.medallion_full_load])
 def test_a_strict_load_stops_before_touching_the_fact(spark, tmp_path, warehouse, load):
-    landing_dir = land(tmp_path / "landing", {"xml_files": [xml_file("1.xml", "2024-03-01", xml_record(total="-1.005"))]})
+    landing_dir = land(
+        tmp_path / "landing", {"xml_files": [xml_file("1.xml", "2024-03-01", xml_record(total="-1.005"))]}
+    )
     load(spark, landing_dir, warehouse.root, strict=True)
     before = stored_files(warehouse.fact.path)
     land(tmp_path / "landing", {"json_files": [json_file("1.json", "2024-03-01", json_record(total="12,50"))]})
@@ -169,7 +181,8 @@ def test_reloading_a_source_leaves_the_other_untouched_and_survives_a_stop(spark
         jobs.reload_source(spark, awkward_dir, warehouse.root)
     assert bag(warehouse.fact.read().select(*FACT_TRANSACTIONS)) == first
 
-    times = dict(jobs.reload_source(spark, awkward_dir, warehouse.root).select("client_source", "processed_at").collect())
+    reloaded = jobs.reload_source(spark, awkward_dir, warehouse.root)
+    times = dict(reloaded.select("client_source", "processed_at").collect())
 
     assert times["CLIENT_A_XML"] > times["CLIENT_C_JSON"]
     assert stored_files(client_c.path) == untouched
@@ -210,7 +223,8 @@ def test_inferred_customers_close_every_gap_once(spark, awkward_dir, warehouse):
 def test_customers_are_read_from_files_when_no_rows_were_handed_over(spark, tmp_path):
     name, _, landed_at, content = csv_file(A_CUSTOMERS, "1.CSV", "2025-01-01", "A-1,Ana,Vidal,,,Web,y <-- new")
     drop_file(tmp_path, name, content, landed_at)
-    assert_same_rows(jobs.dim_customers(spark, str(tmp_path)), [("A-1", "Ana", "Vidal", None, "STANDARD", True, "CLIENT_A_CSV")])
+    expected = ("A-1", "Ana", "Vidal", None, "STANDARD", True, "CLIENT_A_CSV")
+    assert_same_rows(jobs.dim_customers(spark, str(tmp_path)), [expected])
 
 
 def test_written_rows_are_stamped_with_the_time(spark, awkward_dir):

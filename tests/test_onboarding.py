@@ -37,7 +37,9 @@ fields = { transaction_id = "Bon", order_date = "Tag", total_amount = "Summe" }
 item_fields = { sku = "Artikel", quantity = "Menge" }
 """
 FILES = {
-    "json/nord/kunden/1.json": '[{"nr": 1, "person": {"name": "Ida Moe", "mail": "n/a"}, "aktiv": true}, {"nr": "A-1"}, 5]',
+    "json/nord/kunden/1.json": (
+        '[{"nr": 1, "person": {"name": "Ida Moe", "mail": "n/a"}, "aktiv": true}, {"nr": "A-1"}, 5]'
+    ),
     "xml/nord/artikel/1.xml": '<Artikel nr="N1"><Name>Krug</Name><Preis>-4.5</Preis></Artikel><Artikel nr="N2"/>',
     "csv/nord/1.csv": 'ARTIKEL,Menge,Bon,Summe,Tag\nN1,1,B1,4.5,2024-05-01\nN1,-2,B1,9,2024-05-01\nN1,1,,1,\n"N1,1',
 }
@@ -56,7 +58,8 @@ def test_a_mapped_client_joins_the_others_and_can_be_loaded_again(spark, tmp_pat
     assert_same_rows(warehouse.dim_customers.read(), [*others, customer])
     products = [("N1", "Krug", None, Decimal("4.5"), "EUR"), ("N2", None, None, None, "EUR")]
     assert_same_rows(warehouse.dim_products.read().drop("client_source"), products)
-    line = ("B1", "UNKNOWN_ORD", "UNKNOWN_CUST", "N1", datetime.date(2024, 5, 1), 2, None, 9, "EUR", "UNKNOWN", "BOOKED")
+    keys = ("B1", "UNKNOWN_ORD", "UNKNOWN_CUST", "N1")
+    line = (*keys, datetime.date(2024, 5, 1), 2, None, 9, "EUR", "UNKNOWN", "BOOKED")
     assert_same_rows(warehouse.fact.read().select(*FACT_LINE), [(*line, "CLIENT_NORD_CSV")])
     counts = [("dim_customers", 1, 2, 1, 1), ("dim_products", 1, 2, 0, 2), ("fact_transactions", 1, 3, 1, 1)]
     assert_same_rows(report.drop("client_source"), counts)

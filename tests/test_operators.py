@@ -65,7 +65,9 @@ def test_as_of_takes_the_last_change_not_after_the_day(spark):
     rows = spark.createDataFrame([*product("ab", days), ("a", days[2]), ("a", None)], "key string, day date")
     changes = spark.createDataFrame([("a", days[1], 10), ("a", days[3], 20)], "key string, day date, price int")
     expected = [*zip("aaaaa", days, [None, 10, 10, 20, 20]), ("a", days[2], 10), ("a", None, None)]
-    assert_same_rows(lookup_as_of(rows, changes, ["key"], "day", "price"), expected + [("b", day, None) for day in days])
+    assert_same_rows(
+        lookup_as_of(rows, changes, ["key"], "day", "price"), expected + [("b", day, None) for day in days]
+    )
 
 
 def test_a_tiled_join_is_whole_and_spreads_a_hot_key(spark):
@@ -95,7 +97,9 @@ def test_frequent_itemsets_equal_counting_every_subset(spark, chance):
     contents = [("shop", number, item) for number, basket in enumerate(baskets) for item in basket]
     counts = Counter(subset for basket in baskets for size in (2, 3, 4) for subset in combinations(basket, size))
 
-    found = frequent_itemsets(spark.createDataFrame(contents, "scope string, basket int, item string"), 4, 3, Fraction(1, 20))
+    found = frequent_itemsets(
+        spark.createDataFrame(contents, "scope string, basket int, item string"), 4, 3, Fraction(1, 20)
+    )
 
     assert_same_rows(
         [(tuple(row["items"]), row.n_baskets, row.n_in_scope) for row in found.collect()],
@@ -123,7 +127,9 @@ def test_similar_sets_equal_comparing_all_pairs(spark, chance, threshold):
 
     left, right = ([random_set() for _ in range(150)] for _ in range(2))
     similarities = {(a, b): Fraction(len(set(a) & set(b)), len(set(a) | set(b))) for a, b in product(left, right)}
-    tables = (spark.createDataFrame([(list(tokens),) for tokens in side], "tokens array<string>") for side in (left, right))
+    tables = (
+        spark.createDataFrame([(list(tokens),) for tokens in side], "tokens array<string>") for side in (left, right)
+    )
 
     found = {(tuple(a), tuple(b)): similarity for a, b, similarity in similar_sets(*tables, threshold).collect()}
 

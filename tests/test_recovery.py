@@ -28,7 +28,11 @@ def test_whole_records_are_salvaged_and_cut_ones_are_not(spark, tmp_path, wareho
         "xml_files": [xml_file("1.xml", "2024-03-01", *xml)],
         "json_files": [json_file("1.json", "2024-03-01", *records[:4])],
     }
-    broken_xml = [xml[0].replace("&amp;", "&"), xml[1].replace("</Order>", "</Ordr>"), xml[2].replace("</SKU>", "</sku>")]
+    broken_xml = [
+        xml[0].replace("&amp;", "&"),
+        xml[1].replace("</Order>", "</Ordr>"),
+        xml[2].replace("</SKU>", "</sku>"),
+    ]
     lost_xml = [xml_record("T-4").replace("</Items>", ""), xml_record("T-5").partition("<Payment>")[0]]
     *cut_file, whole_text = json_file("cut.json", "2024-03-01", records[0], records[1], records[4])
     *repeating_file, text = json_file("repeat.json", "2024-03-01", records[5], records[2])
@@ -81,7 +85,14 @@ def test_a_few_odd_rows_are_no_evidence_of_a_shift(spark, awkward_dir):
 
 
 def test_only_values_with_one_reading_get_a_suggestion(spark, tmp_path):
-    totals = {"12,5": "12.50", "-1.234,56": "-1234.56", "1,234.5": "1234.50", "$4": "4.00", "7.1 €": "7.10", " 3": "3.00"}
+    totals = {
+        "12,5": "12.50",
+        "-1.234,56": "-1234.56",
+        "1,234.5": "1234.50",
+        "$4": "4.00",
+        "7.1 €": "7.10",
+        " 3": "3.00",
+    }
     dates = {"01.03.2024": "2024-03-01", "2024/03/02": "2024-03-02", "2024-03-03T10:00:00Z": "2024-03-03"}
     records = [json_record(total=total) for total in [*totals, "1,234", "$999999999", "n/a"]]
     records += [json_record(date=date) for date in [*dates, "01/03/2024", "30.02.2024", "soon"]]

@@ -85,7 +85,8 @@ def test_every_file_counts_once_in_the_feed_health(run_stream, warehouse, awkwar
 
 
 @pytest.mark.parametrize(
-    ("batches", "stop_at"), [(shuffled_batches(FILES), "reports"), (batches_in_time(FILES, "2024-04-01", "2024-09-01"), "lines")]
+    ("batches", "stop_at"),
+    [(shuffled_batches(FILES), "reports"), (batches_in_time(FILES, "2024-04-01", "2024-09-01"), "lines")],
 )
 def test_revenue_takes_back_replaced_lines(run_stream, warehouse, awkward_dir, batches, stop_at):
     run_stream(revenue.start_daily_revenue, batches, stop_at)
@@ -97,7 +98,9 @@ def test_alerts_span_batches_and_old_ids_are_forgotten(run_stream, warehouse, aw
     run_stream(alerts.start_duplicate_alerts, batches, stop_at="last_sightings")
 
     assert_matches_sql(alerts.duplicate_alerts(warehouse).read(), awkward_dir, "duplicate_alerts")
-    assert_same_rows(alerts.last_sightings(warehouse).read().select("transaction_id"), [("T-011",), ("T-012",), ("T-040",)])
+    assert_same_rows(
+        alerts.last_sightings(warehouse).read().select("transaction_id"), [("T-011",), ("T-012",), ("T-040",)]
+    )
 
 
 def test_orders_meet_payments_across_batches(run_stream, warehouse, awkward_dir):

@@ -19,7 +19,8 @@ from feedloom.steps.reading import read_lines
 from tests.compare import assert_same_rows
 from tests.deliveries import drop_file, xml_record
 
-_EXPORT = f'<SalesData client=" A " generatedAt="">{xml_record()}<Other>{xml_record()}</Other><Transaction/></SalesData>'
+_RECORDS = f"{xml_record()}<Other>{xml_record()}</Other><Transaction/>"
+_EXPORT = f'<SalesData client=" A " generatedAt="">{_RECORDS}</SalesData>'
 
 # Made-up files, many of them damaged on purpose.
 AWKWARD_FILES = {
@@ -97,7 +98,8 @@ def test_csv(spark, uploads):
     for name, data in plain_files(uploads[1], "csv/"):
         records = [record for record in csv.reader(io.StringIO(data.decode(errors="replace"), newline="")) if record]
         for record in records[1:]:
-            expected.append((name, *(None if v in ("", "NULL", "null", "UNKNOWN") else v for v in (record + [""] * 6)[:6])))
+            fields = (record + [""] * 6)[:6]
+            expected.append((name, *(None if field in ("", "NULL", "null", "UNKNOWN") else field for field in fields)))
     assert_same_rows(jobs.read_csv(spark, uploads[0]), expected)
 
 
