@@ -6,7 +6,6 @@ import zlib
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 GZIP_MAGIC = b"\x1f\x8b"
 
@@ -30,12 +29,15 @@ def decode_utf8(content: Column) -> Column:
     return F.make_valid_utf8(content.cast("string"))
 
 
-@F.arrow_udf(BinaryType())
-def _gunzip(files: pa.Array) -> pa.Array:
-    def inflate(content):
+def _gunzip(content: Column) -> Column:
+    def inflate(packed: bytes | None) -> bytes | None:
         try:
-            return content and gzip.decompress(content)
+            return packed and gzip.decompress(packed)
         except (OSError, EOFError, zlib.error):
             return None
 
-    return pa.array([inflate(content) for content in files.to_pylist()], files.type)
+    @F.arrow_udf("binary")
+    def inflate_all(files: pa.Array) -> pa.Array:
+        return pa.array(map(inflate, files.to_pylist()), files.type)
+
+    return inflate_all(content)

@@ -33,17 +33,20 @@ def split_records(content: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of a record, still in their quotes."""
+    """The unquoted fields of a record."""
+
+    def unquote(field: Column) -> Column:
+        enclosed = F.replace(F.regexp_extract(field, _ENCLOSED, 1), F.lit('""'), F.lit('"'))
+        unquoted = F.concat(enclosed, F.regexp_replace(field, _ENCLOSED, ""))
+        return F.when(field.startswith('"'), unquoted).otherwise(field)
+
     quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+    return F.when(record.contains('"'), F.transform(quoted, unquote)).otherwise(F.split(record, ","))
 
 
 def field_value(fields: Column, index: Column | int, null_tokens: Collection[str] = NULL_TOKENS) -> Column:
-    """The unquoted field at `index`, from 0; null if there is none or it is a null token."""
-    raw = F.get(fields, index)
-    enclosed = F.replace(F.regexp_extract(raw, _ENCLOSED, 1), F.lit('""'), F.lit('"'))
-    unquoted = F.concat(enclosed, F.regexp_replace(raw, _ENCLOSED, ""))
-    return tokens_to_null(F.when(raw.startswith('"'), unquoted).otherwise(raw), null_tokens)
+    """The field at `index`, from 0; null if there is none or it is a null token."""
+    return tokens_to_null(F.get(fields, index), null_tokens)
 
 
 def header_names(line: Column) -> Column:

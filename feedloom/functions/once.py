@@ -1,7 +1,9 @@
-"""Keeping Catalyst from evaluating a costly expression, such as a parse, more than once per row."""
+"""Keeping a costly expression from being evaluated more than once per row, or built more than once."""
 
 from collections.abc import Callable
+from functools import lru_cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,3 +21,12 @@ def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     document twice. It does not push them through a generator.
     """
     return rows.withColumn(name, F.explode_outer(F.array(costly)))
+
+
+def built_once(build: Callable) -> Callable:
+    """Remember the expressions that a function builds from hashable arguments, per Spark application.
+
+    A parser's expressions take hundreds of calls into the JVM, and streams need them for every batch.
+    """
+    remembered = lru_cache(maxsize=256)(lambda context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: remembered(SparkContext.getOrCreate(), *arguments))

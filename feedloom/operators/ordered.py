@@ -76,8 +76,9 @@ def _scan_in_ranges(
     following: Mapping[str, Column],
     running: Mapping[str, Column],
 ) -> DataFrame:
+    n_ranges = shuffle_partitions(rows.sparkSession)
     # Range boundaries are sampled, so they are fixed in storage before anything relies on them.
-    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id()))
+    ranged = materialize(rows.repartitionByRange(n_ranges, *keys, *order).withColumn(_RANGE, F.spark_partition_id()))
 
     position = F.struct(*order)
     summaries = (
@@ -109,7 +110,8 @@ def _scan_in_ranges(
     for name, value in running.items():
         local = F.sum(value).over(so_far)
         columns[name] = F.coalesce((local + carry[name]).cast(summaries.schema[name].dataType), local, carry[name])
-    return lookup(ranged, carries, [_RANGE, *keys]).withColumns(columns).drop(_RANGE, "_carry")
+    one_per_task = ranged.repartitionById(n_ranges, _RANGE)
+    return lookup(one_per_task, carries, [_RANGE, *keys]).withColumns(columns).drop(_RANGE, "_carry")
 
 
 def _rows_of_outer_groups(ranged: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -243,7 +243,7 @@ def onboard_client_feed(
 
 
 def _load_csv(landing: Landing, warehouse: Warehouse, by_header: bool) -> DataFrame:
-    bronze.CsvLoader(warehouse, by_header).load(landing.files("csv"))
+    bronze.CsvLoader(warehouse, by_header).load_landed(landing)
     return stack_by_position(lambda feed: warehouse.raw_rows(feed).read())
 
 
@@ -252,7 +252,7 @@ def _ingest(
 ) -> tuple[DataFrame, DataFrame]:
     warehouse = Warehouse(spark, output_dir)
     loader = bronze.TransactionLoader(warehouse, feed)
-    loader.load(Landing(spark, landing_dir).files(feed.file_format))
+    loader.load_landed(Landing(spark, landing_dir))
     return warehouse.raw_transactions(feed.file_format).read(), loader.quarantine.read()
 
 

@@ -11,7 +11,7 @@ from feedloom.functions.measures import sum_money, sum_or_zero
 from feedloom.model import MONEY_SUM, conform
 from feedloom.operators.joins import stack
 from feedloom.plans import silver, validation
-from feedloom.plans.bronze import BulkCsvLoader, CsvLoader, TransactionLoader
+from feedloom.plans.bronze import CsvLoader, TransactionLoader
 from feedloom.plans.dataset import BronzeData
 from feedloom.runtime import run_together
 from feedloom.sources.landing import Landing
@@ -54,16 +54,10 @@ def incremental_load(landing: Landing, warehouse: Warehouse) -> None:
 
 def load_bronze(landing: Landing, warehouse: Warehouse) -> None:
     """Add the files of every format that bronze does not have yet."""
-
-    def load_csv() -> None:
-        CsvLoader(warehouse, handover=landing).load(landing.files("csv"))
-        if (bulk_files := landing.bulk_files()) is not None:
-            BulkCsvLoader(warehouse, landing).load(bulk_files)
-
-    def load_transactions(feed: TransactionFeed) -> None:
-        TransactionLoader(warehouse, feed).load(landing.files(feed.file_format))
-
-    run_together(warehouse.spark, [*(partial(load_transactions, feed) for feed in TRANSACTION_FEEDS), load_csv])
+    loaders = [
+        *(TransactionLoader(warehouse, feed) for feed in TRANSACTION_FEEDS), CsvLoader(warehouse, handover=landing)
+    ]
+    run_together(warehouse.spark, [partial(loader.load_landed, landing) for loader in loaders])
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:

@@ -4,13 +4,12 @@ The rules are the same for every feed and format. A feed only says where its val
 defaults are and whether a record needs an id. Nothing here shuffles before the final deduplication.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.feeds import TransactionFeed
 from feedloom.functions.casts import parse_currency, parse_date, parse_money, parse_quantity
+from feedloom.functions.once import built_once
 from feedloom.functions.text import blank_to_null, is_filled, or_default, valid_email, word
 from feedloom.model import FACT_KEY, FACT_LINE, ITEM_LINEAGE, best_copy_first
 from feedloom.operators.dedupe import keep_first
@@ -107,8 +106,7 @@ def totals(fact: DataFrame, *measures: Column) -> DataFrame:
     return grouped.select(*("lead.*" if name == "lead" else name for name in grouped.columns))
 
 
-# The expressions below take hundreds of calls into the JVM to build, and streams need them for every batch.
-@cache
+@built_once
 def _typed_header(feed: TransactionFeed) -> tuple[Column, ...]:
     first_name, last_name = F.col("first_name"), F.col("last_name")
     if "customer_name" in feed.layout.fields:
@@ -127,7 +125,7 @@ def _typed_header(feed: TransactionFeed) -> tuple[Column, ...]:
     )
 
 
-@cache
+@built_once
 def _signed_numbers() -> tuple[Column, ...]:
     return (
         parse_quantity(F.col("quantity")).alias("signed_quantity"),
@@ -136,7 +134,7 @@ def _signed_numbers() -> tuple[Column, ...]:
     )
 
 
-@cache
+@built_once
 def _typed_line(feed: TransactionFeed) -> tuple[Column, ...]:
     typed = {
         **{name: _defaulted(feed, name) for name in feed.defaults},

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from feedloom.feeds import CSV_FEEDS, CSV_HEADER_LINE, CsvFeed
 from feedloom.functions.csv_text import field_value, header_names, is_well_quoted, split_fields
+from feedloom.functions.once import built_once, with_column_once
 from feedloom.functions.text import is_blank, is_footer, split_lines
 from feedloom.model import ROW_LINEAGE
-from feedloom.operators.joins import stack
+from feedloom.operators.joins import lookup, stack
 
 POSITIONAL_COLUMNS = [f"c{number + 1}" for number in range(max(len(feed.columns) for feed in CSV_FEEDS))]
 
@@ -32,9 +33,8 @@ def is_data_line(line: Column, line_num: Column, header_line: int = CSV_HEADER_L
 def parse_lines(lines: DataFrame, header_line: int = CSV_HEADER_LINE) -> DataFrame:
     """Judge numbered lines. `readable` is true for a row, whose `fields` are split, false for a line
     with broken quoting, and null for framing."""
-    line = F.col("line_text")
-    readable = F.when(is_data_line(line, F.col("line_num"), header_line), is_well_quoted(line))
-    return lines.withColumn("readable", readable).withColumn("fields", F.when(F.col("readable"), split_fields(line)))
+    readable, fields = _verdict_and_fields(header_line)
+    return with_column_once(lines.withColumn("readable", readable), "fields", fields)
 
 
 def explode_lines(files: DataFrame, lines: Column) -> DataFrame:
@@ -57,17 +57,20 @@ def parse_files(files: DataFrame, by_header: bool = False) -> DataFrame:
     A file that cannot be loaded at all is one unreadable row with line number 0. With `by_header`,
     values come from where the header names the feed's columns, not from their declared positions.
     """
-    content = F.col("content")
-    refusal = F.when(content.isNull(), "damaged_file").otherwise(_feed_refusal())
+    refusal, texts = _refusal_and_lines()
     files = (with_header_positions(files, expected_columns()) if by_header else files).withColumn("refusal", refusal)
-    accepted = F.isnull("refusal")
-    lines = explode_lines(files, F.when(accepted, split_lines(content)).otherwise(F.array(content)))
-    return _with_values(lines.withColumn("line_num", F.when(accepted, F.col("line_num")).otherwise(0)), by_header)
+    lines = explode_lines(files, texts).withColumn("line_num", F.expr("nvl2(refusal, 0, line_num)"))
+    return parse_lines(lines).select(*_outcome_of_line(by_header))
 
 
-def parse_bulk(lines: DataFrame) -> DataFrame:
-    """`parse_files`, by position, for files that come as numbered lines. An unknown feed is refused line by line."""
-    return _with_values(lines.withColumn("refusal", _feed_refusal()), by_header=False)
+def parse_bulk(lines: DataFrame, by_header: bool = False) -> DataFrame:
+    """`parse_files` for files that come cut at LF into numbered lines. An unknown feed is refused line by line."""
+    lines = lines.withColumns({"line_text": F.regexp_replace("line_text", r"\r\z", ""), "refusal": _feed_refusal()})
+    if by_header:
+        headers = lines.where(F.col("line_num") == CSV_HEADER_LINE).withColumnRenamed("line_text", "content")
+        located = with_header_positions(headers, expected_columns(), header_line=1)
+        lines = lookup(lines, located.select("file_name", "positions"), ["file_name"])
+    return parse_lines(lines).select(*_outcome_of_line(by_header))
 
 
 def feed_rows(parsed: DataFrame, feed: CsvFeed) -> DataFrame:
@@ -98,17 +101,29 @@ def _feed_refusal() -> Column:
     return F.when(~F.col("feed").isin([feed.name for feed in CSV_FEEDS]), "unknown_feed")
 
 
-def _with_values(lines: DataFrame, by_header: bool) -> DataFrame:
+@built_once
+def _refusal_and_lines() -> tuple[Column, Column]:
+    content = F.col("content")
+    refusal = F.when(content.isNull(), "damaged_file").otherwise(_feed_refusal())
+    return refusal, F.when(F.isnull("refusal"), split_lines(content)).otherwise(F.array(content))
+
+
+@built_once
+def _verdict_and_fields(header_line: int) -> tuple[Column, Column]:
+    line = F.col("line_text")
+    readable = F.when(is_data_line(line, F.col("line_num"), header_line), is_well_quoted(line))
+    return readable, F.when(F.col("readable"), split_fields(line))
+
+
+@built_once
+def _outcome_of_line(by_header: bool) -> tuple[Column, ...]:
     refused, readable = F.isnotnull("refusal"), F.col("readable")
     values = (
         field_value(F.col("fields"), F.get("positions", index) if by_header else index).alias(name)
         for index, name in enumerate(POSITIONAL_COLUMNS)
     )
-    return parse_lines(lines).select(
-        "feed",
-        "file_name",
-        "line_num",
-        "landed_at",
+    return (
+        *map(F.col, ("feed", *ROW_LINEAGE)),
         *values,
         F.when(refused, False).otherwise(readable).alias("readable"),
         F.coalesce("refusal", F.when(~readable, "bad_quote")).alias("reason"),

@@ -4,14 +4,12 @@ Both parsers mark each row as `readable` or not and keep a row for every file, s
 account for all it was given. `readable` is null where an XML file has no record.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.feeds import Layout
 from feedloom.functions import json_text, xml_text
-from feedloom.functions.once import with_column_once
+from feedloom.functions.once import built_once, with_column_once
 from feedloom.functions.text import ASCII_WHITE_SPACE
 
 
@@ -25,7 +23,7 @@ def rejects(parsed: DataFrame, layout: Layout) -> DataFrame:
     return _xml_rejects(parsed) if layout.file_format == "xml" else _json_rejects(parsed, layout)
 
 
-@cache
+@built_once
 def xml_record_texts(tag: str) -> Column:
     """The records in a file's `content`. A damaged file counts as one record without text."""
     content = F.col("content")
@@ -91,6 +89,6 @@ def _json_rejects(parsed: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-@cache
+@built_once
 def _delivered_json() -> Column:
     return json_text.parse_strictly(json_text.without_framing(F.col("content")))

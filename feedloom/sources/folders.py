@@ -36,14 +36,14 @@ def stream_files(spark: SparkSession, path: str, base: str | None = None, **opti
     return _as_landed(reader.options(recursiveFileLookup="true", **options).load(path), base or path)
 
 
-def read_numbered_lines(spark: SparkSession, path: str, base: str, period: Column) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str, base: str, period: Column, separator: str) -> DataFrame:
     """`file_name`, `landed_at`, `line_num` and `line_text` for files too large to be read whole.
-    Only files whose `landed_at` meets the condition `period` are opened.
+    Lines end at `separator`, and only files whose `landed_at` meets the condition `period` are opened.
 
     A plain file is read by many tasks. A first pass counts the lines of each block, which gives the
     second the number that the block starts at. Compressed files are recognised by extension here.
     """
-    scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    scan = spark.read.text(path, lineSep=separator, recursiveFileLookup=True)
     landed_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
     lines = scan.select("value", "_metadata", landed_at.alias("landed_at")).where(period)
     lines = lines.select(
@@ -51,7 +51,7 @@ def read_numbered_lines(spark: SparkSession, path: str, base: str, period: Colum
         F.col("_metadata.file_block_start").alias("block"),
         "landed_at",
         F.monotonically_increasing_id().alias("read_order"),
-        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
+        F.make_valid_utf8("value").alias("line_text"),
     )
     so_far = F.sum("count").over(Window.partitionBy("uri").orderBy("block"))
     offsets = lines.groupBy("uri", "block").count().select("uri", "block", (so_far - F.col("count")).alias("offset"))

@@ -4,12 +4,14 @@ Each kind of input may be a folder of files, or a Parquet table with one row per
 which many millions of small files are best kept. The table is used if both exist.
 
     csv/<feed>/...   or  csv_files.parquet       banner-wrapped CSV
-    bulk/<feed>/...                              the same, in files too large for one task
     xml/...          or  xml_files.parquet       client A's transactions
     json/...         or  json_files.parquet      client C's transactions
     uploads/...      or  plain_uploads.parquet   side deliveries in the standard formats
                          feed_lines.parquet      files relayed line by line
                          raw_<feed>.parquet      CSV rows that an earlier system has loaded
+
+Files too large for one task go to `bulk_csv/<feed>/` and `bulk_xml/`, which only the batch loads into
+bronze read.
 """
 
 import datetime
@@ -21,6 +23,8 @@ from feedloom.feeds import CsvFeed
 from feedloom.functions.binary import decode_utf8, decompress
 from feedloom.functions.measures import wall_clock
 from feedloom.model import FILE_LINEAGE, Schema, conform, ddl, no_rows
+from feedloom.operators.joins import lookup
+from feedloom.operators.periods import arrival_periods
 from feedloom.sources import folders
 from feedloom.storage import filesystem
 
@@ -63,16 +67,18 @@ class Landing:
             files = no_rows(self.spark, FILE_SCHEMAS[file_format])
         return files.where(self._visible)
 
-    def bulk_files(self) -> DataFrame | None:
-        """The names and times of the bulk CSV files; None without such a folder."""
-        if not filesystem.exists(self.spark, f"{self.root}/bulk"):
+    def bulk_files(self, file_format: str) -> DataFrame | None:
+        """The names and times of the `csv` or `xml` bulk files; None without such a folder."""
+        folder = f"{self.root}/bulk_{file_format}"
+        if not filesystem.exists(self.spark, folder):
             return None
-        return folders.list_files(self.spark, f"{self.root}/bulk", self.root).where(self._visible)
+        return folders.list_files(self.spark, folder, self.root).where(self._visible)
 
-    def bulk_lines(self, period: Column) -> DataFrame:
-        """The numbered lines, with their `feed`, of the bulk files whose `landed_at` meets `period`."""
-        lines = folders.read_numbered_lines(self.spark, f"{self.root}/bulk", self.root, period)
-        return lines.withColumn("feed", _feed_of_file())
+    def bulk_lines(self, file_format: str, files: DataFrame, separator: str) -> DataFrame:
+        """The given `bulk_files`, cut at `separator` into numbered lines."""
+        (period,) = arrival_periods(files, 1)
+        lines = folders.read_numbered_lines(self.spark, f"{self.root}/bulk_{file_format}", self.root, period, separator)
+        return _with_origin(lookup(lines, files.select("file_name"), ["file_name"], "left_semi"))
 
     def uploads(self) -> DataFrame:
         """The side deliveries as stored bytes, one row per file."""
@@ -124,17 +130,16 @@ class Landing:
         return files.repartition(n_cores, "file_name") if is_small else files
 
 
-def _feed_of_file() -> Column:
-    return F.regexp_extract("file_name", r"\A[^/]+/([^/]+)/", 1)
-
-
-def _as_text(files: DataFrame, file_format: str) -> DataFrame:
-    """Decode files, and take the feed from `csv/<feed>/` and the sender from a `sender=<id>/` folder."""
-    described = files.withColumns(
+def _with_origin(files: DataFrame) -> DataFrame:
+    """Take the feed from `csv/<feed>/` and the sender from a `sender=<id>/` folder."""
+    return files.withColumns(
         {
-            "content": decode_utf8(decompress(F.col("content"))),
-            "feed": _feed_of_file(),
+            "feed": F.regexp_extract("file_name", r"\A[^/]+/([^/]+)/", 1),
             "sender_id": F.regexp_extract("file_name", r"/sender=([0-9]+)/", 1).try_cast("bigint"),
         }
     )
-    return conform(described, FILE_SCHEMAS[file_format])
+
+
+def _as_text(files: DataFrame, file_format: str) -> DataFrame:
+    decoded = files.withColumn("content", decode_utf8(decompress(F.col("content"))))
+    return conform(_with_origin(decoded), FILE_SCHEMAS[file_format])

@@ -6,15 +6,13 @@ record without items. `readable` is false for what could not be parsed, and null
 a file without records. Elements and keys that the layout does not name change nothing.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.feeds import Layout
 from feedloom.functions import json_text, xml_text
 from feedloom.functions.csv_text import field_value
-from feedloom.functions.once import with_column_once
+from feedloom.functions.once import built_once, with_column_once
 from feedloom.functions.text import split_lines, tokens_to_null
 from feedloom.sources import banner_csv, documents
 
@@ -65,7 +63,7 @@ def _xml_records(bronze: DataFrame, layout: Layout) -> DataFrame:
     return parsed.selectExpr("* EXCEPT (well_formed)", "nvl2(record_pos, well_formed, NULL) AS readable")
 
 
-@cache
+@built_once
 def _xml_values(layout: Layout) -> Column:
     values = xml_text.read_values(F.col("raw_data"), layout.fields, layout.items, layout.item_fields)
     return F.inline_outer(F.array(values))

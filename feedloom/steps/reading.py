@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from feedloom.feeds import A_ORDERS, C_ORDERS, C_PAYMENTS, CSV_FEEDS
 from feedloom.functions.binary import decode_utf8, decompress
-from feedloom.functions.csv_text import field_value
 from feedloom.functions.text import is_banner, is_blank, split_lines, tokens_to_null
 from feedloom.model import ORDERS, ROW_LINEAGE
 from feedloom.plans import medallion, orders
 from feedloom.plans.dataset import open_dataset
 from feedloom.runtime import run_together
 from feedloom.sources import banner_csv
+from feedloom.sources.banner_csv import POSITIONAL_COLUMNS
 from feedloom.sources.landing import Landing
 from feedloom.sources.lines import number_lines
 from feedloom.storage.warehouse import Warehouse
@@ -39,9 +39,8 @@ def read_banner_csv(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Split the rows after each CSV file's banner and header into unquoted fields, one per result row."""
     files = Landing(spark, landing_dir).files("csv").where(banner_csv.expected_columns().isNotNull())
     lines = banner_csv.parse_lines(banner_csv.explode_lines(files, split_lines(F.col("content"))))
-    rows = lines.select("*", F.posexplode_outer("fields").alias("index", "quoted")).where("index IS NOT NULL")
-    delivered = field_value(F.col("fields"), F.col("index"), null_tokens=())
-    return rows.select("file_name", "line_num", (F.col("index") + 1).alias("field_pos"), delivered.alias("delivered"))
+    fields = lines.select("file_name", "line_num", F.posexplode("fields").alias("index", "delivered"))
+    return fields.selectExpr("file_name", "line_num", "index + 1 AS field_pos", "delivered")
 
 
 def null_tokens(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -51,7 +50,9 @@ def null_tokens(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def load_positional(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Fit each CSV row to its feed's columns by position, without writing anything."""
-    return banner_csv.stack_by_position(partial(banner_csv.feed_rows, _parsed_csv(spark, landing_dir)))
+    width = F.size(banner_csv.expected_columns())
+    values = (F.when(width > index, F.col(name)).alias(name) for index, name in enumerate(POSITIONAL_COLUMNS))
+    return _parsed_csv(spark, landing_dir).where("readable").select("feed", *ROW_LINEAGE, *values)
 
 
 def skip_bad_rows(spark: SparkSession, landing_dir: str) -> DataFrame:

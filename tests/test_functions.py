@@ -80,12 +80,11 @@ def test_lines_end_at_lf_or_crlf(spark, contents):
 
 @given(texts_of("a", "\\", ",", ",", '"', '"', "\n", "\r\n", max_pieces=16))
 def test_csv_records_agree_with_the_csv_module(spark, contents):
-    def values(record: Column) -> Column:
-        fields = csv_text.split_fields(record)
-        return F.transform(fields, lambda _, index: csv_text.field_value(fields, index, null_tokens=()))
+    def read(content: Column) -> Column:
+        return F.transform(csv_text.split_records(content), csv_text.split_fields)
 
     expected = [[row for row in csv.reader(io.StringIO(content, newline="")) if row] for content in contents]
-    assert evaluate(spark, lambda content: F.transform(csv_text.split_records(content), values), contents) == expected
+    assert evaluate(spark, read, contents) == expected
 
 
 @given(texts_of("a", ",", '"', '""', " "))

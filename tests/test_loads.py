@@ -4,10 +4,12 @@ import datetime
 import gzip
 import itertools
 import json
+import random
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedloom.errors import DataQualityError
 from feedloom.feeds import A_CUSTOMERS, A_ORDERS, C_TRANSACTIONS, CSV_FEEDS
@@ -77,7 +79,7 @@ def test_damaged_gzip_files_are_quarantined(spark, tmp_path, warehouse):
 def test_a_bulk_file_is_read_in_blocks_with_exact_line_numbers(spark, tmp_path, warehouse, configure):
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
     lines = ['"broken' if number == 250 else f"O-{number},a\rb" for number in range(3, 500)]
-    drop_file(tmp_path / "landing", "bulk/client_a_orders/dump.csv", "\r\n".join(["banner", "header", *lines]))
+    drop_file(tmp_path / "landing", "bulk_csv/client_a_orders/dump.csv", "\r\n".join(["banner", "header", *lines]))
 
     for _ in range(2):
         jobs.medallion_incremental_load(spark, str(tmp_path / "landing"), warehouse.root)
@@ -85,7 +87,23 @@ def test_a_bulk_file_is_read_in_blocks_with_exact_line_numbers(spark, tmp_path,
     loaded = warehouse.raw_rows(A_ORDERS).read().select("order_id", "customer_id", "line_num")
     assert_same_rows(loaded, [(f"O-{number}", "a\rb", number) for number in range(3, 500) if number != 250])
     rejects = warehouse.quarantine.read().select("file_name", "reject_pos")
-    assert_same_rows(rejects, [("bulk/client_a_orders/dump.csv", 250)])
+    assert_same_rows(rejects, [("bulk_csv/client_a_orders/dump.csv", 250)])
+
+
+def test_bulk_files_give_the_same_rows_as_whole_ones(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "700"})
+    chance, tables = random.Random(4), awkward.tables()
+    parts = [xml_record(), xml_record()[:70], "<Transaction a='1'/>", "<!-- ", " -->", "<!-- note -->", "\r\n \r\n"]
+    files = {name: content for name, *_, content in (*tables["xml_files"], *tables["csv_files"][:6])}
+    files |= {f"xml/mixed-{number}.xml.gz": "".join(chance.choices(parts, k=25)) for number in range(8)}
+    files["xml/long.xml"] = "".join(chance.choices(parts, k=120))
+    for name, content in files.items():
+        for path in (f"whole/{name}", f"cut/bulk_{name}"):
+            drop_file(tmp_path, path, content, at("2024-01-01"), compress=name.endswith(".gz"))
+
+    for job in (jobs.ingest_xml, jobs.load_csv_by_header):
+        whole, cut = (job(spark, str(tmp_path / folder)).drop("ingested_at") for folder in ("whole", "cut"))
+        assert_same_rows(cut.withColumn("file_name", F.regexp_replace("file_name", "^bulk_", "")), whole)
 
 
 @pytest.mark.parametrize("table", ["raw_client_c_orders", "ledger/xml", "CLIENT_C_JSON"])
