@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.text import is_filled
 from feedloom.model import MONEY
-from feedloom.operators.dedupe import keep_first
 from feedloom.operators.joins import lookup, tiled_join
-from feedloom.operators.similarity import similar_sets, within_one_edit
+from feedloom.operators.similarity import best_matches, within_one_edit
 from feedloom.runtime import materialize
 
 WORD_PATTERN = r"[\p{L}\p{Nd}]+"
@@ -51,11 +50,10 @@ def similar_products(
     worded = offers.where(F.size("tokens") > 0)
     side_a, side_c = (worded.where(F.col("client_source") == source) for source in (source_a, source_c))
 
-    least_offers = side_a.groupBy(F.col("tokens").alias("right")).agg(F.min("offer").alias("a"))
-    pairs = lookup(similar_sets(side_c, side_a, threshold), least_offers, ["right"])
-    best = keep_first(pairs, ["left"], [F.desc("similarity"), "a.sku"])
+    best = best_matches(side_c, side_a.selectExpr("tokens", "offer AS partner"), threshold)
+    matched = lookup(side_c, best, ["tokens"], "inner").withColumnsRenamed({"offer": "c", "partner": "a"})
     difference = F.when(F.col("c.currency") == F.col("a.currency"), F.col("c.unit_price") - F.col("a.unit_price"))
-    return lookup(side_c.selectExpr("tokens AS left", "offer AS c"), best, ["left"], "inner").select(
+    return matched.select(
         F.col("c.sku").alias("sku_c"),
         F.col("a.sku").alias("sku_a"),
         "similarity",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.operators.joins import lookup
-from feedloom.runtime import materialize
+from feedloom.runtime import materialize, write_out
 
 
 def with_component(links: DataFrame, member: str, shared: str, component: str) -> DataFrame:
@@ -22,9 +22,9 @@ def with_component(links: DataFrame, member: str, shared: str, component: str) -
     links = materialize(links)
     ties = links.where(F.col(shared).isNotNull()).select(F.col(member).alias("high"), shared)
     least = ties.groupBy(shared).agg(F.min("high").alias("low"))
-    edges = materialize(lookup(ties, least, [shared]).where("high != low").select("high", "low").distinct())
+    edges = write_out(lookup(ties, least, [shared]).where("high != low").select("high", "low").distinct())
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = write_out(_small_star(_large_star(edges)))
     roots = edges.select(F.col("high").alias(member), F.col("low").alias(component))
     return lookup(links, roots, [member]).withColumn(component, F.coalesce(component, member))
 

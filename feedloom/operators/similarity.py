@@ -6,7 +6,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.measures import ratio
+from feedloom.functions.measures import ratio, varies
+from feedloom.operators.dedupe import keep_first
 from feedloom.operators.joins import lookup, tiled_join
 from feedloom.runtime import materialize
 
@@ -30,61 +31,93 @@ def within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
     return measured.where("distance >= 0").distinct()
 
 
-def similar_sets(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
-    """The `left` set, `right` set and `similarity` of all pairs whose Jaccard index reaches `threshold`.
+def best_matches(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
+    """For each distinct set in `left`, the `partner` and `similarity` of the set in `right` with the
+    greatest Jaccard index, if that reaches `threshold`. Ties go to the least partner.
 
-    Both inputs have `tokens`, a sorted, non-empty array without repeats. The threshold lies strictly
-    between 0 and 1. A pair may come more than once.
-
-    Each set signs once as the smaller of a pair and once as the larger. Small sets can differ by one
-    token at most, so they meet through the smaller set itself and common words cost nothing. Large
-    sets meet through their rarest tokens, of which a similar pair must share one; see Xiao et al.,
-    "Efficient Similarity Joins for Near Duplicate Detection" (WWW 2008).
+    Both inputs have `tokens`, a sorted, non-empty array without repeats, and `right` has `partner`. The
+    threshold lies strictly between 0 and 1. Both inputs are read twice.
     """
-    large = math.ceil(2 * threshold / (1 - threshold))
-    sets = left.selectExpr("tokens", "true AS is_left").union(right.selectExpr("tokens", "false")).distinct()
-    signed = _sign_small(sets.where(F.size("tokens") <= large)).unionByName(
-        _sign_large(sets.where(F.size("tokens") >= large), threshold)
+    # The greatest size at which a set can miss no more than two tokens.
+    longest_short = math.ceil(3 / (1 - threshold)) - 1
+    is_short = F.size("tokens") <= longest_short
+    may_match_long = F.size("tokens") >= math.ceil((longest_short + 1) * threshold)
+    left = left.select("tokens").distinct()
+    found = _through_subsets(left.where(is_short), right.where(is_short), threshold).unionByName(
+        _through_rare_tokens(left.where(may_match_long), right.where(may_match_long), threshold)
     )
+    n_shared = F.col("n_shared")
+    n_either = F.size("tokens") + F.col("partner_size") - n_shared
+    similar = found.where(n_shared * threshold.denominator >= n_either * threshold.numerator)
+    scored = similar.select("tokens", "partner", ratio(n_shared, n_either).alias("similarity"))
+    return keep_first(scored, ["tokens"], [F.desc("similarity"), "partner"])
+
+
+def _n_spare(size: Column, shared: Fraction) -> Column:
+    """How many tokens a set can miss while still sharing this fraction of itself."""
+    spare = 1 - shared
+    return F.floor(size * spare.numerator / spare.denominator).cast("int")
+
+
+def _through_subsets(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
+    """Candidates for sets that can miss two tokens at most, without listing pairs.
+
+    Each set names every subset that it could have in common with a partner. Of all right sets that name
+    a subset only the smallest can be the best, so a family of near copies shrinks to one row.
+    """
+    size = F.size("tokens")
+    n_spare, first, second = _n_spare(size, threshold), F.col("first"), F.col("second")
 
-    def signatures(role: str, left_is_smaller: Column) -> Column:
-        return F.transform(role, lambda signature: F.xxhash64(signature, left_is_smaller))
+    def subsets(sets: DataFrame) -> DataFrame:
+        """Leave out the tokens at the positions `first` and `second`, where 0 stands for none."""
+        return (
+            sets.withColumn("first", F.explode(F.sequence(F.lit(0), F.when(n_spare > 0, size).otherwise(0))))
+            .withColumn("n_before", F.when((n_spare > 1) & (first > 0), first - 1).otherwise(0))
+            .withColumn("second", F.explode(F.sequence(F.lit(0), "n_before")))
+            .withColumn("subset", F.filter("tokens", lambda _, index: ~(index + 1).isin(first, second)))
+        )
 
-    is_left = F.col("is_left")
-    both_roles = F.concat(signatures("as_smaller", is_left), signatures("as_larger", ~is_left))
-    signed = materialize(signed).select("is_left", "tokens", F.explode(both_roles).alias("signature"))
-    candidates = tiled_join(
-        signed.where(is_left).selectExpr("signature", "tokens AS left"),
-        signed.where(~is_left).selectExpr("signature", "tokens AS right"),
-        ["signature"],
+    offered = subsets(right).select("subset", size.alias("partner_size"), "partner")
+    smallest = keep_first(offered, ["subset"], ["partner_size", "partner"])
+    met = lookup(subsets(left).select("tokens", "subset"), smallest, ["subset"], "inner")
+    return met.select("tokens", "partner", "partner_size", F.size("subset").alias("n_shared"))
+
+
+def _through_rare_tokens(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
+    """Candidates for long sets, by their rarest tokens, of which a similar pair must share one; see
+    Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (WWW 2008).
+
+    A set with an equal one needs no search, and sets with the same size and core are searched for once.
+    """
+    both = left.withColumn("is_left", F.lit(True)).unionByName(right, allowMissingColumns=True)
+    sets = materialize(both.groupBy("tokens").agg(F.max("is_left").alias("is_left"), F.min("partner").alias("partner")))
+    equal = sets.where("is_left AND partner IS NOT NULL").selectExpr(
+        "tokens", "partner", "size(tokens) AS partner_size", "size(tokens) AS n_shared"
     )
-    n_shared = F.size(F.array_intersect("left", "right"))
-    n_either = F.size("left") + F.size("right") - n_shared
-    similar = candidates.where(n_shared * threshold.denominator >= n_either * threshold.numerator)
-    return similar.select("left", "right", ratio(n_shared, n_either).alias("similarity"))
-
-
-def _sign_small(sets: DataFrame) -> DataFrame:
-    whole = F.array(F.xxhash64("tokens"))
-    one_fewer = F.transform("tokens", lambda token: F.xxhash64(F.array_except("tokens", F.array(token))))
-    return sets.withColumns({"as_smaller": whole, "as_larger": F.concat(whole, one_fewer)})
-
-
-def _sign_large(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    identified = sets.withColumn("set_id", F.sha2(F.to_json(F.struct("is_left", "tokens")), 256))
-    members = identified.select("set_id", F.explode("tokens").alias("token"))
-    counted = lookup(members, members.groupBy("token").count(), ["token"])
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "token", F.xxhash64("token").alias("hash"))))
-    ordered = counted.groupBy("set_id").agg(rarest_first["hash"].alias("hashes"))
-
-    def rarest(shared: Fraction) -> Column:
-        """One more token than the set can miss while still sharing this fraction of itself."""
-        n_spare = F.expr(f"(size(hashes) * {(1 - shared).numerator}L) div {(1 - shared).denominator}")
-        return F.slice("hashes", 1, n_spare.cast("int") + 1)
-
-    return identified.join(ordered, "set_id").select(
-        "tokens",
-        "is_left",
-        rarest(2 * threshold / (1 + threshold)).alias("as_smaller"),
-        rarest(threshold).alias("as_larger"),
+    cored = materialize(_with_core(sets.select("tokens", "partner")))
+    kinds = cored.groupBy("is_seeking", "core", "size").agg(F.min("partner").alias("partner"))
+
+    n_unshared = F.col("size") - F.size("core")
+    rarest = F.slice("core", 1, F.greatest(_n_spare(F.col("size"), threshold) + 1 - n_unshared, F.lit(0)))
+    signed = kinds.withColumn("signature", F.explode(rarest))
+    seeking = signed.where("is_seeking").select("signature", "core", "size")
+    offered = signed.where("NOT is_seeking").selectExpr("signature", "core AS other", "size AS partner_size", "partner")
+    pairs = tiled_join(seeking, offered, ["signature"]).selectExpr(
+        "core", "size", "partner", "partner_size", "size(array_intersect(core, other)) AS n_shared"
+    )
+    best = keep_first(pairs, ["core", "size"], [F.expr("n_shared / (size + partner_size)").desc(), "partner"])
+    matched = lookup(cored.where("is_seeking").drop("partner"), best, ["core", "size"], "inner")
+    return matched.select(*equal.columns).unionByName(equal)
+
+
+def _with_core(sets: DataFrame) -> DataFrame:
+    """Add each set's `size`, and its `core`: the tokens that the other side has at all, rarest first.
+    A set without a partner `is_seeking` one."""
+    sets = sets.selectExpr(
+        "*", "partner IS NULL AS is_seeking", "size(tokens) AS size", "sha2(to_json(tokens), 256) AS set_id"
     )
+    members = sets.select("set_id", "is_seeking", F.explode("tokens").alias("token"))
+    usage = members.groupBy("token").agg(F.count("*").alias("n_sets"), varies("is_seeking").alias("on_both_sides"))
+    shared = lookup(members, usage.where("on_both_sides"), ["token"], "inner")
+    rarest_first = F.sort_array(F.collect_list(F.struct("n_sets", "token")))
+    return sets.join(shared.groupBy("set_id").agg(rarest_first["token"].alias("core")), "set_id").drop("set_id")

@@ -54,6 +54,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def write_out(rows: DataFrame) -> DataFrame:
+    """`materialize` for loops, as a table in shared scratch space.
+
+    A checkpoint keeps its plan's size estimate, which every self-join squares. After a dozen iterations
+    the optimizer would spend hours multiplying numbers. A written table starts from its real size.
+    """
+    path = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle feeds before small ones are merged."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

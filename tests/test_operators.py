@@ -16,7 +16,7 @@ from feedloom.operators.dedupe import require_unique_key
 from feedloom.operators.itemsets import frequent_itemsets
 from feedloom.operators.joins import lookup_as_of, tiled_join
 from feedloom.operators.ordered import rank_descending, scan_in_order
-from feedloom.operators.similarity import similar_sets, within_one_edit
+from feedloom.operators.similarity import best_matches, within_one_edit
 from tests.compare import assert_same_rows
 
 
@@ -91,6 +91,12 @@ def test_components_of_a_shuffled_chain_a_hub_and_loners(spark, chance):
     assert_same_rows(linked, [(m, shared, 0 if m < 100 else 100 if m < 300 else m) for m, shared in links])
 
 
+def test_a_very_long_chain_is_one_component(spark):
+    links = spark.range(20_000).selectExpr("xxhash64(id) AS member", "explode(array(id, id + 1)) AS shared")
+    linked = with_component(links, "member", "shared", "least")
+    assert_same_rows(linked.select("least").distinct(), links.agg(F.min("member")))
+
+
 def test_frequent_itemsets_equal_counting_every_subset(spark, chance):
     baskets = [sorted({"hot", *chance.sample("abcdefghij", chance.randrange(6))}) for _ in range(90)]
     baskets += [list("klmnopqrstuv")] * 5 + [[f"rare-{n:02d}" for n in range(20)]] + [["a"]] * 4
@@ -120,20 +126,37 @@ def test_texts_within_one_edit_equal_comparing_all_pairs(spark):
 
 
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2)])
-def test_similar_sets_equal_comparing_all_pairs(spark, chance, threshold):
-    def random_set() -> tuple:
-        base = range(chance.randrange(1, 22))
-        return tuple(sorted({f"w{n}" for n in base if chance.random() < 0.9} | {f"w{chance.randrange(25)}"}))
-
-    left, right = ([random_set() for _ in range(150)] for _ in range(2))
-    similarities = {(a, b): Fraction(len(set(a) & set(b)), len(set(a) | set(b))) for a, b in product(left, right)}
+def test_best_matches_equal_comparing_all_pairs(spark, chance, threshold):
+    def random_set(side: str) -> frozenset:
+        common = {f"w{n}" for n in range(chance.randrange(1, 24)) if chance.random() < 0.9}
+        return frozenset(common | {chance.choice([f"w{chance.randrange(26)}", f"{side}{chance.randrange(3)}"])})
+
+    left, right = ([random_set(side) for _ in range(400)] for side in ("left", "right"))
+    expected = {}
+    for tokens in left:
+        similarity, partner = min((-Fraction(len(tokens & it), len(tokens | it)), n) for n, it in enumerate(right))
+        if -similarity >= threshold:
+            expected[tokens] = partner, float(-similarity)
     tables = (
-        spark.createDataFrame([(list(tokens),) for tokens in side], "tokens array<string>") for side in (left, right)
+        spark.createDataFrame(list(enumerate(map(sorted, side))), "partner int, tokens array<string>")
+        for side in (left, right)
     )
 
-    found = {(tuple(a), tuple(b)): similarity for a, b, similarity in similar_sets(*tables, threshold).collect()}
+    found = best_matches(*tables, threshold).collect()
+
+    assert {frozenset(tokens): (partner, similarity) for tokens, partner, similarity in found} == expected
+
+
+@pytest.mark.parametrize("n_common", [10, 30])
+def test_a_large_family_of_near_copies_is_matched_without_listing_its_pairs(spark, n_common):
+    def family(start: int):
+        tokens = f"sort_array(transform(array_append(sequence(-{n_common}L, -1L), id), n -> string(n)))"
+        return spark.range(start, start + 20_000).selectExpr("id AS partner", f"{tokens} AS tokens")
+
+    found = best_matches(family(0), family(10_000), Fraction(4, 5))
 
-    assert found == {pair: float(similarity) for pair, similarity in similarities.items() if similarity >= threshold}
+    outcomes = found.groupBy("similarity").agg(F.count("*"), F.max("partner"))
+    assert_same_rows(outcomes, [(1.0, 10_000, 19_999), (n_common / (n_common + 2), 10_000, 10_000)])
 
 
 @pytest.mark.parametrize("keys", [["a", "a"], ["a", None]])
