@@ -6,6 +6,7 @@ import inspect
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.catalog import JOBS, STREAMS, purpose
@@ -31,8 +32,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     try:
         arguments.command(arguments)
-    except (DataQualityError, FileNotFoundError, ValueError) as error:
-        print(f"feedloom: {error}", file=sys.stderr)
+    except (AnalysisException, DataQualityError, FileNotFoundError, ValueError) as error:
+        print("feedloom:", str(error).strip().partition("\n")[0], file=sys.stderr)
         return 1
     return 0
 

@@ -12,7 +12,7 @@ from feedloom.functions.measures import line_amount
 from feedloom.model import UNKNOWN_CUSTOMER
 from feedloom.operators.joins import lookup
 from feedloom.plans import transactions
-from feedloom.runtime import materialize
+from feedloom.runtime import materialize, write_out
 
 SIGNALS = ("amount_score", "quantity_score", "product_score", "price_score", "balance_score")
 
@@ -42,7 +42,7 @@ def score_transactions(fact: DataFrame, customers: DataFrame, products: DataFram
         F.count("*").alias("n_peer"),
         *(F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(f"{name}_quartiles") for name in _HABITS.values()),
     )
-    rows = lookup(described, materialize(quartiles), _PEERS)
+    rows = lookup(described, write_out(quartiles), _PEERS)
     own_sums = (
         F.struct(F.sum(_clipped(name)).alias("sum"), F.count(name).alias("n")).alias(f"own_{name}")
         for name in _HABITS.values()

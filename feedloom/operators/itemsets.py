@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.operators.joins import lookup, stack
-from feedloom.runtime import materialize
+from feedloom.runtime import materialize, write_out
 
 
 def frequent_itemsets(contents: DataFrame, max_size: int, min_baskets: int, min_share: Fraction) -> DataFrame:
@@ -30,7 +30,7 @@ def frequent_itemsets(contents: DataFrame, max_size: int, min_baskets: int, min_
     sizes = contents.groupBy("scope").agg(F.count_distinct("basket").alias("n_in_scope"))
     singles = lookup(contents.groupBy("scope", "item").agg(F.count("*").alias("n_baskets")), sizes, ["scope"])
     baskets = materialize(
-        lookup(contents, singles.where(is_frequent), ["scope", "item"], "inner")
+        lookup(contents, write_out(singles.where(is_frequent)), ["scope", "item"], "inner")
         .groupBy("scope", "n_in_scope", "basket")
         .agg(F.sort_array(F.collect_list("item")).alias("rest"))
         .where(F.size("rest") > 1)
@@ -46,7 +46,7 @@ def frequent_itemsets(contents: DataFrame, max_size: int, min_baskets: int, min_
             .groupBy("scope", "n_in_scope", "stem", "item")
             .agg(F.sum("weight").alias("n_baskets"))
         )
-        levels.append(materialize(counts.where(is_frequent)))
+        levels.append(write_out(counts.where(is_frequent)))
     return stack(levels).selectExpr("scope", "array_append(stem, item) AS items", "n_baskets", "n_in_scope")
 
 

@@ -15,6 +15,7 @@ from feedloom.runtime import materialize, shuffle_partitions
 
 _RANGE = "_range"
 _BUCKETS_PER_TASK = 16
+_ROWS_WORTH_A_TASK = 100_000
 
 
 def scan_in_order(
@@ -34,8 +35,8 @@ def scan_in_order(
     """
     previous, following, running = previous or {}, following or {}, running or {}
     rows = materialize(rows)
-    if _has_hot_group(rows, keys):
-        return _scan_in_ranges(rows, keys, order, previous, following, running)
+    if (n_ranges := _ranges_needed(rows, keys)) > 1:
+        return _scan_in_ranges(rows, n_ranges, keys, order, previous, following, running)
     group = Window.partitionBy(*keys).orderBy(*order)
     so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return rows.withColumns(
@@ -61,22 +62,27 @@ def rank_descending(rows: DataFrame, keys: Sequence[str], value: str, rank: str)
     return lookup(rows, ranks, [*keys, value])
 
 
-def _has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether a group may exceed one task's share. Groups are counted in buckets, so little is shuffled."""
-    n_tasks = shuffle_partitions(rows.sparkSession)
-    buckets = rows.groupBy(F.pmod(F.hash(*keys), n_tasks * _BUCKETS_PER_TASK)).count()
-    return bool(buckets.agg(F.max("count") * n_tasks > F.sum("count")).first()[0])
+def _ranges_needed(rows: DataFrame, keys: Sequence[str]) -> int:
+    """One range per task if a group may exceed a task's share; else 1.
+
+    Groups are counted in buckets, so that next to nothing is shuffled.
+    """
+    most_tasks, n_cores = shuffle_partitions(rows.sparkSession), rows.sparkSession.sparkContext.defaultParallelism
+    buckets = rows.groupBy(F.pmod(F.hash(*keys), most_tasks * _BUCKETS_PER_TASK)).count()
+    n_rows, largest = buckets.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    n_tasks = min(most_tasks, max(n_cores, n_rows // _ROWS_WORTH_A_TASK))
+    return n_tasks if largest * n_tasks > n_rows else 1
 
 
 def _scan_in_ranges(
     rows: DataFrame,
+    n_ranges: int,
     keys: Sequence[str],
     order: Sequence[str],
     previous: Mapping[str, Column],
     following: Mapping[str, Column],
     running: Mapping[str, Column],
 ) -> DataFrame:
-    n_ranges = shuffle_partitions(rows.sparkSession)
     # Range boundaries are sampled, so they are fixed in storage before anything relies on them.
     ranged = materialize(rows.repartitionByRange(n_ranges, *keys, *order).withColumn(_RANGE, F.spark_partition_id()))
 

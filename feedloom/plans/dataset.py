@@ -127,20 +127,24 @@ class BronzeData(Dataset):
 
 
 class SilverData(BronzeData):
-    """A loaded warehouse: the star schema as stored, and everything else from bronze."""
+    """A loaded warehouse: the star schema as far as it is stored, and everything else from bronze."""
 
     def parsed_once(self, fields: Collection[str]) -> Dataset:
         return self
 
     def dim_customers(self) -> DataFrame:
-        return self.warehouse.dim_customers.read()
+        table = self.warehouse.dim_customers
+        return table.read() if table.version() else super().dim_customers()
 
     def dim_products(self) -> DataFrame:
-        return self.warehouse.dim_products.read()
+        table = self.warehouse.dim_products
+        return table.read() if table.version() else super().dim_products()
 
     def fact(self, fields: Collection[str] = FACT_FIELDS, feed: TransactionFeed | None = None) -> DataFrame:
-        table = self.warehouse.fact.part(feed.client_source) if feed else self.warehouse.fact
-        return table.read().select(_fact_columns(fields))
+        stored = self.warehouse.fact
+        if not any(part.version() for part in stored.parts()):
+            return super().fact(fields, feed)
+        return (stored.part(feed.client_source) if feed else stored).read().select(_fact_columns(fields))
 
 
 class _ParsedData(Dataset):

@@ -7,7 +7,6 @@ rules as the built-in feeds. Running it again replaces that client's rows and no
 import re
 import tomllib
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -22,7 +21,7 @@ from feedloom.functions.text import clean, is_usable_key, or_default, valid_emai
 from feedloom.model import DEFAULTS
 from feedloom.operators.joins import stack
 from feedloom.plans import customers, products, silver, transactions
-from feedloom.runtime import cached, run_together
+from feedloom.runtime import materialize, run_together
 from feedloom.sources.landing import FILE_SCHEMAS, Landing
 from feedloom.sources.records import opens_file, read_records
 from feedloom.storage.warehouse import Warehouse
@@ -71,13 +70,12 @@ def onboard(landing: Landing, warehouse: Warehouse, feeds: Sequence[MappedFeed])
     """Load one client's feeds. Returns, per feed, its files, its readable and unreadable records, and
     its rows in the stored table. The places of unreadable records are stored beside that report."""
     folder = f"control/onboarding/{feeds[0].client}"
-    with ExitStack() as held:
-        parsed = [(feed, held.enter_context(cached(_read(landing, feed)))) for feed in feeds]
-        by_table = {table: [pair for pair in parsed if pair[0].table == table] for table in MAPPABLE_COLUMNS}
-        loads = [partial(_LOADS[table], warehouse, pairs) for table, pairs in by_table.items() if pairs]
-        unreadable = stack(_unreadable(feed, records) for feed, records in parsed).hint("rebalance")
-        run_together(warehouse.spark, [*loads, partial(warehouse.publish, f"{folder}/unreadable", unreadable)])
-        return warehouse.publish(f"{folder}/report", stack(_report(warehouse, *pair) for pair in parsed))
+    parsed = list(zip(feeds, run_together(warehouse.spark, [partial(_read, landing, feed) for feed in feeds])))
+    by_table = {table: [pair for pair in parsed if pair[0].table == table] for table in MAPPABLE_COLUMNS}
+    loads = [partial(_LOADS[table], warehouse, pairs) for table, pairs in by_table.items() if pairs]
+    unreadable = stack(_unreadable(feed, records) for feed, records in parsed).hint("rebalance")
+    run_together(warehouse.spark, [*loads, partial(warehouse.publish, f"{folder}/unreadable", unreadable)])
+    return warehouse.publish(f"{folder}/report", stack(_report(warehouse, *pair) for pair in parsed))
 
 
 def _declared_feed(
@@ -115,7 +113,7 @@ def _declared_feed(
 
 def _read(landing: Landing, feed: MappedFeed) -> DataFrame:
     files = landing.files(feed.layout.file_format).where(F.col("file_name").startswith(feed.folder))
-    return read_records(files, feed.layout)
+    return materialize(read_records(files, feed.layout))
 
 
 def _cleaned(feed: MappedFeed, records: DataFrame) -> DataFrame:

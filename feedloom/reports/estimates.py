@@ -9,7 +9,7 @@ from feedloom.model import MONEY_SUM
 from feedloom.operators.joins import lookup
 from feedloom.operators.ordered import scan_in_order
 from feedloom.reports.customers import dated_purchases
-from feedloom.runtime import materialize
+from feedloom.runtime import materialize, write_out
 
 GRAINS = ("month", "quarter", "year")
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -77,6 +77,6 @@ def monetary_unit_sample(totals: DataFrame, n_points: int = 100) -> DataFrame:
         totals.where((amount > 0) & F.isnotnull("currency")).select(*group, "transaction_id", "total_amount")
     )
     laid_out = scan_in_order(population, group, ["transaction_id"], running={"running_total": amount})
-    whole = population.groupBy(*group).agg(F.sum(amount).alias("whole"))
+    whole = write_out(population.groupBy(*group).agg(F.sum(amount).alias("whole")))
     hits = F.expr(f"({n_points} * running_total) div whole - ({n_points} * (running_total - total_amount)) div whole")
     return lookup(laid_out, whole, group).withColumn("hits", hits.cast("int")).where("hits > 0").drop("whole")

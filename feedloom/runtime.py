@@ -55,10 +55,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def write_out(rows: DataFrame) -> DataFrame:
-    """`materialize` for loops, as a table in shared scratch space.
+    """`materialize` as a table in shared scratch space, so that the optimizer knows its real size.
 
-    A checkpoint keeps its plan's size estimate, which every self-join squares. After a dozen iterations
-    the optimizer would spend hours multiplying numbers. A written table starts from its real size.
+    It then broadcasts a small result without first shuffling what that is joined to. Loops need this
+    too: a checkpoint keeps its plan's size estimate, which every self-join squares, until after a dozen
+    iterations the optimizer spends hours multiplying numbers.
     """
     path = scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(path)

@@ -34,7 +34,7 @@ def split_xml(files: DataFrame, tag: str) -> DataFrame:
     """Replace `content` with one row per record: `record_pos`, from 1, and its text as `raw_data`."""
     records = files.select("*", F.posexplode_outer(xml_record_texts(tag)).alias("record_pos", "raw_data"))
     text = F.col("raw_data")
-    trimmed = F.when(text.endswith(">"), text).otherwise(F.rtrim(text, F.lit(ASCII_WHITE_SPACE)))
+    trimmed = F.when(text.endswith(">"), text).otherwise(F.btrim(text, F.lit(ASCII_WHITE_SPACE)))
     return records.drop("content").withColumns({"record_pos": F.col("record_pos") + 1, "raw_data": trimmed})
 
 
@@ -66,26 +66,24 @@ def _xml_rejects(parsed: DataFrame) -> DataFrame:
 
 def _json_rejects(parsed: DataFrame, layout: Layout) -> DataFrame:
     """Invalid files, and the records of valid ones that have the wrong shape."""
-    files = parsed.where(~F.col("readable")).select(
-        "file_name",
-        F.lit(0).alias("reject_pos"),
-        F.when(F.col("content").isNull(), "damaged_file").otherwise("invalid_document").alias("reason"),
-        F.col("content").alias("raw_text"),
-    )
     shape = f"array<{json_text.struct_type({layout.items: 'variant'})}>"
-    elements = F.posexplode(json_text.typed_at(F.col("raw_data"), layout.records, shape)).alias("index", "record")
+    elements = json_text.typed_at(F.col("raw_data"), layout.records, shape)
     items = F.col(json_text.member("record", layout.items))
     items_misshapen = (
         items.isNotNull() & ~F.is_variant_null(items) & json_text.typed_at(items, "", "array<variant>").isNull()
     )
-    reason = F.when(F.col("record").isNull(), "not_an_object").when(items_misshapen, "items_not_array")
-    records = (
-        parsed.select("file_name", elements)
-        .select("file_name", (F.col("index") + 1).alias("reject_pos"), reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
+    reason = (
+        F.when(~F.col("readable"), F.when(F.isnull("content"), "damaged_file").otherwise("invalid_document"))
+        .when(F.isnotnull("index") & F.isnull("record"), "not_an_object")
+        .when(items_misshapen, "items_not_array")
     )
-    return files.unionByName(records, allowMissingColumns=True).selectExpr(
-        "'json' AS file_format", "file_name", "CAST(reject_pos AS bigint) AS reject_pos", "reason", "raw_text"
+    records = parsed.select("file_name", "readable", "content", F.posexplode_outer(elements).alias("index", "record"))
+    return records.where(reason.isNotNull()).select(
+        F.lit("json").alias("file_format"),
+        "file_name",
+        F.zeroifnull(F.col("index") + 1).cast("bigint").alias("reject_pos"),
+        reason.alias("reason"),
+        F.col("content").alias("raw_text"),
     )
 
 

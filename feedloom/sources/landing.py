@@ -19,7 +19,7 @@ import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.feeds import CsvFeed
+from feedloom.feeds import CSV_FEEDS, CsvFeed
 from feedloom.functions.binary import decode_utf8, decompress
 from feedloom.functions.measures import wall_clock
 from feedloom.model import FILE_LINEAGE, Schema, conform, ddl, no_rows
@@ -36,6 +36,8 @@ FILE_SCHEMAS = {
 UPLOADS = {"file_name": "string", "landed_at": "timestamp_ntz", "content": "binary"}
 RELAYED_LINES = {"file_name": "string", "line_num": "bigint", "line_text": "string"}
 
+_TABLES = (*(f"{kind}_files" for kind in FILE_SCHEMAS), "plain_uploads", "feed_lines", *(f.table for f in CSV_FEEDS))
+_INPUTS = (*(f"{name}.parquet" for name in _TABLES), *FILE_SCHEMAS, "bulk_csv", "bulk_xml", "uploads")
 _FULL_SPLIT_BYTES = 128 * 1024 * 1024
 
 
@@ -43,7 +45,8 @@ class Landing:
     """Reads a landing area and never changes it. A file whose gzip data is damaged has null content."""
 
     def __init__(self, spark: SparkSession, root: str, visible: Column | None = None):
-        if not filesystem.exists(spark, root):
+        # A load from the wrong folder would succeed and leave every table empty.
+        if not any(filesystem.exists(spark, f"{root}/{name}") for name in _INPUTS):
             raise FileNotFoundError(f"There is no landing area at {root}.")
         self.spark, self.root = spark, root
         self._visible = F.lit(True) if visible is None else visible
@@ -106,30 +109,32 @@ class Landing:
         """A feed's table of loaded rows as a stream."""
         return self._stream_table(feed.table, feed.schema, options)
 
-    def table_path(self, name: str) -> str:
-        return f"{self.root}/{name}.parquet"
-
     def has_table(self, name: str) -> bool:
-        return filesystem.exists(self.spark, self.table_path(name))
+        return filesystem.exists(self.spark, table_path(self.root, name))
 
     def _table(self, name: str, schema: Schema) -> DataFrame:
         if not self.has_table(name):
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(ddl(schema)).parquet(self.table_path(name))
+        return self.spark.read.schema(ddl(schema)).parquet(table_path(self.root, name))
 
     def _stream_table(self, name: str, schema: Schema, options: dict[str, str]) -> DataFrame:
         reader = self.spark.readStream.schema(ddl(schema)).options(**folders.NO_FILE_IS_TOO_OLD)
-        return reader.options(**options).parquet(self.table_path(name))
+        return reader.options(**options).parquet(table_path(self.root, name))
 
     def _packed_files(self, name: str, schema: Schema) -> DataFrame:
         """Parsing costs far more per byte than scanning, so a table too small to give every core a
         full split is dealt out first. A larger one is parsed where it is read."""
         files = self._table(name, schema)
         n_cores = self.spark.sparkContext.defaultParallelism
-        is_small = filesystem.total_bytes(self.spark, self.table_path(name)) < n_cores * _FULL_SPLIT_BYTES
+        is_small = filesystem.total_bytes(self.spark, table_path(self.root, name)) < n_cores * _FULL_SPLIT_BYTES
         return files.repartition(n_cores, "file_name") if is_small else files
 
 
+def table_path(root: str, name: str) -> str:
+    """Where a landing area keeps a table."""
+    return f"{root}/{name}.parquet"
+
+
 def _with_origin(files: DataFrame) -> DataFrame:
     """Take the feed from `csv/<feed>/` and the sender from a `sender=<id>/` folder."""
     return files.withColumns(

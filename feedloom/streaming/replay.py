@@ -1,18 +1,24 @@
 """Running past deliveries through a stream, as if they were landing now."""
 
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.operators.joins import stack
 from feedloom.operators.periods import arrival_periods
-from feedloom.runtime import run_together, scratch_folder
-from feedloom.sources.landing import Landing
-from feedloom.storage import filesystem
+from feedloom.runtime import estimated_bytes, run_together, scratch_folder
+from feedloom.sources.landing import Landing, table_path
 from feedloom.storage.warehouse import Warehouse
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_BYTES_WORTH_A_PARTITION = 4 * 1024 * 1024
+
+_settings_lock = threading.Lock()
+
 
 def replay(
     tables: Mapping[str, DataFrame], start: Callable[[Landing, Warehouse], StreamingQuery], n_batches: int = 3
@@ -23,12 +29,26 @@ def replay(
     is stopped after each and started again from its checkpoint.
     """
     spark = next(iter(tables.values())).sparkSession
-    inbox_dir, warehouse = scratch_folder(spark, "inbox"), Warehouse(spark)
-    filesystem.make_folder(spark, inbox_dir)
-    inbox = Landing(spark, inbox_dir)
+    inbox, warehouse = scratch_folder(spark, "inbox"), Warehouse(spark)
+    n_bytes = sum(map(estimated_bytes, tables.values()))
+    n_useful = max(spark.sparkContext.defaultParallelism, n_bytes // _BYTES_WORTH_A_PARTITION)
 
     for period in arrival_periods(stack(rows.select("landed_at") for rows in tables.values()), n_batches):
-        batches = {inbox.table_path(name): rows.where(period) for name, rows in tables.items()}
+        batches = {table_path(inbox, name): rows.where(period) for name, rows in tables.items()}
         run_together(spark, [partial(rows.write.parquet, path, mode="append") for path, rows in batches.items()])
-        start(inbox, warehouse).awaitTermination()
+        with _no_more_partitions_than(spark, n_useful):
+            query = start(Landing(spark, inbox), warehouse)
+        query.awaitTermination()
     return warehouse
+
+
+@contextmanager
+def _no_more_partitions_than(spark: SparkSession, limit: int) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, and never merges small partitions of its state."""
+    with _settings_lock:
+        configured = spark.conf.get(_PARTITIONS)
+        spark.conf.set(_PARTITIONS, min(int(configured), limit))
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS, configured)

@@ -35,6 +35,8 @@ def test_stream_then_report_then_query(spark, awkward_dir, warehouse, tmp_path,
         ("run daily_revenue {data} --strict", "does not take --strict"),
         ("run reload_source {data} --source CLIENT_Z", "Unknown source"),
         ("run daily_revenue {data}/nowhere", "no landing area"),
+        ("run medallion_full_load {data}/xml_files.parquet", "no landing area"),
+        ("run customers_a {data} --save {data}", "already exists"),
         ("unused {data}", "Nothing has been loaded"),
     ],
 )

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from feedloom.errors import DataQualityError
 from feedloom.feeds import A_CUSTOMERS, A_ORDERS, C_TRANSACTIONS, CSV_FEEDS
 from feedloom.model import FACT_TRANSACTIONS
-from feedloom.plans import bronze, jobs
+from feedloom.plans import bronze, jobs, medallion
 from feedloom.quality.jobs import infer_missing_customers, orphan_keys
+from feedloom.runtime import shuffle_partitions
+from feedloom.sources.landing import Landing
 from feedloom.steps.reading import audit_timestamp
 from feedloom.storage.warehouse import Warehouse
 from tests import awkward
@@ -136,9 +138,9 @@ def test_incremental_loads_end_where_one_full_load_does(spark, tmp_path, awkward
 
 
 def test_a_backlog_is_loaded_in_portions_and_a_stop_costs_only_one(spark, tmp_path, warehouse, monkeypatch):
-    monkeypatch.setattr(bronze, "STORED_BYTES_PER_CORE", 0)
-    monkeypatch.setattr(bronze, "FILES_PER_CORE", 1)
-    days = range(1, 3 * spark.sparkContext.defaultParallelism + 1)
+    monkeypatch.setattr(bronze, "STORED_BYTES_PER_TASK", 0)
+    monkeypatch.setattr(bronze, "FILES_PER_TASK", 1)
+    days = range(1, 3 * shuffle_partitions(spark) + 1)
     for day in days:
         drop_file(tmp_path / "landing", f"xml/{day}.xml", xml_record(f"T-{day}"), datetime.datetime(2024, 1, day))
     with stop_at_write("ledger/xml/00000002"), pytest.raises(Stopped):
@@ -238,6 +240,11 @@ def test_inferred_customers_close_every_gap_once(spark, awkward_dir, warehouse):
     assert orphan_keys(spark, warehouse.root).where("relation = 'fact_customer'").isEmpty()
 
 
+def test_a_warehouse_without_silver_answers_from_bronze(spark, awkward_dir, warehouse):
+    medallion.load_bronze(Landing(spark, awkward_dir).before(datetime.date(2025, 1, 1)), warehouse)
+    assert_matches_sql(orphan_keys(spark, warehouse.root), awkward_dir, "orphan_keys")
+
+
 def test_customers_are_read_from_files_when_no_rows_were_handed_over(spark, tmp_path):
     name, _, landed_at, content = csv_file(A_CUSTOMERS, "1.CSV", "2025-01-01", "A-1,Ana,Vidal,,,Web,y <-- new")
     drop_file(tmp_path, name, content, landed_at)
