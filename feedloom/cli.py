@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from feedloom.catalog import JOBS, STREAMS, purpose
 from feedloom.errors import DataQualityError
 from feedloom.session import build_session, local_session
-from feedloom.sources.landing import Landing
+from feedloom.sources.landing import FILE_SCHEMAS, Landing
 from feedloom.storage.warehouse import Warehouse, is_warehouse
+from feedloom.streaming.packing import start_packing
 from feedloom.streaming.runner import Pace
 
 # Options of `run`, each passed to the job's parameter of the same name.
@@ -44,6 +45,9 @@ def _parser() -> argparse.ArgumentParser:
     result = argparse.ArgumentParser(add_help=False, parents=[session])
     result.add_argument("--save", metavar="PATH", help="write the whole result to a new Parquet folder")
     result.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print when not saving")
+    paced = argparse.ArgumentParser(add_help=False, parents=[session])
+    paced.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'; else stop when caught up")
+    paced.add_argument("--max-bytes", metavar="BYTES", help="the most input to take in one batch")
 
     parser = argparse.ArgumentParser(prog="feedloom", description="Load, check and report on dirty sales feeds.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -59,12 +63,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir", help="a landing area or, for most checks and reports, a warehouse")
     for name, settings in _JOB_OPTIONS.items():
         run.add_argument(_flag(name), **settings)
-    stream = add("stream", _stream, session)
+    stream = add("stream", _stream, paced)
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("landing_dir")
     stream.add_argument("warehouse_dir")
-    stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'; else stop when caught up")
-    stream.add_argument("--max-bytes", metavar="BYTES", help="the most input to take in one batch")
+    pack = add("pack", _pack, paced)
+    pack.add_argument("file_format", choices=FILE_SCHEMAS)
+    pack.add_argument("landing_dir")
+    pack.add_argument("packed_dir")
     sql = add("sql", _sql, result)
     sql.add_argument("warehouse_dir")
     sql.add_argument("query")
@@ -91,9 +97,14 @@ def _run(arguments: argparse.Namespace) -> None:
 def _stream(arguments: argparse.Namespace) -> None:
     """Follow a landing area with one of the streams."""
     spark = _session(arguments)
-    pace = Pace(arguments.every, {"maxBytesPerTrigger": arguments.max_bytes} if arguments.max_bytes else {})
-    start = STREAMS[arguments.stream]
-    start(Landing(spark, arguments.landing_dir), Warehouse(spark, arguments.warehouse_dir), pace).awaitTermination()
+    landing, warehouse = Landing(spark, arguments.landing_dir), Warehouse(spark, arguments.warehouse_dir)
+    STREAMS[arguments.stream](landing, warehouse, _pace(arguments)).awaitTermination()
+
+
+def _pack(arguments: argparse.Namespace) -> None:
+    """Copy the new files of a landing folder into a landing area of Parquet tables."""
+    landing = Landing(_session(arguments), arguments.landing_dir)
+    start_packing(landing, arguments.packed_dir, arguments.file_format, _pace(arguments)).awaitTermination()
 
 
 def _sql(arguments: argparse.Namespace) -> None:
@@ -118,6 +129,10 @@ def _session(arguments: argparse.Namespace) -> SparkSession:
     return local_session(arguments.local) if arguments.local else build_session()
 
 
+def _pace(arguments: argparse.Namespace) -> Pace:
+    return Pace(arguments.every, {"maxBytesPerTrigger": arguments.max_bytes} if arguments.max_bytes else {})
+
+
 def _loaded_warehouse(arguments: argparse.Namespace) -> Warehouse:
     spark = _session(arguments)
     if not is_warehouse(spark, arguments.warehouse_dir):

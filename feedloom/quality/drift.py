@@ -6,7 +6,7 @@ function per format. It sees one record or document at a time, and Spark does al
 
 import json
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from xml.parsers import expat
 
 import pyarrow as pa
@@ -20,6 +20,9 @@ from feedloom.functions.text import ASCII_WHITE_SPACE, END_BANNER, split_lines
 from feedloom.plans.transactions import FACT_FIELDS
 from feedloom.sources import banner_csv
 
+# A path, which occurrence of it within the record, and the text there.
+_Leaf = tuple[str, int, str | None]
+
 
 def xml_paths(records: DataFrame, layout: Layout) -> DataFrame:
     """Every element and attribute path in well-formed records: how often and when it was seen, and
@@ -54,6 +57,16 @@ def json_paths(documents: DataFrame, layout: Layout) -> DataFrame:
     return typed.withColumn("mixed", F.expr("count_if(json_type != 'null') OVER (PARTITION BY path) > 1"))
 
 
+def json_extras(documents: DataFrame, layout: Layout) -> DataFrame:
+    """Every scalar in the records of valid documents that the layout does not declare, by path and occurrence."""
+    item_paths = (f"{layout.items}[].{path}" for path in layout.item_fields.values())
+    paths = [*layout.fields.values(), layout.items, *item_paths]
+    elements = typed_at(F.col("raw_data"), layout.records, "array<variant>")
+    records = documents.select("file_name", F.posexplode(elements).alias("index", "record"))
+    scalars = _undeclared_scalars(F.to_json("record"), frozenset(_with_ancestors(paths, ".")))
+    return records.select("file_name", (F.col("index") + 1).alias("record_pos"), F.inline(scalars))
+
+
 def csv_headers(files: DataFrame) -> DataFrame:
     """Compare the header of each file of a declared feed with that feed's columns, and its rows with the header."""
     header, expected, widths = F.col("header"), F.col("expected"), F.col("widths")
@@ -90,9 +103,9 @@ def _seen_between() -> list[Column]:
     return [F.min("landed_at").alias("first_landed_at"), F.max("landed_at").alias("last_landed_at")]
 
 
-def _with_ancestors(paths: Iterable[str]) -> list[str]:
-    all_steps = [path.split("/") for path in paths]
-    return sorted({"/".join(steps[: depth + 1]) for steps in all_steps for depth in range(len(steps))})
+def _with_ancestors(paths: Iterable[str], separator: str = "/") -> list[str]:
+    all_steps = [path.split(separator) for path in paths]
+    return sorted({separator.join(steps[: depth + 1]) for steps in all_steps for depth in range(len(steps))})
 
 
 def _count_xml_paths(record: str) -> Column:
@@ -119,7 +132,7 @@ def _count_xml_paths(record: str) -> Column:
 
 
 def _undeclared_leaves(record: str, declared: frozenset[str]) -> Column:
-    def find(text: str) -> list[tuple[str, int, str | None]]:
+    def find(text: str) -> list[_Leaf]:
         names, pieces, seen, leaves = [], [], Counter(), []
         is_leaf = False
 
@@ -142,6 +155,28 @@ def _undeclared_leaves(record: str, declared: frozenset[str]) -> Column:
         parser.Parse(text, True)
         return leaves
 
+    return _leaves_of(record, find)
+
+
+def _undeclared_scalars(record: Column, declared: frozenset[str]) -> Column:
+    def find(text: str) -> list[_Leaf]:
+        element, seen, leaves = json.loads(text, parse_int=str, parse_float=str), Counter(), []
+        pending = list(element.items()) if isinstance(element, dict) else []
+        while pending:
+            path, value = pending.pop()
+            if isinstance(value, dict):
+                pending.extend((f"{path}.{key}", member) for key, member in value.items())
+            elif isinstance(value, list):
+                pending.extend((f"{path}[]", member) for member in reversed(value))
+            elif path not in declared:
+                seen[path] += 1
+                leaves.append((path, seen[path], json.dumps(value) if isinstance(value, bool) else value))
+        return leaves
+
+    return _leaves_of(record, find)
+
+
+def _leaves_of(record: Column | str, find: Callable[[str], list[_Leaf]]) -> Column:
     @F.arrow_udf("array<struct<path:string,occurrence:int,leaf_text:string>>")
     def find_all(texts: pa.Array) -> pa.Array:
         leaf = pa.struct({"path": pa.string(), "occurrence": pa.int32(), "leaf_text": pa.string()})

@@ -105,6 +105,11 @@ def json_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.json_paths(open_dataset(spark, data_dir).documents(C_TRANSACTIONS), C_TRANSACTIONS.layout)
 
 
+def rescue_json_extras(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rescue the values of unexpected JSON keys, which silver ignores, as paths and texts."""
+    return drift.json_extras(open_dataset(spark, data_dir).documents(C_TRANSACTIONS), C_TRANSACTIONS.layout)
+
+
 def csv_header_drift(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Check each waiting CSV file's header and framing before a positional load can misplace its columns."""
     return drift.csv_headers(Landing(spark, landing_dir).files("csv"))

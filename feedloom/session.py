@@ -9,16 +9,26 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.caseSensitive": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A row of a landing table is a whole file.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # Lets every job and stream reuse the code that Spark has generated for the parsers.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC -XX:MetaspaceSize=512m",
+    "spark.sql.ui.explainMode": "simple",
+    # Parquet pages carry their own checksums, so no .crc file is written beside each.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+}
 
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
@@ -28,5 +38,5 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
 
 def local_session(cores: int, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine, with one shuffle partition per core."""
-    local = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores), "spark.driver.memory": "8g"}
-    return build_session({**local, **(overrides or {})})
+    sized = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return build_session({**LOCAL_SETTINGS, **sized, **(overrides or {})})

@@ -1,7 +1,7 @@
 """The landing area, where deliveries wait to be loaded.
 
 Each kind of input may be a folder of files, or a Parquet table with one row per file, the form in
-which many millions of small files are best kept. The table is used if both exist.
+which many millions of small files are best kept.
 
     csv/<feed>/...   or  csv_files.parquet       banner-wrapped CSV
     xml/...          or  xml_files.parquet       client A's transactions
@@ -62,7 +62,7 @@ class Landing:
     def files(self, file_format: str) -> DataFrame:
         """The `csv`, `xml` or `json` deliveries as text, one row per file."""
         folder = f"{self.root}/{file_format}"
-        if self.has_table(f"{file_format}_files"):
+        if self._is_packed(f"{file_format}_files", file_format):
             files = self._packed_files(f"{file_format}_files", FILE_SCHEMAS[file_format])
         elif filesystem.exists(self.spark, folder):
             files = _as_text(folders.read_files(self.spark, folder, self.root), file_format)
@@ -85,7 +85,7 @@ class Landing:
 
     def uploads(self) -> DataFrame:
         """The side deliveries as stored bytes, one row per file."""
-        if self.has_table("plain_uploads"):
+        if self._is_packed("plain_uploads", "uploads"):
             return self._packed_files("plain_uploads", UPLOADS)
         if filesystem.exists(self.spark, f"{self.root}/uploads"):
             return folders.read_files(self.spark, f"{self.root}/uploads")
@@ -100,7 +100,7 @@ class Landing:
 
     def stream_files(self, file_format: str, **options: str) -> DataFrame:
         """`files` as a stream. The options, such as `maxBytesPerTrigger`, go to Spark's file source."""
-        if self.has_table(f"{file_format}_files"):
+        if self._is_packed(f"{file_format}_files", file_format):
             return self._stream_table(f"{file_format}_files", FILE_SCHEMAS[file_format], options)
         files = folders.stream_files(self.spark, f"{self.root}/{file_format}", self.root, **options)
         return _as_text(files, file_format)
@@ -112,6 +112,12 @@ class Landing:
     def has_table(self, name: str) -> bool:
         return filesystem.exists(self.spark, table_path(self.root, name))
 
+    def _is_packed(self, table: str, folder: str) -> bool:
+        packed = self.has_table(table)
+        if packed and filesystem.exists(self.spark, f"{self.root}/{folder}"):
+            raise ValueError(f"{self.root} has both {table}.parquet and {folder}/, and one would go unread.")
+        return packed
+
     def _table(self, name: str, schema: Schema) -> DataFrame:
         if not self.has_table(name):
             return no_rows(self.spark, schema)

@@ -53,8 +53,8 @@ def stream_duplicate_alerts(spark: SparkSession, landing_dir: str) -> DataFrame:
 def stream_order_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair client C's completed orders with settled payments within seven days, and report the unpaid."""
     warehouse = replay(_rows(spark, data_dir, C_ORDERS, C_PAYMENTS), settlement.start_order_settlement)
-    decided = settlement.settlements(warehouse).read()
-    return decided.unionByName(settlement.waiting_orders(warehouse), allowMissingColumns=True)
+    settlement.close_books(warehouse)
+    return settlement.settlements(warehouse).read()
 
 
 def _files(

@@ -20,6 +20,10 @@ class Pace:
     interval: str | None = None
     source_options: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def trigger(self) -> dict[str, object]:
+        return {"processingTime": self.interval} if self.interval else {"availableNow": True}
+
 
 DRAIN = Pace()
 
@@ -38,11 +42,10 @@ def start(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Call `store` with each micro-batch and a label, which is the same when a batch is retried."""
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (
         rows.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint_of(warehouse, name))
         .foreachBatch(lambda batch, number: store(batch, f"{name}-{number}"))
-        .trigger(**trigger)
+        .trigger(**pace.trigger)
         .start()
     )

@@ -83,10 +83,17 @@ def start_order_settlement(
     return start(paired, warehouse, _NAME, pace, store)
 
 
+def close_books(warehouse: Warehouse) -> None:
+    """Record the `waiting_orders` as unpaid, once it is certain that no further payment will come."""
+    unpaid = waiting_orders(warehouse).withColumns(dict.fromkeys(["payment_id", "payment_landed_at"], F.lit(None)))
+    table = settlements(warehouse)
+    table.append(unpaid, f"closing-{table.version()}")
+
+
 def waiting_orders(warehouse: Warehouse) -> DataFrame:
     """The orders that have no payment yet but whose term is still running, read from the join's state."""
     table = settlements(warehouse)
-    if not table.labels():
+    if not any(label.startswith(_NAME) for label in table.labels()):
         return no_rows(warehouse.spark, SETTLEMENTS).select(*_ORDER_EVENT)
     checkpoint = checkpoint_of(warehouse, _NAME)
     operators = warehouse.spark.read.format("state-metadata").load(checkpoint)

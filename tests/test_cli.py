@@ -4,7 +4,10 @@ import pytest
 
 from feedloom.catalog import JOBS
 from feedloom.cli import main
-from tests.compare import assert_matches_sql
+from feedloom.sources.landing import Landing
+from tests import awkward
+from tests.compare import assert_matches_sql, assert_same_rows
+from tests.deliveries import drop_file
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -28,6 +31,20 @@ def test_stream_then_report_then_query(spark, awkward_dir, warehouse, tmp_path,
     assert "CLIENT_C_JSON" in capsys.readouterr().out
 
 
+def test_packing_copies_each_file_once_and_keeps_its_time(spark, awkward_dir, tmp_path):
+    folder, packed_dir, files = tmp_path / "landing", str(tmp_path / "packed"), awkward.tables()["xml_files"]
+    for arrivals in (files[::2], files[1::2]):
+        for name, _, landed_at, content in arrivals:
+            drop_file(folder, name, content, landed_at, compress=True)
+        assert main(["pack", "xml", str(folder), packed_dir]) == 0
+
+    packed = Landing(spark, packed_dir).files("xml").drop("sender_id")
+    expected = [(name, at(moment.isoformat(timespec="milliseconds")), content) for name, _, moment, content in files]
+    assert_same_rows(packed, expected)
+    drop_file(tmp_path / "packed", "xml/stray.xml", "")
+    assert main(["run", "ingest_xml", packed_dir]) == 1
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [

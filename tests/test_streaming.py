@@ -107,9 +107,9 @@ def test_orders_meet_payments_across_batches(run_stream, warehouse, awkward_dir)
     batches = batches_in_time([C_ORDERS.table, C_PAYMENTS.table], "2024-03-05", "2024-03-10")
     run_stream(settlement.start_order_settlement, batches, stop_at="order_settlements")
 
-    decided = settlement.settlements(warehouse).read()
-    result = decided.unionByName(settlement.waiting_orders(warehouse), allowMissingColumns=True)
-    assert_matches_sql(result, awkward_dir, "order_settlements")
+    for _ in range(2):
+        settlement.close_books(warehouse)
+        assert_matches_sql(settlement.settlements(warehouse).read(), awkward_dir, "order_settlements")
 
 
 def test_an_order_is_reported_unpaid_and_forgotten_when_its_term_has_run_out(run_stream, warehouse):
