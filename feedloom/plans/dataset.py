@@ -60,7 +60,7 @@ class Dataset(ABC):
         return products.dimension(self.product_deliveries())
 
     def orders(self) -> DataFrame:
-        return orders.latest_orders(self.rows)
+        return orders.latest_orders(orders.conform_all(self.rows))
 
     def payments(self) -> DataFrame:
         return orders.latest_payments(self.rows(C_PAYMENTS))

@@ -22,7 +22,7 @@ from feedloom.feeds import (
 from feedloom.functions.json_text import string_at, typed_at
 from feedloom.model import FACT_LINE, FACT_TRANSACTIONS
 from feedloom.operators.joins import stack
-from feedloom.plans import bronze, customers, medallion, onboarding, products, silver, transactions
+from feedloom.plans import bronze, customers, medallion, onboarding, orders, products, silver, transactions
 from feedloom.plans.dataset import LandedData, open_dataset, open_deliveries
 from feedloom.runtime import run_together
 from feedloom.sources.banner_csv import stack_by_position
@@ -117,7 +117,8 @@ def dim_products(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def silver_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write both clients' orders, typed and in their latest state."""
-    return Warehouse(spark, output_dir).publish("silver/orders", open_dataset(spark, data_dir).orders())
+    deliveries = orders.conform_all(open_dataset(spark, data_dir).rows)
+    return Warehouse(spark, output_dir).publish("silver/orders", orders.order_summaries(deliveries))
 
 
 def silver_payments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from feedloom.feeds import A_ORDERS, C_ORDERS, C_PAYMENTS, CsvFeed
 from feedloom.functions.casts import parse_currency, parse_date, parse_money
 from feedloom.functions.text import clean, is_usable_key, or_default
 from feedloom.model import DEFAULTS, ORDERS, PAYMENTS, ROW_LINEAGE
+from feedloom.operators.dedupe import keep_last
 from feedloom.operators.joins import stack
 
 # Statuses of orders and of payments that other jobs act on.
@@ -17,6 +18,9 @@ SETTLED = "SETTLED"
 FAILED = "FAILED"
 REFUNDED = "REFUNDED"
 
+_ORDER_KEY = ("client_source", "order_id")
+_RECENCY = ("landed_at", "file_name", "line_num")
+
 
 def conform_orders(raw: DataFrame, feed: CsvFeed) -> DataFrame:
     """Clean and type every delivery of an order. Works on streams too."""
@@ -51,10 +55,19 @@ def conform_payments(raw: DataFrame) -> DataFrame:
     return typed.where(is_usable_key(F.col("payment_id")))
 
 
-def latest_orders(rows_of: Callable[[CsvFeed], DataFrame]) -> DataFrame:
-    """One row per client and order, with when it first landed and how often it was delivered."""
-    deliveries = stack(conform_orders(rows_of(feed), feed) for feed in (A_ORDERS, C_ORDERS)).distinct()
-    return _latest_state(deliveries, ["client_source", "order_id"]).select(*ORDERS)
+def conform_all(rows_of: Callable[[CsvFeed], DataFrame]) -> DataFrame:
+    """Every delivery of an order by either client."""
+    return stack(conform_orders(rows_of(feed), feed) for feed in (A_ORDERS, C_ORDERS))
+
+
+def latest_orders(deliveries: DataFrame) -> DataFrame:
+    """One row per client and order, from its latest delivery."""
+    return keep_last(deliveries, _ORDER_KEY, _RECENCY).drop(*ROW_LINEAGE)
+
+
+def order_summaries(deliveries: DataFrame) -> DataFrame:
+    """`latest_orders` with when each first landed and how often it was delivered, for a further shuffle."""
+    return _latest_state(deliveries.distinct(), _ORDER_KEY).select(*ORDERS)
 
 
 def latest_payments(raw: DataFrame) -> DataFrame:
@@ -65,7 +78,7 @@ def latest_payments(raw: DataFrame) -> DataFrame:
 def _latest_state(deliveries: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = [name for name in deliveries.columns if name not in keys and name not in ROW_LINEAGE]
     summary = deliveries.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.struct("landed_at", "file_name", "line_num")).alias("latest"),
+        F.max_by(F.struct(*values), F.struct(*_RECENCY)).alias("latest"),
         F.min("landed_at").alias("first_landed_at"),
         F.count("*").alias("n_deliveries"),
     )

@@ -154,6 +154,15 @@ def test_a_backlog_is_loaded_in_portions_and_a_stop_costs_only_one(spark, tmp_pa
     assert first_load == bag(warehouse.ledger.read().where("load_num = 1"))
 
 
+@pytest.mark.parametrize("max_broadcast_names", [0, 10])
+def test_a_loaded_file_between_two_new_ones_is_left_out(spark, tmp_path, warehouse, monkeypatch, max_broadcast_names):
+    monkeypatch.setattr(bronze, "MAX_BROADCAST_NAMES", max_broadcast_names)
+    files = [xml_file(f"{day}.xml", f"2024-01-0{day}", xml_record()) for day in (1, 2, 3)]
+    for arrivals in (files[1:2], files[::2]):
+        records = jobs.ingest_xml(spark, land(tmp_path / "landing", {"xml_files": arrivals}), warehouse.root)
+    assert_same_rows(records.select("file_name"), [file[:1] for file in files])
+
+
 def test_files_that_land_between_a_stop_and_the_restart_are_loaded_once(spark, tmp_path, warehouse):
     landing_dir = land(tmp_path / "landing", {"csv_files": [csv_file(A_ORDERS, "2.csv", "2025-01-02", "O-2")]})
     with stop_at_write("ledger"), pytest.raises(Stopped):
