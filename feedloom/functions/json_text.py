@@ -14,6 +14,9 @@ from feedloom.functions.text import is_banner
 
 _STRING = r'"(?:[^"\\]++|\\.?)*+"?'
 _UP_TO_COMMENT = rf'(?s)\A(?:[^"/]++|{_STRING}|/(?!/))*+'
+_HIGH_SURROGATE, _LOW_SURROGATE = r"\\u[dD][89abAB]\p{XDigit}{2}", r"\\u[dD][c-fC-F]\p{XDigit}{2}"
+_SURROGATE = f"(?:{_HIGH_SURROGATE}|{_LOW_SURROGATE})"
+_UP_TO_LONE_SURROGATE = rf"(?s)\G((?:[^\\]++|{_HIGH_SURROGATE}{_LOW_SURROGATE}|(?!{_SURROGATE})\\.)*+){_SURROGATE}"
 
 
 def strip_comment(line: Column) -> Column:
@@ -45,7 +48,7 @@ def parse_strictly(text: Column) -> Column:
 
         return let(F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]"))), unwrap)
 
-    return let(text, parse)
+    return let(let(text, _without_lone_surrogates), parse)
 
 
 def typed_at(document: Column, path: str, kind: str) -> Column:
@@ -75,3 +78,10 @@ def struct_type(kinds: Mapping[str, str]) -> str:
 def member(struct: str, path: str) -> str:
     """The quoted name of what a `struct_type` value holds at a dotted path."""
     return struct + "".join(f".`{key}`" for key in path.split("."))
+
+
+def _without_lone_surrogates(text: Column) -> Column:
+    """Replace escapes of half a character with U+FFFD. Spark would store each as `?`, and two keys that
+    become equal only then would fail the whole job."""
+    has_any = text.contains(r"\ud") | text.contains(r"\uD")
+    return F.when(has_any, F.regexp_replace(text, _UP_TO_LONE_SURROGATE, "$1\ufffd")).otherwise(text)

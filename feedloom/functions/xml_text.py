@@ -55,7 +55,7 @@ def split_records(content: Column, tag: str) -> Column:
 
 def is_well_formed(text: Column) -> Column:
     """Whether there is a text and it is a well-formed element."""
-    return text.isNotNull() & F.from_xml(text, f"`{_ERROR}` string", _OPTIONS)[_ERROR].isNull()
+    return read_values(text, {})["well_formed"]
 
 
 def read_values(
@@ -72,6 +72,8 @@ def read_values(
     """
     item_fields = item_fields or {}
     wanted = _wanted([*fields.values(), *(_below(items, path) for path in item_fields.values())])
+    # The only two that XML forbids and `from_xml` lets pass.
+    has_legal_characters = ~(text.contains("\ufffe") | text.contains("\uffff"))
 
     def read(source: Column, as_strings: bool) -> Column:
         def values(node: str, base: str, paths: Mapping[str, str]) -> Iterator[str]:
@@ -84,7 +86,7 @@ def read_values(
             item = f"struct({', '.join(values('item', items, item_fields))})"
             members.append(f"transform({_elements_sql('root', items)}, item -> {item}) AS items")
         parsed = F.from_xml(source, _struct_type({**wanted, _ERROR: {}}, as_strings), _OPTIONS)
-        return let(parsed, f"root -> struct({', '.join(members)})")
+        return let(F.when(has_legal_characters, parsed), f"root -> struct({', '.join(members)})")
 
     if not wanted:
         return read(text, as_strings=True)

@@ -2,11 +2,13 @@
 
 Spark's parsers need their paths in advance, so walking an unknown tree is left to a small Arrow
 function per format. It sees one record or document at a time, and Spark does all the counting.
+The XML walk of a record ends early at a name that only the newest edition of XML allows, such as an emoji.
 """
 
 import json
 from collections import Counter
 from collections.abc import Callable, Iterable
+from contextlib import suppress
 from xml.parsers import expat
 
 import pyarrow as pa
@@ -121,7 +123,8 @@ def _count_xml_paths(record: str) -> Column:
 
         parser = expat.ParserCreate()
         parser.StartElementHandler, parser.EndElementHandler = enter, lambda name: parents.pop()
-        parser.Parse(text, True)
+        with suppress(expat.ExpatError):
+            parser.Parse(text, True)
         return list(Counter(paths).items())
 
     @F.arrow_udf("map<string,int>")
@@ -152,7 +155,8 @@ def _undeclared_leaves(record: str, declared: frozenset[str]) -> Column:
 
         parser = expat.ParserCreate()
         parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = enter, leave, pieces.append
-        parser.Parse(text, True)
+        with suppress(expat.ExpatError):
+            parser.Parse(text, True)
         return leaves
 
     return _leaves_of(record, find)

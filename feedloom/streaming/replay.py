@@ -15,7 +15,8 @@ from feedloom.sources.landing import Landing, table_path
 from feedloom.storage.warehouse import Warehouse
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
-_BYTES_WORTH_A_PARTITION = 4 * 1024 * 1024
+_BYTES_WORTH_A_PARTITION = 1024 * 1024
+_FEWEST_PARTITIONS = 4
 
 _settings_lock = threading.Lock()
 
@@ -31,7 +32,7 @@ def replay(
     spark = next(iter(tables.values())).sparkSession
     inbox, warehouse = scratch_folder(spark, "inbox"), Warehouse(spark)
     n_bytes = sum(map(estimated_bytes, tables.values()))
-    n_useful = max(spark.sparkContext.defaultParallelism, n_bytes // _BYTES_WORTH_A_PARTITION)
+    n_useful = max(_FEWEST_PARTITIONS, n_bytes // _BYTES_WORTH_A_PARTITION)
 
     for period in arrival_periods(stack(rows.select("landed_at") for rows in tables.values()), n_batches):
         batches = {table_path(inbox, name): rows.where(period) for name, rows in tables.items()}

@@ -117,6 +117,14 @@ def test_json_is_valid_only_as_one_strict_value(spark, texts):
     assert verdicts == list(map(is_valid, texts))
 
 
+def test_half_a_character_in_json_is_replaced_and_stops_nothing(spark):
+    cases = {
+        r'["\ud83d\ude00", "\\ud800", "a\uD800", "\udc00b"]': '["😀","\\\\ud800","a\ufffd","\ufffdb"]',
+        r'{"\ud800": 1, "\ud801": 2}': None,
+    }
+    assert_maps(spark, lambda value: F.to_json(json_text.parse_strictly(value)), cases)
+
+
 def test_json_comments_end_outside_strings_only(spark):
     kept = ['"https://shop.example"', r'"a\" // b"', '"never closed // c', "1 / 2"]
     assert_maps(spark, json_text.strip_comment, {r'"a\\" // b': r'"a\\" ', '// "a"': "", **dict(zip(kept, kept))})
@@ -139,6 +147,11 @@ def test_xml_is_well_formed_when_expat_says_so(spark, bodies):
     assert evaluate(spark, lambda record: xml_text.read_values(record, fields)["well_formed"], records) == expected
 
 
+def test_illegal_characters_and_attributes_make_xml_malformed(spark):
+    bodies = ["\x01", "\uffff", "\ufffe", "&#0;", "&nbsp;", "]]>", '<a b="1" b="2"/>', '<a b="<"/>', "<1a/>"]
+    assert_maps(spark, xml_text.is_well_formed, {f"<r>{body}</r>": False for body in bodies} | {None: False})
+
+
 def test_xml_values_follow_exact_paths(spark):
     cases = {
         "<r><a><b> 007 </b></a></r>": "007",
