@@ -24,7 +24,9 @@ SETTINGS = {
 }
 LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC -XX:MetaspaceSize=512m",
+    "spark.driver.extraJavaOptions": (
+        "-Xms2g -XX:MetaspaceSize=512m -XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+    ),
     "spark.sql.ui.explainMode": "simple",
     # Parquet pages carry their own checksums, so no .crc file is written beside each.
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",

@@ -31,7 +31,7 @@ def is_data_line(line: Column, line_num: Column, header_line: int = CSV_HEADER_L
 
 
 def parse_lines(lines: DataFrame, header_line: int = CSV_HEADER_LINE) -> DataFrame:
-    """Judge numbered lines. `readable` is true for a row, whose `fields` are split, false for a line
+    """Classify numbered lines. `readable` is true for a row, whose `fields` are split, false for a line
     with broken quoting, and null for framing."""
     readable, fields = _verdict_and_fields(header_line)
     return with_column_once(lines.withColumn("readable", readable), "fields", fields)

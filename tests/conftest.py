@@ -32,7 +32,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    """Ten times as much, enough to judge the models by."""
+    """Ten times as much, enough to measure the models on."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 
