@@ -18,7 +18,12 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = local_session(4, {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints"))})
+    settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        # Some tests lose their executor far more often than any cluster would.
+        "spark.stage.maxConsecutiveAttempts": "100",
+    }
+    session = local_session(4, settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
