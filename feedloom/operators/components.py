@@ -22,11 +22,17 @@ def with_component(links: DataFrame, member: str, shared: str, component: str) -
     links = materialize(links)
     ties = links.where(F.col(shared).isNotNull()).select(F.col(member).alias("high"), shared)
     least = ties.groupBy(shared).agg(F.min("high").alias("low"))
-    edges = write_out(lookup(ties, least, [shared]).where("high != low").select("high", "low").distinct())
+    roots = least_reachable(lookup(ties, least, [shared]).select("high", "low")).toDF(member, component)
+    return lookup(links, roots, [member]).withColumn(component, F.coalesce(component, member))
+
+
+def least_reachable(pairs: DataFrame) -> DataFrame:
+    """From two columns of linked nodes to each `node` and the `least` of its component, but for that least itself."""
+    ordered = pairs.toDF("a", "b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+    edges = write_out(ordered.where("high != low").distinct())
     while not _is_star_forest(edges):
         edges = write_out(_small_star(_large_star(edges)))
-    roots = edges.select(F.col("high").alias(member), F.col("low").alias(component))
-    return lookup(links, roots, [member]).withColumn(component, F.coalesce(component, member))
+    return edges.toDF("node", "least")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
