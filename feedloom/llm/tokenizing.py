@@ -1,6 +1,7 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
 import json
+import string
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -19,6 +20,7 @@ from feedloom.llm.columns import text_or_empty
 _PIECE_COLUMNS = "piece int, start long, length long, ids binary"
 _BATCH_BYTES = 40 * 2**20
 _PER_CALL = 256
+_PUNCTUATION = '!"#$%&)*,.:;?'
 
 # The steps of a tokenizer that drops white space and ends a word after each run of letters.
 _WORDWISE_NORMALIZERS = (
@@ -94,8 +96,8 @@ class TextEncoder:
         return (self._encode_each(texts[at : at + _PER_CALL].to_pylist()) for at in range(0, len(texts), _PER_CALL))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """A stop or comma after a letter starts a word of its own anyway, and taking it off leaves fewer words."""
-        parted = pc.replace_substring_regex(words, "([a-z])([.,])$", r"\1 \2")
+        """Punctuation after a letter starts a word of its own anyway, and taking it off leaves fewer words."""
+        parted = pc.replace_substring_regex(words, f"([A-Za-zÀ-ÖØ-öø-ÿ])([{_PUNCTUATION}]+)$", r"\1 \2")
         encoded = encode_by_word(pc.split_pattern(parted, " "), self._encode_parts)
         return pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks()
 
@@ -129,7 +131,7 @@ def _is_wordwise(parts: dict) -> bool:
         and all(step["type"] == "ByteLevel" for step in later)
         and bool(parts["model"].get("end_of_word_suffix"))
         and not parts["model"].get("dropout")
-        and not any(set(token["content"]) & set(" \t\n\v\f\r.,") for token in parts["added_tokens"])
+        and not any(set(token["content"]) & set(string.whitespace + _PUNCTUATION) for token in parts["added_tokens"])
     )
 
 
