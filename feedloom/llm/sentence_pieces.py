@@ -92,7 +92,9 @@ class PieceTransducer:
         bytes_by_piece = model.ids_of(PieceKind.BYTE)
         self._byte_ids = np.array([bytes_by_piece[f"<0x{byte:02X}>"] for byte in range(256 * model.byte_fallback)])
         self._surfaces = pa.array([*_surfaces(model, is_first=False), *_surfaces(model, is_first=True)], pa.binary())
-        self._is_spoken = np.array(model.kinds) != PieceKind.CONTROL
+        self._starts_text = np.array(model.kinds) != PieceKind.CONTROL
+        if model.squeezes_spaces and " " in pieces:
+            self._starts_text[pieces[" "]] = False
 
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """The ids of each text, in order, a few texts at a time."""
@@ -101,9 +103,9 @@ class PieceTransducer:
     def decode(self, lists: pa.ListArray) -> pa.Array:
         ids, offsets = lists.flatten().fill_null(-1).to_numpy(), offsets_of(list_sizes(lists))
         ids = np.where((ids >= 0) & (ids < self._fallback), ids, self._unknown)
-        spoken = np.append(np.flatnonzero(self._is_spoken[ids]), len(ids))
-        first = spoken[np.searchsorted(spoken, offsets[:-1])]
-        ids[first[first < offsets[1:]]] += self._fallback
+        starters = np.append(np.flatnonzero(self._starts_text[ids]), len(ids))
+        n_leading = np.minimum(starters[np.searchsorted(starters, offsets[:-1])] + 1, offsets[1:]) - offsets[:-1]
+        ids[ranges(offsets[:-1], n_leading)] += len(self._surfaces) // 2
         data, starts = bytes_of(self._surfaces.take(ids))
         encoded = cut_bytes(data, starts[offsets], pa.binary())
         try:
