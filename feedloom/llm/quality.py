@@ -7,7 +7,7 @@ shouting and number dumps are far off in characters; keyword lists, menus and te
 far off in words.
 
 Short texts have noisy histograms. So a histogram with too few counts is not judged at all, and above that
-minimum the limit is widened by the divergence that chance alone gives a sample of that size.
+minimum the divergence that chance alone gives a sample of that size is not held against it.
 
 Every measure is taken inside its row, so judging shuffles no text.
 """
@@ -30,12 +30,16 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits. The first two are the base rules, which need no reference."""
+    """The limits. The first two are the base rules, which need no reference.
+
+    Each maximum distance holds where the other histogram matches. Both draw on one allowance: a document goes
+    once the squares of its two distances, each as a share of its maximum, add up to more than 1.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_char_distance: float = 0.25
-    max_word_distance: float = 0.25
+    max_char_distance: float = 0.27
+    max_word_distance: float = 0.27
     # Histograms with fewer characters or words than these are not judged.
     min_histogram_chars: int = 100
     min_histogram_words: int = 30
@@ -76,7 +80,8 @@ def judge_quality(
     """Add the `COUNTS` of `surface_counts`, `base_failed`, `kept`, `char_distance`, `word_distance` and `reason`.
 
     Without `references`, they are fitted on `docs`. `reason` names the first rule that a document fails:
-    `too_short`, `repetitive`, `characters` or `words`. It is null, and `kept` true, if it fails none.
+    `too_short`, `repetitive`, or whichever of `characters` and `words` is further off. It is null, and `kept`
+    true, if it fails none.
 
     A null text is empty, and so too short. Long texts are measured whole. A distance is null, and fails
     nothing, if the histogram is too small or the language is null or has no reference. Rows are judged
@@ -143,11 +148,11 @@ def _with_verdict(
 def _verdict(counts: Column, characters: Column, words: Column, rules: QualityRules) -> Column:
     too_short = counts.n_words < rules.min_words
     repetitive = 100 * counts.n_repeat_words > rules.max_repeat_percent * counts.n_words
+    by_characters, by_words = F.zeroifnull(characters.used), F.zeroifnull(words.used)
     reason = (
         F.when(too_short, "too_short")
         .when(repetitive, "repetitive")
-        .when(characters.too_far, "characters")
-        .when(words.too_far, "words")
+        .when(by_characters + by_words > 1, F.when(by_characters > by_words, "characters").otherwise("words"))
     )
     return F.struct(
         *(counts[name].alias(name) for name in COUNTS),
@@ -160,16 +165,17 @@ def _verdict(counts: Column, characters: Column, words: Column, rules: QualityRu
 
 
 def _compare(histogram: Column, reference: Column, min_count: int, max_distance: float) -> Column:
-    """A struct of the `distance` and whether it is `too_far`; null for a histogram of too few counts."""
+    """A struct of the `distance` and the share of the limit that it has `used`; null for too few counts."""
 
     def judged(counts: Column) -> Column:
         # The expected divergence of n draws from their own distribution over k bins is (k - 1) / (8 n ln 2).
         by_chance = (F.size(counts) - 1) / (8 * math.log(2) * _total(counts))
-        limit = F.sqrt(max_distance**2 + by_chance)
-        result = let(
-            jensen_shannon_distance(counts, reference),
-            lambda distance: F.struct(distance.alias("distance"), (distance > limit).alias("too_far")),
-        )
+
+        def with_share_used(distance: Column) -> Column:
+            used = F.greatest(distance * distance - by_chance, F.lit(0.0)) / max_distance**2
+            return F.struct(distance.alias("distance"), used.alias("used"))
+
+        result = let(jensen_shannon_distance(counts, reference), with_share_used)
         return F.when(_total(counts) >= max(min_count, 1), result)
 
     return let(histogram, judged)
@@ -177,16 +183,18 @@ def _compare(histogram: Column, reference: Column, min_count: int, max_distance:
 
 def _word_counts(text: Column, common_words: Column) -> Column:
     """How often each common word occurs, and then all other words together."""
-    places = let(common_words, lambda common: F.transform(letter_runs(text), lambda w: F.array_position(common, w)))
 
-    def tally(every: Column) -> Column:
+    def places_in(listed: Column) -> Column:
+        return F.transform(letter_runs(text), lambda word: F.find_in_set(word, listed))
+
+    def tally(places: Column) -> Column:
         def of_common(found: Column) -> Column:
             each = F.transform(common_words, lambda _, i: F.size(found) - F.size(F.array_remove(found, i + 1)))
-            return F.array_append(each, F.size(every) - F.size(found))
+            return F.array_append(each, F.size(places) - F.size(found))
 
-        return let(F.array_remove(every, 0), of_common)
+        return let(F.array_remove(places, 0), of_common)
 
-    return let(places, tally)
+    return let(let(F.array_join(common_words, ","), places_in), tally)
 
 
 def _typical_characters(texts: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.once import let
 
-WHITE_SPACE = r"\x20\x09-\x0D"
+WHITE_SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 
 # The commonest first, because each class is counted in what the earlier ones left.
@@ -25,8 +25,10 @@ _POSITION_BITS = 31
 
 
 def words_of(text: Column) -> Column:
-    """The runs of characters between ASCII white space."""
-    return F.array_remove(F.split(text, f"[{WHITE_SPACE}]"), "")
+    """The runs of characters between ASCII white space. Splitting at one character needs no regular expression."""
+    for character in WHITE_SPACE.strip(" "):
+        text = F.replace(text, F.lit(character), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def letter_runs(text: Column) -> Column:
