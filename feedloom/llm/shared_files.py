@@ -16,6 +16,11 @@ def new_name(prefix: str, suffix: str) -> str:
     return f"{prefix}-{uuid.uuid4().hex}{suffix}"
 
 
+def as_uri(path: str) -> str:
+    """A path with a scheme, as Hadoop prints it, with its spaces and other special characters escaped."""
+    return quote(path, safe=":/@")
+
+
 def create(folder: str, name: str) -> pa.NativeFile:
     """Open a new file in a folder that is given with its scheme."""
     system, path = _resolve(folder)
@@ -29,4 +34,4 @@ def open_seekable(folder: str, name: str) -> pa.NativeFile:
 
 
 def _resolve(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(quote(folder.replace("s3a://", "s3://", 1), safe=":/@"))
+    return fs.FileSystem.from_uri(as_uri(folder.replace("s3a://", "s3://", 1)))

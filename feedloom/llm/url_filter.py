@@ -165,7 +165,7 @@ def _send_to_executors(spark: SparkSession, index: UrlIndex, max_bytes: int) ->
         raise ValueError(f"The index has {size} bytes; raise max_index_bytes if every executor's disk can hold it.")
     sent = _sent.setdefault(spark.sparkContext, set())
     for name in set(index.files.values()) - sent:
-        spark.sparkContext.addFile(f"{index.folder}/{name}")
+        spark.sparkContext.addFile(shared_files.as_uri(f"{index.folder}/{name}"))
         sent.add(name)
 
 
