@@ -1,22 +1,31 @@
-"""A product's category from the words of its name, by naive Bayes."""
+"""A product's category from the words of its name, by naive Bayes.
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+The model is a table of counts, so it holds every category and every word however many there are, and short
+rows shift stray values into the category column without end. To keep scoring linear all the same, each word
+of a name nominates the category that it occurs in most, and each nominee is weighed against all the rest.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.matching.lookalikes import WORD_PATTERN
+from feedloom.operators.dedupe import keep_first
+from feedloom.operators.joins import lookup
+from feedloom.storage.tables import Table
+from feedloom.storage.warehouse import Warehouse
 
-MODEL_NAME = "product_category"
 PLACEHOLDER_CATEGORY = "Unknown"
 
-# These bound the model's size. Short rows shift stray values into the category column without end.
-MAX_CATEGORIES = 256
-MAX_WORDS = 2**16
+# How many examples of a category have a word. All have the empty word, so its counts are the categories' sizes.
+MODEL = {"word": "string", "category": "string", "n": "bigint"}
 
 _HOLDOUT_ONE_IN = 5
+# A category's use of a word leans on everyone's use of it, as if by this many further examples.
+_PRIOR_EXAMPLES = 20
+
+
+def stored_model(warehouse: Warehouse) -> Table:
+    return warehouse.table("models/product_category", MODEL)
 
 
 def with_data_role(products: DataFrame) -> DataFrame:
@@ -31,28 +40,42 @@ def with_data_role(products: DataFrame) -> DataFrame:
     return named.select("sku", "product_name", "category", role.alias("data_role"))
 
 
-def train(examples: DataFrame) -> PipelineModel | None:
-    """Learn from `product_name` and `category`. There is no model without examples."""
-    most_common = examples.groupBy("category").count().orderBy(F.desc("count"), "category").take(MAX_CATEGORIES)
-    categories = [row.category for row in most_common]
-    if not categories:
-        return None
-    # The empty match at a name's end is a word too, so the vocabulary is never empty.
-    words = RegexTokenizer(inputCol="product_name", outputCol="words", pattern=rf"{WORD_PATTERN}|\z", gaps=False)
-    stages = [
-        words.setMinTokenLength(0),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=MAX_WORDS, binary=True),
-        NaiveBayes(smoothing=0.5),
-        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories),
-    ]
-    label = F.array_position(F.lit(categories), F.col("category")) - 1.0
-    return Pipeline(stages=stages).fit(examples.select("product_name", label.alias("label")))
-
-
-def predict(products: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add `predicted_category` and its `confidence` to named products; both null without a model."""
-    if model is None:
-        null = F.lit(None)
-        return products.withColumns({"predicted_category": null.cast("string"), "confidence": null.cast("double")})
-    confidence = F.array_max(vector_to_array("probability")).alias("confidence")
-    return model.transform(products).select(*products.columns, "predicted_category", confidence)
+def train(examples: DataFrame) -> DataFrame:
+    """The `MODEL` of examples with a `product_name` and a `category`."""
+    return _words(examples).groupBy("word", "category").agg(F.count("*").alias("n"))
+
+
+def predict(products: DataFrame, model: DataFrame) -> DataFrame:
+    """Add `predicted_category` and its `confidence` to named products; both null if the model is empty."""
+    favourite = F.min(F.struct(-F.col("n"), "category")).category
+    usage = model.groupBy("word").agg(F.sum("n").alias("n_anywhere"), favourite.alias("nominee"))
+    known = lookup(_words(products.select("product_name").distinct()), usage, ["word"], "inner")
+    names = known.groupBy("product_name").agg(
+        F.collect_set("nominee").alias("nominees"), F.collect_list(F.struct("word", "n_anywhere")).alias("words")
+    )
+    asked = names.select("product_name", F.explode("nominees").alias("category"), F.inline("words"))
+    counts = F.sort_array(F.collect_list(F.struct("word", "n_anywhere", F.zeroifnull("n").alias("n"))))
+    nominees = lookup(asked, model, ["word", "category"]).groupBy("product_name", "category").agg(counts.alias("counts"))
+
+    scored = nominees.withColumn("log_odds", _log_odds(F.col("counts")))
+    best = keep_first(scored, ["product_name"], [F.desc("log_odds"), "category"])
+    answers = best.selectExpr("product_name", "category AS predicted_category", "1 / (1 + exp(-log_odds)) AS confidence")
+    return lookup(products, answers, ["product_name"])
+
+
+def _words(products: DataFrame) -> DataFrame:
+    words = F.regexp_extract_all(F.lower("product_name"), F.lit(rf"{WORD_PATTERN}|\z"), 0)
+    return products.withColumn("word", F.explode(F.array_distinct(words)))
+
+
+def _log_odds(counts: Column) -> Column:
+    """Of one category against all others, from the counts of a name's words, the empty word first."""
+    n_examples, n_inside = counts[0].n_anywhere, counts[0].n
+    n_outside = n_examples - n_inside
+
+    def evidence(word: Column) -> Column:
+        inside = (word.n + _PRIOR_EXAMPLES * word.n_anywhere / n_examples) / (n_inside + _PRIOR_EXAMPLES)
+        outside = (word.n_anywhere - word.n + 0.5) / (n_outside + 0.5)
+        return F.log(inside / outside)
+
+    return F.aggregate(counts, F.log(n_inside / (n_outside + 0.5)), lambda total, word: total + evidence(word))

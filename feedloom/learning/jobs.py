@@ -13,8 +13,8 @@ from feedloom.storage.warehouse import Warehouse
 def predict_product_category(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save a model of category from product name, and propose a category for every product."""
     products = materialize(categories.with_data_role(open_dataset(spark, data_dir).dim_products()))
-    if model := categories.train(products.where("data_role = 'train'")):
-        save_model(Warehouse(spark, output_dir), categories.MODEL_NAME, model)
+    counts = categories.train(products.where("data_role = 'train'"))
+    model = categories.stored_model(Warehouse(spark, output_dir)).replace(counts)
     return categories.predict(products, model).drop("product_name")
 
 

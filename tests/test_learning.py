@@ -3,17 +3,19 @@
 import datetime
 import math
 import random
+import zlib
 from decimal import Decimal
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from feedloom.feeds import A_PRODUCTS, C_PAYMENTS
 from feedloom.learning import anomalies, categories, forecast, jobs, payment_risk, segments
 from feedloom.learning.store import load_model
 from feedloom.model import DIM_CUSTOMERS, DIM_PRODUCTS, ddl, no_rows
 from tests.compare import assert_same_rows, sql_result
-from tests.deliveries import land
+from tests.deliveries import land, raw_rows
 
 PAYMENT = "payment_method string, amount decimal(10,2), currency string, failed boolean"
 
@@ -26,13 +28,45 @@ def test_categories_are_right_for_held_out_products_and_the_model_is_reusable(sp
     assert set(result.predicted_category) <= set(result[result.data_role == "train"].category)
     assert result.confidence.between(0, 1).all()
     new = spark.createDataFrame([("Zed Teapot",), ("ZED TEAPOT",), ("?!",)], "product_name string")
-    plain, shouted, wordless = categories.predict(new, load_model(warehouse, categories.MODEL_NAME)).collect()
+    plain, shouted, wordless = categories.predict(new, categories.stored_model(warehouse).read()).collect()
     assert plain[1:] == shouted[1:] and plain.predicted_category == "Kitchen" and wordless.confidence < 0.5
 
 
 def test_a_single_wordless_example_is_enough_to_train_on(spark):
     examples = spark.createDataFrame([("?!", "Garden")], "product_name string, category string")
-    assert_same_rows(categories.predict(examples, categories.train(examples)), [("?!", "Garden", "Garden", 1.0)])
+    (row,) = categories.predict(examples, categories.train(examples)).collect()
+    assert row.predicted_category == "Garden" and 0.5 < row.confidence <= 1
+
+
+def test_no_category_and_no_word_is_left_out_of_the_model(spark):
+    words = spark.range(100_000).selectExpr("concat('w', id) AS product_name", "string(id % 1000) AS category")
+    examples = words.groupBy("category").agg(F.array_join(F.collect_list("product_name"), " ").alias("product_name"))
+
+    predicted = categories.predict(words, categories.train(examples))
+
+    assert predicted.where("predicted_category = category").count() == 100_000
+
+
+def test_held_out_labels_change_no_prediction(spark, tmp_path):
+    def predictions(folder: str, flipped: bool) -> list:
+        products, payments = [], []
+        for number in range(200):
+            sku, is_odd = f"S-{number}", number % 2 == 1
+            is_hose = is_odd != (flipped and zlib.crc32(sku.encode()) % 5 == 0)
+            products.append((sku, "hose" if is_odd else "mug", "Garden" if is_hose else "Kitchen", "1", "USD", "true"))
+            for month, fails in (("02", number % 3 == 0), ("12", flipped)):
+                payment = (f"P-{month}-{number}", "O-1", "Card", str(number), "USD", "FAILED" if fails else "SETTLED")
+                payments += raw_rows(f"{month}-{number}", f"2024-{month}-01", payment)
+        tables = {A_PRODUCTS.table: raw_rows("1", "2024-01-01", *products), C_PAYMENTS.table: payments}
+        data_dir = land(tmp_path / folder, tables)
+        return [
+            *jobs.predict_product_category(spark, data_dir).drop("category").collect(),
+            *jobs.predict_payment_failure(spark, data_dir).drop("failed").collect(),
+        ]
+
+    honest = predictions("honest", flipped=False)
+    assert sum(row.data_role == "holdout" for row in honest) > 200
+    assert_same_rows(predictions("flipped", flipped=True), honest)
 
 
 def test_later_payment_failures_are_ranked_and_calibrated_and_the_model_is_reusable(spark, large_sample_dir, warehouse):
