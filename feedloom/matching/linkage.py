@@ -3,7 +3,8 @@
 The model is that of Fellegi and Sunter (1969), fitted by expectation-maximization. A pair of accounts
 is one person, one household or unrelated, and each class has its own chances of agreeing on the first
 name's initial, the first name, the last name and the mailbox. Unrelated accounts agree as often as
-the value occurs, so a rare name is strong evidence and a placeholder or an office mailbox is not.
+the value occurs, so a rare name is strong evidence and an office mailbox is not. Two different mailboxes
+count against a match, while a missing one says nothing, and a placeholder name counts as missing.
 
 Every pair is accounted for by counting. A group of n accounts that agree on some features holds
 n(n-1)/2 pairs, and inclusion-exclusion turns those counts into the pairs that agree on exactly those
@@ -36,10 +37,18 @@ PATTERNS = [
 
 # How a pair agrees: its features, each with the chance that an unrelated account shares the value.
 Agreement = tuple[tuple[str, float], ...]
+# Part of an agreement if both accounts have a mailbox, so that theirs could be compared.
+HAVE_MAILBOXES = "have_mailboxes"
+
+# A name made of these words alone, in any case, names nobody.
+PLACEHOLDER_WORDS = (
+    *("anonymous", "cash", "client", "customer", "default", "guest", "in", "n/a", "name", "no", "none", "null"),
+    *("test", "unknown", "user", "walk"),
+)
 
 # A suffix after a comma, and anything that is not a letter.
 _NOT_NAME = r",.*|[^\p{L}\p{M}]"
-_CROWD = 50
+_NAMES = ATTRIBUTES[:2]
 _PRIOR_PAIRS = 20
 _MAX_ITERATIONS = 200
 
@@ -53,7 +62,7 @@ class LinkageModel:
     person_initial: float = 0.97
     person_first_given_initial: float = 0.9
     person_last: float = 0.9
-    person_mailbox: float = 0.7
+    person_mailbox: float = 0.85
     household_last: float = 0.5
 
     def class_weights(self, chances: dict):
@@ -67,9 +76,11 @@ class LinkageModel:
 
         person = self.person_share * either("initial", self.person_initial)
         person *= either("first", self.person_first_given_initial) if "initial" in chances else 1
-        person *= either("last", self.person_last) * either("mailbox", self.person_mailbox)
+        person *= either("last", self.person_last)
         name_by_chance = chances.get("first", chances.get("initial", 1.0))
-        household = name_by_chance * self.household_share * either("last", self.household_last) * either("mailbox", 1.0)
+        household = name_by_chance * self.household_share * either("last", self.household_last)
+        if "mailbox" in chances or HAVE_MAILBOXES in chances:
+            person, household = person * either("mailbox", self.person_mailbox), household * either("mailbox", 1.0)
         unrelated = name_by_chance * chances.get("last", 1.0) * chances.get("mailbox", 1.0)
         return person, household, unrelated * (1 - self.person_share - self.household_share)
 
@@ -82,7 +93,8 @@ class LinkageModel:
 def account_profiles(deliveries: DataFrame) -> DataFrame:
     """One row per customer key: the latest known value of each attribute, and when the key last landed."""
     recency = F.struct("landed_at", "client_source", "file_name", "line_num")
-    return deliveries.groupBy("customer_key").agg(*_latest_known(recency), F.max("landed_at").alias("landed_at"))
+    named = deliveries.withColumns({name: F.when(~_is_placeholder(), F.col(name)) for name in _NAMES})
+    return named.groupBy("customer_key").agg(*_latest_known(recency), F.max("landed_at").alias("landed_at"))
 
 
 def with_features(profiles: DataFrame) -> DataFrame:
@@ -90,7 +102,7 @@ def with_features(profiles: DataFrame) -> DataFrame:
 
     The chance is null for a value that no other account has.
     """
-    first, last = (blank_to_null(F.regexp_replace(F.lower(name), _NOT_NAME, "")) for name in ATTRIBUTES[:2])
+    first, last = (blank_to_null(F.regexp_replace(F.lower(name), _NOT_NAME, "")) for name in _NAMES)
     mailbox = F.regexp_replace(F.lower("email"), r"\+[^@]*", "")
     values = (F.left(first, F.lit(1)), first, last, mailbox)
     accounts = materialize(profiles.withColumns(dict(zip(FEATURES, values))))
@@ -101,32 +113,17 @@ def with_features(profiles: DataFrame) -> DataFrame:
     return materialize(accounts)
 
 
-def without_crowds(accounts: DataFrame) -> DataFrame:
-    """The accounts to learn from: those whose full name and mailbox are not a crowd's.
-
-    Thousands of guests agree on first and last name at once, which the model could explain only by
-    taking them for one person. They are scored afterwards like everyone else.
-    """
-    kept = accounts
-    for features in (["first", "last"], ["mailbox"]):
-        crowds = accounts.dropna(subset=features).groupBy(*features).count().where(F.col("count") >= _CROWD)
-        kept = lookup(kept, crowds, features, "left_anti")
-    return materialize(kept)
-
-
 def count_agreements(accounts: DataFrame) -> dict[Agreement, int]:
     """The exact number of pairs of accounts for each agreement, the empty one included."""
-    size = F.col("count").cast("decimal(19,0)")
-    groups = _memberships(accounts).groupBy("pattern", "values", "chances").count().where("count > 1")
-    at_least = groups.groupBy("pattern", "chances").agg(F.sum(size * (size - 1)))
-    exactly = Counter({(): math.comb(accounts.count(), 2)})
-    for pattern, chances, n_ordered_pairs in at_least.collect():
-        exactly[tuple(zip(PATTERNS[pattern], chances))] = int(n_ordered_pairs) // 2
-    for agreement in sorted(exactly, key=len, reverse=True):
-        for n_features in range(len(agreement)):
-            for weaker in exactly.keys() & combinations(agreement, n_features):
-                exactly[weaker] -= exactly[agreement]
-    return dict(sorted((+exactly).items()))
+    sizes = F.count("*").alias("n"), F.count("mailbox").alias("n_with_mailbox")
+    groups = _memberships(accounts).groupBy("pattern", "values", "chances").agg(*sizes).where("n > 1")
+    n_ordered_pairs = (F.expr(f"sum(CAST({n} AS decimal(19,0)) * ({n} - 1))") for n in ("n", "n_with_mailbox"))
+    of_all, with_mailboxes = (Counter({(): math.comb(n, 2)}) for n in accounts.agg(*sizes).first())
+    for pattern, chances, *counts in groups.groupBy("pattern", "chances").agg(*n_ordered_pairs).collect():
+        agreement = tuple(zip(PATTERNS[pattern], chances))
+        of_all[agreement], with_mailboxes[agreement] = (int(count) // 2 for count in counts)
+    compared = {(*agreement, (HAVE_MAILBOXES, 1.0)): n for agreement, n in _exactly(with_mailboxes).items()}
+    return dict(sorted((compared | _exactly(of_all - with_mailboxes)).items()))
 
 
 def fit(agreements: dict[Agreement, int]) -> LinkageModel:
@@ -158,20 +155,24 @@ def fit(agreements: dict[Agreement, int]) -> LinkageModel:
 def link(accounts: DataFrame, model: LinkageModel, threshold: float = 0.9) -> DataFrame:
     """Per account, its `person_key` and the `match_probability` of its strongest link, null without one.
 
-    Further agreement only adds evidence, so a whole group is linked once its pattern reaches `threshold`.
+    A whole group is linked once its least likely pair reaches `threshold`. So namesakes with different
+    mailboxes are not tied together through an account that has none.
     """
 
-    def probability(number: int, pattern: tuple[str, ...]) -> Column:
-        chances = {feature: F.get("chances", index) for index, feature in enumerate(pattern)}
-        return F.when(F.col("pattern") == number, model.match_probability(chances))
+    def probability(further: dict[str, float]) -> Column:
+        def of_pattern(number: int, pattern: tuple[str, ...]) -> Column:
+            chances = {feature: F.get("chances", index) for index, feature in enumerate(pattern)}
+            return F.when(F.col("evidence.pattern") == number, model.match_probability(chances | further))
 
-    scored = _memberships(accounts).select(
-        "customer_key",
-        F.struct("pattern", "values").alias("evidence"),
-        F.coalesce(*starmap(probability, enumerate(PATTERNS))).alias("probability"),
-    )
-    likely = scored.where(F.col("probability") >= threshold)
-    shared = lookup(likely, likely.groupBy("evidence").count().where("count > 1"), ["evidence"], "left_semi")
+        return F.coalesce(*starmap(of_pattern, enumerate(PATTERNS)))
+
+    members = _memberships(accounts).withColumn("evidence", F.struct("pattern", "values"))
+    likely = members.where(probability({}) >= threshold)
+    conflict = F.min("mailbox") != F.max("mailbox")
+    least = F.when(conflict, probability({HAVE_MAILBOXES: 1.0})).otherwise(probability({}))
+    groups = likely.groupBy("evidence", "chances").agg(F.count("*").alias("n"), least.alias("probability"))
+    linking = groups.where((F.col("n") > 1) & (F.col("probability") >= threshold)).select("evidence", "probability")
+    shared = lookup(likely.select("customer_key", "evidence"), linking, ["evidence"], "inner")
     links = shared.unionByName(accounts.select("customer_key"), allowMissingColumns=True)
     linked = with_component(links, "customer_key", "evidence", "person_key")
     return linked.groupBy("customer_key", "person_key").agg(F.max("probability").alias("match_probability"))
@@ -190,6 +191,21 @@ def golden_records(accounts: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def _exactly(at_least: Counter) -> dict[Agreement, int]:
+    """From the pairs that agree on at least some features to those that agree on no others."""
+    exactly = Counter(at_least)
+    for agreement in sorted(exactly, key=len, reverse=True):
+        for n_features in range(len(agreement)):
+            for weaker in exactly.keys() & combinations(agreement, n_features):
+                exactly[weaker] -= exactly[agreement]
+    return dict(+exactly)
+
+
+def _is_placeholder() -> Column:
+    words = F.regexp_extract_all(F.lower(F.concat_ws(" ", *_NAMES)), F.lit(r"[\p{L}\p{M}/]+"), 0)
+    return F.forall(words, lambda word: word.isin(*PLACEHOLDER_WORDS))
+
+
 def _latest_known(recency: Column) -> list[Column]:
     return [F.max_by(name, F.when(F.col(name).cast("string") != "", recency)).alias(name) for name in ATTRIBUTES]
 
@@ -220,7 +236,8 @@ def _memberships(accounts: DataFrame) -> DataFrame:
         )
         for number, pattern in enumerate(PATTERNS)
     )
-    return accounts.select("customer_key", F.inline(F.array(*memberships))).where(F.forall("chances", F.isnotnull))
+    members = accounts.select("customer_key", "mailbox", F.inline(F.array(*memberships)))
+    return members.where(F.forall("chances", F.isnotnull))
 
 
 def _expected_pairs(model: LinkageModel, agreements: dict[Agreement, int]) -> tuple[Counter, Counter]:

@@ -13,6 +13,8 @@ from feedloom.matching.jobs import learned_customer_linkage
 from feedloom.plans.dataset import open_dataset
 from tests.deliveries import land, raw_rows
 
+PLACEHOLDERS = {2: ("WALK-IN", "customer"), 8: (" unknown", "user "), 49: ("Test", "User 2"), 700: ("Guest", "Customer")}
+
 
 @pytest.fixture(scope="module")
 def population(tmp_path_factory) -> str:
@@ -33,7 +35,11 @@ def population(tmp_path_factory) -> str:
         elif person < 340:
             relative = chance.choice(first_names), chance.choice([last, name()])
             later.append((f"relative of {person}/1", *relative, email, None))
-    later += [(f"guest {number}/1", "Guest", "Customer", None, None) for number in range(700)]
+    for size, placeholder in PLACEHOLDERS.items():
+        emails = (f"g{size}-{number}@mail.example" if number % 2 else None for number in range(size))
+        later += [(f"guest {size}-{number}/1", *placeholder, email, None) for number, email in enumerate(emails)]
+    later += [(f"namesake {number}/1", "Ulla", "Quist", f"u{number}@mail.example", None) for number in range(2)]
+    later.append(("namesake 2/1", "Ulla", "Quist", None, None))
     rows = [
         row
         for landed_at, accounts in (("2024-01-01", first_seen), ("2024-02-01", later))
@@ -58,16 +64,28 @@ def test_people_are_merged_but_not_households_offices_or_guests(spark, populatio
     assert len(found & true) >= 0.95 * len(found) and len(found & true) >= 0.9 * len(true)
     assert {key: row.n_accounts for key, row in golden.items()} == Counter(links.values())
     assert (golden["5/1"].email, golden["5/1"].customer_segment) == ("p5@mail.example", "SILVER")
+    assert not [pair for pair in found if any(account.startswith(("guest", "namesake")) for account in pair)]
+
+
+def test_no_person_in_the_sample_gathers_strangers(spark, large_sample_dir, warehouse):
+    golden = learned_customer_linkage(spark, large_sample_dir, warehouse.root)
+
+    links = warehouse.table("silver/customer_links", {"customer_key": "string", "person_key": "string"}).read()
+    deliveries = open_dataset(spark, large_sample_dir).customer_deliveries()
+    nameless = links.join(deliveries.where("lower(first_name) = 'unknown'"), "customer_key", "left_semi").collect()
+    assert len({row.person_key for row in nameless}) == len(nameless) >= 8
+    assert golden.where("n_accounts > 1").count() > 100
 
 
 def test_counted_agreements_equal_comparing_all_pairs(spark, population):
     accounts = linkage.with_features(linkage.account_profiles(open_dataset(spark, population).customer_deliveries()))
     features = [[(name, row[name], row[f"{name}_chance"]) for name in linkage.FEATURES] for row in accounts.collect()]
 
-    expected = Counter(
-        tuple((mine[0], mine[2]) for mine, theirs in zip(one, other) if mine == theirs and mine[1] is not None)
-        for one, other in combinations(features, 2)
-    )
+    def agreement(one: list, other: list) -> tuple:
+        shared = [(mine[0], mine[2]) for mine, theirs in zip(one, other) if mine == theirs and mine[1] is not None]
+        return (*shared, (linkage.HAVE_MAILBOXES, 1.0)) if one[-1][1] and other[-1][1] else tuple(shared)
+
+    expected = Counter(agreement(*pair) for pair in combinations(features, 2))
 
     assert linkage.count_agreements(accounts) == expected
 
