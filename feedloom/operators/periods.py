@@ -18,9 +18,10 @@ def arrival_periods(rows: DataFrame, n_periods: int) -> list[Column]:
         return []
     landed_at = F.col("landed_at")
     quantiles = F.percentile_approx(landed_at, [(number + 1) / n_periods for number in range(n_periods)])
-    first, ends = rows.agg(F.min(landed_at), quantiles).first()
+    first, cuts, last = rows.agg(F.min(landed_at), quantiles, F.max(landed_at)).first()
     if first is None:
         return [landed_at.isNull()]
-    ends = [wall_clock(end) for end in sorted(set(ends))]
+    # Quantiles pass through doubles and may miss by microseconds, so the outer ends are the exact extremes.
+    ends = [wall_clock(end) for end in sorted({last, *(cut for cut in cuts[:-1] if first <= cut < last)})]
     later = ((landed_at > start) & (landed_at <= end) for start, end in pairwise(ends))
     return [landed_at.isNull() | landed_at.between(wall_clock(first), ends[0]), *later]

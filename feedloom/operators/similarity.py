@@ -11,6 +11,8 @@ from feedloom.operators.dedupe import keep_first
 from feedloom.operators.joins import lookup, tiled_join
 from feedloom.runtime import materialize
 
+_SIGNATURE_TOKENS = 4
+
 
 def within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
     """The `block`, `left` text, `right` text and `distance` of texts at most one code point apart.
@@ -53,6 +55,49 @@ def best_matches(left: DataFrame, right: DataFrame, threshold: Fraction) -> Data
     return keep_first(scored, ["tokens"], [F.desc("similarity"), "partner"])
 
 
+def signature_matches(seeking: DataFrame, offered: DataFrame, threshold: Fraction) -> DataFrame:
+    """`kind` and `other_kind` for each signature that two sets share, and whether sizes and positions `may_suffice`.
+
+    The inputs have `kind`, `size` and `core`, the tokens that may be shared, rarest first. A signature is four
+    of the rarest, which unrelated sets hardly ever have in common. So that a large set has few, its tokens are
+    dealt into classes and combined only within one: of 3c + 1 shared tokens, four are in one of c classes. See
+    Wang et al., "Local Similarity Search for Unstructured Text" (SIGMOD 2016).
+    """
+    above, below = threshold.as_integer_ratio()
+    size, other_size = F.col("size"), F.col("other_size")
+
+    def level(n_tokens: Column) -> Column:
+        """The offered set's size decides the number of classes, two to this power."""
+        return F.ceil(F.log2(F.greatest(_n_spare(n_tokens, threshold) / _SIGNATURE_TOKENS, F.lit(1)))).cast("int")
+
+    levels = F.sequence(level(F.floor(size * above / below)), level(F.floor(size * below / above)))
+    left = _signatures(seeking.withColumn("level", F.explode(levels)), threshold)
+    right = _signatures(offered.withColumn("level", level(size)), threshold)
+    right = right.withColumnsRenamed({name: f"other_{name}" for name in ("kind", "size", "most_shared")})
+    may_suffice = F.least("most_shared", "other_most_shared") * (above + below) >= (size + other_size) * above
+    return tiled_join(left, right, ["signature"]).select("kind", "other_kind", may_suffice.alias("may_suffice"))
+
+
+def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each `signature` of a set, with the most tokens that it can share if that is among the first it shares."""
+    n_classes = F.expr("shiftleft(1, level)")
+    n_needed = n_classes * (_SIGNATURE_TOKENS - 1) + 1
+    n_prefix = _n_spare(F.col("size"), threshold) + n_needed - (F.col("size") - F.size("core"))
+    entries = F.transform(
+        F.slice("core", 1, F.greatest(n_prefix, F.lit(0))),
+        lambda token, place: F.struct(F.xxhash64(token).alias("hash"), (F.size("core") - place - 1).alias("n_after")),
+    )
+    classes = sets.withColumn("rest", entries).withColumn("class", F.explode(F.sequence(F.lit(0), n_classes - 1)))
+    own = F.filter("rest", lambda entry: F.pmod(entry.hash, n_classes) == F.col("class"))
+    chosen = classes.select("kind", "size", "level", own.alias("rest"), F.xxhash64("level").alias("signature"))
+    for _ in range(_SIGNATURE_TOKENS):
+        chosen = chosen.selectExpr("kind", "size", "level", "rest", "signature", "posexplode(rest) AS (place, entry)")
+        later = F.slice("rest", F.col("place") + 2, F.size("rest"))
+        chosen = chosen.withColumns({"signature": F.xxhash64("signature", "entry.hash"), "rest": later})
+    most_shared = F.least(F.col("size"), n_needed + F.col("entry.n_after"))
+    return chosen.select("signature", "kind", "size", most_shared.alias("most_shared"))
+
+
 def _n_spare(size: Column, shared: Fraction) -> Column:
     """How many tokens a set can miss while still sharing this fraction of itself."""
     spare = 1 - shared
@@ -84,8 +129,7 @@ def _through_subsets(left: DataFrame, right: DataFrame, threshold: Fraction) ->
 
 
 def _through_rare_tokens(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
-    """Candidates for long sets, by their rarest tokens, of which a similar pair must share one; see
-    Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (WWW 2008).
+    """Candidates for long sets, by their `signature_matches`. Each pair is measured once.
 
     A set with an equal one needs no search, and sets with the same size and core are searched for once.
     """
@@ -96,13 +140,12 @@ def _through_rare_tokens(left: DataFrame, right: DataFrame, threshold: Fraction)
     )
     cored = materialize(_with_core(sets.select("tokens", "partner")))
     kinds = cored.groupBy("is_seeking", "core", "size").agg(F.min("partner").alias("partner"))
+    kinds = materialize(kinds.withColumn("kind", F.monotonically_increasing_id()))
+    seeking, offered = kinds.where("is_seeking").drop("partner"), kinds.where("NOT is_seeking")
 
-    n_unshared = F.col("size") - F.size("core")
-    rarest = F.slice("core", 1, F.greatest(_n_spare(F.col("size"), threshold) + 1 - n_unshared, F.lit(0)))
-    signed = kinds.withColumn("signature", F.explode(rarest))
-    seeking = signed.where("is_seeking").select("signature", "core", "size")
-    offered = signed.where("NOT is_seeking").selectExpr("signature", "core AS other", "size AS partner_size", "partner")
-    pairs = tiled_join(seeking, offered, ["signature"]).selectExpr(
+    pairs = signature_matches(seeking, offered, threshold).where("may_suffice").select("kind", "other_kind").distinct()
+    others = offered.selectExpr("kind AS other_kind", "core AS other", "size AS partner_size", "partner")
+    pairs = lookup(lookup(pairs, seeking, ["kind"], "inner"), others, ["other_kind"], "inner").selectExpr(
         "core", "size", "partner", "partner_size", "size(array_intersect(core, other)) AS n_shared"
     )
     best = keep_first(pairs, ["core", "size"], [F.expr("n_shared / (size + partner_size)").desc(), "partner"])

@@ -16,9 +16,12 @@ from feedloom.operators.dedupe import require_unique_key
 from feedloom.operators.itemsets import frequent_itemsets
 from feedloom.operators.joins import lookup_as_of, tiled_join
 from feedloom.operators.ordered import rank_descending, scan_in_order
-from feedloom.operators.similarity import best_matches, within_one_edit
+from feedloom.operators.periods import arrival_periods
+from feedloom.operators.similarity import best_matches, signature_matches, within_one_edit
 from tests.compare import assert_same_rows
 
+SETS = "partner int, tokens array<string>"
+
 
 @pytest.fixture(autouse=True)
 def many_partitions(configure):
@@ -138,7 +141,7 @@ def test_best_matches_equal_comparing_all_pairs(spark, chance, threshold):
         if -similarity >= threshold:
             expected[tokens] = partner, float(-similarity)
     tables = (
-        spark.createDataFrame(list(enumerate(map(sorted, side))), "partner int, tokens array<string>")
+        spark.createDataFrame(list(enumerate(map(sorted, side))), SETS)
         for side in (left, right)
     )
 
@@ -159,6 +162,33 @@ def test_a_large_family_of_near_copies_is_matched_without_listing_its_pairs(spar
     assert_same_rows(outcomes, [(1.0, 10_000, 19_999), (n_common / (n_common + 2), 10_000, 10_000)])
 
 
+def test_very_long_sets_find_their_partners_right_at_the_threshold(spark, chance):
+    sets = [[f"w{n}" for n in chance.sample(range(2000), size)] for size in range(15, 400, 5)]
+    whole, cut = (
+        spark.createDataFrame([(n, sorted(own[len(own) * fifths // 5 :])) for n, own in enumerate(sets)], SETS)
+        for fifths in (0, 1)
+    )
+    for left, right in ((whole, cut), (cut, whole)):
+        assert_same_rows(best_matches(left, right, Fraction(4, 5)).drop("tokens"), [(n, 0.8) for n in range(len(sets))])
+
+
+def test_unrelated_long_sets_hardly_ever_meet(spark, chance):
+    def n_meetings(n_sets: int) -> int:
+        sides = ([(n, 16, sorted(chance.sample(range(2000), 16))) for n in range(n_sets)] for _ in range(2))
+        tables = (spark.createDataFrame(side, "kind long, size int, core array<int>") for side in sides)
+        return signature_matches(*tables, Fraction(4, 5)).count()
+
+    # Each set has 35 signatures, so the join reads rows in proportion to the sets, and adds next to none.
+    assert n_meetings(1000) < 10 and n_meetings(4000) < 40
+
+
+def test_periods_hold_every_row_however_far_off_its_time(spark):
+    times = [datetime.datetime(year, 1, 1, 0, 0, 0, micros) for year in (1600, 2024, 2300, 9999) for micros in (1, 3)]
+    for n_times in (6, 8):
+        rows = spark.createDataFrame([(time,) for time in (None, *times[:n_times])], "landed_at timestamp_ntz")
+        assert sum(rows.where(period).count() for period in arrival_periods(rows, 3)) == n_times + 1
+
+
 @pytest.mark.parametrize("keys", [["a", "a"], ["a", None]])
 def test_a_repeated_or_null_key_is_refused(spark, keys):
     with pytest.raises(DataQualityError, match="filled and unique"):
