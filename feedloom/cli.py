@@ -11,12 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.catalog import JOBS, STREAMS, purpose
 from feedloom.errors import DataQualityError
+from feedloom.feeds import AddedColumn
+from feedloom.plans.routing import Route
 from feedloom.session import build_session, local_session
 from feedloom.sources.landing import FILE_SCHEMAS, Landing
 from feedloom.storage.warehouse import Warehouse, is_warehouse
 from feedloom.streaming.packing import start_packing
 from feedloom.streaming.runner import Pace
 
+
+def _route(text: str) -> Route:
+    pattern, table = text.rsplit("=", 1)
+    return Route(pattern, table or None)
+
+
+def _column(text: str) -> AddedColumn:
+    return AddedColumn(*text.split(":"))
+
+
 # Options of `run`, each passed to the job's parameter of the same name.
 _JOB_OPTIONS = {
     "output_dir": {"help": "the warehouse to write to; a scratch folder if left out"},
@@ -25,6 +37,10 @@ _JOB_OPTIONS = {
     "cutoff": {"type": datetime.date.fromisoformat, "help": "the day that divides earlier from later files"},
     "report_date": {"type": datetime.date.fromisoformat, "help": "the day that recency is counted to"},
     "mapping": {"help": "a client's mapping file"},
+    "routes": {"nargs": "+", "type": _route, "metavar": "PATTERN=TABLE", "help": "where files go; the first that fits"},
+    "senders": {"nargs": "+", "type": int, "metavar": "ID", "help": "the senders whose files to take back"},
+    "files": {"nargs": "+", "metavar": "NAME", "help": "the files to take back"},
+    "columns": {"nargs": "+", "type": _column, "metavar": "NAME:TYPE:XML_PATH:JSON_PATH", "help": "what to add"},
 }
 
 

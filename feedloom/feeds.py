@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 from feedloom.model import DEFAULTS, ROW_LINEAGE, Schema, text_columns
 
@@ -34,6 +35,7 @@ class Layout:
     names to paths within a record, and `item_fields` to paths within each element of `items`. XML
     paths are separated by slashes and may end in `@attribute`, JSON paths by dots, and CSV paths
     are names in the header, which is line `header_line`. Values equal to one of `null_tokens` are null.
+    `root` is the XML element around the records, whose attributes bronze keeps.
     """
 
     file_format: str
@@ -43,6 +45,7 @@ class Layout:
     item_fields: Mapping[str, str] = field(default_factory=dict, hash=False)
     null_tokens: Collection[str] = field(default=(), hash=False)
     header_line: int = CSV_HEADER_LINE
+    root: str = ""
 
     def only(self, columns: Collection[str]) -> "Layout":
         """The same layout with fewer columns, so that the parser can skip the rest."""
@@ -57,6 +60,19 @@ class Layout:
         return [*self.fields.values(), *(f"{self.items}/{path}" for path in self.item_fields.values())]
 
 
+class AddedColumn(NamedTuple):
+    """A further column of the fact, of type `string`, `bigint`, `decimal(10,2)`, `date` or `boolean`.
+
+    Its paths start at the record, and one through the items gives each line its own item's value. A feed for whose
+    format there is no path leaves the column null.
+    """
+
+    name: str
+    kind: str
+    xml_path: str = ""
+    json_path: str = ""
+
+
 @dataclass(frozen=True)
 class TransactionFeed:
     """A feed of transactions, and the rules by which its lines reach the fact table."""
@@ -65,11 +81,23 @@ class TransactionFeed:
     layout: Layout
     require_id: bool = True
     defaults: Mapping[str, str] = field(default_factory=DEFAULTS.copy, hash=False)
+    added: tuple[AddedColumn, ...] = ()
 
     @property
     def file_format(self) -> str:
         return self.layout.file_format
 
+    def widened(self, added: tuple[AddedColumn, ...]) -> "TransactionFeed":
+        """The same feed, read with further columns."""
+        fields, item_fields = dict(self.layout.fields), dict(self.layout.item_fields)
+        for column in added:
+            path, step = (column.xml_path, "/") if self.file_format == "xml" else (column.json_path, ".")
+            if path.startswith(self.layout.items + step):
+                item_fields[column.name] = path.removeprefix(self.layout.items + step)
+            elif path:
+                fields[column.name] = path
+        return replace(self, layout=replace(self.layout, fields=fields, item_fields=item_fields), added=added)
+
 
 BUILT_IN_CLIENTS = ("A", "C")
 
@@ -98,6 +126,7 @@ A_TRANSACTIONS = TransactionFeed(
     "CLIENT_A_XML",
     Layout(
         "xml",
+        root="SalesData",
         records="Transaction",
         fields={
             "transaction_id": "TransactionID",

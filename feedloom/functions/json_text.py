@@ -4,7 +4,9 @@ Documents become variants, which keep numbers exact and keys case-sensitive. `fr
 numbers through a double on their way to text.
 """
 
+import re
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,7 +14,13 @@ from pyspark.sql import functions as F
 from feedloom.functions.once import let
 from feedloom.functions.text import is_banner
 
+# No text of this size is beyond the parser's limits on size.
+SAFE_BYTES = 16 * 1024 * 1024
+
 _STRING = r'"(?:[^"\\]++|\\.?)*+"?'
+_BRACKETED = reduce(lambda inner, _: rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|{inner})*+[\]}}]', range(100), "(?!)")
+# One element of an array or member of an object, by its brackets alone.
+_ITEM = rf'(?:[^"\[\]{{}},]++|{_STRING}|{_BRACKETED})++'
 _UP_TO_COMMENT = rf'(?s)\A(?:[^"/]++|{_STRING}|/(?!/))*+'
 _HIGH_SURROGATE, _LOW_SURROGATE = r"\\u[dD][89abAB]\p{XDigit}{2}", r"\\u[dD][c-fC-F]\p{XDigit}{2}"
 _SURROGATE = f"(?:{_HIGH_SURROGATE}|{_LOW_SURROGATE})"
@@ -51,6 +59,40 @@ def parse_strictly(text: Column) -> Column:
     return let(let(text, _without_lone_surrogates), parse)
 
 
+def parse_in_parts(text: Column, path: str) -> Column:
+    """`parse_strictly` for a text of any size, as an array of structs of `part`, `raw_data` and `oversize_text`.
+
+    Usually there is one struct, with a null `part` and the document, null if it is invalid. But a variant holds
+    128 MiB, and no string in it may exceed 20 MB. A valid text beyond that is taken apart at its array of records,
+    which is the top-level member `path` or, if that is empty, the text itself. Part 0 is then the document with that
+    array emptied, and part n a document of the n-th record alone. A record that is too large even so comes as text.
+    """
+
+    def take_apart(body: Column) -> Column:
+        head = rf'(?s)\A\s*+\{{(?:(?!\s*+"{re.escape(path)}"){_ITEM},)*+\s*+{_STRING}\s*+:\s*+\[' if path else r"\A\s*+\["
+        return let(F.regexp_substr(body, F.lit(head)), lambda found: _parts(found, F.substr(body, F.length(found) + 1), path))
+
+    def parse(body: Column) -> Column:
+        def or_in_parts(document: Column) -> Column:
+            is_suspect = document.isNull() & (F.octet_length(body) > SAFE_BYTES)
+            return F.coalesce(F.when(is_suspect, take_apart(body)), F.array(_part(F.lit(None), document, F.lit(None))))
+
+        return let(parse_strictly(body), or_in_parts)
+
+    return let(text, parse)
+
+
+def rejoin_parts(texts: Column, path: str) -> Column:
+    """The JSON text of a document, from the texts of all its parts in order."""
+    opening, closing = _wrapping(path)
+    records = F.transform(F.slice(texts, 2, F.size(texts)), lambda text: _without(text, opening, closing))
+    if not path:
+        return F.concat(F.lit(opening), F.array_join(records, ","), F.lit(closing))
+    others = F.regexp_replace(texts[0], rf'(?s)\A\{{((?:{_ITEM},)*?)"{re.escape(path)}":\[\],?', "$1")
+    members = F.concat(F.lit(opening), F.array_join(records, ","), F.lit("],"), others)
+    return F.regexp_replace(members, r",\}\z", "}")
+
+
 def typed_at(document: Column, path: str, kind: str) -> Column:
     """The value at a dotted path as type `kind`. The empty path is the document itself.
 
@@ -65,6 +107,18 @@ def string_at(document: Column, path: str) -> Column:
     return F.when(is_string, typed_at(document, path, "string"))
 
 
+def scalar_text(value: Column) -> Column:
+    """A string as it is, a boolean as a word, a number in plain digits without trailing zeros; else null."""
+    plain_double = F.regexp_replace(typed_at(value, "", "decimal(38,18)").cast("string"), r"\.?0*\z", "")
+
+    def of_kind(kind: Column) -> Column:
+        is_plain = kind.isin("STRING", "BOOLEAN", "BIGINT") | kind.startswith("DECIMAL")
+        text = typed_at(value, "", "string")
+        return F.when(is_plain, text).when(kind == "DOUBLE", F.coalesce(F.when(text == "0.0", "0"), plain_double, text))
+
+    return let(F.schema_of_variant(value), of_kind)
+
+
 def struct_type(kinds: Mapping[str, str]) -> str:
     """The nested struct type that has the given type at each dotted path."""
     members: dict[str, dict[str, str]] = {}
@@ -80,6 +134,39 @@ def member(struct: str, path: str) -> str:
     return struct + "".join(f".`{key}`" for key in path.split("."))
 
 
+def _parts(head: Column, rest: Column, path: str) -> Column:
+    """The parts of a text whose records start with `rest`; null if any of them shows it to be invalid."""
+    opening, closing = _wrapping(path)
+
+    def texts(records: Column) -> Column:
+        n_characters = F.aggregate(records, F.lit(0), lambda total, record: total + F.length(record) + 1)
+        alone = F.transform(records, lambda record: F.concat(F.lit(opening), record, F.lit(closing)))
+        return F.concat(F.array(F.concat(head, F.substr(rest, F.greatest(n_characters, F.lit(1))))), alone)
+
+    def parsed(text: Column, index: Column) -> Column:
+        is_large = (index > 0) & (F.octet_length(text) > SAFE_BYTES)
+        return let(parse_strictly(text), lambda document: _part(index, document, F.when(document.isNull() & is_large, text)))
+
+    def if_valid(parts: Column) -> Column:
+        return F.when(F.forall(parts, lambda part: part.raw_data.isNotNull() | part.oversize_text.isNotNull()), parts)
+
+    records = F.regexp_extract_all(rest, F.lit(rf"(?s)\G(?:\A|(?!\A),)(?!\s*+[,\]])({_ITEM})"))
+    return let(F.transform(let(records, texts), parsed), if_valid)
+
+
+def _part(number: Column, document: Column, text: Column) -> Column:
+    fields = {"part": number.cast("int"), "raw_data": document, "oversize_text": text.cast("string")}
+    return F.named_struct(*(column for name, value in fields.items() for column in (F.lit(name), value)))
+
+
+def _wrapping(path: str) -> tuple[str, str]:
+    return (f'{{"{path}":[', "]}") if path else ("[", "]")
+
+
+def _without(text: Column, opening: str, closing: str) -> Column:
+    return F.substr(text, F.lit(len(opening) + 1), F.length(text) - len(opening + closing))
+
+
 def _without_lone_surrogates(text: Column) -> Column:
     """Replace escapes of half a character with U+FFFD. Spark would store each as `?`, and two keys that
     become equal only then would fail the whole job."""

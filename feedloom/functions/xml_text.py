@@ -42,15 +42,38 @@ def split_records(content: Column, tag: str) -> Column:
     an end tag stops where the next one starts and does not take its neighbour down with it. The
     patterns that scan text open with a literal, which lets the matcher skip ahead.
     """
-    name = re.escape(tag)
+    pieces = F.filter(_cut_at_records(content, tag), lambda _, index: index > 0)
+    return F.transform(pieces, lambda piece: _record(piece, tag))
 
-    def record(rest: Column) -> Column:
-        to_end_tag = F.regexp_replace(rest, rf"(?s)</{name}(\s*>).*", f"</{tag}$1")
-        empty_element = F.when(~rest.startswith(">"), F.regexp_substr(rest, F.lit(r"\A[^<>]*/>")))
-        return F.concat(F.lit(f"<{tag}"), F.coalesce(empty_element, to_end_tag))
 
-    pieces = F.split(F.regexp_replace(file_body(content), _COMMENT, "$1$2"), rf"<{name}(?=(?:\s[^<>]*)?/?>)")
-    return F.transform(F.filter(pieces, lambda _, index: index > 0), record)
+def split_under_roots(content: Column, tag: str, root: str) -> Column:
+    """`split_records` as structs of `raw_data` and `root_tag`, the last start tag of a `root` before the record.
+
+    One more struct follows, with no `raw_data` and the last such tag of all.
+    """
+    start_tag = rf"""<{re.escape(root)}(?:\s(?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+|/)?>"""
+
+    def last_root(piece: Column, index: Column) -> Column:
+        found = F.try_element_at(F.regexp_extract_all(piece, F.lit(start_tag), 0), F.lit(-1))
+        return F.named_struct(F.lit("at"), index, F.lit("tag"), F.when(piece.contains(f"<{root}"), found))
+
+    def paired(pieces: Column, roots: Column) -> Column:
+        def entry(_: Column, index: Column) -> Column:
+            above = F.try_element_at(F.filter(roots, lambda found: found.at <= index), F.lit(-1))
+            return F.named_struct(F.lit("raw_data"), _record(F.get(pieces, index + 1), tag), F.lit("root_tag"), above.tag)
+
+        return F.transform(pieces, entry)
+
+    def split(pieces: Column) -> Column:
+        roots = F.filter(F.transform(pieces, last_root), lambda found: found.tag.isNotNull())
+        return let(roots, lambda found: paired(pieces, found))
+
+    return let(_cut_at_records(content, tag), split)
+
+
+def attributes_of(start_tag: Column, fields: Mapping[str, str]) -> Column:
+    """`read_values` for the `@attribute` paths of a start tag on its own."""
+    return read_values(F.regexp_replace(start_tag, r"(?s)\A<([^\s/>]++)(.*?)/?>\z", "<$1$2></$1>"), fields)
 
 
 def is_well_formed(text: Column) -> Column:
@@ -94,6 +117,17 @@ def read_values(
     return F.when(text.rlike(_unusual_tag(wanted)), with_care).otherwise(read(text, as_strings=True))
 
 
+def _cut_at_records(content: Column, tag: str) -> Column:
+    """What precedes the first record, then each record from behind its name up to the next one."""
+    return F.split(F.regexp_replace(file_body(content), _COMMENT, "$1$2"), rf"<{re.escape(tag)}(?=(?:\s[^<>]*)?/?>)")
+
+
+def _record(piece: Column, tag: str) -> Column:
+    to_end_tag = F.regexp_replace(piece, rf"(?s)</{re.escape(tag)}(\s*>).*", f"</{tag}$1")
+    empty_element = F.when(~piece.startswith(">"), F.regexp_substr(piece, F.lit(r"\A[^<>]*/>")))
+    return F.concat(F.lit(f"<{tag}"), F.coalesce(empty_element, to_end_tag))
+
+
 def _below(base: str, path: str) -> str:
     """The path from the root to what `path` names below `base`."""
     return "/".join(filter(None, [base, _COUNT.sub(r"\1", path)]))

@@ -37,9 +37,11 @@ ITEM_LINEAGE = {"file_name": "string", "record_pos": "int", "item_pos": "int"}
 INGESTED_AT = {"ingested_at": "timestamp_ntz"}
 PROCESSED_AT = {"processed_at": "timestamp_ntz"}
 
+# `root_tag` is the start tag of the root that a record stood under, with its attributes. `part` is null but for a
+# JSON file too large for one variant: 0 for the document without its records, then each record's position.
 RAW_TRANSACTIONS = {
-    "xml": {**FILE_LINEAGE, "record_pos": "int", "raw_data": "string", **INGESTED_AT},
-    "json": {**FILE_LINEAGE, "raw_data": "variant", **INGESTED_AT},
+    "xml": {**FILE_LINEAGE, "record_pos": "int", "raw_data": "string", "root_tag": "string", **INGESTED_AT},
+    "json": {**FILE_LINEAGE, "part": "int", "raw_data": "variant", **INGESTED_AT},
 }
 QUARANTINE = {
     **text_columns("file_format", "file_name"),
@@ -69,6 +71,8 @@ FACT_LINE = {
 }
 FACT_TRANSACTIONS = {**FACT_LINE, **PROCESSED_AT}
 FACT_KEY = ["client_source", "transaction_id", "sku"]
+# `best_copy_first` in SQL.
+BEST_COPY_FIRST = f"total_amount DESC NULLS LAST, {', '.join(ITEM_LINEAGE)}"
 ORDERS = {
     **text_columns("client_source", "order_id", "customer_key"),
     "order_date": "date",

@@ -5,7 +5,8 @@ on the fly, or on a loaded warehouse, reading what is stored.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,9 +16,10 @@ from feedloom.operators.joins import stack
 from feedloom.plans import customers, orders, products, transactions
 from feedloom.plans.transactions import ALL_FIELDS, DECIDING_FIELDS, FACT_FIELDS
 from feedloom.runtime import materialize
-from feedloom.sources import banner_csv, documents
+from feedloom.sources import banner_csv, deliveries, documents
 from feedloom.sources.landing import Landing
-from feedloom.sources.records import extract_records, read_records
+from feedloom.sources.records import extract_records
+from feedloom.storage.tables import Table
 from feedloom.storage.warehouse import Warehouse, is_warehouse
 
 
@@ -71,7 +73,10 @@ class Dataset(ABC):
     def line_items(
         self, fields: Collection[str] = FACT_FIELDS, feeds: Sequence[TransactionFeed] = TRANSACTION_FEEDS
     ) -> DataFrame:
-        return stack(transactions.line_items(self.records(feed, fields), feed) for feed in feeds)
+        def of_feed(feed: TransactionFeed) -> DataFrame:
+            return transactions.line_items(self.records(feed, (*fields, *(added.name for added in feed.added))), feed)
+
+        return stack(map(of_feed, feeds))
 
     def fact(self, fields: Collection[str] = FACT_FIELDS, feed: TransactionFeed | None = None) -> DataFrame:
         """The fact lines of one feed or of all: their key, total, place in the files and `fields`."""
@@ -94,30 +99,32 @@ class LandedData(Dataset):
 
     def file_rows(self, feed: CsvFeed) -> DataFrame:
         """The rows in a feed's waiting files."""
-        return banner_csv.feed_rows(banner_csv.parse_files(self.landing.files("csv")), feed)
+        return banner_csv.feed_rows(deliveries.csv_lines(self.landing), feed)
 
     def documents(self, feed: TransactionFeed) -> DataFrame:
-        parsed = documents.parse_files(self.landing.files(feed.file_format), feed.layout)
-        return parsed.where("readable").drop("readable", "content")
+        return self._parsed(feed).where("readable").drop("readable", "content")
 
     def rejects(self, feed: TransactionFeed) -> DataFrame:
-        return documents.rejects(documents.parse_files(self.landing.files(feed.file_format), feed.layout), feed.layout)
+        return documents.rejects(self._parsed(feed), feed.layout)
 
     def records(self, feed: TransactionFeed, fields: Collection[str] = ALL_FIELDS) -> DataFrame:
-        return read_records(self.landing.files(feed.file_format), feed.layout.only(fields))
+        return deliveries.records(self.landing, feed.layout.only(fields))
+
+    def _parsed(self, feed: TransactionFeed) -> DataFrame:
+        return deliveries.parsed_documents(self.landing, replace(feed.layout, root=""))
 
 
 class BronzeData(Dataset):
-    """Tables derived from a warehouse's bronze layer."""
+    """Tables derived from a warehouse's bronze layer, or from what its tables have gained `since` some versions."""
 
-    def __init__(self, warehouse: Warehouse):
-        self.warehouse = warehouse
+    def __init__(self, warehouse: Warehouse, since: Mapping[str, int] | None = None):
+        self.warehouse, self._since = warehouse, since or {}
 
     def rows(self, feed: CsvFeed) -> DataFrame:
-        return self.warehouse.raw_rows(feed).read().select(*feed.schema)
+        return self._read(self.warehouse.raw_rows(feed)).select(*feed.schema)
 
     def documents(self, feed: TransactionFeed) -> DataFrame:
-        return self.warehouse.raw_transactions(feed.file_format).read().drop("ingested_at")
+        return self._read(self.warehouse.raw_transactions(feed.file_format)).drop("ingested_at")
 
     def rejects(self, feed: TransactionFeed) -> DataFrame:
         return self.warehouse.quarantine.part(feed.file_format).read().drop("ingested_at")
@@ -125,6 +132,9 @@ class BronzeData(Dataset):
     def records(self, feed: TransactionFeed, fields: Collection[str] = ALL_FIELDS) -> DataFrame:
         return extract_records(self.documents(feed), feed.layout.only(fields))
 
+    def _read(self, table: Table) -> DataFrame:
+        return table.written_after(self._since.get(table.path, 0))
+
 
 class SilverData(BronzeData):
     """A loaded warehouse: the star schema as far as it is stored, and everything else from bronze."""

@@ -5,48 +5,75 @@ one they write to a new folder in the shared scratch space.
 """
 
 import datetime
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.errors import MappingError
 from feedloom.feeds import (
     A_CUSTOMERS,
     A_TRANSACTIONS,
     C_CUSTOMERS,
     C_TRANSACTIONS,
     TRANSACTION_FEEDS,
+    AddedColumn,
     TransactionFeed,
     transaction_feed,
 )
-from feedloom.functions.json_text import string_at, typed_at
-from feedloom.model import FACT_LINE, FACT_TRANSACTIONS
-from feedloom.operators.joins import stack
-from feedloom.plans import bronze, customers, medallion, onboarding, orders, products, silver, transactions
-from feedloom.plans.dataset import LandedData, open_dataset, open_deliveries
+from feedloom.functions.json_text import rejoin_parts, string_at, typed_at
+from feedloom.model import FACT_KEY, FACT_LINE, FACT_TRANSACTIONS, MONEY
+from feedloom.operators.joins import lookup, stack
+from feedloom.plans import amendments, bronze, customers, medallion, onboarding, orders, products, silver, transactions
+from feedloom.plans.dataset import BronzeData, LandedData, open_dataset, open_deliveries
+from feedloom.plans.dictionary import data_dictionary
+from feedloom.plans.flattening import delivered_items
+from feedloom.plans.routing import DEFAULT_ROUTES, Route, load_by_routes
 from feedloom.runtime import run_together
-from feedloom.sources.banner_csv import stack_by_position
+from feedloom.sources import banner_csv
+from feedloom.sources.deliveries import csv_lines
 from feedloom.sources.landing import Landing
-from feedloom.storage.warehouse import Warehouse
+from feedloom.storage.warehouse import Warehouse, is_warehouse
 
 MID_YEAR = datetime.date(2024, 7, 1)
 LAST_QUARTER = datetime.date(2024, 10, 1)
+REHEARSAL_SENDERS = (1, 2)
+DRIFTED_FIELDS = (
+    AddedColumn("shipping_method", "string", "Shipping/Method", "shipping.method"),
+    AddedColumn("fee_amount", MONEY, "Payment/Fees/Amount", "payment.fee"),
+    AddedColumn("warranty_months", "bigint", "Items/Item/Warranty/Months"),
+)
 
 
 def medallion_full_load(
     spark: SparkSession, landing_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Load everything that has landed, through bronze into the star schema, and report control totals."""
+    """Load everything that has landed, through bronze into the star schema, and report control totals.
+
+    With an `output_dir`, the tables also get their names in Spark's catalog, such as `silver.fact_transactions`.
+    """
     warehouse = Warehouse(spark, output_dir)
     medallion.full_load(Landing(spark, landing_dir), warehouse, strict)
+    if output_dir:
+        warehouse.publish_names()
     return medallion.control_totals(warehouse)
 
 
-def medallion_incremental_load(spark: SparkSession, landing_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Take only the files that are new through bronze into the star schema, and report control totals."""
-    warehouse = Warehouse(spark, output_dir)
-    medallion.incremental_load(Landing(spark, landing_dir), warehouse)
-    return medallion.control_totals(warehouse)
+def medallion_incremental_load(
+    spark: SparkSession, landing_dir: str, output_dir: str | None = None, cutoff: datetime.date = LAST_QUARTER
+) -> DataFrame:
+    """Take only what is new through bronze into the star schema, and report control totals.
+
+    An empty warehouse first gets what landed before `cutoff`, and then the rest as an increment.
+    """
+    landing, warehouse = Landing(spark, landing_dir), Warehouse(spark, output_dir)
+    if not is_warehouse(spark, warehouse.root):
+        medallion.incremental_load(landing.before(cutoff), warehouse)
+    medallion.incremental_load(landing, warehouse)
+    if output_dir:
+        warehouse.publish_names()
+    return medallion.updated_totals(warehouse)
 
 
 def load_bronze_csv(spark: SparkSession, landing_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -70,27 +97,30 @@ def ingest_xml(spark: SparkSession, landing_dir: str, output_dir: str | None = N
 def ingest_json(spark: SparkSession, landing_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land new JSON files in bronze as parsed documents, and list every file, quarantined ones included."""
     loaded, quarantined = _ingest(spark, landing_dir, output_dir, C_TRANSACTIONS)
-    document = F.col("raw_data")
-    records = typed_at(document, C_TRANSACTIONS.layout.records, "array<struct<>>")
-    valid = loaded.select(
-        "file_name",
-        F.lit(True).alias("valid"),
-        F.to_json(document).alias("raw_data"),
+    document, path = F.col("raw_data"), C_TRANSACTIONS.layout.records
+    parts = loaded.select(
+        *("file_name", "part", F.lit(True).alias("valid"), F.to_json(document).alias("raw_data")),
         string_at(document, "client").alias("client"),
         string_at(document, "batchTimestamp").alias("batch_timestamp"),
-        F.coalesce(F.array_size(records), F.lit(0)).cast("bigint").alias("n_transactions"),
+        F.zeroifnull(F.array_size(typed_at(document, path, "array<struct<>>"))).cast("bigint").alias("n_transactions"),
         "ingested_at",
     )
+    oversize = quarantined.where("reason = 'oversize_record'").selectExpr("file_name", "reject_pos AS part", "raw_text AS raw_data")
+    of_huge_files = parts.where("part IS NOT NULL").unionByName(oversize, allowMissingColumns=True)
+    rejoined = of_huge_files.groupBy("file_name").agg(
+        rejoin_parts(F.sort_array(F.collect_list(F.struct("part", "raw_data")))["raw_data"], path).alias("raw_data"),
+        F.max("part").alias("n_transactions"),
+        *(F.max(name).alias(name) for name in ("valid", "client", "batch_timestamp", "ingested_at")),
+    )
     invalid = quarantined.where("reject_pos = 0").selectExpr("file_name", "false AS valid", "ingested_at")
-    return valid.unionByName(invalid, allowMissingColumns=True)
+    return parts.where("part IS NULL").drop("part").unionByName(rejoined).unionByName(invalid, allowMissingColumns=True)
 
 
 def load_rejects(spark: SparkSession, landing_dir: str, output_dir: str | None = None) -> DataFrame:
     """Gather all that the loads cannot use, with its place and reason, in `control/landing_rejects`."""
-    landing, warehouse = Landing(spark, landing_dir), Warehouse(spark, output_dir)
-    loaders = [bronze.CsvLoader(warehouse), *(bronze.TransactionLoader(warehouse, feed) for feed in TRANSACTION_FEEDS)]
-    rejects = stack(loader.rejects(loader.parse(landing.files(loader.file_format))) for loader in loaders)
-    return warehouse.publish("control/landing_rejects", rejects.hint("rebalance"))
+    landing = Landing(spark, landing_dir)
+    rejects = stack([banner_csv.rejects(csv_lines(landing)), *map(LandedData(landing).rejects, TRANSACTION_FEEDS)])
+    return Warehouse(spark, output_dir).publish("control/landing_rejects", rejects.hint("rebalance"))
 
 
 def customers_a(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +201,7 @@ def fact_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_customers(spark: SparkSession, landing_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the waiting customer files into the stored dimension, which is built first if there is none."""
     data, warehouse = LandedData(Landing(spark, landing_dir)), Warehouse(spark, output_dir)
-    if not warehouse.dim_customers.labels():
+    if not warehouse.dim_customers.version():
         silver.renew_dimension(warehouse.dim_customers, data.dim_customers())
     return silver.merge_customers(warehouse, customers.conform_all(data.file_rows))
 
@@ -186,8 +216,7 @@ def merge_facts(
     landing, warehouse = Landing(spark, landing_dir), Warehouse(spark, output_dir)
     _start_fact(landing.before(cutoff), warehouse)
     later = landing.since(cutoff)
-    merges = [partial(silver.merge_fact_by_month, warehouse, later.files(f.file_format), f) for f in TRANSACTION_FEEDS]
-    run_together(spark, merges)
+    run_together(spark, [partial(silver.merge_fact_by_month, warehouse, later, feed) for feed in TRANSACTION_FEEDS])
     return silver.with_merge_action(warehouse.fact.read(), stack(part.baseline() for part in warehouse.fact.parts()))
 
 
@@ -219,12 +248,12 @@ def resume_file_load(
     landing, warehouse = Landing(spark, landing_dir), Warehouse(spark, output_dir)
 
     def rehearse(feed: TransactionFeed) -> DataFrame:
-        loader, files = bronze.TransactionLoader(warehouse, feed), landing.files(feed.file_format)
-        loader.load(landing.before(cutoff).files(feed.file_format))
+        loader = bronze.TransactionLoader(warehouse, feed)
+        loader.load_landed(landing.before(cutoff))
         n_first_loads = loader.n_loads()
-        if (portion := next(loader.pending(files), None)) is not None:
+        if (portion := next(loader.pending(landing.ordinary_files(feed.file_format)), None)) is not None:
             loader.write_rows(loader.parse(portion))
-        loader.load(files)
+        loader.load_landed(landing)
         ledger = bronze.audit_ledger(warehouse, feed.file_format)
         return ledger.withColumn("in_first_run", F.col("load_num") <= n_first_loads)
 
@@ -237,15 +266,94 @@ def onboard_client_feed(
 ) -> DataFrame:
     """Bring a further client's feeds into the star schema from a mapping file, and report what arrived.
 
-    Without `mapping`, the example shipped with the library is used.
+    Without `mapping`, the example shipped with the library is rehearsed in a scratch warehouse. It reads the
+    files of the built-in clients, and in a real warehouse would count each of their sales twice.
     """
+    if output_dir and not mapping:
+        raise MappingError("Onboarding into a warehouse needs the client's own mapping.")
     client = onboarding.read_mapping(mapping or onboarding.EXAMPLE_MAPPING)
     return onboarding.onboard(Landing(spark, landing_dir), Warehouse(spark, output_dir), client)
 
 
+def publish_catalog(spark: SparkSession, landing_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load everything, publish the twelve tables as `bronze.*` and `silver.*`, and return their data dictionary."""
+    warehouse = Warehouse(spark, output_dir)
+    medallion.full_load(Landing(spark, landing_dir), warehouse)
+    warehouse.publish_names()
+    return data_dictionary(spark)
+
+
+def route_landed_files(
+    spark: SparkSession, landing_dir: str, output_dir: str | None = None, routes: Sequence[Route] = DEFAULT_ROUTES
+) -> DataFrame:
+    """Load a mixed landing area into bronze by file names and patterns, and show the files that no route takes."""
+    return load_by_routes(Landing(spark, landing_dir), Warehouse(spark, output_dir), routes)
+
+
+def flatten_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Flatten bronze from root to item as delivered, with each export's client and time."""
+    data = BronzeData(_with_transactions(spark, data_dir, output_dir, with_fact=False))
+    return stack(delivered_items(data.documents(feed), feed) for feed in TRANSACTION_FEEDS)
+
+
+def retract_deliveries(
+    spark: SparkSession,
+    loaded_dir: str,
+    output_dir: str | None = None,
+    senders: Sequence[int] = (),
+    files: Sequence[str] = (),
+) -> DataFrame:
+    """Take back the files of some senders, or named ones, so that each line's next-best copy counts again.
+
+    `loaded_dir` is a warehouse, or a landing area that is loaded first. Only such a rehearsal in a scratch
+    warehouse may name nothing; it then takes back the files of `REHEARSAL_SENDERS`.
+    """
+    if not (senders or files) and (output_dir or is_warehouse(spark, loaded_dir)):
+        raise ValueError("Name the senders or the files to take back.")
+    warehouse = _with_transactions(spark, loaded_dir, output_dir)
+    chosen = F.col("sender_id").isin(*senders or (() if files else REHEARSAL_SENDERS)) | F.col("file_name").isin(*files)
+    before = warehouse.fact.read()
+
+    def withdraw(feed: TransactionFeed) -> DataFrame:
+        amendments.withdraw_files(warehouse, feed, warehouse.raw_transactions(feed.file_format).read().where(chosen))
+        return warehouse.withdrawn.part(feed.file_format).read().withColumn("client_source", F.lit(feed.client_source))
+
+    withdrawn = stack(run_together(spark, [partial(withdraw, feed) for feed in TRANSACTION_FEEDS]))
+    lost = before.join(withdrawn, ["client_source", "file_name"], "left_semi").selectExpr(*FACT_KEY, "true AS lost")
+    after = lookup(warehouse.fact.read(), lost, FACT_KEY)
+    return after.select(*FACT_LINE, "file_name", F.isnotnull("lost").alias("replaced"))
+
+
+def promote_drifted_fields(
+    spark: SparkSession, loaded_dir: str, output_dir: str | None = None, columns: Sequence[AddedColumn] = DRIFTED_FIELDS
+) -> DataFrame:
+    """Widen the stored fact with fields that the feeds began to send, and backfill them from bronze.
+
+    `loaded_dir` is a warehouse, or a landing area that is loaded first.
+    """
+    warehouse = _with_transactions(spark, loaded_dir, output_dir)
+    amendments.add_columns(warehouse, columns)
+    return warehouse.fact.read().select(*FACT_LINE, *(column.name for column in warehouse.added_columns()))
+
+
+def _with_transactions(spark: SparkSession, data_dir: str, output_dir: str | None, with_fact: bool = True) -> Warehouse:
+    """The warehouse at `data_dir`, or one into which the transactions of that landing area have been loaded."""
+    if is_warehouse(spark, data_dir):
+        return Warehouse(spark, data_dir)
+    landing, warehouse = Landing(spark, data_dir), Warehouse(spark, output_dir)
+
+    def load(feed: TransactionFeed) -> None:
+        bronze.TransactionLoader(warehouse, feed).load_landed(landing)
+        if with_fact:
+            silver.extend_fact(warehouse, feed)
+
+    run_together(spark, [partial(load, feed) for feed in TRANSACTION_FEEDS])
+    return warehouse
+
+
 def _load_csv(landing: Landing, warehouse: Warehouse, by_header: bool) -> DataFrame:
     bronze.CsvLoader(warehouse, by_header).load_landed(landing)
-    return stack_by_position(lambda feed: warehouse.raw_rows(feed).read())
+    return banner_csv.stack_by_position(lambda feed: warehouse.raw_rows(feed).read())
 
 
 def _ingest(
@@ -266,5 +374,5 @@ def _load_source(
 
 
 def _start_fact(landing: Landing, warehouse: Warehouse) -> None:
-    absent = [feed for feed in TRANSACTION_FEEDS if not warehouse.fact.part(feed.client_source).labels()]
+    absent = [feed for feed in TRANSACTION_FEEDS if not warehouse.fact.part(feed.client_source).version()]
     silver.load_fact(warehouse, LandedData(landing), absent)

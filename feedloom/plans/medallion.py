@@ -6,15 +6,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.feeds import TRANSACTION_FEEDS, TransactionFeed
+from feedloom.feeds import A_CUSTOMERS, A_PRODUCTS, C_CUSTOMERS, C_PRODUCTS, TRANSACTION_FEEDS, TransactionFeed
 from feedloom.functions.measures import sum_money, sum_or_zero
 from feedloom.model import MONEY_SUM, conform
 from feedloom.operators.joins import stack
-from feedloom.plans import silver, validation
+from feedloom.plans import customers, products, silver, validation
 from feedloom.plans.bronze import CsvLoader, TransactionLoader
-from feedloom.plans.dataset import BronzeData
+from feedloom.plans.dataset import BronzeData, Dataset
 from feedloom.runtime import run_together
 from feedloom.sources.landing import Landing
+from feedloom.storage.tables import PartitionedTable, Table
 from feedloom.storage.warehouse import Warehouse
 
 CONTROL_TOTALS = {
@@ -45,7 +46,7 @@ def full_load(landing: Landing, warehouse: Warehouse, strict: bool = False) -> N
 def incremental_load(landing: Landing, warehouse: Warehouse) -> None:
     """Bring the warehouse to where a full load would, reading only the files that are new.
 
-    Their lines are merged into the fact. The dimensions, which are far smaller, are rebuilt from bronze.
+    Their lines are merged into the fact and their rows into the dimensions. A table that gains nothing is not written.
     """
     warehouse.create()
     load_bronze(landing, warehouse)
@@ -63,31 +64,51 @@ def load_bronze(landing: Landing, warehouse: Warehouse) -> None:
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """One row per core table, measured on what is stored: rows, distinct values of its first column
     and, in silver, whichever of emails, prices and quantities it has."""
+    return stack(_measure(*key, table.read()) for key, table in warehouse.core_tables().items())
+
+
+def updated_totals(warehouse: Warehouse) -> DataFrame:
+    """`control_totals`, kept in `control/totals` and measured again only for the tables that have changed."""
+    stored, tables = warehouse.table("control/totals", {**CONTROL_TOTALS, "state": "string"}), warehouse.core_tables()
+    states = {key: f"{key[1]} {_versions(table)}" for key, table in tables.items()}
+    unchanged = stored.read().where(F.col("state").isin(*states.values()))
+    known = {row.state for row in unchanged.collect()}
+    measured = [
+        _measure(*key, tables[key].read()).withColumn("state", F.lit(state))
+        for key, state in states.items()
+        if state not in known
+    ]
+    return (stored.replace(stack([unchanged, *measured]).repartition(1)) if measured else unchanged).drop("state")
+
+
+def _measure(layer: str, name: str, rows: DataFrame) -> DataFrame:
     silver_measures = {
         "email": F.count("email").alias("n_emails"),
         "unit_price": sum_money("unit_price").alias("sum_unit_price"),
         "quantity": sum_or_zero("quantity").alias("sum_quantity"),
     }
+    totals = rows.agg(
+        F.lit(layer).alias("layer"),
+        F.lit(name).alias("table_name"),
+        F.count("*").alias("n_rows"),
+        F.count_distinct(rows.columns[0]).alias("n_keys"),
+        *(total for column, total in silver_measures.items() if layer == "silver" and column in rows.columns),
+    )
+    absent = {name: F.lit(None) for name in CONTROL_TOTALS if name not in totals.columns}
+    return conform(totals.withColumns(absent), CONTROL_TOTALS)
 
-    def measure(layer: str, name: str, rows: DataFrame) -> DataFrame:
-        totals = rows.agg(
-            F.lit(layer).alias("layer"),
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("n_rows"),
-            F.count_distinct(rows.columns[0]).alias("n_keys"),
-            *(total for column, total in silver_measures.items() if layer == "silver" and column in rows.columns),
-        )
-        absent = {name: F.lit(None) for name in CONTROL_TOTALS if name not in totals.columns}
-        return conform(totals.withColumns(absent), CONTROL_TOTALS)
 
-    return stack(measure(layer, name, table.read()) for (layer, name), table in warehouse.core_tables().items())
+def _versions(table: Table | PartitionedTable) -> list[int]:
+    return [part.version() for part in (table.parts() if isinstance(table, PartitionedTable) else [table])]
 
 
 def _write_silver(warehouse: Warehouse, write_fact: Callable[[Warehouse, TransactionFeed], None]) -> None:
-    bronze = BronzeData(warehouse)
+    dimensions = (
+        (warehouse.dim_customers, (A_CUSTOMERS, C_CUSTOMERS), Dataset.customer_deliveries, customers.dimension),
+        (warehouse.dim_products, (A_PRODUCTS, C_PRODUCTS), Dataset.product_deliveries, products.dimension),
+    )
     writes = [
         *(partial(write_fact, warehouse, feed) for feed in TRANSACTION_FEEDS),
-        lambda: silver.renew_dimension(warehouse.dim_customers, bronze.dim_customers()),
-        lambda: silver.renew_dimension(warehouse.dim_products, bronze.dim_products()),
+        *(partial(silver.update_dimension, warehouse, *dimension) for dimension in dimensions),
     ]
     run_together(warehouse.spark, writes)

@@ -6,7 +6,7 @@ rules as the built-in feeds. Running it again replaces that client's rows and no
 
 import re
 import tomllib
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -18,11 +18,13 @@ from feedloom.errors import MappingError
 from feedloom.feeds import BUILT_IN_CLIENTS, Layout, TransactionFeed
 from feedloom.functions.casts import parse_boolean
 from feedloom.functions.text import clean, is_usable_key, or_default, valid_email, word
-from feedloom.model import DEFAULTS
+from feedloom.model import DEFAULTS, INGESTED_AT, client_of, no_rows, text_columns
 from feedloom.operators.joins import stack
 from feedloom.plans import customers, products, silver, transactions
 from feedloom.runtime import materialize, run_together
+from feedloom.sources import banner_csv, documents
 from feedloom.sources.landing import FILE_SCHEMAS, Landing
+from feedloom.sources.lines import number_lines
 from feedloom.sources.records import opens_file, read_records
 from feedloom.storage.warehouse import Warehouse
 
@@ -34,6 +36,7 @@ MAPPABLE_COLUMNS = {
     "dim_products": ("sku", "product_name", "category", "unit_price", "currency"),
     "fact_transactions": transactions.ALL_FIELDS,
 }
+_TAKEN_KEYS = text_columns("table_name", "key", "held_by")
 
 
 @dataclass(frozen=True)
@@ -67,14 +70,23 @@ def read_mapping(path: str) -> list[MappedFeed]:
 
 
 def onboard(landing: Landing, warehouse: Warehouse, feeds: Sequence[MappedFeed]) -> DataFrame:
-    """Load one client's feeds. Returns, per feed, its files, its readable and unreadable records, and
-    its rows in the stored table. The places of unreadable records are stored beside that report."""
+    """Load one client's feeds by way of bronze, which keeps their files whole.
+
+    Returns, per feed, its files, its readable and unreadable records, and its rows in the stored table. Beside that
+    report lie the `rejects` with their texts, and the `taken_keys`, whose rows another client's keep out.
+    """
     folder = f"control/onboarding/{feeds[0].client}"
-    parsed = list(zip(feeds, run_together(warehouse.spark, [partial(_read, landing, feed) for feed in feeds])))
+    files = run_together(warehouse.spark, [partial(_land, landing, warehouse, feed) for feed in feeds])
+    reads = [partial(materialize, read_records(own, feed.layout)) for feed, own in zip(feeds, files)]
+    parsed = list(zip(feeds, run_together(warehouse.spark, reads)))
     by_table = {table: [pair for pair in parsed if pair[0].table == table] for table in MAPPABLE_COLUMNS}
     loads = [partial(_LOADS[table], warehouse, pairs) for table, pairs in by_table.items() if pairs]
-    unreadable = stack(_unreadable(feed, records) for feed, records in parsed).hint("rebalance")
-    run_together(warehouse.spark, [*loads, partial(warehouse.publish, f"{folder}/unreadable", unreadable)])
+    findings = {
+        "rejects": stack(map(_rejects, feeds, files)),
+        "taken_keys": stack([no_rows(warehouse.spark, _TAKEN_KEYS), *_taken_keys(warehouse, parsed)]),
+    }
+    lists = [partial(warehouse.publish, f"{folder}/{name}", rows.hint("rebalance")) for name, rows in findings.items()]
+    run_together(warehouse.spark, [*loads, *lists])
     return warehouse.publish(f"{folder}/report", stack(_report(warehouse, *pair) for pair in parsed))
 
 
@@ -111,9 +123,10 @@ def _declared_feed(
     return MappedFeed(client, table, folder.rstrip("/") + "/", layout, defaults, require_id)
 
 
-def _read(landing: Landing, feed: MappedFeed) -> DataFrame:
+def _land(landing: Landing, warehouse: Warehouse, feed: MappedFeed) -> DataFrame:
     files = landing.files(feed.layout.file_format).where(F.col("file_name").startswith(feed.folder))
-    return materialize(read_records(files, feed.layout))
+    table = f"bronze/raw_{feed.client_source.lower()}_{feed.table}"
+    return warehouse.table(table, {**FILE_SCHEMAS[feed.layout.file_format], **INGESTED_AT}).replace(files)
 
 
 def _cleaned(feed: MappedFeed, records: DataFrame) -> DataFrame:
@@ -161,8 +174,23 @@ _LOADS: dict[str, Callable] = {
 }
 
 
-def _unreadable(feed: MappedFeed, records: DataFrame) -> DataFrame:
-    return records.where(~F.col("readable")).select(F.lit(feed.table).alias("table_name"), "file_name", "record_pos")
+def _rejects(feed: MappedFeed, files: DataFrame) -> DataFrame:
+    layout = feed.layout
+    if layout.file_format == "csv":
+        lines = banner_csv.parse_lines(number_lines(files), layout.header_line)
+        rejects = banner_csv.rejects(lines.withColumns({"reason": F.lit("bad_quote"), "raw_text": F.col("line_text")}))
+    else:
+        rejects = documents.rejects(documents.parse_files(files, layout), layout)
+    return rejects.withColumn("table_name", F.lit(feed.table))
+
+
+def _taken_keys(warehouse: Warehouse, parsed: Sequence[tuple[MappedFeed, DataFrame]]) -> Iterator[DataFrame]:
+    for feed, records in parsed:
+        if feed.table != "fact_transactions":
+            key = F.col(MAPPABLE_COLUMNS[feed.table][0]).alias("key")
+            others = warehouse.core_tables()["silver", feed.table].read().where(client_of() != feed.client)
+            holders = others.select(F.lit(feed.table).alias("table_name"), key, F.col("client_source").alias("held_by"))
+            yield holders.join(_cleaned(feed, records).select(key), "key", "left_semi")
 
 
 def _report(warehouse: Warehouse, feed: MappedFeed, records: DataFrame) -> DataFrame:

@@ -1,25 +1,27 @@
 """Writing the star schema, in full or by merging new deliveries into it."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.feeds import BUILT_IN_CLIENTS, TRANSACTION_FEEDS, TransactionFeed
+from feedloom.feeds import BUILT_IN_CLIENTS, TRANSACTION_FEEDS, CsvFeed, TransactionFeed
 from feedloom.functions.measures import month_of, wall_clock
 from feedloom.model import FACT_KEY, FACT_LINE, client_of
 from feedloom.operators.dedupe import require_unique_key
 from feedloom.operators.joins import lookup, stack
 from feedloom.plans import customers, transactions, validation
-from feedloom.plans.dataset import BronzeData, Dataset
+from feedloom.plans.dataset import BronzeData, Dataset, LandedData
 from feedloom.plans.transactions import FACT_FIELDS
-from feedloom.runtime import run_together
-from feedloom.sources.records import extract_records, read_records
+from feedloom.runtime import run_together, write_out
+from feedloom.sources.deliveries import listing
+from feedloom.sources.landing import Landing
+from feedloom.sources.records import read_records
 from feedloom.storage.tables import Table
 from feedloom.storage.warehouse import Warehouse
 
-# A write to the fact from bronze is labelled with the version of bronze that it has caught up with.
+# A write from bronze is labelled with the versions of bronze that it has caught up with.
 _UP_TO_BRONZE = "bronze-"
 
 
@@ -28,12 +30,37 @@ def write_dimension(table: Table, rows: DataFrame, label: str) -> DataFrame:
     return table.replace(rows, label, partial(require_unique_key, key=next(iter(table.schema))))
 
 
-def renew_dimension(table: Table, rows: DataFrame, clients: Collection[str] = BUILT_IN_CLIENTS) -> DataFrame:
+def renew_dimension(
+    table: Table, rows: DataFrame, clients: Collection[str] = BUILT_IN_CLIENTS, label: str = "load"
+) -> DataFrame:
     """`write_dimension` for the rows of some clients. Other clients keep their rows, and so their keys."""
-    if table.labels():
+    if table.version():
         others = table.read().where(~client_of().isin(*clients))
         rows = others.unionByName(rows.join(others, next(iter(table.schema)), "left_anti"))
-    return write_dimension(table, rows, "load")
+    return write_dimension(table, rows, label)
+
+
+def update_dimension(
+    warehouse: Warehouse,
+    table: Table,
+    feeds: Sequence[CsvFeed],
+    deliveries_of: Callable[[Dataset], DataFrame],
+    dimension: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Bring a dimension in line with the bronze of its `feeds`, choosing anew only for keys with new deliveries.
+
+    It is rebuilt if bronze was rewritten meanwhile, or if any other job wrote it last.
+    """
+    key, raw = next(iter(table.schema)), list(map(warehouse.raw_rows, feeds))
+    label = _UP_TO_BRONZE + "-".join(str(source.version()) for source in raw)
+    deliveries, reached = deliveries_of(BronzeData(warehouse)), table.last_label(_UP_TO_BRONZE)
+    since = dict(zip((source.path for source in raw), map(int, reached.split("-")), strict=True)) if reached else {}
+    if not since or any(source.replaced_after(since[source.path]) for source in raw):
+        renew_dimension(table, dimension(deliveries), label=label)
+    elif not (touched := deliveries_of(BronzeData(warehouse, since)).select(key)).isEmpty():
+        touched = write_out(touched.distinct())
+        chosen = dimension(deliveries.join(touched, key, "left_semi"))
+        renew_dimension(table, table.read().join(touched, key, "left_anti").unionByName(chosen), label=label)
 
 
 def load_fact(
@@ -48,25 +75,33 @@ def load_fact(
         validation.require_none(type_violations(data, feeds))
 
     def load(feed: TransactionFeed) -> None:
-        warehouse.fact.part(feed.client_source).replace(data.fact(feed=feed))
+        warehouse.fact.part(feed.client_source).replace(transactions.kept_items(items_for(warehouse, data, feed)))
 
     run_together(warehouse.spark, [partial(load, feed) for feed in feeds])
 
 
+def items_for(warehouse: Warehouse, data: Dataset, feed: TransactionFeed) -> DataFrame:
+    """A feed's line items that may enter the warehouse's fact, with any columns that were added to it."""
+    return data.line_items(feeds=[feed.widened(warehouse.added_columns())]).where("eligible")
+
+
+def caught_up_label(warehouse: Warehouse, feed: TransactionFeed) -> str:
+    """The label of a write after which a feed's share of the fact reflects all its bronze."""
+    return f"{_UP_TO_BRONZE}{warehouse.raw_transactions(feed.file_format).version()}"
+
+
 def rebuild_fact(warehouse: Warehouse, feed: TransactionFeed) -> None:
     """Replace a feed's fact rows with those of all its stored bronze."""
-    label = f"{_UP_TO_BRONZE}{warehouse.raw_transactions(feed.file_format).version()}"
-    warehouse.fact.part(feed.client_source).replace(BronzeData(warehouse).fact(feed=feed), label)
+    kept = transactions.kept_items(items_for(warehouse, BronzeData(warehouse), feed))
+    warehouse.fact.part(feed.client_source).replace(kept, caught_up_label(warehouse, feed))
 
 
 def extend_fact(warehouse: Warehouse, feed: TransactionFeed) -> None:
     """Merge into the fact what a feed's bronze has gained since the last `rebuild_fact` or `extend_fact`."""
     raw, fact = warehouse.raw_transactions(feed.file_format), warehouse.fact.part(feed.client_source)
-    versions = (label.removeprefix(_UP_TO_BRONZE) for label in fact.labels() if label.startswith(_UP_TO_BRONZE))
-    merged, latest = max(map(int, versions), default=0), raw.version()
-    if latest > merged:
-        records = extract_records(raw.written_after(merged), feed.layout.only(FACT_FIELDS))
-        fact.upsert(transactions.line_items(records, feed).where("eligible"), f"{_UP_TO_BRONZE}{latest}")
+    if raw.version() > (merged := int(fact.last_label(_UP_TO_BRONZE) or 0)):
+        gained = BronzeData(warehouse, {raw.path: merged})
+        fact.upsert(items_for(warehouse, gained, feed), caught_up_label(warehouse, feed))
 
 
 def type_violations(data: Dataset, feeds: Sequence[TransactionFeed] = TRANSACTION_FEEDS) -> DataFrame:
@@ -87,8 +122,8 @@ def fact_candidates(files: DataFrame, feed: TransactionFeed, fields: Collection[
     return transactions.line_items(records, feed).where("eligible")
 
 
-def merge_fact_by_month(warehouse: Warehouse, files: DataFrame, feed: TransactionFeed) -> None:
-    """Merge files into the stored fact, one batch per month of arrival, oldest first.
+def merge_fact_by_month(warehouse: Warehouse, landing: Landing, feed: TransactionFeed) -> None:
+    """Merge landed files into the stored fact, one batch per month of arrival, oldest first.
 
     Only a batch's own files are read. A batch is labelled with its month and a digest of its file
     names, so a restart skips finished months, while a month that has gained files is merged again.
@@ -96,7 +131,8 @@ def merge_fact_by_month(warehouse: Warehouse, files: DataFrame, feed: Transactio
     table = warehouse.fact.part(feed.client_source)
     landed_at = F.col("landed_at")
     months = (
-        files.where(landed_at.isNotNull())
+        listing(landing, feed.file_format)
+        .where(landed_at.isNotNull())
         .groupBy(month_of("landed_at"))
         .agg(F.min(landed_at), F.max(landed_at), F.hex(F.bit_xor(F.xxhash64("file_name"))))
     )
@@ -104,8 +140,8 @@ def merge_fact_by_month(warehouse: Warehouse, files: DataFrame, feed: Transactio
     for month, first, last, digest in sorted(months.collect()):
         label = f"{month:%Y-%m}-{digest}"
         if label not in finished:
-            batch = files.where(landed_at.between(wall_clock(first), wall_clock(last)))
-            table.upsert(fact_candidates(batch, feed), label)
+            batch = landing.where(landed_at.between(wall_clock(first), wall_clock(last)))
+            table.upsert(items_for(warehouse, LandedData(batch), feed), label)
 
 
 def with_merge_action(after: DataFrame, before: DataFrame) -> DataFrame:

@@ -7,11 +7,11 @@ defaults are and whether a record needs an id. Nothing here shuffles before the
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.feeds import TransactionFeed
-from feedloom.functions.casts import parse_currency, parse_date, parse_money, parse_quantity
+from feedloom.feeds import AddedColumn, TransactionFeed
+from feedloom.functions.casts import parse_boolean, parse_currency, parse_date, parse_money, parse_quantity
 from feedloom.functions.once import built_once
 from feedloom.functions.text import blank_to_null, is_filled, or_default, valid_email, word
-from feedloom.model import FACT_KEY, FACT_LINE, ITEM_LINEAGE, best_copy_first
+from feedloom.model import FACT_KEY, FACT_LINE, ITEM_LINEAGE, MONEY, best_copy_first
 from feedloom.operators.dedupe import keep_first
 from feedloom.sources.records import count_items
 
@@ -23,6 +23,15 @@ CUSTOMER_FIELDS = ("first_name", "last_name", "customer_name", "email")
 FACT_FIELDS = tuple(name for name in FACT_LINE if name != "client_source")
 ALL_FIELDS = (*FACT_FIELDS, *CUSTOMER_FIELDS, "description")
 
+# How the text of an added column becomes each type: like that of the fact's own columns.
+CONVERSIONS = {
+    "string": lambda text: text,
+    "bigint": lambda text: F.abs(parse_quantity(text)),
+    MONEY: lambda text: F.abs(parse_money(text)),
+    "date": parse_date,
+    "boolean": parse_boolean,
+}
+
 _HEADER_COLUMNS = ("order_id", "customer_key", "order_date", "currency", "payment_method", "total_amount")
 _SIGNED_COLUMNS = {"quantity": "signed_quantity", "unit_price": "signed_unit_price", "total_amount": "signed_total"}
 
@@ -150,11 +159,17 @@ def _typed_line(feed: TransactionFeed) -> tuple[Column, ...]:
     return (
         *(typed[name].alias(name) if name in typed else F.col(name) for name in FACT_LINE),
         *map(F.col, (*ITEM_LINEAGE, "landed_at", "description", *_SIGNED_COLUMNS.values())),
+        *(_added_value(feed, column).alias(column.name) for column in feed.added),
         repairs.alias("repairs"),
         may_enter_fact(feed).alias("eligible"),
     )
 
 
+def _added_value(feed: TransactionFeed, column: AddedColumn) -> Column:
+    is_delivered = column.name in (*feed.layout.fields, *feed.layout.item_fields)
+    return CONVERSIONS[column.kind](F.col(column.name) if is_delivered else F.lit(None).cast("string"))
+
+
 def _delivered(name: str) -> Column:
     """A field's text, or null if it is missing. Only a date is missing when it is empty."""
     return blank_to_null(name) if name == "order_date" else F.col(name)

@@ -1,36 +1,30 @@
 """Discovering what the feeds contain beyond what is declared.
 
-Spark's parsers need their paths in advance, so walking an unknown tree is left to a small Arrow
-function per format. It sees one record or document at a time, and Spark does all the counting.
-The XML walk of a record ends early at a name that only the newest edition of XML allows, such as an emoji.
+Spark's parsers need their paths in advance. JSON is walked level by level with variant functions. XML has no
+such functions, so Spark strips or filters the records, and only what is left is walked in Python.
 """
 
-import json
-from collections import Counter
-from collections.abc import Callable, Iterable
-from contextlib import suppress
-from xml.parsers import expat
+from collections.abc import Iterable
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.feeds import Layout
+from feedloom.functions import xml_walks
 from feedloom.functions.csv_text import is_well_quoted, split_fields
 from feedloom.functions.json_text import typed_at
-from feedloom.functions.text import ASCII_WHITE_SPACE, END_BANNER, split_lines
+from feedloom.functions.json_walks import descendants
+from feedloom.functions.text import END_BANNER, split_lines
 from feedloom.plans.transactions import FACT_FIELDS
 from feedloom.sources import banner_csv
-
-# A path, which occurrence of it within the record, and the text there.
-_Leaf = tuple[str, int, str | None]
+from feedloom.sources.documents import json_elements
 
 
 def xml_paths(records: DataFrame, layout: Layout) -> DataFrame:
     """Every element and attribute path in well-formed records: how often and when it was seen, and
     whether the fact is read from it or from below it."""
-    found = records.select("file_name", "landed_at", F.explode(_count_xml_paths("raw_data")).alias("path", "n"))
-    per_file = found.groupBy("path", "file_name", "landed_at").agg(F.sum("n").alias("n"), F.count("*").alias("records"))
+    found = xml_walks.count_paths(records, "raw_data", ["file_name", "landed_at"])
+    per_file = found.groupBy("path", "file_name", "landed_at").agg(*(F.sum(n).alias(n) for n in ("n", "records")))
     paths = per_file.groupBy("path").agg(
         F.sum("n").alias("n_occurrences"),
         F.sum("records").alias("n_records"),
@@ -43,17 +37,20 @@ def xml_paths(records: DataFrame, layout: Layout) -> DataFrame:
 
 def xml_extras(records: DataFrame, layout: Layout) -> DataFrame:
     """The text of every leaf element that the layout does not declare, by path and occurrence."""
-    leaves = _undeclared_leaves("raw_data", frozenset(_with_ancestors(layout.xml_paths())))
-    return records.select("file_name", "record_pos", F.inline(leaves))
+    declared = _with_ancestors(layout.xml_paths())
+    unusual = records.where(~xml_walks.has_only(F.col("raw_data"), layout.records, declared))
+    return unusual.select("file_name", "record_pos", F.inline(xml_walks.other_leaves(F.col("raw_data"), declared)))
 
 
 def json_paths(documents: DataFrame, layout: Layout) -> DataFrame:
     """Every path and type of value below the records of valid documents. A path is `mixed` if it has
     more than one type besides null."""
-    records = F.to_json(typed_at(F.col("raw_data"), layout.records, "variant"))
-    found = documents.select("landed_at", F.inline(_count_json_paths(records)))
+    nodes = F.sort_array(F.transform(descendants(F.col("record")), lambda node: node.dropFields("value")))
+    records = json_elements(documents, layout).select("landed_at", nodes.alias("nodes"))
+    marked = F.transform("nodes", lambda node, i: node.withField("is_first", ~node.eqNullSafe(F.get("nodes", i - 1))))
+    found = records.select("landed_at", F.inline_outer(marked)).where("path IS NOT NULL")
     typed = found.groupBy("path", "json_type").agg(
-        F.sum("n_occurrences").alias("n_occurrences"), F.sum("n_records").alias("n_records"), *_seen_between()
+        F.count("*").alias("n_occurrences"), F.count_if("is_first").alias("n_records"), *_seen_between()
     )
     # A path has at most six rows, one per JSON type.
     return typed.withColumn("mixed", F.expr("count_if(json_type != 'null') OVER (PARTITION BY path) > 1"))
@@ -63,10 +60,14 @@ def json_extras(documents: DataFrame, layout: Layout) -> DataFrame:
     """Every scalar in the records of valid documents that the layout does not declare, by path and occurrence."""
     item_paths = (f"{layout.items}[].{path}" for path in layout.item_fields.values())
     paths = [*layout.fields.values(), layout.items, *item_paths]
-    elements = typed_at(F.col("raw_data"), layout.records, "array<variant>")
-    records = documents.select("file_name", F.posexplode(elements).alias("index", "record"))
-    scalars = _undeclared_scalars(F.to_json("record"), frozenset(_with_ancestors(paths, ".")))
-    return records.select("file_name", (F.col("index") + 1).alias("record_pos"), F.inline(scalars))
+    walked = F.posexplode_outer(descendants(F.col("record"))).alias("place", "node")
+    nodes = json_elements(documents, layout).select("file_name", "record_pos", walked).select("*", "node.*")
+    scalars = nodes.where(~F.col("json_type").isin("object", "array") & ~F.col("path").isin(_with_ancestors(paths, ".")))
+    return scalars.select(
+        *("file_name", "record_pos", "path"),
+        F.row_number().over(Window.partitionBy("file_name", "record_pos", "path").orderBy("place")).alias("occurrence"),
+        typed_at(F.col("value"), "", "string").alias("leaf_text"),
+    )
 
 
 def csv_headers(files: DataFrame) -> DataFrame:
@@ -108,109 +109,3 @@ def _seen_between() -> list[Column]:
 def _with_ancestors(paths: Iterable[str], separator: str = "/") -> list[str]:
     all_steps = [path.split(separator) for path in paths]
     return sorted({separator.join(steps[: depth + 1]) for steps in all_steps for depth in range(len(steps))})
-
-
-def _count_xml_paths(record: str) -> Column:
-    def count(text: str) -> list[tuple[str, int]]:
-        parents, paths = [""], []
-
-        def enter(name: str, attributes: dict[str, str]) -> None:
-            path = parents[-1] + name
-            parents.append(path + "/")
-            paths.append(path)
-            for attribute in attributes:
-                paths.append(f"{path}/@{attribute}")
-
-        parser = expat.ParserCreate()
-        parser.StartElementHandler, parser.EndElementHandler = enter, lambda name: parents.pop()
-        with suppress(expat.ExpatError):
-            parser.Parse(text, True)
-        return list(Counter(paths).items())
-
-    @F.arrow_udf("map<string,int>")
-    def count_all(texts: pa.Array) -> pa.Array:
-        return pa.array(map(count, texts.to_pylist()), pa.map_(pa.string(), pa.int32()))
-
-    return count_all(record)
-
-
-def _undeclared_leaves(record: str, declared: frozenset[str]) -> Column:
-    def find(text: str) -> list[_Leaf]:
-        names, pieces, seen, leaves = [], [], Counter(), []
-        is_leaf = False
-
-        def enter(name: str, attributes: dict[str, str]) -> None:
-            nonlocal is_leaf
-            names.append(name)
-            pieces.clear()
-            is_leaf = len(names) > 1
-
-        def leave(name: str) -> None:
-            nonlocal is_leaf
-            if is_leaf and (path := "/".join(names[1:])) not in declared:
-                seen[path] += 1
-                leaves.append((path, seen[path], "".join(pieces).strip(ASCII_WHITE_SPACE) or None))
-            names.pop()
-            is_leaf = False
-
-        parser = expat.ParserCreate()
-        parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = enter, leave, pieces.append
-        with suppress(expat.ExpatError):
-            parser.Parse(text, True)
-        return leaves
-
-    return _leaves_of(record, find)
-
-
-def _undeclared_scalars(record: Column, declared: frozenset[str]) -> Column:
-    def find(text: str) -> list[_Leaf]:
-        element, seen, leaves = json.loads(text, parse_int=str, parse_float=str), Counter(), []
-        pending = list(element.items()) if isinstance(element, dict) else []
-        while pending:
-            path, value = pending.pop()
-            if isinstance(value, dict):
-                pending.extend((f"{path}.{key}", member) for key, member in value.items())
-            elif isinstance(value, list):
-                pending.extend((f"{path}[]", member) for member in reversed(value))
-            elif path not in declared:
-                seen[path] += 1
-                leaves.append((path, seen[path], json.dumps(value) if isinstance(value, bool) else value))
-        return leaves
-
-    return _leaves_of(record, find)
-
-
-def _leaves_of(record: Column | str, find: Callable[[str], list[_Leaf]]) -> Column:
-    @F.arrow_udf("array<struct<path:string,occurrence:int,leaf_text:string>>")
-    def find_all(texts: pa.Array) -> pa.Array:
-        leaf = pa.struct({"path": pa.string(), "occurrence": pa.int32(), "leaf_text": pa.string()})
-        return pa.array(map(find, texts.to_pylist()), pa.list_(leaf))
-
-    return find_all(record)
-
-
-def _count_json_paths(records: Column) -> Column:
-    type_names = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
-
-    def count(text: str | None) -> list[tuple[str, str, int, int]]:
-        elements = json.loads(text or "null", parse_int=float)
-        occurrences, holders = Counter(), Counter()
-        for element in elements if isinstance(elements, list) else ():
-            found, pending = [], list(element.items()) if isinstance(element, dict) else []
-            while pending:
-                path, value = pending.pop()
-                found.append((path, type_names[type(value)]))
-                if isinstance(value, dict):
-                    pending.extend((f"{path}.{key}", member) for key, member in value.items())
-                elif isinstance(value, list):
-                    pending.extend((f"{path}[]", member) for member in value)
-            occurrences.update(found)
-            holders.update(set(found))
-        return [(*key, n, holders[key]) for key, n in occurrences.items()]
-
-    @F.arrow_udf("array<struct<path:string,json_type:string,n_occurrences:bigint,n_records:bigint>>")
-    def count_all(texts: pa.Array) -> pa.Array:
-        entry = {"path": pa.string(), "json_type": pa.string(), "n_occurrences": pa.int64(), "n_records": pa.int64()}
-        return pa.array(map(count, texts.to_pylist()), pa.list_(pa.struct(entry)))
-
-    return count_all(records)

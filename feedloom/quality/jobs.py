@@ -126,7 +126,7 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_missing_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the customers known only from transactions to the stored dimension, and return those added."""
     data, warehouse = open_dataset(spark, data_dir), Warehouse(spark, output_dir)
-    if not warehouse.dim_customers.labels():
+    if not warehouse.dim_customers.version():
         silver.renew_dimension(warehouse.dim_customers, data.dim_customers())
     known = warehouse.dim_customers.read()
     details = ("customer_key", *CUSTOMER_FIELDS)

@@ -30,8 +30,8 @@ def salvaged_items(rejects: DataFrame, documents: DataFrame, feed: TransactionFe
         position, mended = F.col("reject_pos").cast("int"), _mend_markup("raw_text")
         records = texts.select("file_name", "landed_at", position.alias("record_pos"), mended.alias("raw_data"))
         return line_items(extract_records(records, layout), feed)
-    array = json_text.parse_strictly(_sound_records(json_text.without_framing(F.col("raw_text")), layout.records))
-    arrays = texts.select("file_name", "landed_at", array.alias("raw_data"))
+    parts = json_text.parse_in_parts(_sound_records(json_text.without_framing(F.col("raw_text")), layout), "")
+    arrays = texts.where("reject_pos = 0").select("file_name", "landed_at", F.inline_outer(parts)).drop("oversize_text")
     records = extract_records(arrays, replace(layout, records=""))
     return line_items(records, feed).unionByName(line_items(_records_with_a_lone_item(documents, layout), feed))
 
@@ -77,23 +77,39 @@ def _mend_markup(record: str) -> Column:
     return mend_all(record)
 
 
-def _sound_records(document: Column, path: str) -> Column:
-    """The array of records up to the first that cannot be read. One with a repeated key becomes null."""
-    opening = re.compile(rf'"{re.escape(path.rpartition(".")[2])}"\s*:\s*\[\s*' if path else r"\[\s*")
-    comma = re.compile(r"\s*,\s*")
+def _sound_records(document: Column, layout: Layout) -> Column:
+    """The array of the records that can be read, with a null for each stretch that cannot.
+
+    After a fault, reading resumes at the next object that has most of a record's keys, which no part of a record has.
+    """
+    name = re.escape(layout.records.rpartition(".")[2])
+    opening = re.compile(rf'"{name}"\s*:\s*\[\s*' if layout.records else r"\[\s*")
+    separator = re.compile(r"\s*(?:,\s*|(\]))")
+    keys = {path.partition(".")[0] for path in (*layout.fields.values(), layout.items)}
 
     def collect(text: str) -> str:
-        records, has_repeats = [], []
-        decoder = json.JSONDecoder(object_pairs_hook=lambda pairs: has_repeats.append(len(dict(pairs)) < len(pairs)))
-        before = opening.search(text)
-        while before:
-            has_repeats.clear()
+        records, faults = [], []
+
+        def keys_of(pairs: list[tuple]) -> set[str]:
+            found = {key for key, _ in pairs}
+            faults.append(len(found) < len(pairs))
+            return found
+
+        decoder, start = json.JSONDecoder(object_pairs_hook=keys_of, parse_constant=faults.append), opening.search(text)
+        at, is_lost = start.end() if start else -1, False
+        while at >= 0:
+            faults.clear()
             try:
-                _, end = decoder.raw_decode(text, before.end())
+                value, end = decoder.raw_decode(text, at)
+                is_record = not is_lost or 2 * len(value & keys) > len(keys)
             except (ValueError, RecursionError):
+                end, is_record = at + 1, False
+            if is_record or not is_lost:
+                records.append(text[at:end] if is_record and not any(faults) else "null")
+            following = separator.match(text, end) if is_record else None
+            if following and following[1]:
                 break
-            records.append("null" if any(has_repeats) else text[before.end() : end])
-            before = comma.match(text, end)
+            at, is_lost = following.end() if following else text.find("{", end), not following
         return f"[{','.join(records)}]"
 
     @F.arrow_udf("string")

@@ -7,6 +7,7 @@ A piece is then split like a small file, once it is known whether a comment reac
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.functions import xml_text
 from feedloom.operators.joins import lookup
 from feedloom.operators.ordered import scan_in_order
 from feedloom.runtime import materialize
@@ -21,8 +22,8 @@ def separator(tag: str) -> str:
     return f"<{tag}>"
 
 
-def parse_pieces(pieces: DataFrame, tag: str) -> DataFrame:
-    """The records that `documents.parse_xml_files` would find in the whole files, with the same positions."""
+def split_pieces(pieces: DataFrame, tag: str, root: str = "") -> DataFrame:
+    """The records that `documents.split_xml` would find in the whole files, with the same positions."""
     pieces = materialize(pieces)
     content = F.concat_ws(
         "",
@@ -32,10 +33,23 @@ def parse_pieces(pieces: DataFrame, tag: str) -> DataFrame:
         F.when(F.col("ends_inside"), _CLOSE),
     )
     located = lookup(pieces, _commented_pieces(pieces), _PIECE).withColumn("content", content)
-    parsed = documents.parse_xml_files(located.drop("line_text", "starts_inside", "ends_inside"), tag)
-    records = parsed.where(F.isnotnull("record_pos")).withColumnRenamed("record_pos", "in_piece")
-    numbered = scan_in_order(records, ["file_name"], ["line_num", "in_piece"], running={"record_pos": F.lit(1)})
-    return numbered.drop("line_num", "in_piece")
+    located = located.drop("line_text", "starts_inside", "ends_inside")
+    found = documents.split_xml(located, tag).where(F.isnotnull("record_pos")).withColumnRenamed("record_pos", "in_piece")
+    records = scan_in_order(found, ["file_name"], ["line_num", "in_piece"], running={"record_pos": F.lit(1)})
+    if root:
+        records = _with_root_tags(records, located, tag, root)
+    return records.withColumn("record_pos", F.col("record_pos").cast("int")).drop("line_num", "in_piece")
+
+
+def _with_root_tags(records: DataFrame, pieces: DataFrame, tag: str, root: str) -> DataFrame:
+    """A root holds from the first record behind it until the next root does, which may be many pieces on."""
+    entries = F.posexplode(xml_text.split_under_roots(F.col("content"), tag, root)).alias("index", "entry")
+    starts = pieces.where(F.col("content").contains(f"<{root}")).select(*_PIECE, entries).where("entry.root_tag IS NOT NULL")
+    starts = starts.selectExpr("file_name AS rooted_file", "array(line_num, index + 1) AS since", "entry.root_tag")
+    spans = scan_in_order(starts, ["rooted_file"], ["since"], following={"until": F.col("since")})
+    place = F.array("line_num", "in_piece")
+    within = [F.col("file_name") == F.col("rooted_file"), place >= F.col("since"), F.coalesce(place < F.col("until"), F.lit(True))]
+    return records.join(spans, within, "left").select(*records.columns, "root_tag")
 
 
 def _commented_pieces(pieces: DataFrame) -> DataFrame:

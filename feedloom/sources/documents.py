@@ -15,7 +15,9 @@ from feedloom.functions.text import ASCII_WHITE_SPACE
 
 def parse_files(files: DataFrame, layout: Layout) -> DataFrame:
     """The XML records or JSON documents of landed files, in `raw_data`."""
-    return parse_xml_files(files, layout.records) if layout.file_format == "xml" else parse_json_files(files)
+    if layout.file_format == "xml":
+        return with_verdict(split_xml(files, layout.records, layout.root))
+    return parse_json_files(files, layout.records)
 
 
 def rejects(parsed: DataFrame, layout: Layout) -> DataFrame:
@@ -30,27 +32,47 @@ def xml_record_texts(tag: str) -> Column:
     return F.coalesce(xml_text.split_records(content, tag), F.array(content))
 
 
-def split_xml(files: DataFrame, tag: str) -> DataFrame:
-    """Replace `content` with one row per record: `record_pos`, from 1, and its text as `raw_data`."""
-    records = files.select("*", F.posexplode_outer(xml_record_texts(tag)).alias("record_pos", "raw_data"))
+def split_xml(files: DataFrame, tag: str, root: str = "") -> DataFrame:
+    """Replace `content` with one row per record: `record_pos`, from 1, its text as `raw_data` and, if a `root` is
+    named, the `root_tag` that it stood under."""
+    records = files.select("*", F.posexplode_outer(_xml_records(tag, root)).alias("record_pos", "record"))
     text = F.col("raw_data")
     trimmed = F.when(text.endswith(">"), text).otherwise(F.btrim(text, F.lit(ASCII_WHITE_SPACE)))
-    return records.drop("content").withColumns({"record_pos": F.col("record_pos") + 1, "raw_data": trimmed})
+    records = records.select("*", "record.*").drop("content", "record")
+    return records.withColumns({"record_pos": F.col("record_pos") + 1, "raw_data": trimmed})
 
 
-def parse_xml_files(files: DataFrame, tag: str) -> DataFrame:
-    """`split_xml`, with whether each record is `readable`."""
+def with_verdict(records: DataFrame) -> DataFrame:
+    """Add to the rows of `split_xml` whether each is `readable`."""
     readable = F.when(F.col("record_pos").isNotNull(), xml_text.is_well_formed(F.col("raw_data")))
-    return with_column_once(split_xml(files, tag), "readable", readable)
+    return with_column_once(records, "readable", readable)
 
 
-def parse_json_files(files: DataFrame) -> DataFrame:
-    """One row per file, parsed into `raw_data` without its banners and comments.
+def parse_json_files(files: DataFrame, path: str) -> DataFrame:
+    """One row per file, parsed into `raw_data` without its banners and comments, or per `part` of a huge one.
 
-    Only files that are not `readable` keep their `content`.
+    `path` is where its records lie. Only what is not `readable` keeps its `content`.
     """
-    parsed = with_column_once(files, "raw_data", _delivered_json())
-    return parsed.withColumns({"readable": F.isnotnull("raw_data"), "content": F.expr("nvl2(raw_data, NULL, content)")})
+    parsed = files.select(*(name for name in files.columns if name != "content"), F.inline_outer(json_parts(path)))
+    return parsed.withColumn("readable", F.isnotnull("raw_data"))
+
+
+def json_elements(documents: DataFrame, layout: Layout) -> DataFrame:
+    """Each element of the documents' arrays of records, as the variant `record` with its file and `record_pos`."""
+    elements = F.posexplode(json_text.typed_at(F.col("raw_data"), layout.records, "array<variant>")).alias("index", "record")
+    records = documents.select("file_name", "landed_at", "part", elements)
+    return records.withColumn("record_pos", F.coalesce("part", F.col("index") + 1))
+
+
+@built_once
+def json_parts(path: str) -> Column:
+    """The `part`, `raw_data` and, if that is null, `content` of each part of a file's `content`."""
+
+    def with_content(part: Column) -> Column:
+        content = F.when(part.raw_data.isNull(), F.coalesce(part.oversize_text, "content"))
+        return part.withField("content", content).dropFields("oversize_text")
+
+    return F.transform(json_text.parse_in_parts(json_text.without_framing(F.col("content")), path), with_content)
 
 
 def _xml_rejects(parsed: DataFrame) -> DataFrame:
@@ -72,21 +94,27 @@ def _json_rejects(parsed: DataFrame, layout: Layout) -> DataFrame:
     items_misshapen = (
         items.isNotNull() & ~F.is_variant_null(items) & json_text.typed_at(items, "", "array<variant>").isNull()
     )
+    unreadable = F.when(F.isnotnull("part"), "oversize_record").when(F.isnull("content"), "damaged_file")
     reason = (
-        F.when(~F.col("readable"), F.when(F.isnull("content"), "damaged_file").otherwise("invalid_document"))
+        F.when(~F.col("readable"), unreadable.otherwise("invalid_document"))
         .when(F.isnotnull("index") & F.isnull("record"), "not_an_object")
         .when(items_misshapen, "items_not_array")
     )
-    records = parsed.select("file_name", "readable", "content", F.posexplode_outer(elements).alias("index", "record"))
+    exploded = F.posexplode_outer(elements).alias("index", "record")
+    records = parsed.select("file_name", "part", "readable", "content", exploded)
     return records.where(reason.isNotNull()).select(
         F.lit("json").alias("file_format"),
         "file_name",
-        F.zeroifnull(F.col("index") + 1).cast("bigint").alias("reject_pos"),
+        F.coalesce("part", F.col("index") + 1, F.lit(0)).cast("bigint").alias("reject_pos"),
         reason.alias("reason"),
         F.col("content").alias("raw_text"),
     )
 
 
 @built_once
-def _delivered_json() -> Column:
-    return json_text.parse_strictly(json_text.without_framing(F.col("content")))
+def _xml_records(tag: str, root: str) -> Column:
+    if not root:
+        return F.arrays_zip(xml_record_texts(tag)).cast("array<struct<raw_data: string>>")
+    entries = xml_text.split_under_roots(F.col("content"), tag, root)
+    damaged = F.expr("array(named_struct('raw_data', string(NULL), 'root_tag', string(NULL)))")
+    return F.coalesce(F.filter(entries, lambda entry: entry.raw_data.isNotNull()), damaged)

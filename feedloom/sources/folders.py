@@ -1,5 +1,6 @@
 """Files in a folder tree, read in place, whatever their extensions."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,19 +16,22 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 def read_files(spark: SparkSession, path: str, base: str | None = None) -> DataFrame:
     """One row per file at or below `path`: `file_name`, `landed_at`, and `content` as stored bytes.
 
-    Names are relative to `base`, by default the folder that is read. Spark's scan passes over files
-    of zero bytes, so they are added from its listing, which does not say when they landed. Names
-    starting with `.` or `_` are hidden, as everywhere in Spark, and suit uploads in progress.
+    Names are relative to `base`, by default the folder that is read. Names starting with `.` or `_` are
+    hidden, as everywhere in Spark, and suit uploads in progress.
     """
     base = base or _folder_of(spark, path)
     scan = _scan(spark, path)
-    empty = _listed_paths(scan).join(scan.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
-    return _as_landed(scan.unionByName(empty, allowMissingColumns=True), base)
+    return _as_landed(scan.unionByName(_passed_over(scan)), base)
+
+
+def empty_files(spark: SparkSession, path: str, base: str) -> DataFrame:
+    """Those of `read_files` that have no bytes, which neither Spark's scans nor its streams return."""
+    return _as_landed(_passed_over(_scan(spark, path)), base)
 
 
 def list_files(spark: SparkSession, path: str, base: str) -> DataFrame:
-    """`file_name` and `landed_at` of the non-empty files at or below `path`. None of them is opened."""
-    return _as_landed(_scan(spark, path), base).drop("content")
+    """`file_name` and `landed_at` of the files at or below `path`. None of them is opened."""
+    return read_files(spark, path, base).drop("content")
 
 
 def stream_files(spark: SparkSession, path: str, base: str | None = None, **options: str) -> DataFrame:
@@ -78,13 +82,19 @@ def _as_landed(scan: DataFrame, base: str) -> DataFrame:
     )
 
 
-def _listed_paths(scan: DataFrame) -> DataFrame:
-    """The listing that Spark made to plan the scan, handed over inside the JVM."""
-    spark = scan.sparkSession
-    uris = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+def _passed_over(scan: DataFrame) -> DataFrame:
+    """The files that a scan has listed but does not return. They are looked for only if its count falls short."""
+    spark, uris = scan.sparkSession, scan._jdf.inputFiles()
+    if len(uris) == scan.count():
+        return scan.limit(0)
+    listed = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(uris)
     strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
-    listing = DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark)
-    return listing.select(_path_of(F.col("value")).alias("path"))
+    listing = DataFrame(spark._jsparkSession.createDataset(listed, strings).toDF(), spark)
+    missing = listing.select(_path_of(F.col("value")).alias("path")).join(scan.select("path"), "path", "left_anti")
+    paths = missing.toArrow()
+    times = pa.array([filesystem.modified_millis(spark, path) for path in paths["path"].to_pylist()], pa.int64())
+    timed = spark.createDataFrame(paths.append_column("millis", times))
+    return timed.select("path", F.timestamp_millis("millis").alias("modificationTime"), F.lit(b"").alias("content"))
 
 
 def _path_of(uri: Column) -> Column:

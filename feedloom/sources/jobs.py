@@ -9,7 +9,7 @@ from feedloom.feeds import A_TRANSACTIONS, PRODUCT_COLUMNS
 from feedloom.functions.json_text import struct_type, typed_at
 from feedloom.operators.joins import stack
 from feedloom.runtime import materialize
-from feedloom.sources import lines, uploads
+from feedloom.sources import deliveries, lines, uploads
 from feedloom.sources.landing import FILE_SCHEMAS, Landing
 from feedloom.storage.warehouse import Warehouse
 
@@ -53,14 +53,17 @@ def read_json(spark: SparkSession, landing_dir: str, output_dir: str | None = No
     """Store each JSON upload as one parsed document in `bronze/json_uploads`, and summarize it."""
     documents = uploads.json_documents(_uploads_in(spark, landing_dir, "json"))
     stored = Warehouse(spark, output_dir).publish("bronze/json_uploads", documents)
-    valid = F.col("raw_data").isNotNull()
     element_type = struct_type({"id": "string", "order.customer.name": "string"})
-    first, last = (F.try_element_at("elements", F.lit(position)) for position in (1, -1))
-    return stored.withColumn("elements", typed_at(F.col("raw_data"), "", f"array<{element_type}>")).select(
-        "file_name",
+    elements = typed_at(F.col("raw_data"), "", f"array<{element_type}>")
+    parts = stored.withColumn("elements", F.coalesce(elements, F.when(F.col("part") > 0, F.array(F.lit(None)))))
+    place = F.when(F.array_size("elements") > 0, F.zeroifnull("part"))
+    first = F.min_by(F.try_element_at("elements", F.lit(1)), place)
+    last = F.max_by(F.try_element_at("elements", F.lit(-1)), place)
+    valid = F.count("raw_data") > 0
+    return parts.groupBy("file_name").agg(
         valid.alias("valid"),
-        F.when(valid, F.col("n_replaced")).alias("n_replaced"),
-        F.array_size("elements").cast("bigint").alias("n_elements"),
+        F.when(valid, F.max("n_replaced")).alias("n_replaced"),
+        F.sum(F.array_size("elements")).alias("n_elements"),
         first["id"].alias("first_id"),
         last["id"].alias("last_id"),
         first["order"]["customer"]["name"].alias("first_customer_name"),
@@ -70,11 +73,11 @@ def read_json(spark: SparkSession, landing_dir: str, output_dir: str | None = No
 def file_lineage(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Turn every landed file into numbered lines, so that any value can be traced to its place."""
     landing = Landing(spark, landing_dir)
-    files = stack(
-        landing.files(file_format).select(F.lit(file_format).alias("file_format"), "file_name", "content")
+    numbered = stack(
+        deliveries.numbered_lines(landing, file_format).select(F.lit(file_format).alias("file_format"), "*")
         for file_format in FILE_SCHEMAS
     )
-    return lines.number_lines(files).withColumn("kind", lines.line_kind(F.col("line_text")))
+    return numbered.withColumn("kind", lines.line_kind(F.col("line_text")))
 
 
 def reassemble_documents(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -10,11 +10,13 @@ which many millions of small files are best kept.
                          feed_lines.parquet      files relayed line by line
                          raw_<feed>.parquet      CSV rows that an earlier system has loaded
 
-Files too large for one task go to `bulk_csv/<feed>/` and `bulk_xml/`, which only the batch loads into
-bronze read.
+Files too large for one task go to `bulk_csv/<feed>/` and `bulk_xml/`. `sources.deliveries` reads lines and
+records from both kinds of file. Whatever needs a file's whole text refuses an area with bulk files.
 """
 
 import datetime
+import zlib
+from copy import copy
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ from feedloom.feeds import CSV_FEEDS, CsvFeed
 from feedloom.functions.binary import decode_utf8, decompress
 from feedloom.functions.measures import wall_clock
 from feedloom.model import FILE_LINEAGE, Schema, conform, ddl, no_rows
-from feedloom.operators.joins import lookup
+from feedloom.operators.joins import lookup, stack
 from feedloom.operators.periods import arrival_periods
 from feedloom.sources import folders
 from feedloom.storage import filesystem
@@ -36,7 +38,8 @@ FILE_SCHEMAS = {
 UPLOADS = {"file_name": "string", "landed_at": "timestamp_ntz", "content": "binary"}
 RELAYED_LINES = {"file_name": "string", "line_num": "bigint", "line_text": "string"}
 
-_TABLES = (*(f"{kind}_files" for kind in FILE_SCHEMAS), "plain_uploads", "feed_lines", *(f.table for f in CSV_FEEDS))
+_FILE_TABLES = (*(f"{kind}_files" for kind in FILE_SCHEMAS), "plain_uploads")
+_TABLES = (*_FILE_TABLES, "feed_lines", *(feed.table for feed in CSV_FEEDS))
 _INPUTS = (*(f"{name}.parquet" for name in _TABLES), *FILE_SCHEMAS, "bulk_csv", "bulk_xml", "uploads")
 _FULL_SPLIT_BYTES = 128 * 1024 * 1024
 
@@ -51,16 +54,25 @@ class Landing:
         self.spark, self.root = spark, root
         self._visible = F.lit(True) if visible is None else visible
 
+    def where(self, condition: Column) -> "Landing":
+        """The same area, limited to the deliveries whose `file_name` and `landed_at` meet a condition."""
+        limited = copy(self)
+        limited._visible = self._visible & condition
+        return limited
+
     def before(self, moment: datetime.date) -> "Landing":
-        """The same area, with `files` limited to those that landed before `moment`."""
-        return Landing(self.spark, self.root, self._visible & (F.col("landed_at") < wall_clock(moment)))
+        return self.where(F.col("landed_at") < wall_clock(moment))
 
     def since(self, moment: datetime.date) -> "Landing":
-        """The same area, with `files` limited to those that landed at or after `moment`."""
-        return Landing(self.spark, self.root, self._visible & (F.col("landed_at") >= wall_clock(moment)))
+        return self.where(F.col("landed_at") >= wall_clock(moment))
 
     def files(self, file_format: str) -> DataFrame:
-        """The `csv`, `xml` or `json` deliveries as text, one row per file."""
+        """All `csv`, `xml` or `json` deliveries as text, one row per file. Raises if any is a bulk file."""
+        self._refuse_bulk(file_format)
+        return self.ordinary_files(file_format)
+
+    def ordinary_files(self, file_format: str) -> DataFrame:
+        """`files` for a caller that reads the `bulk_files` too."""
         folder = f"{self.root}/{file_format}"
         if self._is_packed(f"{file_format}_files", file_format):
             files = self._packed_files(f"{file_format}_files", FILE_SCHEMAS[file_format])
@@ -70,12 +82,26 @@ class Landing:
             files = no_rows(self.spark, FILE_SCHEMAS[file_format])
         return files.where(self._visible)
 
+    def empty_files(self, file_format: str) -> DataFrame:
+        """Those of the `ordinary_files` that a stream does not see: the files of zero bytes in a folder."""
+        if not filesystem.exists(self.spark, folder := f"{self.root}/{file_format}"):
+            return no_rows(self.spark, FILE_SCHEMAS[file_format])
+        return _as_text(folders.empty_files(self.spark, folder, self.root), file_format).where(self._visible)
+
+    def loose_files(self) -> DataFrame:
+        """As stored bytes, the files of an area of folders that lie outside the folders it knows."""
+        entries = [] if any(map(self.has_table, _FILE_TABLES)) else filesystem.matching(self.spark, f"{self.root}/*")
+        names = {path: path.rpartition("/")[2] for path in entries}
+        loose = [path for path, name in names.items() if name not in _INPUTS and not name.startswith((".", "_"))]
+        return stack([no_rows(self.spark, UPLOADS), *(folders.read_files(self.spark, path, self.root) for path in loose)])
+
     def bulk_files(self, file_format: str) -> DataFrame | None:
-        """The names and times of the `csv` or `xml` bulk files; None without such a folder."""
+        """The `csv` or `xml` bulk files, without their content; None if there are none."""
         folder = f"{self.root}/bulk_{file_format}"
         if not filesystem.exists(self.spark, folder):
             return None
-        return folders.list_files(self.spark, folder, self.root).where(self._visible)
+        files = _with_origin(folders.list_files(self.spark, folder, self.root)).where(self._visible)
+        return None if files.isEmpty() else files.select([name for name in FILE_SCHEMAS[file_format] if name != "content"])
 
     def bulk_lines(self, file_format: str, files: DataFrame, separator: str) -> DataFrame:
         """The given `bulk_files`, cut at `separator` into numbered lines."""
@@ -96,10 +122,20 @@ class Landing:
 
     def earlier_rows(self, feed: CsvFeed) -> DataFrame:
         """A feed's rows that were handed over already loaded; often none."""
-        return self._table(feed.table, feed.schema)
+        return self._table(feed.table, feed.schema).where(self._visible)
+
+    def handover_mark(self, feed: CsvFeed) -> str:
+        """A short text that changes whenever the `earlier_rows` of a feed may have."""
+        size = filesystem.total_bytes(self.spark, table_path(self.root, feed.table))
+        return f"{size}-{zlib.crc32(str(self._visible).encode()):08x}"
 
     def stream_files(self, file_format: str, **options: str) -> DataFrame:
         """`files` as a stream. The options, such as `maxBytesPerTrigger`, go to Spark's file source."""
+        self._refuse_bulk(file_format)
+        return self.stream_ordinary_files(file_format, **options)
+
+    def stream_ordinary_files(self, file_format: str, **options: str) -> DataFrame:
+        """`stream_files` for a caller that reads the `bulk_files` too."""
         if self._is_packed(f"{file_format}_files", file_format):
             return self._stream_table(f"{file_format}_files", FILE_SCHEMAS[file_format], options)
         files = folders.stream_files(self.spark, f"{self.root}/{file_format}", self.root, **options)
@@ -112,6 +148,10 @@ class Landing:
     def has_table(self, name: str) -> bool:
         return filesystem.exists(self.spark, table_path(self.root, name))
 
+    def _refuse_bulk(self, file_format: str) -> None:
+        if self.bulk_files(file_format) is not None:
+            raise ValueError(f"This needs whole files, and would leave out those in {self.root}/bulk_{file_format}.")
+
     def _is_packed(self, table: str, folder: str) -> bool:
         packed = self.has_table(table)
         if packed and filesystem.exists(self.spark, f"{self.root}/{folder}"):

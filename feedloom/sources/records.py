@@ -23,13 +23,13 @@ def read_records(files: DataFrame, layout: Layout) -> DataFrame:
         return _without_null_tokens(_csv_records(files, layout), layout)
     if layout.file_format == "xml":
         return extract_records(documents.split_xml(files, layout.records), layout)
-    return extract_records(documents.parse_json_files(files).drop("content"), layout)
+    return extract_records(documents.parse_json_files(files, layout.records).drop("content"), layout)
 
 
-def extract_records(bronze: DataFrame, layout: Layout) -> DataFrame:
-    """The records in a `raw_data` column of XML record texts or JSON documents."""
-    extract = _xml_records if layout.file_format == "xml" else _json_records
-    return _without_null_tokens(extract(bronze, layout), layout)
+def extract_records(bronze: DataFrame, layout: Layout, json_type: str = "string") -> DataFrame:
+    """The records in a `raw_data` column of XML record texts, or of JSON documents whose values become `json_type`."""
+    records = _xml_records(bronze, layout) if layout.file_format == "xml" else _json_records(bronze, layout, json_type)
+    return _without_null_tokens(records, layout)
 
 
 def count_records(files: DataFrame, layout: Layout) -> DataFrame:
@@ -37,15 +37,13 @@ def count_records(files: DataFrame, layout: Layout) -> DataFrame:
     if layout.file_format == "xml":
         verdicts = F.transform(documents.xml_record_texts(layout.records), xml_text.is_well_formed)
     else:
-        files, document = documents.parse_json_files(files), F.col("raw_data")
-        objects = F.transform(json_text.typed_at(document, layout.records, "array<struct<>>"), F.isnotnull)
-        verdicts = F.when(document.isNull(), F.array(F.lit(False))).otherwise(F.coalesce(objects, F.array()))
+        verdicts = F.flatten(F.transform(documents.json_parts(layout.records), lambda part: _verdicts(part, layout)))
     counts = {
         "n_records": F.size(F.array_remove("_verdicts", False)),
         "n_unreadable": F.size(F.array_remove("_verdicts", True)),
     }
     counted = with_column_once(files, "_verdicts", verdicts).withColumns(counts)
-    return counted.drop("_verdicts", "content", "raw_data", "readable")
+    return counted.drop("_verdicts", "content")
 
 
 def count_items() -> Column:
@@ -58,6 +56,11 @@ def opens_file() -> Column:
     return F.coalesce("record_pos", F.lit(1)) == 1
 
 
+def _verdicts(part: Column, layout: Layout) -> Column:
+    objects = F.transform(json_text.typed_at(part.raw_data, layout.records, "array<struct<>>"), F.isnotnull)
+    return F.when(part.raw_data.isNull(), F.array(F.lit(False))).otherwise(F.coalesce(objects, F.array()))
+
+
 def _xml_records(bronze: DataFrame, layout: Layout) -> DataFrame:
     parsed = bronze.select(*_other_columns(bronze), _xml_values(layout))
     return parsed.selectExpr("* EXCEPT (well_formed)", "nvl2(record_pos, well_formed, NULL) AS readable")
@@ -69,11 +72,11 @@ def _xml_values(layout: Layout) -> Column:
     return F.inline_outer(F.array(values))
 
 
-def _json_records(bronze: DataFrame, layout: Layout) -> DataFrame:
-    kinds = dict.fromkeys(layout.fields.values(), "string")
+def _json_records(bronze: DataFrame, layout: Layout, kind: str) -> DataFrame:
+    kinds = dict.fromkeys(layout.fields.values(), kind)
     values = [f"{json_text.member('record', path)} AS {name}" for name, path in layout.fields.items()]
     if layout.item_fields:
-        kinds[layout.items] = f"array<{json_text.struct_type(dict.fromkeys(layout.item_fields.values(), 'string'))}>"
+        kinds[layout.items] = f"array<{json_text.struct_type(dict.fromkeys(layout.item_fields.values(), kind))}>"
         item = ", ".join(f"{json_text.member('item', path)} AS {name}" for name, path in layout.item_fields.items())
         values.append(f"transform({json_text.member('record', layout.items)}, item -> struct({item})) AS items")
     elements = json_text.typed_at(F.col("raw_data"), layout.records, f"array<{json_text.struct_type(kinds)}>")
@@ -82,7 +85,8 @@ def _json_records(bronze: DataFrame, layout: Layout) -> DataFrame:
     judged = bronze.withColumn("invalid", F.isnull("raw_data"))
     records = judged.select(*others, "invalid", F.posexplode_outer(elements).alias("index", "record"))
     readable = "CASE WHEN invalid THEN false WHEN index IS NOT NULL THEN record IS NOT NULL END AS readable"
-    return records.selectExpr(*others, "index + 1 AS record_pos", *values, readable)
+    numbered = records.where(F.expr("NOT part <=> 0")).withColumn("record_pos", F.coalesce("part", F.col("index") + 1))
+    return numbered.selectExpr(*others, "record_pos", *values, readable).drop("part")
 
 
 def _csv_records(files: DataFrame, layout: Layout) -> DataFrame:

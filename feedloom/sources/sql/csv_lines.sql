@@ -1,8 +1,2 @@
--- The data lines of known feeds, with whether their quoting is sound and their unquoted fields.
-SELECT h.*, line_num, line_text,
-       regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",][^,]*)?,)+') AS accepted,
-       [if(f LIKE '"%', replace(f[2:-2], '""', '"'), f)
-        FOR f IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS fields,
-       [if(f IN ('', 'NULL', 'null', 'UNKNOWN'), NULL, f) FOR f IN fields] AS nulled
-FROM csv_headers h JOIN file_lineage USING (file_name)
-WHERE file_format = 'csv' AND line_num > 2 AND kind = 'text' AND line_text NOT LIKE '-----%'
+-- The data lines of known feeds.
+SELECT * FROM csv_headers JOIN csv_data_lines USING (file_name)

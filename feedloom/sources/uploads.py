@@ -62,16 +62,14 @@ def xml_rows(documents: DataFrame) -> DataFrame:
 
 
 def json_documents(files: DataFrame) -> DataFrame:
-    """`file_name`, the whole file as the variant `raw_data`, null if invalid, and `n_replaced`.
+    """`file_name`, `n_replaced`, and the whole file as the variant `raw_data`, null if invalid.
 
-    Bytes that are not UTF-8 become U+FFFD and are counted. An outer array stays one document.
+    Bytes that are not UTF-8 become U+FFFD and are counted. An outer array stays one document, unless
+    it is too large for a variant: it then has the rows of `json_text.parse_in_parts`.
     """
     texts = files.select("file_name", decode_utf8(decompress(F.col("content"))).alias("text"))
-    return texts.select(
-        "file_name",
-        json_text.parse_strictly(F.col("text")).alias("raw_data"),
-        _occurrences(F.col("text"), REPLACEMENT_CHARACTER).alias("n_replaced"),
-    )
+    counted = texts.withColumn("n_replaced", _occurrences(F.col("text"), REPLACEMENT_CHARACTER))
+    return counted.select("file_name", "n_replaced", F.inline_outer(json_text.parse_in_parts(F.col("text"), "")))
 
 
 def _root_element(content: Column) -> Column:

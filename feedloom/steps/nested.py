@@ -10,29 +10,34 @@ from feedloom.functions.json_text import strip_comment, typed_at
 from feedloom.model import ITEM_LINEAGE, MONEY
 from feedloom.plans.dataset import open_dataset
 from feedloom.plans.transactions import explode_items
-from feedloom.sources import documents, lines
+from feedloom.sources import deliveries
+from feedloom.sources.documents import json_elements
 from feedloom.sources.landing import Landing
 from feedloom.sources.records import count_items
 
 _RECORD_PLACE = ("file_name", "record_pos")
+_ITEM_COLUMNS = (
+    *("transaction_id", "order_id", "customer_key", "order_date", "payment_method", "total_amount"),
+    *("sku", "description", "quantity", "unit_price", "currency"),
+)
 
 
 def strip_line_comments(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Cut the `//` comments from every line of the JSON files, leaving those inside strings."""
-    numbered = lines.number_lines(Landing(spark, landing_dir).files("json").select("file_name", "content"))
+    numbered = deliveries.numbered_lines(Landing(spark, landing_dir), "json")
     return numbered.withColumn("value", strip_comment(F.col("line_text")))
 
 
 def parse_xml_column(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Parse every XML record, and say whether it is well-formed."""
-    parsed = documents.parse_xml_files(Landing(spark, landing_dir).files("xml"), A_TRANSACTIONS.layout.records)
+    parsed = deliveries.parsed_documents(Landing(spark, landing_dir), A_TRANSACTIONS.layout)
     return parsed.where(F.isnotnull("record_pos")).select(*_RECORD_PLACE, F.col("readable").alias("well_formed"))
 
 
 def parse_json_column(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Parse every JSON file, and say whether it is valid."""
-    parsed = documents.parse_json_files(Landing(spark, landing_dir).files("json"))
-    return parsed.select("file_name", F.col("readable").alias("valid"))
+    parsed = deliveries.parsed_documents(Landing(spark, landing_dir), C_TRANSACTIONS.layout)
+    return parsed.where("zeroifnull(part) = 0").select("file_name", F.col("readable").alias("valid"))
 
 
 def explode_xml_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,12 +51,12 @@ def explode_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explode_xml_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give one row per item of the XML records, as delivered."""
+    """Give one row per item of the XML records, as delivered, with its price and its transaction's columns."""
     return _items(spark, data_dir, A_TRANSACTIONS)
 
 
 def explode_json_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give one row per item of the JSON transactions, as delivered."""
+    """Give one row per item of the JSON transactions, as delivered, with its price and its transaction's columns."""
     return _items(spark, data_dir, C_TRANSACTIONS)
 
 
@@ -69,10 +74,8 @@ def xml_attribute(
 
 def json_path(spark: SparkSession, data_dir: str, path: str = "payment.total", kind: str = MONEY) -> DataFrame:
     """Read the value at `path` in every element of the JSON transaction arrays, as type `kind`."""
-    elements = typed_at(F.col("raw_data"), C_TRANSACTIONS.layout.records, "array<variant>")
-    records = open_dataset(spark, data_dir).documents(C_TRANSACTIONS).select("file_name", F.posexplode(elements))
-    value = typed_at(F.col("col"), path, kind)
-    return records.select("file_name", (F.col("pos") + 1).alias("record_pos"), value.alias("value"))
+    records = json_elements(open_dataset(spark, data_dir).documents(C_TRANSACTIONS), C_TRANSACTIONS.layout)
+    return records.select(*_RECORD_PLACE, typed_at(F.col("record"), path, kind).alias("value"))
 
 
 def _records(spark: SparkSession, data_dir: str, feed: TransactionFeed) -> DataFrame:
@@ -81,8 +84,8 @@ def _records(spark: SparkSession, data_dir: str, feed: TransactionFeed) -> DataF
 
 
 def _items(spark: SparkSession, data_dir: str, feed: TransactionFeed) -> DataFrame:
-    fields = ["transaction_id", "sku", "description", "quantity"]
-    return explode_items(open_dataset(spark, data_dir).records(feed, fields)).select(*ITEM_LINEAGE, *fields)
+    records = open_dataset(spark, data_dir).records(feed, _ITEM_COLUMNS)
+    return explode_items(records).select(*ITEM_LINEAGE, *_ITEM_COLUMNS)
 
 
 def _xml_values(spark: SparkSession, data_dir: str, path: str) -> DataFrame:

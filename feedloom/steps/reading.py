@@ -1,18 +1,16 @@
 """Steps between a landed file and a bronze table."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.feeds import A_ORDERS, C_ORDERS, C_PAYMENTS, CSV_FEEDS
+from feedloom.feeds import A_ORDERS, C_ORDERS, C_PAYMENTS
 from feedloom.functions.binary import decode_utf8, decompress
-from feedloom.functions.text import is_banner, is_blank, split_lines, tokens_to_null
+from feedloom.functions.text import is_banner, is_blank, tokens_to_null
 from feedloom.model import ORDERS, ROW_LINEAGE
 from feedloom.plans import medallion, orders
+from feedloom.plans.bronze import CsvLoader
 from feedloom.plans.dataset import open_dataset
-from feedloom.runtime import run_together
-from feedloom.sources import banner_csv
+from feedloom.sources import banner_csv, deliveries
 from feedloom.sources.banner_csv import POSITIONAL_COLUMNS
 from feedloom.sources.landing import Landing
 from feedloom.sources.lines import number_lines
@@ -37,8 +35,7 @@ def drop_blank_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def read_banner_csv(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Split the rows after each CSV file's banner and header into unquoted fields, one per result row."""
-    files = Landing(spark, landing_dir).files("csv").where(banner_csv.expected_columns().isNotNull())
-    lines = banner_csv.parse_lines(banner_csv.explode_lines(files, split_lines(F.col("content"))))
+    lines = banner_csv.parse_lines(_lines(spark, landing_dir, "csv"))
     fields = lines.select("file_name", "line_num", F.posexplode("fields").alias("index", "delivered"))
     return fields.selectExpr("file_name", "line_num", "index + 1 AS field_pos", "delivered")
 
@@ -73,8 +70,9 @@ def create_layers(spark: SparkSession, landing_dir: str, output_dir: str | None
     """Create or reset the twelve core tables, seed bronze with the rows that came loaded, and count them."""
     landing, warehouse = Landing(spark, landing_dir), Warehouse(spark, output_dir)
     warehouse.reset()
-    seeds = [partial(warehouse.raw_rows(feed).append, landing.earlier_rows(feed), "handover") for feed in CSV_FEEDS]
-    run_together(spark, seeds)
+    CsvLoader(warehouse, handover=landing).take_over()
+    if output_dir:
+        warehouse.publish_names()
     return medallion.control_totals(warehouse).select("layer", "table_name", "n_rows")
 
 
@@ -94,8 +92,8 @@ def audit_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, landing_dir: str, file_format: str) -> DataFrame:
-    return number_lines(Landing(spark, landing_dir).files(file_format).select("file_name", "content"))
+    return deliveries.numbered_lines(Landing(spark, landing_dir), file_format)
 
 
 def _parsed_csv(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return banner_csv.parse_files(Landing(spark, landing_dir).files("csv"))
+    return deliveries.csv_lines(Landing(spark, landing_dir))

@@ -28,7 +28,16 @@ def total_bytes(spark: SparkSession, path: str) -> int:
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern."""
     system, location = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
+    if not (statuses := system.globStatus(location)):
+        return []
+    # Joined in the JVM, because each call into it takes longer than listing a name does.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    return sorted(getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0").split("\0"))
+
+
+def modified_millis(spark: SparkSession, path: str) -> int:
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).getModificationTime()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

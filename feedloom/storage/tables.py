@@ -3,15 +3,16 @@
 Spark's overwrite mode deletes before it writes, and its append mode repeats rows when a job is run
 again. Here every write goes to a new numbered folder and counts only once a marker file is in it:
 
-    dim_customers/00000001-full-load/      holds the whole table
-    dim_customers/00000002-batch-inferred/ adds rows to it
-    dim_customers/00000003-full-merge/     has no marker, so it was stopped and is ignored
+    ledger/00000001-full-reset/      holds the whole table
+    ledger/00000002-batch-load-1/    adds rows to it
+    ledger/00000011-merged-2-9/      stands for the batches from 2 to 9
+    ledger/00000012-batch-load-10/   has no marker, so it was stopped and is ignored
 
 Nothing is ever deleted, so readers are not disturbed by writers. A table has one writer at a time.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,130 +22,215 @@ from pyspark.sql import functions as F
 from feedloom.model import INGESTED_AT, PROCESSED_AT, Schema, conform, ddl, no_rows
 from feedloom.operators.dedupe import keep_first
 from feedloom.operators.joins import lookup, stack
+from feedloom.operators.ranges import covering
 from feedloom.storage import filesystem
 
 Check = Callable[[DataFrame], None]
 
 MARKER = "_PUBLISHED"
-MAX_UNFOLDED_BATCHES = 64
+BATCHES_PER_MERGE = 8
 
 _AUDIT_COLUMNS = (*INGESTED_AT, *PROCESSED_AT)
+_FULL, _BATCH, _MERGED = "full", "batch", "merged"
 _FOLD = "fold"
 _LIGHT_BATCHES = 0.1
+_BYTES_WORTH_SKIPPING = 64 * 1024 * 1024
 
 
 @dataclass(frozen=True)
 class _Write:
     path: str
     number: int
-    is_full: bool
+    kind: str
     label: str
 
     @classmethod
     def at(cls, path: str) -> "_Write":
         number, kind, label = path.rsplit("/", 1)[1].split("-", 2)
-        return cls(path, int(number), kind == "full", label)
+        return cls(path, int(number), kind, label)
+
+    @property
+    def span(self) -> tuple[int, int]:
+        """The numbers of the first and the last write that this one's rows came with."""
+        return tuple(map(int, self.label.split("-"))) if self.kind == _MERGED else (self.number, self.number)
 
 
 class Table:
     """A table with a declared schema. It is empty until something is written.
 
     Rows are written by column name. An `ingested_at` or `processed_at` column that they lack gets
-    the time of the write.
+    the time of the write. Rows that are rewritten are put in the order of `sort_key`, so that `near`
+    can skip most of them. `after_write` is called whenever the table has changed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        sort_key: str | None = None,
+        after_write: Callable[[], None] | None = None,
+    ):
         self.spark, self.path, self.schema = spark, path, schema
+        self.sort_key, self._after_write = sort_key, after_write
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the result."""
         return self._scan(self._live_writes())
 
+    def near(self, wanted: DataFrame) -> DataFrame:
+        """At least the stored rows whose `sort_key` occurs in `wanted`. A large table is read only around those."""
+        writes = self._live_writes()
+        rows = self._scan(writes)
+        return rows.where(covering(wanted, self.sort_key)) if sum(self._sizes(writes)) > _BYTES_WORTH_SKIPPING else rows
+
     def baseline(self) -> DataFrame:
         """The table as it was last replaced, before any batch was added."""
-        return self._scan([write for write in self._writes_since_replaced()[:1] if write.is_full])
+        return self._scan([write for write in self._writes_since_replaced()[:1] if write.kind == _FULL])
 
     def version(self) -> int:
-        """A number that grows with every finished write; 0 before the first."""
-        return max((write.number for write in self._finished_writes()), default=0)
+        """A number that grows with every finished write, merges of batches aside; 0 before the first."""
+        return max((write.span[1] for write in self._live_writes()), default=0)
+
+    def replaced_after(self, version: int) -> bool:
+        """Whether rows that the table had at that `version` may be gone."""
+        return any(write.kind == _FULL and write.number > version for write in self._live_writes())
 
     def written_after(self, version: int) -> DataFrame:
-        """The table's rows that were written after it had that `version`."""
-        return self._scan([write for write in self._live_writes() if write.number > version])
+        """The rows that were written after the table had that `version`, and any since merged with them."""
+        return self._scan([write for write in self._live_writes() if write.span[1] > version])
 
     def replace(self, rows: DataFrame, label: str = "load", check: Check | None = None) -> DataFrame:
         """Make `rows` the whole table and return them as stored.
 
         `check` sees what was written before anyone else can. If it raises, the table stays as it was.
         """
-        return self._write(rows, "full", label, check)
+        return self._write(rows, _FULL, label, check)
 
     def append(self, rows: DataFrame, label: str) -> DataFrame:
         """Add a batch and return it as stored. It takes the place of an earlier batch with the same
         label, so a retry doubles nothing."""
-        return self._write(rows, "batch", label, None)
+        return self._write(rows, _BATCH, label, None)
+
+    def merge_batches(self) -> None:
+        """Merge recent batches with each other, once there are enough and they outweigh the oldest among them.
+
+        The folders of a table so stay logarithmically few, and so do the rewrites of a row. The newest batch
+        stays as it is, so that it can still be retried.
+        """
+        writes = self._live_writes()[:-1]
+        sizes = self._sizes(writes) if len(writes) >= BATCHES_PER_MERGE else []
+        for start in range(len(sizes) - BATCHES_PER_MERGE + 1):
+            if writes[start].kind != _FULL and sizes[start] <= sum(sizes[start + 1 :]):
+                # The span reaches back over the first attempts of retried batches.
+                span = f"{writes[start - 1].span[1] + 1 if start else 1}-{writes[-1].span[1]}"
+                self._write(self._sorted(self.winners(self._scan(writes[start:]))), _MERGED, span, None)
+                return
+
+    def winners(self, rows: DataFrame) -> DataFrame:
+        """Those of the rows that the table would keep."""
+        return rows
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The rows as they would be written."""
+        unstamped = [name for name in _AUDIT_COLUMNS if name in self.schema and name not in rows.columns]
+        return conform(rows.withColumns(dict.fromkeys(unstamped, F.localtimestamp())), self.schema)
 
     def labels(self) -> set[str]:
         """The labels of the writes whose rows make up the table; none if it was never written."""
-        return {write.label for write in self._writes_since_replaced()}
+        return {write.label for write in self._writes_since_replaced() if write.kind != _MERGED}
+
+    def last_label(self, prefix: str = "") -> str | None:
+        """What follows `prefix` in the newest of the `labels` that starts with it. Older writes are not looked at."""
+        for write in self._finished_newest_first():
+            is_rewrite = write.kind == _MERGED or write.label == _FOLD
+            if not is_rewrite and write.label.startswith(prefix):
+                return write.label.removeprefix(prefix)
+            if not is_rewrite and write.kind == _FULL:
+                break
+        return None
+
+    def folders(self) -> list[str]:
+        """The folders that hold the table's rows."""
+        return [write.path for write in self._live_writes()]
 
     def unused_folders(self) -> list[str]:
-        """Folders of superseded and abandoned writes, for whoever manages retention to expire."""
+        """Folders of superseded and abandoned writes, for whoever manages retention to expire.
+
+        The batch that a fold came after is not among them, because its label records how far a load has got.
+        """
         live = self._live_writes()
         newest = max((write.number for write in live), default=0)
-        return [write.path for write in self._all_writes() if write.number < newest and write not in live]
+        needed = {write.number - 1 for write in live if write.label == _FOLD} | {write.number for write in live}
+        return [write.path for write in self._all_writes() if write.number < newest and write.number not in needed]
 
     def _write(self, rows: DataFrame, kind: str, label: str, check: Check | None) -> DataFrame:
         number = max((write.number for write in self._all_writes()), default=0) + 1
         write = _Write.at(f"{self.path}/{number:08d}-{kind}-{folder_name(label)}")
-        self._conform(rows).write.parquet(write.path)
+        self.conform(rows).write.parquet(write.path)
         stored = self._scan([write])
         if check:
             check(stored)
         filesystem.make_empty_file(self.spark, f"{write.path}/{MARKER}")
+        if self._after_write:
+            self._after_write()
         return stored
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        unstamped = [name for name in _AUDIT_COLUMNS if name in self.schema and name not in rows.columns]
-        return conform(rows.withColumns(dict.fromkeys(unstamped, F.localtimestamp())), self.schema)
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(self.sort_key) if self.sort_key else rows
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
         if not writes:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(ddl(self.schema)).parquet(*(write.path for write in writes))
 
+    def _sizes(self, writes: Sequence[_Write]) -> list[int]:
+        return [filesystem.total_bytes(self.spark, write.path) for write in writes]
+
     def _all_writes(self) -> list[_Write]:
         return [_Write.at(path) for path in filesystem.matching(self.spark, f"{self.path}/[0-9]*-*-*")]
 
-    def _finished_writes(self) -> list[_Write]:
-        markers = filesystem.matching(self.spark, f"{self.path}/[0-9]*-*-*/{MARKER}")
-        return [_Write.at(marker.removesuffix(f"/{MARKER}")) for marker in markers]
+    def _is_finished(self, write: _Write) -> bool:
+        return filesystem.exists(self.spark, f"{write.path}/{MARKER}")
+
+    def _finished_newest_first(self) -> Iterator[_Write]:
+        return filter(self._is_finished, reversed(self._all_writes()))
 
     def _writes_since_replaced(self) -> list[_Write]:
-        writes = self._finished_writes()
-        replacements = (index for index, write in enumerate(writes) if write.is_full and write.label != _FOLD)
-        return writes[max(replacements, default=0) :]
+        writes = []
+        for write in self._finished_newest_first():
+            writes.append(write)
+            if write.kind == _FULL and write.label != _FOLD:
+                break
+        return writes[::-1]
 
     def _live_writes(self) -> list[_Write]:
-        full, batches = [], {}
-        for write in self._finished_writes():
-            if write.is_full:
-                full, batches = [write], {}
-            else:
-                batches[write.label] = write
-        return [*full, *batches.values()]
+        """Oldest rows first. The folders that a later write stands for are passed over unopened."""
+        live, merged = [], []
+        for write in reversed(self._all_writes()):
+            is_retried = write.kind == _BATCH and any(later.label == write.label for later in live)
+            if is_retried or any(first <= write.span[1] <= last for first, last in merged):
+                continue
+            if self._is_finished(write):
+                live.append(write)
+                if write.kind == _FULL:
+                    break
+                merged += [write.span] if write.kind == _MERGED else []
+        return sorted(live, key=lambda write: write.span)
 
 
 class KeyedTable(Table):
     """A table with one row per key: of all rows ever upserted, the first in `order`.
 
-    An upsert writes only its own batch, and reading picks each key's winner. Batches are folded
-    into one full copy once they outweigh the last one or grow too many, so the table is rewritten
-    now and then instead of for every batch. Arrival order and repeated batches change nothing.
+    An upsert writes only its own batch, and reading picks each key's winner. Small batches are merged
+    with each other, and the bulk of the table is rewritten only once they outweigh it, so an upsert
+    costs about what its batch does. Arrival order and repeated batches change nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str], order: Sequence[Column]):
-        super().__init__(spark, path, schema)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str], order: Sequence[Column], **options
+    ):
+        super().__init__(spark, path, schema, **options)
         self.keys, self.order = keys, order
 
     def read(self) -> DataFrame:
@@ -168,24 +254,23 @@ class KeyedTable(Table):
         """The row of each key that the table would keep."""
         return keep_first(rows, self.keys, self.order)
 
-    def upsert(self, rows: DataFrame, label: str, retain: Column | None = None) -> None:
-        """Merge a batch. Rows that fail `retain` are dropped when the table is next folded."""
-        self.append(self.winners(self._conform(rows)), label)
+    def upsert(self, rows: DataFrame, label: str) -> None:
+        """Merge a batch."""
+        self.append(self.winners(self.conform(rows)), label)
         oldest, *later = self._sizes(self._live_writes())
-        if len(later) >= MAX_UNFOLDED_BATCHES or (len(later) > 1 and sum(later) > oldest):
-            self.fold(retain)
+        if len(later) > 1 and sum(later) > oldest:
+            self.fold()
+        else:
+            self.merge_batches()
 
     def is_folded(self) -> bool:
         """Whether no beaten row is stored."""
         return len(self._live_writes()) <= 1
 
     def fold(self, retain: Column | None = None) -> None:
-        """Rewrite the table without its beaten rows, so that reading it needs no shuffle."""
+        """Rewrite the table without its beaten rows, and any that fail `retain`, so that reading needs no shuffle."""
         rows = self.read()
-        self.replace(rows if retain is None else rows.where(retain), _FOLD)
-
-    def _sizes(self, writes: Sequence[_Write]) -> list[int]:
-        return [filesystem.total_bytes(self.spark, write.path) for write in writes]
+        self.replace(self._sorted(rows if retain is None else rows.where(retain)), _FOLD)
 
 
 class PartitionedTable:

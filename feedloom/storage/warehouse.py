@@ -1,19 +1,23 @@
 """The bronze, silver and reporting layers under one root folder."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from functools import partial
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom import model
-from feedloom.feeds import CSV_FEEDS, CsvFeed
+from feedloom.feeds import CSV_FEEDS, AddedColumn, CsvFeed
 from feedloom.runtime import run_together, scratch_folder
-from feedloom.storage import filesystem
+from feedloom.storage import filesystem, names
 from feedloom.storage.tables import MARKER, Check, KeyedTable, PartitionedTable, Table
 
 LAYERS = ("bronze", "silver")
 
+_ADDED_COLUMNS = "control/fact_columns", {"columns": f"array<struct<{': string, '.join(AddedColumn._fields)}: string>>"}
+_CATALOG = "catalog"
+
 
 class Warehouse:
     """Names the stored tables. Without a root, it lies in a new folder of the shared scratch space."""
@@ -21,35 +25,55 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root or scratch_folder(spark, "warehouse")
+        self._added_at: dict[int, tuple[AddedColumn, ...]] = {0: ()}
 
     def raw_rows(self, feed: CsvFeed) -> Table:
         """A CSV feed's all-text rows."""
-        return self.table(f"bronze/{feed.table}", {**feed.schema, **model.INGESTED_AT})
+        return self._core_table("bronze", feed.table, {**feed.schema, **model.INGESTED_AT})
 
     def raw_transactions(self, file_format: str) -> Table:
         """Well-formed XML records as text, or valid JSON documents as variants."""
-        return self.table(f"bronze/raw_transactions_{file_format}", model.RAW_TRANSACTIONS[file_format])
+        return self._core_table("bronze", f"raw_transactions_{file_format}", model.RAW_TRANSACTIONS[file_format])
 
     @property
     def dim_customers(self) -> Table:
-        return self.table("silver/dim_customers", model.DIM_CUSTOMERS)
+        return self._core_table("silver", "dim_customers", model.DIM_CUSTOMERS)
 
     @property
     def dim_products(self) -> Table:
-        return self.table("silver/dim_products", model.DIM_PRODUCTS)
+        return self._core_table("silver", "dim_products", model.DIM_PRODUCTS)
 
     @property
     def fact(self) -> PartitionedTable:
         """Line items, one part per source. Each keeps its place in the files, which merges need for ties."""
+        return self.fact_with(self.added_columns())
+
+    def fact_with(self, added: Sequence[AddedColumn]) -> PartitionedTable:
+        """The fact as it is, or would be, with these further columns."""
         open_part = partial(
             KeyedTable,
             self.spark,
-            schema={**model.FACT_TRANSACTIONS, **model.ITEM_LINEAGE},
+            schema={**model.FACT_TRANSACTIONS, **model.ITEM_LINEAGE, **{column.name: column.kind for column in added}},
             keys=model.FACT_KEY,
             order=[*model.best_copy_first(), F.col("processed_at")],
+            sort_key="order_date",
+            after_write=partial(self._refresh_name, "silver", "fact_transactions"),
         )
         return PartitionedTable(self.spark, self.path("silver/fact_transactions"), open_part)
 
+    def added_columns(self) -> tuple[AddedColumn, ...]:
+        """The columns by which the fact has been widened."""
+        table = self.table(*_ADDED_COLUMNS)
+        if (version := table.version()) not in self._added_at:
+            self._added_at[version] = tuple(starmap(AddedColumn, table.read().first().columns))
+        return self._added_at[version]
+
+    def declare_columns(self, added: Sequence[AddedColumn]) -> None:
+        """Make these the `added_columns`, for all sources at once."""
+        rows = self.spark.range(1).select(F.array(*(F.struct(*map(F.lit, column)) for column in added)).alias("columns"))
+        self.table(*_ADDED_COLUMNS).replace(rows)
+        self._refresh_name("silver", "fact_transactions")
+
     @property
     def quarantine(self) -> PartitionedTable:
         """What the loads could not use, one part per file format."""
@@ -58,7 +82,12 @@ class Warehouse:
     @property
     def ledger(self) -> PartitionedTable:
         """The files that bronze has taken in, one part per file format."""
-        return self.partitioned_table("control/ledger", model.LEDGER)
+        return self.partitioned_table("control/ledger", model.LEDGER, sort_key="file_name")
+
+    @property
+    def withdrawn(self) -> PartitionedTable:
+        """The files that were taken back and that no load may take in again, one part per file format."""
+        return self.partitioned_table("control/withdrawn", model.text_columns("file_name"))
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -66,8 +95,8 @@ class Warehouse:
     def table(self, name: str, schema: model.Schema) -> Table:
         return Table(self.spark, self.path(name), schema)
 
-    def partitioned_table(self, name: str, schema: model.Schema) -> PartitionedTable:
-        return PartitionedTable(self.spark, self.path(name), partial(Table, self.spark, schema=schema))
+    def partitioned_table(self, name: str, schema: model.Schema, **options) -> PartitionedTable:
+        return PartitionedTable(self.spark, self.path(name), partial(Table, self.spark, schema=schema, **options))
 
     def publish(self, name: str, rows: DataFrame, check: Check | None = None) -> DataFrame:
         """Replace the table `name` with `rows`, in their own schema, and return them as stored."""
@@ -96,9 +125,18 @@ class Warehouse:
         if "bronze" in layers:
             tables += [self.ledger, self.quarantine]
         parts = [part for t in tables for part in (t.parts() if isinstance(t, PartitionedTable) else [t])]
-        written = [part for part in parts if part.labels()]
+        written = [part for part in parts if part.version()]
         run_together(self.spark, [partial(t.replace, model.no_rows(self.spark, t.schema), "reset") for t in written])
 
+    def publish_names(self) -> None:
+        """Give the core tables their names in Spark's catalog, such as `silver.fact_transactions`.
+
+        Every later write keeps the names current, until another warehouse takes them over.
+        """
+        for layer in LAYERS:
+            names.create_schema(self.spark, layer, self.path(f"{_CATALOG}/{layer}"))
+        run_together(self.spark, [partial(names.define, ".".join(key), table) for key, table in self.core_tables().items()])
+
     def register_views(self) -> None:
         """Make the core tables, the quarantine and the ledger, as they are now, available to `spark.sql`."""
         for table in (*self.core_tables().values(), self.quarantine, self.ledger):
@@ -114,6 +152,14 @@ class Warehouse:
         paths = sorted({marker.rsplit("/", 2)[0] for found in markers for marker in found})
         return [folder for path in paths for folder in Table(self.spark, path, {}).unused_folders()]
 
+    def _core_table(self, layer: str, name: str, schema: model.Schema) -> Table:
+        refresh = partial(self._refresh_name, layer, name)
+        return Table(self.spark, self.path(f"{layer}/{name}"), schema, after_write=refresh)
+
+    def _refresh_name(self, layer: str, name: str) -> None:
+        if filesystem.exists(self.spark, self.path(_CATALOG)):
+            names.refresh(f"{layer}.{name}", self.core_tables()[layer, name])
+
 
 def is_warehouse(spark: SparkSession, root: str) -> bool:
     """Whether anything has been loaded under `root`."""

@@ -21,6 +21,8 @@ from feedloom.storage.warehouse import Warehouse
 from feedloom.streaming.runner import DRAIN, Pace, start
 
 MEMORY = datetime.timedelta(hours=720)
+# How long past that an id may stay stored, so that forgetting does not rewrite the memory with every batch.
+GRACE = datetime.timedelta(days=1)
 
 _NAME = "duplicate_alerts"
 _ID = ["client_source", "transaction_id"]
@@ -43,7 +45,8 @@ def duplicate_alerts(warehouse: Warehouse) -> Table:
 def last_sightings(warehouse: Warehouse) -> KeyedTable:
     """The stream's memory: the latest record of each id seen recently."""
     path = warehouse.path(f"streams/{_NAME}/last_sightings")
-    return KeyedTable(warehouse.spark, path, _SIGHTING, _ID, [F.desc(name) for name in _ARRIVAL_ORDER])
+    latest_first = [F.desc(name) for name in _ARRIVAL_ORDER]
+    return KeyedTable(warehouse.spark, path, _SIGHTING, _ID, latest_first, sort_key="transaction_id")
 
 
 def start_duplicate_alerts(landing: Landing, warehouse: Warehouse, pace: Pace = DRAIN) -> StreamingQuery:
@@ -55,14 +58,16 @@ def start_duplicate_alerts(landing: Landing, warehouse: Warehouse, pace: Pace =
     alerts, memory = duplicate_alerts(warehouse), last_sightings(warehouse)
 
     def store(batch: DataFrame, label: str) -> None:
-        if label in memory.labels():
-            return
         with cached(batch) as sightings:
-            ids = sightings.select(*_ID).distinct()
-            remembered = memory.winners(lookup(memory.candidates(), ids, _ID, "left_semi"))
-            alerts.append(_repeats(sightings, remembered), label)
-            recent = _is_recent(sightings)
-            memory.upsert(sightings.where(recent), label, retain=recent)
+            clocks = dict(sightings.groupBy("client_source").agg(F.max("landed_at")).collect())
+            if label != memory.last_label():
+                ids = sightings.select(*_ID).distinct()
+                remembered = memory.winners(lookup(memory.near(ids), ids, _ID, "left_semi"))
+                alerts.append(_repeats(sightings, remembered), label)
+                memory.upsert(sightings.where(_is_within(clocks, MEMORY)), label)
+        alerts.merge_batches()
+        if not memory.candidates().where(~_is_within(clocks, MEMORY + GRACE)).isEmpty():
+            memory.fold(retain=_is_within(clocks, MEMORY))
 
     def sightings_of(feed: TransactionFeed) -> DataFrame:
         files = landing.stream_files(feed.file_format, **pace.source_options)
@@ -84,10 +89,9 @@ def _repeats(sightings: DataFrame, remembered: DataFrame) -> DataFrame:
     )
 
 
-def _is_recent(sightings: DataFrame) -> Column:
-    """Whether a record can still be some later one's predecessor. Each source keeps its own clock."""
-    clocks = sightings.groupBy("client_source").agg(F.max("landed_at")).collect()
+def _is_within(clocks: dict[str, datetime.datetime], age: datetime.timedelta) -> Column:
+    """Whether a record is at most so old. Each source keeps its own clock."""
     recent = F.lit(True)
-    for source, now in clocks:
-        recent &= (F.col("client_source") != source) | (F.col("landed_at") >= wall_clock(now - MEMORY))
+    for source, now in clocks.items():
+        recent &= (F.col("client_source") != source) | (F.col("landed_at") >= wall_clock(now - age))
     return recent

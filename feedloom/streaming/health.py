@@ -13,10 +13,11 @@ from feedloom.storage.tables import Table
 from feedloom.storage.warehouse import Warehouse
 from feedloom.streaming.runner import DRAIN, Pace, start
 
+_COUNTS = ("n_files", "n_bytes", "n_records", "n_unreadable", "n_barren_files")
 FEED_HEALTH = {
     "client_source": "string",
     "landed_date": "date",
-    **dict.fromkeys(("n_files", "n_bytes", "n_records", "n_unreadable", "n_barren_files"), "bigint"),
+    **dict.fromkeys(_COUNTS, "bigint"),
     "reject_rate": "double",
 }
 
@@ -27,18 +28,27 @@ def feed_health(warehouse: Warehouse) -> Table:
 
 def start_feed_health(landing: Landing, warehouse: Warehouse, pace: Pace = DRAIN) -> StreamingQuery:
     """Keep `feed_health` current. The state is one row per source and day, so it needs no watermark
-    and a file counts however late it comes."""
+    and a file counts however late it comes. Empty files, which no stream sees, are added from the listing."""
+
+    def store(days: DataFrame, label: str) -> None:
+        in_folders = [feed for feed in TRANSACTION_FEEDS if not landing.has_table(f"{feed.file_format}_files")]
+        if unseen := [_measure(landing.empty_files(feed.file_format), feed) for feed in in_folders]:
+            days = _per_day(stack([days, *unseen]))
+        rate = ratio(F.col("n_unreadable"), F.col("n_records") + F.col("n_unreadable"))
+        feed_health(warehouse).replace(days.withColumn("reject_rate", rate), label)
+
     arrivals = {feed: landing.stream_files(feed.file_format, **pace.source_options) for feed in TRANSACTION_FEEDS}
     files = stack(_measure(arriving, feed) for feed, arriving in arrivals.items())
-    days = files.groupBy("client_source", F.col("landed_at").cast("date").alias("landed_date")).agg(
-        F.count("*").alias("n_files"),
-        *(sum_or_zero(name).alias(name) for name in ("n_bytes", "n_records", "n_unreadable")),
-        F.count_if(F.col("n_records") == 0).alias("n_barren_files"),
-        ratio(F.sum("n_unreadable"), F.sum("n_records") + F.sum("n_unreadable")).alias("reject_rate"),
-    )
-    return start(days, warehouse, "feed_health", pace, feed_health(warehouse).replace, output_mode="complete")
+    return start(_per_day(files), warehouse, "feed_health", pace, store, output_mode="complete")
 
 
 def _measure(files: DataFrame, feed: TransactionFeed) -> DataFrame:
-    sized = files.withColumns({"client_source": F.lit(feed.client_source), "n_bytes": F.octet_length("content")})
-    return count_records(sized, feed.layout)
+    return count_records(files.withColumn("n_bytes", F.octet_length("content")), feed.layout).selectExpr(
+        f"'{feed.client_source}' AS client_source",
+        "date(landed_at) AS landed_date",
+        *("1 AS n_files", "n_bytes", "n_records", "n_unreadable", "int(n_records = 0) AS n_barren_files"),
+    )
+
+
+def _per_day(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("client_source", "landed_date").agg(*(sum_or_zero(name).alias(name) for name in _COUNTS))

@@ -10,7 +10,7 @@ from feedloom.feeds import TRANSACTION_FEEDS, TransactionFeed
 from feedloom.model import DIM_CUSTOMERS, ROW_LINEAGE
 from feedloom.operators.joins import stack
 from feedloom.plans import customers
-from feedloom.plans.bronze import CsvLoader, TransactionLoader
+from feedloom.plans.bronze import BronzeLoader, CsvLoader, TransactionLoader
 from feedloom.plans.silver import extend_fact
 from feedloom.runtime import run_together
 from feedloom.sources.landing import Landing
@@ -21,8 +21,9 @@ from feedloom.streaming.runner import DRAIN, Pace, start
 
 def start_csv_load(landing: Landing, warehouse: Warehouse, pace: Pace = DRAIN) -> StreamingQuery:
     """Route arriving CSV files to their bronze tables. The ledger is shared with the batch loads."""
-    files, loader = landing.stream_files("csv", **pace.source_options), CsvLoader(warehouse)
-    return start(files, warehouse, "csv_load", pace, lambda batch, _: loader.load(batch))
+    files, loader = landing.stream_ordinary_files("csv", **pace.source_options), CsvLoader(warehouse)
+    loader.load_bulk(landing)
+    return start(files, warehouse, "csv_load", pace, lambda batch, _: _load(loader, landing, batch))
 
 
 def start_fact_load(landing: Landing, warehouse: Warehouse, pace: Pace = DRAIN) -> StreamingQuery:
@@ -33,16 +34,20 @@ def start_fact_load(landing: Landing, warehouse: Warehouse, pace: Pace = DRAIN)
 
     def load(batch: DataFrame, feed: TransactionFeed) -> None:
         files = batch.where(F.col("file_format") == feed.file_format).drop("file_format")
-        TransactionLoader(warehouse, feed).load(files)
+        _load(TransactionLoader(warehouse, feed), landing, files)
         extend_fact(warehouse, feed)
 
     def store(batch: DataFrame, label: str) -> None:
         run_together(warehouse.spark, [partial(load, batch, feed) for feed in TRANSACTION_FEEDS])
 
     arrivals = stack(
-        landing.stream_files(feed.file_format, **pace.source_options).withColumn("file_format", F.lit(feed.file_format))
-        for feed in TRANSACTION_FEEDS
+        landing.stream_ordinary_files(name, **pace.source_options).withColumn("file_format", F.lit(name))
+        for name in (feed.file_format for feed in TRANSACTION_FEEDS)
     )
+    # Bulk files set off no batch, so those that are waiting go in now.
+    for feed in TRANSACTION_FEEDS:
+        TransactionLoader(warehouse, feed).load_bulk(landing)
+        extend_fact(warehouse, feed)
     return start(arrivals, warehouse, "fact_load", pace, store)
 
 
@@ -57,3 +62,9 @@ def start_customer_load(landing: Landing, warehouse: Warehouse, pace: Pace = DRA
     """Upsert both clients' arriving customer rows into `current_customers`."""
     deliveries = customers.conform_all(lambda feed: landing.stream_rows(feed, **pace.source_options))
     return start(deliveries, warehouse, "customer_load", pace, current_customers(warehouse).upsert)
+
+
+def _load(loader: BronzeLoader, landing: Landing, batch: DataFrame) -> None:
+    """Load a batch together with the files that a stream cannot see, the empty and the bulk ones."""
+    loader.load(batch.unionByName(landing.empty_files(loader.file_format)))
+    loader.load_bulk(landing)

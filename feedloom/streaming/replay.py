@@ -1,8 +1,6 @@
 """Running past deliveries through a stream, as if they were landing now."""
 
-import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +16,6 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 _BYTES_WORTH_A_PARTITION = 1024 * 1024
 _FEWEST_PARTITIONS = 4
 
-_settings_lock = threading.Lock()
-
 
 def replay(
     tables: Mapping[str, DataFrame], start: Callable[[Landing, Warehouse], StreamingQuery], n_batches: int = 3
@@ -32,24 +28,20 @@ def replay(
     spark = next(iter(tables.values())).sparkSession
     inbox, warehouse = scratch_folder(spark, "inbox"), Warehouse(spark)
     n_bytes = sum(map(estimated_bytes, tables.values()))
-    n_useful = max(_FEWEST_PARTITIONS, n_bytes // _BYTES_WORTH_A_PARTITION)
+    own_session = _with_fewer_partitions(spark, max(_FEWEST_PARTITIONS, n_bytes // _BYTES_WORTH_A_PARTITION))
 
     for period in arrival_periods(stack(rows.select("landed_at") for rows in tables.values()), n_batches):
         batches = {table_path(inbox, name): rows.where(period) for name, rows in tables.items()}
         run_together(spark, [partial(rows.write.parquet, path, mode="append") for path, rows in batches.items()])
-        with _no_more_partitions_than(spark, n_useful):
-            query = start(Landing(spark, inbox), warehouse)
-        query.awaitTermination()
+        start(Landing(own_session, inbox), Warehouse(own_session, warehouse.root)).awaitTermination()
     return warehouse
 
 
-@contextmanager
-def _no_more_partitions_than(spark: SparkSession, limit: int) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, and never merges small partitions of its state."""
-    with _settings_lock:
-        configured = spark.conf.get(_PARTITIONS)
-        spark.conf.set(_PARTITIONS, min(int(configured), limit))
-        try:
-            yield
-        finally:
-            spark.conf.set(_PARTITIONS, configured)
+def _with_fewer_partitions(spark: SparkSession, limit: int) -> SparkSession:
+    """A session of its own for a stream, which never merges the small partitions of its state."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.set(_PARTITIONS, min(int(spark.conf.get(_PARTITIONS)), limit))
+    return session

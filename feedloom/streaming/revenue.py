@@ -41,12 +41,12 @@ def start_daily_revenue(landing: Landing, warehouse: Warehouse, pace: Pace = DRA
     """
     revenue = daily_revenue(warehouse)
     path = warehouse.path(f"streams/{_NAME}/lines")
-    counted = KeyedTable(warehouse.spark, path, _COUNTED_LINES, FACT_KEY, best_copy_first())
+    counted = KeyedTable(warehouse.spark, path, _COUNTED_LINES, FACT_KEY, best_copy_first(), sort_key="transaction_id")
 
     def store(batch: DataFrame, label: str) -> None:
         with cached(counted.winners(batch)) as arrivals:
-            if label not in revenue.labels():
-                rivals = lookup(counted.candidates(), arrivals.select(*FACT_KEY), FACT_KEY, "left_semi")
+            if label != revenue.last_label():
+                rivals = lookup(counted.near(arrivals), arrivals.select(*FACT_KEY), FACT_KEY, "left_semi")
                 revenue.replace(_sum_days(_changes(arrivals, rivals).unionByName(revenue.read())), label)
             counted.upsert(arrivals, label)
 

@@ -3,7 +3,8 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.storage.warehouse import Warehouse
@@ -33,6 +34,15 @@ def checkpoint_of(warehouse: Warehouse, name: str) -> str:
     return warehouse.path(f"streams/{name}/checkpoint")
 
 
+def late_up_to(warehouse: Warehouse, name: str, label: str) -> Column:
+    """The event time up to which a stream drops rows in the batch with this label: the previous batch's watermark."""
+    if (number := int(label.removeprefix(f"{name}-"))) == 0:
+        return F.timestamp_millis(F.lit(0))
+    lines = warehouse.spark.read.text(f"{checkpoint_of(warehouse, name)}/offsets/{number - 1}")
+    (millis,) = lines.agg(F.max(F.get_json_object("value", "$.batchWatermarkMs"))).first()
+    return F.timestamp_millis(F.lit(int(millis)))
+
+
 def start(
     rows: DataFrame,
     warehouse: Warehouse,

@@ -1,6 +1,7 @@
 """Pairing client C's completed orders with their settled payments, as a watermarked stream join."""
 
 import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +11,11 @@ from feedloom.feeds import C_ORDERS, C_PAYMENTS
 from feedloom.functions.measures import as_instant, interval
 from feedloom.model import UNKNOWN_ORDER, no_rows
 from feedloom.plans.orders import COMPLETED, SETTLED, conform_orders, conform_payments
+from feedloom.runtime import cached, run_together
 from feedloom.sources.landing import Landing
 from feedloom.storage.tables import Table
 from feedloom.storage.warehouse import Warehouse
-from feedloom.streaming.runner import DRAIN, Pace, checkpoint_of, start
+from feedloom.streaming.runner import DRAIN, Pace, checkpoint_of, late_up_to, start
 
 PAYMENT_TERM = datetime.timedelta(hours=168)
 ALLOWED_LATENESS = datetime.timedelta(days=1)
@@ -35,6 +37,11 @@ def settlements(warehouse: Warehouse) -> Table:
     return warehouse.table("reports/order_settlements", SETTLEMENTS)
 
 
+def late_events(warehouse: Warehouse) -> Table:
+    """The orders and payments that came too late to be paired, each with only its own columns filled."""
+    return warehouse.table("reports/late_settlement_events", SETTLEMENTS)
+
+
 def start_order_settlement(
     landing: Landing,
     warehouse: Warehouse,
@@ -45,22 +52,25 @@ def start_order_settlement(
     """Append each pair of an order and a payment that landed within `PAYMENT_TERM` of each other, and
     each order whose term ran out without one.
 
-    Rows may trail the newest by `lateness`. Events that can no longer find a partner are forgotten.
-    An order's payments are spread over `n_shards` tasks, each of which sees the order, so the order
-    is unpaid only if all of them say so. The number must stay the same for the life of the stream.
+    Rows may trail the newest by `lateness`; later ones go to `late_events`. Events that can no longer
+    find a partner are forgotten. An order's payments are spread over `n_shards` tasks, each of which sees
+    the order, so the order is unpaid only if all of them say so. The number must stay the same for the
+    life of the stream.
     """
 
     def events(rows: DataFrame, side: str, *identity: str) -> DataFrame:
-        times = F.col("landed_at").alias(f"{side}_landed_at"), as_instant("landed_at").alias(f"{side}_time")
-        timed = rows.select(*identity, *times)
+        return rows.select(*identity, F.col("landed_at").alias(f"{side}_landed_at"), as_instant("landed_at").alias("time"))
+
+    def watched(rows: DataFrame, side: str) -> DataFrame:
+        timed = rows.withColumnRenamed("time", f"{side}_time")
         return timed.withWatermark(f"{side}_time", f"{lateness.total_seconds():.0f} seconds").distinct()
 
     orders = conform_orders(landing.stream_rows(C_ORDERS, **pace.source_options), C_ORDERS)
+    orders = events(orders.where(F.col("order_status") == COMPLETED), "order", "order_id")
     payments = conform_payments(landing.stream_rows(C_PAYMENTS, **pace.source_options))
-    completed = events(orders.where(F.col("order_status") == COMPLETED), "order", "order_id")
     settles_an_order = (F.col("status") == SETTLED) & (F.col("order_id") != UNKNOWN_ORDER)
-    settled = events(payments.where(settles_an_order), "payment", "order_id", "payment_id")
-    settled = settled.withColumnRenamed("order_id", "paid_order_id")
+    payments = events(payments.where(settles_an_order), "payment", "order_id", "payment_id")
+    completed, settled = watched(orders, "order"), watched(payments.withColumnRenamed("order_id", "paid_order_id"), "payment")
 
     reach = interval(PAYMENT_TERM + _CLOCK_CHANGE)
     paired = completed.withColumn("shard", F.explode(F.lit(list(range(n_shards))))).join(
@@ -76,11 +86,20 @@ def start_order_settlement(
     )
 
     def store(batch: DataFrame, label: str) -> None:
-        # The shards of an order share its event time, so they expire in the same batch.
-        verdicts = batch.groupBy(*SETTLEMENTS).count()
-        settlements(warehouse).append(verdicts.where(F.isnotnull("payment_id") | (F.col("count") == n_shards)), label)
-
-    return start(paired, warehouse, _NAME, pace, store)
+        with cached(batch) as rows:
+            # The shards of an order share its event time, so they expire in the same batch.
+            verdicts = rows.where("time IS NULL").groupBy(*SETTLEMENTS).count()
+            outputs = {
+                settlements(warehouse): verdicts.where(F.isnotnull("payment_id") | (F.col("count") == n_shards)),
+                late_events(warehouse): rows.where(F.col("time") <= late_up_to(warehouse, _NAME, label)).distinct(),
+            }
+            run_together(warehouse.spark, [partial(table.append, found, label) for table, found in outputs.items()])
+        for table in outputs:
+            table.merge_batches()
+
+    # The join drops late events without a word, so every event also passes by it, with its `time`.
+    branches = [paired.select(*SETTLEMENTS), orders, payments]
+    return start(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), branches), warehouse, _NAME, pace, store)
 
 
 def close_books(warehouse: Warehouse) -> None:
@@ -93,7 +112,7 @@ def close_books(warehouse: Warehouse) -> None:
 def waiting_orders(warehouse: Warehouse) -> DataFrame:
     """The orders that have no payment yet but whose term is still running, read from the join's state."""
     table = settlements(warehouse)
-    if not any(label.startswith(_NAME) for label in table.labels()):
+    if table.last_label(_NAME) is None:
         return no_rows(warehouse.spark, SETTLEMENTS).select(*_ORDER_EVENT)
     checkpoint = checkpoint_of(warehouse, _NAME)
     operators = warehouse.spark.read.format("state-metadata").load(checkpoint)

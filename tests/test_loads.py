@@ -6,6 +6,7 @@ import itertools
 import json
 import random
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -15,14 +16,15 @@ from feedloom.errors import DataQualityError
 from feedloom.feeds import A_CUSTOMERS, A_ORDERS, C_TRANSACTIONS, CSV_FEEDS
 from feedloom.model import FACT_TRANSACTIONS
 from feedloom.plans import bronze, jobs, medallion
-from feedloom.quality.jobs import infer_missing_customers, orphan_keys
-from feedloom.runtime import shuffle_partitions
+from feedloom.quality.jobs import duplicate_files, infer_missing_customers, load_balance, orphan_keys, sender_scorecard
+from feedloom.runtime import run_together, shuffle_partitions
+from feedloom.sources.jobs import file_lineage
 from feedloom.sources.landing import Landing
-from feedloom.steps.reading import audit_timestamp
+from feedloom.steps.reading import audit_timestamp, create_layers
 from feedloom.storage.warehouse import Warehouse
 from tests import awkward
-from tests.compare import assert_matches_sql, assert_same_rows, bag, final_plan
-from tests.deliveries import at, csv_file, drop_file, json_file, json_record, land, xml_file, xml_record
+from tests.compare import LOAD_TIMES, assert_matches_sql, assert_same_rows, bag, final_plan
+from tests.deliveries import at, csv_file, drop_file, json_file, json_record, land, raw_rows, xml_file, xml_record
 from tests.stops import Stopped, stop_at_write
 
 
@@ -96,16 +98,25 @@ def test_bulk_files_give_the_same_rows_as_whole_ones(spark, tmp_path, configure)
     configure({"spark.sql.files.maxPartitionBytes": "700"})
     chance, tables = random.Random(4), awkward.tables()
     parts = [xml_record(), xml_record()[:70], "<Transaction a='1'/>", "<!-- ", " -->", "<!-- note -->", "\r\n \r\n"]
+    parts += ["<SalesData client='one'>", '<SalesData client="two">']
     files = {name: content for name, *_, content in (*tables["xml_files"], *tables["csv_files"][:6])}
     files |= {f"xml/mixed-{number}.xml.gz": "".join(chance.choices(parts, k=25)) for number in range(8)}
     files["xml/long.xml"] = "".join(chance.choices(parts, k=120))
     for name, content in files.items():
         for path in (f"whole/{name}", f"cut/bulk_{name}"):
-            drop_file(tmp_path, path, content, at("2024-01-01"), compress=name.endswith(".gz"))
+            drop_file(tmp_path, path, content, at("2024-11-01"), compress=name.endswith(".gz"))
 
-    for job in (jobs.ingest_xml, jobs.load_csv_by_header):
-        whole, cut = (job(spark, str(tmp_path / folder)).drop("ingested_at") for folder in ("whole", "cut"))
-        assert_same_rows(cut.withColumn("file_name", F.regexp_replace("file_name", "^bulk_", "")), whole)
+    def compare(job) -> None:
+        whole, cut = (job(spark, str(tmp_path / folder)).drop(*LOAD_TIMES) for folder in ("whole", "cut"))
+        if "file_name" in cut.columns:
+            cut = cut.withColumn("file_name", F.regexp_replace("file_name", "^bulk_", ""))
+        assert_same_rows(cut, whole)
+
+    loads = (jobs.ingest_xml, jobs.load_csv_by_header, jobs.load_rejects, jobs.flatten_deliveries)
+    facts = (jobs.fact_from_xml, jobs.fact_transactions, jobs.merge_facts, jobs.reload_source)
+    run_together(spark, [partial(compare, job) for job in (*loads, *facts, file_lineage, load_balance)])
+    with pytest.raises(ValueError, match="bulk_xml"):
+        duplicate_files(spark, str(tmp_path / "cut"))
 
 
 @pytest.mark.parametrize("table", ["raw_client_c_orders", "ledger/xml", "CLIENT_C_JSON"])
@@ -132,9 +143,32 @@ def test_incremental_loads_end_where_one_full_load_does(spark, tmp_path, awkward
     warehouse.compact()
     assert "Exchange" not in final_plan(warehouse.fact.read())
     assert_matches_sql(warehouse.fact.read().select(*FACT_TRANSACTIONS), awkward_dir, "fact_lines")
-    untouched = stored_files(warehouse.path("bronze")) | stored_files(warehouse.fact.path)
-    jobs.medallion_incremental_load(spark, landing_dir, warehouse.root)
-    assert stored_files(warehouse.path("bronze")) | stored_files(warehouse.fact.path) == untouched
+
+
+def test_handed_over_rows_are_taken_in_once_whenever_they_come(spark, tmp_path, warehouse):
+    def handed_over(file_name: str, *keys: str) -> dict:
+        return {A_CUSTOMERS.table: raw_rows(file_name, "2024-01-01", *((key, *[None] * 6) for key in keys)) * 2}
+
+    file = csv_file(A_CUSTOMERS, "2.csv", "2025-01-01", "from-file", "A-3")
+    landing_dir = land(tmp_path / "landing", {"csv_files": [file], **handed_over("1.csv", "A-1", "A-2")})
+    create_layers(spark, landing_dir, warehouse.root)
+    for later in ({}, handed_over("3.csv", "A-4"), handed_over(file[0], "A-5")):
+        totals = jobs.medallion_incremental_load(spark, land(tmp_path / "landing", later), warehouse.root)
+
+    expected = [(f"A-{number}",) for number in range(1, 6)]
+    assert_same_rows(spark.sql("SELECT customer_id FROM bronze.raw_client_a_customers"), expected)
+    assert_same_rows(spark.sql("SELECT customer_key FROM silver.dim_customers"), expected)
+    assert_matches_sql(totals, landing_dir, "medallion_full_load")
+    untouched = stored_files(warehouse.root)
+    assert_same_rows(jobs.medallion_incremental_load(spark, landing_dir, warehouse.root), totals)
+    assert stored_files(warehouse.root) == untouched
+
+
+def test_an_empty_file_in_a_folder_keeps_its_time(spark, tmp_path):
+    drop_file(tmp_path, "xml/sender=1/empty.xml", "", at("2024-01-01"))
+    drop_file(tmp_path, "xml/sender=1/full.xml", xml_record(), at("2024-01-05"))
+    assert [row.in_first_run for row in jobs.resume_file_load(spark, str(tmp_path)).collect()] == [True, True]
+    assert 4 * 24 * 3600 in sender_scorecard(spark, str(tmp_path)).first()
 
 
 def test_a_backlog_is_loaded_in_portions_and_a_stop_costs_only_one(spark, tmp_path, warehouse, monkeypatch):

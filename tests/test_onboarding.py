@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from feedloom.errors import MappingError
-from feedloom.model import FACT_LINE
+from feedloom.model import FACT_LINE, text_columns
 from feedloom.plans import jobs, onboarding
 from tests.compare import assert_same_rows, bag, sql_result
 from tests.deliveries import drop_file
@@ -64,6 +64,14 @@ def test_a_mapped_client_joins_the_others_and_can_be_loaded_again(spark, tmp_pat
     counts = [("dim_customers", 1, 2, 1, 1), ("dim_products", 1, 2, 0, 2), ("fact_transactions", 1, 3, 1, 1)]
     assert_same_rows(report.drop("client_source"), counts)
 
+    def stored(name: str, *columns: str):
+        return warehouse.table(name, text_columns(*columns)).read()
+
+    assert_same_rows(stored("control/onboarding/NORD/taken_keys", "key", "held_by"), [("A-1", "CLIENT_A_CSV")])
+    rejects = stored("control/onboarding/NORD/rejects", "reason", "raw_text")
+    assert_same_rows(rejects, [("not_an_object", None), ("bad_quote", '"N1,1')])
+    assert_same_rows(stored("bronze/raw_client_nord_csv_fact_transactions", "content"), [(FILES["csv/nord/1.csv"],)])
+
     jobs.medallion_full_load(spark, awkward_dir, warehouse.root)
     assert customer in bag(warehouse.dim_customers.read())
     assert warehouse.dim_products.read().where("client_source = 'CLIENT_NORD_XML'").count() == 2
@@ -71,7 +79,10 @@ def test_a_mapped_client_joins_the_others_and_can_be_loaded_again(spark, tmp_pat
 
 
 def test_the_example_mapping_reads_xml_like_the_built_in_feed(spark, sample_dir, warehouse):
-    report = jobs.onboard_client_feed(spark, sample_dir, warehouse.root)
+    with pytest.raises(MappingError, match="own mapping"):
+        jobs.onboard_client_feed(spark, sample_dir, warehouse.root)
+
+    report = jobs.onboard_client_feed(spark, sample_dir, warehouse.root, onboarding.EXAMPLE_MAPPING)
 
     assert [row.n_rows > 0 for row in report.collect()] == [True] * 4
     shared = [name for name in FACT_LINE if name not in ("currency", "client_source")]

@@ -9,6 +9,7 @@ from feedloom.errors import DataQualityError
 from feedloom.feeds import A_ORDERS
 from feedloom.model import ddl
 from feedloom.operators.dedupe import require_unique_key
+from feedloom.storage import tables
 from feedloom.storage.tables import KeyedTable
 from tests.compare import assert_same_rows, final_plan
 
@@ -62,9 +63,9 @@ def test_small_upserts_leave_the_stored_rows_alone_until_they_outweigh_them(spar
     assert_same_rows(table.read().where("id < 3"), [(0, "c"), (1, "c"), (2, "b")])
     assert table.unused_folders() == []
 
-    table.upsert(rows(spark, range(1000, 4000), "a"), "large", retain=F.col("id") > 0)
+    table.upsert(rows(spark, range(1000, 4000), "a"), "large")
 
-    assert_same_rows(table.read().groupBy("value").count(), [("c", 1), ("b", 1998), ("a", 2000)])
+    assert_same_rows(table.read().groupBy("value").count(), [("c", 2), ("b", 1998), ("a", 2000)])
     assert "Exchange" not in final_plan(table.read())
     assert {"better", "worse", "large"} <= table.labels()
 
@@ -80,6 +81,33 @@ def test_reading_after_a_light_upsert_shuffles_only_the_contested_rows(spark, wa
     assert "LeftAnti" in before_shuffle and "LeftSemi" in shuffled and "hashpartitioning" not in shuffled
 
 
+def test_many_small_batches_stay_in_few_folders_and_never_rewrite_the_base(spark, warehouse, monkeypatch):
+    table = KeyedTable(spark, warehouse.path("silver/things"), SCHEMA, ["id"], [F.desc("value")], sort_key="value")
+    table.replace(rows(spark, range(100_000), "a"))
+    (base,) = table.folders()
+    for number in range(70):
+        table.upsert(rows(spark, range(number, number + 2), f"b{number:02}"), f"small-{number}")
+        assert table.folders()[0] == base and len(table.folders()) <= 12
+
+    assert_same_rows(table.read().where("value > 'a'"), [(n, f"b{min(n, 69):02}") for n in range(71)])
+    assert table.last_label("small-") == "69"
+    assert_same_rows(table.written_after(table.version()), [])
+    monkeypatch.setattr(tables, "_BYTES_WORTH_SKIPPING", 0)
+    nearby = table.near(rows(spark, range(1), "b07").union(rows(spark, range(1), "b60")))
+    assert {row.value for row in nearby.collect()} == {"b07", "b60"} and "PushedFilters: [Or(" in final_plan(nearby)
+
+
+def test_merged_batches_hold_each_row_once_even_after_retries(spark, warehouse):
+    table = warehouse.table("silver/things", SCHEMA)
+    for number in range(10):
+        for attempt in ("first try", "kept"):
+            table.append(rows(spark, range(number, number + 1), attempt), f"day-{number}")
+            table.merge_batches()
+
+    assert_same_rows(table.read(), [(number, "kept") for number in range(10)])
+    assert len(table.folders()) == 3 and not set(table.folders()) & set(table.unused_folders())
+
+
 def test_labels_cannot_leave_the_table_folder(spark, warehouse):
     with pytest.raises(ValueError, match="letters, digits"):
         warehouse.table("silver/things", SCHEMA).append(rows(spark, range(1), "x"), "../elsewhere")

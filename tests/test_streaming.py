@@ -124,6 +124,33 @@ def test_an_order_is_reported_unpaid_and_forgotten_when_its_term_has_run_out(run
     assert all(operator.numRowsRemoved > 0 for operator in query.lastProgress.stateOperators)
 
 
+def test_events_behind_the_watermark_are_stored_as_late(run_stream, warehouse):
+    def day(date: str) -> dict:
+        order, payment = (date, None, None, "COMPLETED"), (f"P-{date}", date, None, None, None, "SETTLED")
+        return {C_ORDERS.table: raw_rows(date, date, order), C_PAYMENTS.table: raw_rows(date, date, payment)}
+
+    run_stream(settlement.start_order_settlement, [day("2024-01-10"), day("2024-01-07"), day("2024-01-09T00:00:01")])
+
+    assert_same_rows(settlement.settlements(warehouse).read().select("order_id"), [("2024-01-10",), ("2024-01-09T00:00:01",)])
+    late = [("2024-01-07", at("2024-01-07"), None, None), ("2024-01-07", None, "P-2024-01-07", at("2024-01-07"))]
+    assert_same_rows(settlement.late_events(warehouse).read(), late)
+
+
+def test_streams_account_for_the_empty_and_bulk_files_of_a_folder(spark, tmp_path, warehouse):
+    drop_file(tmp_path / "landing", "xml/empty.xml", "", at("2024-01-01"))
+    drop_file(tmp_path / "landing", "json/empty.json", "", at("2024-01-02"))
+    landing = Landing(spark, str(tmp_path / "landing"))
+    health.start_feed_health(landing, warehouse).awaitTermination()
+    drop_file(tmp_path / "landing", "bulk_xml/large.xml", xml_record())
+    loads.start_fact_load(landing, warehouse).awaitTermination()
+
+    days = health.feed_health(warehouse).read().selectExpr("day(landed_date)", "n_files", "n_unreadable")
+    assert_same_rows(days, [(1, 1, 0), (2, 1, 1)])
+    assert (warehouse.ledger.read().count(), warehouse.fact.read().count()) == (3, 1)
+    with pytest.raises(ValueError, match="bulk_xml"):
+        revenue.start_daily_revenue(landing, warehouse)
+
+
 def test_a_running_stream_follows_a_folder_of_real_files(spark, tmp_path, warehouse):
     folder = tmp_path / "landing"
 
