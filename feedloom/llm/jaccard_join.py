@@ -121,7 +121,8 @@ class _Join:
     """The working tables of one join, all in shared scratch space. A `node` numbers a distinct text."""
 
     def __init__(self, docs: DataFrame, similarity: Similarity, id_column: str, text_column: str) -> None:
-        rows = docs.select(text_digest(text_column), id_column, text_or_empty(text_column)).toDF("text_key", "id", "text")
+        columns = text_digest(text_column), id_column, text_or_empty(text_column)
+        rows = docs.select(*columns).toDF("text_key", "id", "text")
         filters = PrefixFilter(similarity.ratio, similarity.n_orders, _commonness(rows, similarity.width))
         # At most `_MOST_CELLS` bytes, whatever the size of the corpus.
         self._filters = Shared(docs.sparkSession, filters)
@@ -170,7 +171,7 @@ class _Join:
             F.max(F.struct("n", "least")).least.alias("largest"), F.expr("count(*) > 1 AND min(a) < max(b) AS is_open")
         )
         contested = lookup(postings, tokens.where("is_open"), ["token"], "inner")
-        contested = write_out(contested.selectExpr("token", "node", "size", "reach", "block", "least = largest AS stays"))
+        contested = write_out(contested.selectExpr("* EXCEPT (least, largest, is_open)", "least = largest AS stays"))
 
         hosts = contested.groupBy("token", F.col("block").alias("host")).agg(
             F.min("size").alias("least_size"), F.max("reach").alias("most_reach"), F.bool_or("stays").alias("any_stays")

@@ -56,7 +56,8 @@ def archived_pages(spark: SparkSession, sf_dir: str, output_dir: str | None = No
     path = output_dir or scratch_folder(spark, "archive")
     warc.write_archive(read_table(spark, sf_dir, "pages"), path)
     records = warc.resolve_revisits(warc.read_records(spark, path).drop("url", "payload"))
-    return records.selectExpr("page_id", "payload_bytes", "payload_digest", "record_type", "original_page_id AS refers_to")
+    refers_to = F.col("original_page_id").alias("refers_to")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", refers_to)
 
 
 def shard_assignments(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -114,7 +114,8 @@ class MergeAcceptor:
             # Of merges with equal rank, the leftmost comes first.
             crosses[pair] = (across < in_left) & (across <= in_right)
             goes_on = ~crosses[pair] & (np.minimum(in_left, in_right) < np.inf)
-            pair, left, right = pair[goes_on], (left + (in_left <= in_right))[goes_on], (right + (in_left > in_right))[goes_on]
+            left, right = left + (in_left <= in_right), right + (in_left > in_right)
+            pair, left, right = pair[goes_on], left[goes_on], right[goes_on]
         return crosses
 
 

@@ -64,7 +64,7 @@ def fit_references(
     the first in order; `word_shares` ends with the share of all other words. A null language, and one with
     fewer than `min_documents` such documents, gets no reference.
     """
-    texts = docs.select(F.col(language_column).cast("string").alias("language"), text_or_empty(text_column).alias("text"))
+    texts = docs.select(F.col(language_column).cast("string"), text_or_empty(text_column)).toDF("language", "text")
     texts = texts.where(F.col("language").isNotNull() & (F.length("text") >= rules.min_histogram_chars))
     characters = _typical_characters(texts).where(F.col("n_documents") >= min_documents).drop("n_documents")
     return write_out(characters.join(_common_words(texts, n_common_words), "language", "left"))
@@ -226,4 +226,7 @@ def _total(weights: Column) -> Column:
 
 
 def _shares(weights: Column) -> Column:
-    return let(weights, lambda each: let(_total(each), lambda total: F.transform(each, lambda w: F.try_divide(w, total))))
+    def normalised(each: Column) -> Column:
+        return let(_total(each), lambda total: F.transform(each, lambda weight: F.try_divide(weight, total)))
+
+    return let(weights, normalised)

@@ -142,8 +142,8 @@ def _entries(rules: DataFrame) -> DataFrame:
     cleaned = cleaned.where(F.col("host").rlike(r"\A[^/]+\z"))
     of_rules = cleaned.select(F.concat("host", "path").alias("key"), "verdict")
     of_hosts = cleaned.select(F.col("host").alias("key"), F.length("path").alias("path_length"))
-    both = of_rules.unionByName(of_hosts, allowMissingColumns=True)
-    return both.groupBy("key").agg(F.max("verdict").alias("verdict"), F.collect_set("path_length").alias("path_lengths"))
+    keys = of_rules.unionByName(of_hosts, allowMissingColumns=True).groupBy("key")
+    return keys.agg(F.max("verdict").alias("verdict"), F.collect_set("path_length").alias("path_lengths"))
 
 
 def _lower_ascii(text: Column) -> Column:

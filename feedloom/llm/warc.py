@@ -92,7 +92,8 @@ def write_archive(
         F.when(F.col("kept"), _id_of_original(F.col("html"))).alias("record_id"),
         F.when(is_revisit, _id_of_original(F.col("html"))).alias("refers_to"),
     )
-    index = rows.mapInArrow(lambda rows: _write_bundles(rows, f"{path}/bundles", date, layout), from_arrow_schema(_INDEX))
+    folder = f"{path}/bundles"
+    index = rows.mapInArrow(lambda batches: _write_bundles(batches, folder, date, layout), from_arrow_schema(_INDEX))
     index.write.parquet(f"{path}/index")
 
 

@@ -1,3 +1,5 @@
+from itertools import pairwise
+
 import pytest
 
 import corpus_pipeline
@@ -15,8 +17,9 @@ def outputs(spark):
         **{33: prose(3, 200), 34: prose(4, 200) + " more"},
         **{35: prose(35, 200) + " jo@example.com", 36: prose(36, 20_000)},
     }
-    rows = [(n, text, "en", "web", text and len(text) or None) for n, text in texts.items()]
-    docs = with_clutter(table(spark, [*rows, rows[0], (None, prose(37, 200), None, None, None)], SCHEMA), "kept", "spans")
+    rows = [(n, text, "en", "web", len(text or "")) for n, text in texts.items()]
+    rows += [rows[0], (None, prose(37, 200), None, None, None)]
+    docs = with_clutter(table(spark, rows, SCHEMA), "kept", "spans")
     results = {"input": docs.collect()}
     for name, stage in corpus_pipeline.STAGES:
         docs = write_out(stage(spark, docs, "unused"))
@@ -26,7 +29,7 @@ def outputs(spark):
 
 def test_each_stage_removes_only_its_own_cases(outputs):
     ids = [{row.doc_id for row in rows} for rows in outputs.values()]
-    assert [before - after for before, after in zip(ids, ids[1:], strict=False)] == [{30, 31, 32}, {3}, {34}, set(), set()]
+    assert [before - after for before, after in pairwise(ids)] == [{30, 31, 32}, {3}, {34}, set(), set()]
     assert len(outputs["exact_dedup"]) == len(ids[2])
 
 

@@ -10,7 +10,8 @@ from feedloom.llm.piece_model import PieceKind, PieceModel
 from feedloom.llm.sentence_pieces import PieceTransducer, decode, encode
 from tests.llm.corpus import assert_clutter_survives, plan_of, prose, table, with_clutter
 
-SCRAPS = [*"aabbceht", "the", "ing", " ", " ", "    ", "\n", "\t", "▁", "é", "é", "ﬁ", "Ａ", "語", "𠮷", "\0", "</s>", "12"]
+SCRAPS = [*"aabbceht", "the", "ing", " ", " ", "    ", "\n", "\t", "▁"]
+SCRAPS += ["é", "é", "ﬁ", "Ａ", "語", "𠮷", "\0", "</s>", "12"]
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +37,8 @@ def handmade_model(seed: int, is_bpe: bool, rules: str, extra_kind: int = PieceK
     texts = sorted({*"abc▁"} | {"".join(draw.choices("aabbc▁", k=draw.randint(2, 4))) for _ in range(70)})
     pieces = [("<unk>", 0.0, PieceKind.UNKNOWN), ("<s>", 0.0, extra_kind)]
     pieces += [(text, -float(draw.randint(1, 9) if is_bpe else draw.randint(1, 2**16) / 2**12), 1) for text in texts]
-    listed = b"".join(field(1, field(1, text.encode()) + field(2, score) + field(3, kind)) for text, score, kind in pieces)
+    entries = (field(1, text.encode()) + field(2, score) + field(3, kind) for text, score, kind in pieces)
+    listed = b"".join(field(1, entry) for entry in entries)
     normaliser = sentencepiece.SentencePieceNormalizer(
         rule_name=rules, add_dummy_prefix=seed % 2 == 0, escape_whitespaces=True, remove_extra_whitespaces=seed < 2
     )
@@ -44,7 +46,8 @@ def handmade_model(seed: int, is_bpe: bool, rules: str, extra_kind: int = PieceK
 
 
 def assert_equals_the_library(model: bytes, texts: list[str]) -> None:
-    library, transducer = sentencepiece.SentencePieceProcessor(model_proto=model), PieceTransducer(PieceModel.parse(model))
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    transducer = PieceTransducer(PieceModel.parse(model))
     ids = pa.concat_arrays(list(transducer.encode(pa.array(texts))))
     assert ids.to_pylist() == library.encode(texts)
     assert transducer.decode(ids).to_pylist() == [library.decode(own) or "" for own in ids.to_pylist()]

@@ -32,7 +32,8 @@ def archive(spark, tmp_path_factory):
 
 def test_every_page_reads_back_with_one_response_per_payload(spark, archive):
     records = resolve_revisits(read_records(spark, str(archive))).collect()
-    assert Counter((r.page_id, r.url, r.payload.decode()) for r in records) == Counter((n, u, h or "") for n, u, h in PAGES)
+    written = Counter((page_id, url, (html or "").encode()) for page_id, url, html in PAGES)
+    assert Counter((record.page_id, record.url, record.payload) for record in records) == written
     assert len({record.record_id for record in records}) == len(PAGES)
 
     responses = [record for record in records if record.record_type == "response"]
@@ -40,14 +41,16 @@ def test_every_page_reads_back_with_one_response_per_payload(spark, archive):
     assert sorted((record.payload, record.page_id) for record in responses) == sorted(largest.items())
     for record in records:
         assert record.original_page_id == (largest[record.payload] if record.record_type == "revisit" else None)
-        assert (record.payload_bytes, record.payload_digest) == (len(record.payload), warc_records.digest_of(record.payload))
+        assert record.payload_bytes == len(record.payload)
+        assert record.payload_digest == warc_records.digest_of(record.payload)
 
 
 def test_an_ordinary_decoder_reads_a_bundle_as_its_records_in_order(spark, archive):
     entries = read_index(spark, str(archive)).orderBy("frame", "offset").collect()
     assert max(entry.frame for entry in entries) > 3 and max(entry.offset for entry in entries) > 0
     for bundle in (archive / "bundles").iterdir():
-        plain = io.BytesIO(zstandard.ZstdDecompressor().stream_reader(bundle.read_bytes(), read_across_frames=True).read())
+        decoder = zstandard.ZstdDecompressor().stream_reader(bundle.read_bytes(), read_across_frames=True)
+        plain = io.BytesIO(decoder.read())
         for entry in (entry for entry in entries if entry.bundle == bundle.name):
             data = plain.read(entry.length)
             assert data.startswith(b"WARC/1.1\r\n") and b"WARC-Date: 2024-05-06T00:00:00Z" in data
