@@ -1,8 +1,12 @@
 """Scores for transactions whose values pass the fixed rules but look corrupt.
 
-Each signal is on the scale of a z-score. A customer's habits are learned from their other
-transactions, so that an outlier cannot vouch for itself, and lean on the customer's peers while
-there are few. Peers share a source, a currency and a customer segment.
+A customer's habits are learned from their other transactions, so that an outlier cannot vouch for
+itself, and lean on the customer's peers while there are few. Peers share a source, a currency and a
+customer segment.
+
+The signals are measured in different units, so each is calibrated on all transactions: its median and its
+ninth decile are mapped to those of an absolute z-score. An ordinary transaction then scores about the same
+on all of them, and one threshold serves for all.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,22 +19,30 @@ from feedloom.plans import transactions
 from feedloom.runtime import materialize, write_out
 
 SIGNALS = ("amount_score", "quantity_score", "product_score", "price_score", "balance_score")
+# The customary limit for robust z-scores.
+THRESHOLD = 3.5
 
+_IDENTITY = ["client_source", "transaction_id", "customer_key", "currency", "total_amount"]
 _PEERS = ["client_source", "currency", "customer_segment"]
 _CUSTOMER = [*_PEERS, "customer_key"]
 _HABITS = {"amount_score": "log_amount", "quantity_score": "log_quantity"}
 
 # Peers weigh as much as this many of a customer's own transactions.
 _PEER_WEIGHT = 5.0
-# The least spread of a habit, and the deviation of a price or a total that scores 1, as log ratios.
+# The least spread of a habit, as a log ratio.
 _LEAST_SPREAD = 0.5
-_USUAL_DEVIATION = 0.25
+# The median and the ninth decile of the absolute value of a standard normal variable.
+_NORMAL_MEDIAN, _NORMAL_DECILE = 0.674, 1.645
+# The least distance between those two in a raw signal, so that one which hardly varies is not blown up.
+_LEAST_STEPS = dict.fromkeys(SIGNALS, 0.5) | {"price_score": 0.25, "balance_score": 0.25}
 # Values further than this many spreads from the peers' median are pulled in before they shape a habit.
 _CLIP = 3.0
 _SPREADS_PER_IQR = 1.349
 
 
-def score_transactions(fact: DataFrame, customers: DataFrame, products: DataFrame, threshold: float = 4.0) -> DataFrame:
+def score_transactions(
+    fact: DataFrame, customers: DataFrame, products: DataFrame, threshold: float = THRESHOLD
+) -> DataFrame:
     """Per transaction: its signals, the greatest as `anomaly_score`, that signal's name, and a flag.
 
     The signals are how unusual the total, the largest quantity and the main product category are for
@@ -55,24 +67,29 @@ def score_transactions(fact: DataFrame, customers: DataFrame, products: DataFram
     signals = {
         **{signal: _habit_score(name) for signal, name in _HABITS.items()},
         "product_score": _product_score(),
-        "price_score": F.col("price_deviation") / _USUAL_DEVIATION,
-        "balance_score": _log_distance("total_amount", "line_total") / _USUAL_DEVIATION,
+        "price_score": F.col("price_deviation"),
+        "balance_score": _log_distance("total_amount", "line_total"),
     }
     score = F.coalesce(F.greatest(*SIGNALS), F.lit(0.0))
     main_signal = F.coalesce(*(F.when(F.col(name) == score, name.removesuffix("_score")) for name in SIGNALS))
-    return rows.withColumns(signals).select(
-        "client_source",
-        "transaction_id",
-        "customer_key",
-        "currency",
-        "total_amount",
-        *SIGNALS,
+    measured = rows.withColumns(signals).select(*_IDENTITY, *SIGNALS)
+    return _calibrated(materialize(measured)).select(
+        "*",
         score.alias("anomaly_score"),
         main_signal.alias("main_signal"),
         (score >= threshold).alias("is_anomaly"),
     )
 
 
+def _calibrated(measured: DataFrame) -> DataFrame:
+    quantiles = measured.agg(*(F.percentile(F.round(name, 2), [0.5, 0.9]) for name in SIGNALS)).first()
+    for name, (median, decile) in zip(SIGNALS, (found or (0, 0) for found in quantiles), strict=True):
+        slope = (_NORMAL_DECILE - _NORMAL_MEDIAN) / max(decile - median, _LEAST_STEPS[name])
+        score = min(_NORMAL_MEDIAN, median * slope) + (F.col(name) - median) * slope
+        measured = measured.withColumn(name, F.when(score < 0, 0.0).otherwise(score))
+    return measured
+
+
 def _describe(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     catalog = products.selectExpr("sku", "category", "unit_price AS list_price", "currency AS list_currency")
     amount = line_amount()

@@ -55,12 +55,12 @@ def predict(products: DataFrame, model: DataFrame) -> DataFrame:
     )
     asked = names.select("product_name", F.explode("nominees").alias("category"), F.inline("words"))
     counts = F.sort_array(F.collect_list(F.struct("word", "n_anywhere", F.zeroifnull("n").alias("n"))))
-    nominees = lookup(asked, model, ["word", "category"]).groupBy("product_name", "category").agg(counts.alias("counts"))
+    nominees = lookup(asked, model, ["word", "category"]).groupBy("product_name", "category")
 
-    scored = nominees.withColumn("log_odds", _log_odds(F.col("counts")))
+    scored = nominees.agg(counts.alias("counts")).withColumn("log_odds", _log_odds(F.col("counts")))
     best = keep_first(scored, ["product_name"], [F.desc("log_odds"), "category"])
-    answers = best.selectExpr("product_name", "category AS predicted_category", "1 / (1 + exp(-log_odds)) AS confidence")
-    return lookup(products, answers, ["product_name"])
+    answer = ("category AS predicted_category", "1 / (1 + exp(-log_odds)) AS confidence")
+    return lookup(products, best.selectExpr("product_name", *answer), ["product_name"])
 
 
 def _words(products: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from feedloom.feeds import A_PRODUCTS, C_PAYMENTS
 from feedloom.learning import anomalies, categories, forecast, jobs, payment_risk, segments
 from feedloom.learning.store import load_model
 from feedloom.model import DIM_CUSTOMERS, DIM_PRODUCTS, ddl, no_rows
+from feedloom.plans.dataset import open_dataset
 from tests.compare import assert_same_rows, sql_result
 from tests.deliveries import land, raw_rows
 
@@ -173,6 +174,21 @@ def test_planted_corruptions_are_flagged_and_habits_are_not(spark):
     assert flagged == {"bad-price": "price", "bad-total": "balance", "bad-product": "product"}
 
 
+def test_inflated_quantities_are_found_though_their_totals_balance(spark, large_sample_dir):
+    data = open_dataset(spark, large_sample_dir)
+    # Corrupted on purpose: in one transaction in a hundred, quantities and total lose their decimal point.
+    is_inflated = F.crc32(F.col("transaction_id").cast("binary")) % 100 == 0
+    factor = F.when(is_inflated, 100).otherwise(1)
+    fact = data.fact().withColumns({name: F.try_multiply(name, factor) for name in ("quantity", "total_amount")})
+
+    scores = anomalies.score_transactions(fact, data.dim_customers(), data.dim_products())
+
+    result = scores.withColumn("is_inflated", is_inflated).where("quantity_score IS NOT NULL").toPandas()
+    is_flagged = result.quantity_score >= anomalies.THRESHOLD
+    assert result.is_inflated[is_flagged].mean() >= 0.95 and is_flagged[result.is_inflated].mean() >= 0.9
+    assert result.main_signal.value_counts(normalize=True).max() < 0.5
+
+
 def test_every_transaction_gets_a_finite_score(spark, awkward_dir):
     scores = jobs.transaction_anomaly_scores(spark, awkward_dir).collect()
     expected = sql_result(awkward_dir, "transaction_totals").select("client_source", "transaction_id")
