@@ -40,10 +40,8 @@ def best_matches(left: DataFrame, right: DataFrame, threshold: Fraction) -> Data
     Both inputs have `tokens`, a sorted, non-empty array without repeats, and `right` has `partner`. The
     threshold lies strictly between 0 and 1. Both inputs are read twice.
     """
-    # The greatest size at which a set can miss no more than two tokens.
-    longest_short = math.ceil(3 / (1 - threshold)) - 1
-    is_short = F.size("tokens") <= longest_short
-    may_match_long = F.size("tokens") >= math.ceil((longest_short + 1) * threshold)
+    is_short = F.size("tokens") < _shortest_long(threshold)
+    may_match_long = F.size("tokens") >= math.ceil(_shortest_long(threshold) * threshold)
     left = left.select("tokens").distinct()
     found = _through_subsets(left.where(is_short), right.where(is_short), threshold).unionByName(
         _through_rare_tokens(left.where(may_match_long), right.where(may_match_long), threshold)
@@ -68,7 +66,8 @@ def signature_matches(seeking: DataFrame, offered: DataFrame, threshold: Fractio
 
     def level(n_tokens: Column) -> Column:
         """The offered set's size decides the number of classes, two to this power."""
-        return F.ceil(F.log2(F.greatest(_n_spare(n_tokens, threshold) / _SIGNATURE_TOKENS, F.lit(1)))).cast("int")
+        spare_per_class = max(_SIGNATURE_TOKENS, math.ceil(2 * (_signature_size(threshold) - 1) * (1 / threshold - 1)))
+        return F.ceil(F.log2(F.greatest(_n_spare(n_tokens, threshold) / spare_per_class, F.lit(1)))).cast("int")
 
     levels = F.sequence(level(F.floor(size * above / below)), level(F.floor(size * below / above)))
     left = _signatures(seeking.withColumn("level", F.explode(levels)), threshold)
@@ -81,7 +80,7 @@ def signature_matches(seeking: DataFrame, offered: DataFrame, threshold: Fractio
 def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each `signature` of a set, with the most tokens that it can share if that is among the first it shares."""
     n_classes = F.expr("shiftleft(1, level)")
-    n_needed = n_classes * (_SIGNATURE_TOKENS - 1) + 1
+    n_needed = n_classes * (_signature_size(threshold) - 1) + 1
     n_prefix = _n_spare(F.col("size"), threshold) + n_needed - (F.col("size") - F.size("core"))
     entries = F.transform(
         F.slice("core", 1, F.greatest(n_prefix, F.lit(0))),
@@ -90,7 +89,7 @@ def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
     classes = sets.withColumn("rest", entries).withColumn("class", F.explode(F.sequence(F.lit(0), n_classes - 1)))
     own = F.filter("rest", lambda entry: F.pmod(entry.hash, n_classes) == F.col("class"))
     chosen = classes.select("kind", "size", "level", own.alias("rest"), F.xxhash64("level").alias("signature"))
-    for _ in range(_SIGNATURE_TOKENS):
+    for _ in range(_signature_size(threshold)):
         chosen = chosen.selectExpr("kind", "size", "level", "rest", "signature", "posexplode(rest) AS (place, entry)")
         later = F.slice("rest", F.col("place") + 2, F.size("rest"))
         chosen = chosen.withColumns({"signature": F.xxhash64("signature", "entry.hash"), "rest": later})
@@ -98,6 +97,16 @@ def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return chosen.select("signature", "kind", "size", most_shared.alias("most_shared"))
 
 
+def _shortest_long(threshold: Fraction) -> int:
+    """The least size at which a set can miss more than two tokens."""
+    return math.ceil(3 / (1 - threshold))
+
+
+def _signature_size(threshold: Fraction) -> int:
+    """At a low threshold, a long set and its partner may share too few tokens for a full signature."""
+    return min(_SIGNATURE_TOKENS, math.ceil(_shortest_long(threshold) * threshold))
+
+
 def _n_spare(size: Column, shared: Fraction) -> Column:
     """How many tokens a set can miss while still sharing this fraction of itself."""
     spare = 1 - shared
