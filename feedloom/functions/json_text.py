@@ -68,9 +68,12 @@ def parse_in_parts(text: Column, path: str) -> Column:
     array emptied, and part n a document of the n-th record alone. A record that is too large even so comes as text.
     """
 
+    earlier_members = rf'(?:(?!\s*+"{re.escape(path)}"){_ITEM},)*+'
+    up_to_records = rf"(?s)\A\s*+\{{{earlier_members}\s*+{_STRING}\s*+:\s*+\[" if path else r"\A\s*+\["
+
     def take_apart(body: Column) -> Column:
-        head = rf'(?s)\A\s*+\{{(?:(?!\s*+"{re.escape(path)}"){_ITEM},)*+\s*+{_STRING}\s*+:\s*+\[' if path else r"\A\s*+\["
-        return let(F.regexp_substr(body, F.lit(head)), lambda found: _parts(found, F.substr(body, F.length(found) + 1), path))
+        found = F.regexp_substr(body, F.lit(up_to_records))
+        return let(found, lambda head: _parts(head, F.substr(body, F.length(head) + 1), path))
 
     def parse(body: Column) -> Column:
         def or_in_parts(document: Column) -> Column:
@@ -144,8 +147,8 @@ def _parts(head: Column, rest: Column, path: str) -> Column:
         return F.concat(F.array(F.concat(head, F.substr(rest, F.greatest(n_characters, F.lit(1))))), alone)
 
     def parsed(text: Column, index: Column) -> Column:
-        is_large = (index > 0) & (F.octet_length(text) > SAFE_BYTES)
-        return let(parse_strictly(text), lambda document: _part(index, document, F.when(document.isNull() & is_large, text)))
+        if_large = F.when((index > 0) & (F.octet_length(text) > SAFE_BYTES), text)
+        return let(parse_strictly(text), lambda document: _part(index, document, F.when(document.isNull(), if_large)))
 
     def if_valid(parts: Column) -> Column:
         return F.when(F.forall(parts, lambda part: part.raw_data.isNotNull() | part.oversize_text.isNotNull()), parts)

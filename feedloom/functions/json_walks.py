@@ -13,16 +13,20 @@ def _node(path: str, value: str) -> str:
         'elements', try_variant_get({value}, '$', 'array<variant>'))"""
 
 
+def _member_nodes(members: str, prefix: str) -> str:
+    return f"transform(map_entries({members}), it -> {_node(f'{prefix} || it.key', 'it.value')})"
+
+
 _CHILDREN = f"""flatten(transform(walk.level, node -> CASE
-    WHEN node.members IS NOT NULL THEN transform(map_entries(node.members), it -> {_node("node.path || '.' || it.key", "it.value")})
+    WHEN node.members IS NOT NULL THEN {_member_nodes("node.members", "node.path || '.'")}
     WHEN node.elements IS NOT NULL THEN transform(node.elements, it -> {_node("node.path || '[]'", "it")})
     ELSE array() END))"""
 
-_DESCRIBED = """transform(walk.level, node -> named_struct(
+_SCALAR_TYPES = "map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null')"
+_DESCRIBED = f"""transform(walk.level, node -> named_struct(
     'path', node.path,
-    'json_type', CASE WHEN node.members IS NOT NULL THEN 'object' WHEN node.elements IS NOT NULL THEN 'array' ELSE
-        coalesce(try_element_at(map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null'), schema_of_variant(node.value)), 'number')
-    END,
+    'json_type', CASE WHEN node.members IS NOT NULL THEN 'object' WHEN node.elements IS NOT NULL THEN 'array'
+        ELSE coalesce(try_element_at({_SCALAR_TYPES}, schema_of_variant(node.value)), 'number') END,
     'value', node.value))"""
 
 _STEP = f"named_struct('level', {_CHILDREN}, 'found', concat(walk.found, {_DESCRIBED}))"
@@ -34,7 +38,7 @@ def descendants(document: Column) -> Column:
     Keys are joined by dots, and an array's elements add `[]`. SQL has no open loop, so the steps are 32 runs of
     32, which is deeper than any variant can be. A run is skipped once no container is left.
     """
-    members = f"transform(map_entries(try_variant_get(root, '$', 'map<string, variant>')), it -> {_node('it.key', 'it.value')})"
+    members = _member_nodes("try_variant_get(root, '$', 'map<string, variant>')", "''")
     nothing = "CAST(array() AS array<struct<path: string, json_type: string, value: variant>>)"
     start = f"named_struct('level', {members}, 'found', {nothing})"
     run = f"aggregate(array_repeat(0, 32), so_far, (walk, step) -> if(size(walk.level) > 0, {_STEP}, walk))"

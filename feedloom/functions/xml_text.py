@@ -60,7 +60,8 @@ def split_under_roots(content: Column, tag: str, root: str) -> Column:
     def paired(pieces: Column, roots: Column) -> Column:
         def entry(_: Column, index: Column) -> Column:
             above = F.try_element_at(F.filter(roots, lambda found: found.at <= index), F.lit(-1))
-            return F.named_struct(F.lit("raw_data"), _record(F.get(pieces, index + 1), tag), F.lit("root_tag"), above.tag)
+            record = _record(F.get(pieces, index + 1), tag)
+            return F.named_struct(F.lit("raw_data"), record, F.lit("root_tag"), above.tag)
 
         return F.transform(pieces, entry)
 

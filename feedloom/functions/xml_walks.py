@@ -75,7 +75,7 @@ def has_only(record: Column, tag: str, paths: Collection[str]) -> Column:
 
 
 def other_leaves(record: Column, paths: Collection[str]) -> Column:
-    """The `path`, `occurrence` and trimmed `leaf_text` of each element without children that is not at one of `paths`."""
+    """The `path`, `occurrence` and trimmed `leaf_text` of each childless element outside the `paths`."""
     known = frozenset(paths)
 
     def resolve(reference: re.Match) -> str:

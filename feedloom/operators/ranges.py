@@ -19,7 +19,8 @@ def covering(rows: DataFrame, key: str, max_ranges: int = 64) -> Column:
     """
     value = F.col(key)
     prefixed = rows.select(value, F.explode(F.lit(list(_PREFIX_LENGTHS))).alias("n")).where(value.isNotNull())
-    ranges = materialize(prefixed.groupBy("n", F.left(value, "n")).agg(F.min(key).alias("low"), F.max(key).alias("high")))
+    ends = F.min(key).alias("low"), F.max(key).alias("high")
+    ranges = materialize(prefixed.groupBy("n", F.left(value, "n")).agg(*ends))
     (length,) = ranges.groupBy("n").count().where(F.col("count") <= max_ranges).agg(F.max("n")).first()
     chosen = ranges.where(F.col("n") == length).collect()
     return reduce(or_, (value.between(row.low, row.high) for row in chosen), value.isNull())

@@ -84,4 +84,4 @@ def add_columns(warehouse: Warehouse, columns: Sequence[AddedColumn]) -> None:
 
 def _lacks_bronze(warehouse: Warehouse, feed: TransactionFeed) -> bool:
     lines, raw = warehouse.fact.part(feed.client_source).read(), warehouse.raw_transactions(feed.file_format).read()
-    return not lines.select("file_name").distinct().join(raw.select("file_name").distinct(), "file_name", "left_anti").isEmpty()
+    return not lines.select("file_name").distinct().subtract(raw.select("file_name").distinct()).isEmpty()

@@ -22,7 +22,6 @@ from feedloom.feeds import (
     TransactionFeed,
     transaction_feed,
 )
-from feedloom.functions.json_text import rejoin_parts, string_at, typed_at
 from feedloom.model import FACT_KEY, FACT_LINE, FACT_TRANSACTIONS, MONEY
 from feedloom.operators.joins import lookup, stack
 from feedloom.plans import amendments, bronze, customers, medallion, onboarding, orders, products, silver, transactions
@@ -97,23 +96,7 @@ def ingest_xml(spark: SparkSession, landing_dir: str, output_dir: str | None = N
 def ingest_json(spark: SparkSession, landing_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land new JSON files in bronze as parsed documents, and list every file, quarantined ones included."""
     loaded, quarantined = _ingest(spark, landing_dir, output_dir, C_TRANSACTIONS)
-    document, path = F.col("raw_data"), C_TRANSACTIONS.layout.records
-    parts = loaded.select(
-        *("file_name", "part", F.lit(True).alias("valid"), F.to_json(document).alias("raw_data")),
-        string_at(document, "client").alias("client"),
-        string_at(document, "batchTimestamp").alias("batch_timestamp"),
-        F.zeroifnull(F.array_size(typed_at(document, path, "array<struct<>>"))).cast("bigint").alias("n_transactions"),
-        "ingested_at",
-    )
-    oversize = quarantined.where("reason = 'oversize_record'").selectExpr("file_name", "reject_pos AS part", "raw_text AS raw_data")
-    of_huge_files = parts.where("part IS NOT NULL").unionByName(oversize, allowMissingColumns=True)
-    rejoined = of_huge_files.groupBy("file_name").agg(
-        rejoin_parts(F.sort_array(F.collect_list(F.struct("part", "raw_data")))["raw_data"], path).alias("raw_data"),
-        F.max("part").alias("n_transactions"),
-        *(F.max(name).alias(name) for name in ("valid", "client", "batch_timestamp", "ingested_at")),
-    )
-    invalid = quarantined.where("reject_pos = 0").selectExpr("file_name", "false AS valid", "ingested_at")
-    return parts.where("part IS NULL").drop("part").unionByName(rejoined).unionByName(invalid, allowMissingColumns=True)
+    return bronze.describe_json_files(loaded, quarantined, C_TRANSACTIONS.layout)
 
 
 def load_rejects(spark: SparkSession, landing_dir: str, output_dir: str | None = None) -> DataFrame:

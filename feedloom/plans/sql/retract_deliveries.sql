@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, bool_or(place = 1 AND sender_id IN (1, 2)) OVER (PARTITION BY client_source, transaction_id, sku) AS replaced
+    SELECT *, bool_or(place = 1 AND sender_id IN (1, 2))
+                  OVER (PARTITION BY client_source, transaction_id, sku) AS replaced
     FROM line_items WHERE eligible
 )
 SELECT transaction_id, order_id, customer_key, sku, order_date, quantity, unit_price, total_amount, currency,

@@ -62,7 +62,8 @@ def json_extras(documents: DataFrame, layout: Layout) -> DataFrame:
     paths = [*layout.fields.values(), layout.items, *item_paths]
     walked = F.posexplode_outer(descendants(F.col("record"))).alias("place", "node")
     nodes = json_elements(documents, layout).select("file_name", "record_pos", walked).select("*", "node.*")
-    scalars = nodes.where(~F.col("json_type").isin("object", "array") & ~F.col("path").isin(_with_ancestors(paths, ".")))
+    is_declared = F.col("path").isin(_with_ancestors(paths, "."))
+    scalars = nodes.where(~F.col("json_type").isin("object", "array") & ~is_declared)
     return scalars.select(
         *("file_name", "record_pos", "path"),
         F.row_number().over(Window.partitionBy("file_name", "record_pos", "path").orderBy("place")).alias("occurrence"),

@@ -34,7 +34,7 @@ def split_pieces(pieces: DataFrame, tag: str, root: str = "") -> DataFrame:
     )
     located = lookup(pieces, _commented_pieces(pieces), _PIECE).withColumn("content", content)
     located = located.drop("line_text", "starts_inside", "ends_inside")
-    found = documents.split_xml(located, tag).where(F.isnotnull("record_pos")).withColumnRenamed("record_pos", "in_piece")
+    found = documents.split_xml(located, tag).withColumnRenamed("record_pos", "in_piece").dropna(subset="in_piece")
     records = scan_in_order(found, ["file_name"], ["line_num", "in_piece"], running={"record_pos": F.lit(1)})
     if root:
         records = _with_root_tags(records, located, tag, root)
@@ -44,11 +44,11 @@ def split_pieces(pieces: DataFrame, tag: str, root: str = "") -> DataFrame:
 def _with_root_tags(records: DataFrame, pieces: DataFrame, tag: str, root: str) -> DataFrame:
     """A root holds from the first record behind it until the next root does, which may be many pieces on."""
     entries = F.posexplode(xml_text.split_under_roots(F.col("content"), tag, root)).alias("index", "entry")
-    starts = pieces.where(F.col("content").contains(f"<{root}")).select(*_PIECE, entries).where("entry.root_tag IS NOT NULL")
+    starts = pieces.where(F.col("content").contains(f"<{root}")).select(*_PIECE, entries)
     starts = starts.selectExpr("file_name AS rooted_file", "array(line_num, index + 1) AS since", "entry.root_tag")
-    spans = scan_in_order(starts, ["rooted_file"], ["since"], following={"until": F.col("since")})
-    place = F.array("line_num", "in_piece")
-    within = [F.col("file_name") == F.col("rooted_file"), place >= F.col("since"), F.coalesce(place < F.col("until"), F.lit(True))]
+    spans = scan_in_order(starts.dropna(), ["rooted_file"], ["since"], following={"until": F.col("since")})
+    place = "array(line_num, in_piece)"
+    within = F.expr(f"file_name = rooted_file AND {place} >= since AND (until IS NULL OR {place} < until)")
     return records.join(spans, within, "left").select(*records.columns, "root_tag")
 
 

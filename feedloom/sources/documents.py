@@ -59,8 +59,8 @@ def parse_json_files(files: DataFrame, path: str) -> DataFrame:
 
 def json_elements(documents: DataFrame, layout: Layout) -> DataFrame:
     """Each element of the documents' arrays of records, as the variant `record` with its file and `record_pos`."""
-    elements = F.posexplode(json_text.typed_at(F.col("raw_data"), layout.records, "array<variant>")).alias("index", "record")
-    records = documents.select("file_name", "landed_at", "part", elements)
+    elements = json_text.typed_at(F.col("raw_data"), layout.records, "array<variant>")
+    records = documents.select("file_name", "landed_at", "part", F.posexplode(elements).alias("index", "record"))
     return records.withColumn("record_pos", F.coalesce("part", F.col("index") + 1))
 
 

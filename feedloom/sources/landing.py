@@ -93,7 +93,8 @@ class Landing:
         entries = [] if any(map(self.has_table, _FILE_TABLES)) else filesystem.matching(self.spark, f"{self.root}/*")
         names = {path: path.rpartition("/")[2] for path in entries}
         loose = [path for path, name in names.items() if name not in _INPUTS and not name.startswith((".", "_"))]
-        return stack([no_rows(self.spark, UPLOADS), *(folders.read_files(self.spark, path, self.root) for path in loose)])
+        scans = (folders.read_files(self.spark, path, self.root) for path in loose)
+        return stack([no_rows(self.spark, UPLOADS), *scans])
 
     def bulk_files(self, file_format: str) -> DataFrame | None:
         """The `csv` or `xml` bulk files, without their content; None if there are none."""
@@ -101,7 +102,8 @@ class Landing:
         if not filesystem.exists(self.spark, folder):
             return None
         files = _with_origin(folders.list_files(self.spark, folder, self.root)).where(self._visible)
-        return None if files.isEmpty() else files.select([name for name in FILE_SCHEMAS[file_format] if name != "content"])
+        columns = [name for name in FILE_SCHEMAS[file_format] if name != "content"]
+        return None if files.isEmpty() else files.select(columns)
 
     def bulk_lines(self, file_format: str, files: DataFrame, separator: str) -> DataFrame:
         """The given `bulk_files`, cut at `separator` into numbered lines."""

@@ -32,7 +32,8 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
         return []
     # Joined in the JVM, because each call into it takes longer than listing a name does.
     paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-    return sorted(getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0").split("\0"))
+    joined = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
+    return sorted(joined.split("\0"))
 
 
 def modified_millis(spark: SparkSession, path: str) -> int:

@@ -41,7 +41,8 @@ def refresh(name: str, table: Table | PartitionedTable) -> None:
 def _select(table: Table) -> str:
     folders = table.folders()
     if not folders:
-        return f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {name}' for name, kind in table.schema.items())} WHERE false"
+        nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.schema.items())
+        return f"SELECT {', '.join(nulls)} WHERE false"
     pattern = f"{folders[0].rpartition('/')[0]}/{{{','.join(folder.rpartition('/')[2] for folder in folders)}}}"
     source = f"parquet.`{pattern.replace('`', '``')}`"
     if isinstance(table, KeyedTable) and len(folders) > 1:

@@ -70,8 +70,8 @@ class Warehouse:
 
     def declare_columns(self, added: Sequence[AddedColumn]) -> None:
         """Make these the `added_columns`, for all sources at once."""
-        rows = self.spark.range(1).select(F.array(*(F.struct(*map(F.lit, column)) for column in added)).alias("columns"))
-        self.table(*_ADDED_COLUMNS).replace(rows)
+        columns = F.array(*(F.struct(*map(F.lit, column)) for column in added))
+        self.table(*_ADDED_COLUMNS).replace(self.spark.range(1).select(columns.alias("columns")))
         self._refresh_name("silver", "fact_transactions")
 
     @property
@@ -135,7 +135,8 @@ class Warehouse:
         """
         for layer in LAYERS:
             names.create_schema(self.spark, layer, self.path(f"{_CATALOG}/{layer}"))
-        run_together(self.spark, [partial(names.define, ".".join(key), table) for key, table in self.core_tables().items()])
+        for (layer, name), table in self.core_tables().items():
+            names.define(f"{layer}.{name}", table)
 
     def register_views(self) -> None:
         """Make the core tables, the quarantine and the ledger, as they are now, available to `spark.sql`."""

@@ -1,7 +1,7 @@
 """Pairing client C's completed orders with their settled payments, as a watermarked stream join."""
 
 import datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,7 +59,8 @@ def start_order_settlement(
     """
 
     def events(rows: DataFrame, side: str, *identity: str) -> DataFrame:
-        return rows.select(*identity, F.col("landed_at").alias(f"{side}_landed_at"), as_instant("landed_at").alias("time"))
+        times = F.col("landed_at").alias(f"{side}_landed_at"), as_instant("landed_at").alias("time")
+        return rows.select(*identity, *times)
 
     def watched(rows: DataFrame, side: str) -> DataFrame:
         timed = rows.withColumnRenamed("time", f"{side}_time")
@@ -70,7 +71,8 @@ def start_order_settlement(
     payments = conform_payments(landing.stream_rows(C_PAYMENTS, **pace.source_options))
     settles_an_order = (F.col("status") == SETTLED) & (F.col("order_id") != UNKNOWN_ORDER)
     payments = events(payments.where(settles_an_order), "payment", "order_id", "payment_id")
-    completed, settled = watched(orders, "order"), watched(payments.withColumnRenamed("order_id", "paid_order_id"), "payment")
+    completed = watched(orders, "order")
+    settled = watched(payments, "payment").withColumnRenamed("order_id", "paid_order_id")
 
     reach = interval(PAYMENT_TERM + _CLOCK_CHANGE)
     paired = completed.withColumn("shard", F.explode(F.lit(list(range(n_shards))))).join(
@@ -98,8 +100,9 @@ def start_order_settlement(
             table.merge_batches()
 
     # The join drops late events without a word, so every event also passes by it, with its `time`.
-    branches = [paired.select(*SETTLEMENTS), orders, payments]
-    return start(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), branches), warehouse, _NAME, pace, store)
+    passing = orders.unionByName(payments, allowMissingColumns=True)
+    results = paired.select(*SETTLEMENTS).unionByName(passing, allowMissingColumns=True)
+    return start(results, warehouse, _NAME, pace, store)
 
 
 def close_books(warehouse: Warehouse) -> None:

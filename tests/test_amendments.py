@@ -24,7 +24,8 @@ def test_plain_sql_finds_the_current_rows_after_every_kind_of_load(spark, tmp_pa
 
     for load in (jobs.medallion_incremental_load, jobs.reload_source, jobs.publish_catalog):
         result = load(spark, landing_dir, warehouse.root)
-        assert_matches_sql(reader.table("silver.fact_transactions").select(*FACT_TRANSACTIONS), awkward_dir, "fact_lines")
+        fact = reader.sql("SELECT * FROM silver.fact_transactions")
+        assert_matches_sql(fact.select(*FACT_TRANSACTIONS), awkward_dir, "fact_lines")
 
     entries = {(row.table_name, row.column_name): row for row in result.collect()}
     totals = sql_result(awkward_dir, "medallion_full_load").select("layer", "table_name", "n_rows").fetchall()
@@ -74,7 +75,8 @@ def test_routes_reach_files_anywhere_in_a_folder(spark, tmp_path):
 
     routed = jobs.route_landed_files(spark, str(tmp_path), routes=[Route("*kunden*.txt", C_CUSTOMERS.table)])
 
-    assert dict(routed.select("file_name", "n_loaded").collect()) == {"kunden.txt": 1, "nord/kunden-2.txt.gz": 1, "xml/other": 0}
+    expected = [("kunden.txt", 1), ("nord/kunden-2.txt.gz", 1), ("xml/other", 0)]
+    assert_same_rows(routed.select("file_name", "n_loaded"), expected)
     with pytest.raises(ValueError, match="raw_stores"):
         jobs.route_landed_files(spark, str(tmp_path), routes=[Route("*", "raw_stores")])
 
@@ -89,7 +91,8 @@ def test_withdrawn_files_give_way_to_the_next_best_copy_for_good(spark, tmp_path
 
     fact = jobs.retract_deliveries(spark, warehouse.root, files=["xml/2"])
 
-    assert_same_rows(fact.select("transaction_id", "total_amount", "replaced"), [("T-1", 1, True), ("only-1", 1, False)])
+    lines = fact.select("transaction_id", "total_amount", "replaced")
+    assert_same_rows(lines, [("T-1", 1, True), ("only-1", 1, False)])
     jobs.medallion_full_load(spark, landing_dir, warehouse.root)
     assert_same_rows(warehouse.fact.read().select(*FACT_LINE), fact.select(*FACT_LINE))
     assert_same_rows(warehouse.raw_transactions("xml").read().select("file_name"), [("xml/1",)] * 2)
@@ -99,10 +102,11 @@ def test_withdrawn_files_give_way_to_the_next_best_copy_for_good(spark, tmp_path
 
 def test_columns_appear_all_at_once_and_later_loads_fill_them(spark, tmp_path, warehouse):
     def shipped(name: str, method: str) -> dict:
-        return {"xml_files": [xml_file(name, "2024-01-01", xml_record(name, extra=f"<Shipping><Method>{method}</Method></Shipping>"))]}
+        sale = xml_record(name, extra=f"<Shipping><Method>{method}</Method></Shipping>")
+        return {"xml_files": [xml_file(name, "2024-01-01", sale)]}
 
-    record = {**json_record("3"), "payment": {"fee": "-1.005"}}
-    landing_dir = land(tmp_path / "landing", {**shipped("1", "Air"), "json_files": [json_file("1", "2024-01-01", record)]})
+    with_fee = json_file("1", "2024-01-01", {**json_record("3"), "payment": {"fee": "-1.005"}})
+    landing_dir = land(tmp_path / "landing", {**shipped("1", "Air"), "json_files": [with_fee]})
     with stop_at_write("fact_columns"), pytest.raises(Stopped):
         jobs.promote_drifted_fields(spark, landing_dir, warehouse.root)
     assert "fee_amount" not in warehouse.fact.read().columns
@@ -115,7 +119,7 @@ def test_columns_appear_all_at_once_and_later_loads_fill_them(spark, tmp_path, w
         added = fact.select("transaction_id", "shipping_method", "fee_amount")
         assert_same_rows(added, [("1", "Air", None), ("2", "Sea", None), ("3", None, Decimal("1.01"))])
     assert warehouse.fact.part(A_TRANSACTIONS.client_source).version() == version
-    for column in (AddedColumn("sku", "string", "X"), AddedColumn("fee_amount", "string", "X"), AddedColumn("x", "map")):
+    for column in (AddedColumn("sku", "string"), AddedColumn("fee_amount", "string"), AddedColumn("x", "map")):
         with pytest.raises(ValueError, match=column.name):
             jobs.promote_drifted_fields(spark, warehouse.root, columns=[column])
 

@@ -13,7 +13,12 @@ from feedloom.matching.jobs import learned_customer_linkage
 from feedloom.plans.dataset import open_dataset
 from tests.deliveries import land, raw_rows
 
-PLACEHOLDERS = {2: ("WALK-IN", "customer"), 8: (" unknown", "user "), 49: ("Test", "User 2"), 700: ("Guest", "Customer")}
+PLACEHOLDERS = {
+    2: ("WALK-IN", "customer"),
+    8: (" unknown", "user "),
+    49: ("Test", "User 2"),
+    700: ("Guest", "Customer"),
+}
 
 
 @pytest.fixture(scope="module")

@@ -7,6 +7,7 @@ import pytest
 
 from feedloom.catalog import JOBS
 from feedloom.feeds import A_TRANSACTIONS
+from feedloom.functions.json_text import SAFE_BYTES
 from feedloom.operators.joins import lookup
 from feedloom.plans.dataset import BronzeData
 from feedloom.plans.jobs import MID_YEAR
@@ -34,7 +35,8 @@ def test_the_fact_takes_one_shuffle_with_copies_dropped_before_it(loaded):
 def test_documents_are_parsed_once_and_in_the_jvm(spark, awkward_dir, name):
     plan = final_plan(JOBS[name](spark, awkward_dir))
     assert re.search(r"(?s)CASE WHEN RLIKE\(raw_data.* THEN .*from_xml\(.* ELSE .*from_xml\(", plan)
-    assert (plan.count("from_xml("), plan.count("parseJson("), plan.count("Python")) == (2, 1, 0)
+    assert re.search(rf"(?s)CASE WHEN .*octet_length\(.* > {SAFE_BYTES}\)+ THEN .*parseJson\(", plan)
+    assert (plan.count("from_xml("), plan.count("parseJson("), plan.count("Python")) == (2, 2, 0)
 
 
 def test_a_report_reads_only_its_columns_of_the_stored_fact(spark, loaded):

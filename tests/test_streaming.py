@@ -131,7 +131,8 @@ def test_events_behind_the_watermark_are_stored_as_late(run_stream, warehouse):
 
     run_stream(settlement.start_order_settlement, [day("2024-01-10"), day("2024-01-07"), day("2024-01-09T00:00:01")])
 
-    assert_same_rows(settlement.settlements(warehouse).read().select("order_id"), [("2024-01-10",), ("2024-01-09T00:00:01",)])
+    paired = settlement.settlements(warehouse).read().select("order_id")
+    assert_same_rows(paired, [("2024-01-10",), ("2024-01-09T00:00:01",)])
     late = [("2024-01-07", at("2024-01-07"), None, None), ("2024-01-07", None, "P-2024-01-07", at("2024-01-07"))]
     assert_same_rows(settlement.late_events(warehouse).read(), late)
 
