@@ -44,6 +44,11 @@ def seen(rows: DataFrame, hashed: Column, max_words: int = MAX_WORDS) -> BloomFi
     return BloomFilter(write_out(words), max_words)
 
 
+def possibly_in(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` may occur in `few`, so that a join of the two need not shuffle the others."""
+    return seen(few, F.xxhash64(key)).split(rows, F.xxhash64(key))[0]
+
+
 def seen_twice(rows: DataFrame, hashed: Column, max_words: int = MAX_WORDS) -> BloomFilter:
     """A filter of the hashes that more than one row has.
 

@@ -5,9 +5,10 @@ Processing of String Similarity Join", 2013). The first order brings candidates
 There they must pass the prefix filter of every order before their whole sets are compared.
 
 1. One pass counts the shingles that recur, so that the orders can put boilerplate last.
-2. A second gives each distinct text its prefix. Texts that share no prefix token, usually most, are done.
+2. A second gives each text a lengthened prefix, of which a similar text must share about a third. Texts with
+   too many tokens that no other prefix has are done. That is most, even of those that share a passage.
 3. The others move, with their whole sets, into blocks of bounded size, each around a text that its members
-   share a token with. Each block is joined in a task.
+   share a prefix token with. Each block is joined in a task.
 4. Where a token is still shared across blocks by texts not yet known to be connected, such a text visits the
    other block. That settles every remaining candidate, so no link is lost.
 
@@ -15,13 +16,13 @@ No row is made per candidate pair. A family of n near copies costs about n compa
 close to many others without being linked to them are compared with all of those.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -126,10 +127,11 @@ class _Join:
         filters = PrefixFilter(similarity.ratio, similarity.n_orders, _commonness(rows, similarity.width))
         # At most `_MOST_CELLS` bytes, whatever the size of the corpus.
         self._filters = Shared(docs.sparkSession, filters)
-        self._texts = write_out(_distinct_texts(rows, self._filters, similarity.width))
-        self._postings = write_out(_shared_postings(self._texts, similarity.ratio))
-        placed = lookup(self._texts.select("node", "text_key"), _blocks(self._postings, similarity), ["node"], "inner")
-        self._sets = write_out(_whole_sets(rows, write_out(placed), similarity.width))
+        prefixed = write_out(_with_long_prefixes(rows, self._filters, similarity.width))
+        self._texts = write_out(_distinct_texts(prefixed))
+        self._postings = write_out(_shared_postings(prefixed, self._texts.where("is_candidate"), similarity.ratio))
+        blocks = lookup(self._texts.select("node", "text_key"), _blocks(self._postings, similarity), ["node"], "inner")
+        self._sets = write_out(_whole_sets(rows, write_out(blocks), similarity.width))
 
     def classes(self) -> DataFrame:
         """One row per `text_key`: `n_shingles`, `component_id`, `component_size` and the key of the `kept_text`."""
@@ -151,7 +153,7 @@ class _Join:
     def pairs(self) -> DataFrame:
         at_home = self._sets.select("block", F.lit(False).alias("is_visitor"), "node", "tokens")
         visitors = self._visits(self._sets.selectExpr("node", "node AS least")).where("is_visitor")
-        found = self._compare(at_home.union(visitors), jaccard_blocks.links, "n_shared", "n_union")
+        found = self._compare(at_home.unionByName(visitors), jaccard_blocks.links, "n_shared", "n_union")
         found = found.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "n_shared", "n_union").distinct()
         for end in "ab":
             found = lookup(found, self._texts.select("node", "id").toDF(end, f"id_{end}"), [end], "inner")
@@ -163,8 +165,7 @@ class _Join:
 
         The texts in the largest component of a token stay at home, so a settled family does not move at all.
         """
-        placed = lookup(self._sets.select("node", "block"), roots, ["node"])
-        placed = write_out(placed.withColumn("least", F.coalesce("least", "node")))
+        placed = lookup(self._sets, roots, ["node"]).selectExpr("node", "block", "coalesce(least, node) AS least")
         postings = lookup(self._postings.drop("pivot"), placed, ["node"], "inner")
         shares = postings.groupBy("token", "least").agg(*map(F.expr, ("count(*) n", "min(block) a", "max(block) b")))
         tokens = shares.groupBy("token").agg(
@@ -179,10 +180,9 @@ class _Join:
         # Of two texts that both could travel, one does.
         is_needed = "host != block AND (any_stays OR host < block) AND least_size <= reach AND size <= most_reach"
         visitors = lookup(contested.where("NOT stays"), hosts, ["token"], "inner").where(is_needed)
-        members = contested.selectExpr("block", "false AS is_visitor", "node")
-        members = write_out(members.union(visitors.selectExpr("host", "true", "node")).distinct())
-        sets, _ = bloom.seen(members, F.xxhash64("node")).split(self._sets.select("node", "tokens"), F.xxhash64("node"))
-        return lookup(members, sets, ["node"], "inner")
+        residents = contested.selectExpr("block", "false AS is_visitor", "node")
+        members = write_out(residents.union(visitors.selectExpr("host", "true", "node")).distinct())
+        return bloom.possibly_in(self._sets.select("node", "tokens"), members, "node").join(members, "node")
 
     def _compare(self, members: DataFrame, compare: Callable, *measures: str) -> DataFrame:
         filters, names = self._filters, ["a", "b", *measures]
@@ -229,41 +229,68 @@ def _count_repeats(sets: list[np.ndarray]) -> pa.RecordBatch:
     return pa.record_batch({"token": repeated, "n": n_repeats})
 
 
-def _distinct_texts(rows: DataFrame, filters: Shared[PrefixFilter], width: int) -> DataFrame:
-    """Each text once: `node`, `text_key`, its least `id`, `n_rows`, `n_shingles`, `prefix`, and `n_rare` in that."""
+def _with_long_prefixes(rows: DataFrame, filters: Shared[PrefixFilter], width: int) -> DataFrame:
+    """Replace each row's text with a `node`, `n_shingles`, its long `prefix`, and the `most_alone` tokens in that."""
 
     def add_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "text", _BATCH_BYTES):
             tokens, offsets = shingle_sets(batch["text"], width)
-            prefixes = [filters.value.prefix(own, 0) for own in np.split(tokens, offsets[1:-1])]
-            first, starts = np.concatenate(prefixes), offsets_of(np.array(list(map(len, prefixes))))
-            n_rare = np.diff(offsets_of(filters.value.commonness_of(first) == 0)[starts])
-            added = {"n_shingles": np.diff(offsets), "n_rare": n_rare, "prefix": lists_of(first, starts)}
+            prefixes, most_alone = zip(*map(filters.value.long_prefix, np.split(tokens, offsets[1:-1])), strict=True)
+            added = {"n_shingles": np.diff(offsets), "most_alone": most_alone, "prefix": _as_lists(prefixes)}
             yield pa.record_batch({"text_key": batch["text_key"], "id": batch["id"], **added})
 
-    added = StructType.fromDDL("n_shingles long, n_rare long, prefix array<long>")
+    added = StructType.fromDDL("n_shingles long, most_alone long, prefix array<long>")
     prefixed = rows.mapInArrow(add_prefixes, StructType([*rows.drop("text").schema, *added]))
-    texts = prefixed.groupBy("text_key").agg(
-        F.min("id").alias("id"), F.count("*").alias("n_rows"), *(F.first(name).alias(name) for name in added.names)
+    return prefixed.withColumn("node", F.monotonically_increasing_id())
+
+
+def _distinct_texts(prefixed: DataFrame) -> DataFrame:
+    """Each text once: `text_key`, its least `node` and `id`, `n_shingles`, `n_rows`, and whether it `is_candidate`."""
+    tokens = prefixed.select("node", F.explode("prefix").alias("token")).groupBy("token")
+    alone = tokens.agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1").groupBy("node").count()
+    return (
+        prefixed.drop("prefix")
+        .join(alone, "node", "left")
+        .groupBy("text_key")
+        .agg(
+            *(F.min(name).alias(name) for name in ("node", "id", "n_shingles")),
+            F.count("*").alias("n_rows"),
+            F.bool_or(F.zeroifnull("count") <= F.col("most_alone")).alias("is_candidate"),
+        )
     )
-    return texts.withColumn("node", F.monotonically_increasing_id())
 
 
-def _shared_postings(texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """The prefix tokens that may lead to a link: `token`, `node`, `size`, `reach` and `pivot`, the token's least node.
+def _whole_sets(rows: DataFrame, placed: DataFrame, width: int) -> DataFrame:
+    """The `tokens` of the placed texts. Sets outweigh their texts, so they are made only now."""
+
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, "text", _BATCH_BYTES):
+            tokens, offsets = shingle_sets(batch["text"], width)
+            packed = cut_bytes(tokens, offsets * tokens.itemsize, pa.binary())
+            yield batch.drop_columns("text").append_column("tokens", packed)
+
+    texts = keep_first(bloom.possibly_in(rows, placed, "text_key"), ["text_key"], ["id"]).join(placed, "text_key")
+    return texts.select("node", "block", "second_block", "text").mapInArrow(
+        shingled, "node long, block long, second_block long, tokens binary"
+    )
+
+
+def _as_lists(arrays: Sequence[np.ndarray]) -> pa.ListArray:
+    return lists_of(np.concatenate(arrays), offsets_of(np.array(list(map(len, arrays)))))
+
 
-    A rare token's postings meet in one window. Those of a common one, which may be very many, are kept apart.
+def _shared_postings(prefixed: DataFrame, candidates: DataFrame, threshold: Fraction) -> DataFrame:
+    """The prefix tokens that may lead to a link: `token`, `node`, `size`, `reach`, and its least node as `pivot`.
+
+    Prefix and reach are those of `PrefixFilter`; the ordinary prefix is the start of the long one.
     """
     above, below = threshold.as_integer_ratio()
-    listed = texts.select("node", "n_shingles", "n_rare", F.posexplode("prefix").alias("place", "token"))
-    postings = listed.selectExpr(
-        *("token", "node", "int(n_shingles) AS size"),
-        f"int(least((n_shingles - place) * {above + below} DIV {above} - n_shingles, {2**31 - 1})) AS reach",
-        "place < n_rare AS is_rare",
+    shortened = bloom.possibly_in(prefixed, candidates, "node").selectExpr(
+        "node", "n_shingles AS size", f"slice(prefix, 1, int(n_shingles * {below - above} DIV {below}) + 1) AS prefix"
     )
-    rare = postings.where("is_rare").drop("is_rare").withColumn("n", F.count("*").over(Window.partitionBy("token")))
-    postings = write_out(rare.where("n > 1").drop("n").union(postings.where("NOT is_rare").drop("is_rare")))
-
+    listed = shortened.join(candidates, "node", "left_semi").selectExpr("*", "posexplode(prefix) AS (place, token)")
+    reach = f"(size - place) * {above + below} DIV {above} - size AS reach"
+    postings = listed.selectExpr("token", "node", "size", reach)
     summaries = ("min(node) AS pivot", "max(node) AS last", "min(size) AS least_size", "max(reach) AS most_reach")
     tokens = postings.groupBy("token").agg(*map(F.expr, summaries)).where("pivot < last")
     shared = lookup(postings, tokens, ["token"], "inner").where("least_size <= reach AND size <= most_reach")
@@ -272,7 +299,7 @@ def _shared_postings(texts: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _blocks(postings: DataFrame, similarity: Similarity) -> DataFrame:
     """Each node's `block`: that of its least pivot, or a slice of it. Only a sliced one has a `second_block`."""
-    homes = write_out(postings.groupBy("node").agg(F.min("pivot").alias("home"), F.max("size").alias("size")))
+    homes = postings.groupBy("node").agg(F.min("pivot").alias("home"), F.max("size").alias("size"))
     needed = F.greatest(F.count("*") / similarity.block_texts, F.sum("size") / similarity.block_tokens)
     sliced = lookup(homes, homes.groupBy("home").agg(F.ceil(needed).alias("n")).where("n > 1"), ["home"])
 
@@ -280,20 +307,3 @@ def _blocks(postings: DataFrame, similarity: Similarity) -> DataFrame:
         return F.xxhash64("home", F.lit(deal), F.pmod(F.xxhash64("node", F.lit(deal)), "n"))
 
     return sliced.select("node", block(0).alias("block"), F.when(F.col("n") > 1, block(1)).alias("second_block"))
-
-
-def _whole_sets(rows: DataFrame, placed: DataFrame, width: int) -> DataFrame:
-    """The `tokens` of the placed texts. Texts are smaller than their sets, so these are made only now."""
-
-    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, "text", _BATCH_BYTES):
-            tokens, offsets = shingle_sets(batch["text"], width)
-            packed = cut_bytes(tokens, offsets * tokens.itemsize, pa.binary())
-            yield batch.drop_columns("text").append_column("tokens", packed)
-
-    hashed = F.xxhash64("text_key")
-    wanted, _ = bloom.seen(placed, hashed).split(rows, hashed)
-    texts = keep_first(wanted, ["text_key"], ["id"]).join(placed, "text_key")
-    return texts.select("node", "block", "second_block", "text").mapInArrow(
-        shingled, "node long, block long, second_block long, tokens binary"
-    )

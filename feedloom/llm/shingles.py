@@ -59,14 +59,25 @@ class PrefixFilter:
     def commonness_of(self, tokens: np.ndarray) -> np.ndarray:
         return self.commonness[tokens & (len(self.commonness) - 1)]
 
-    def prefix(self, tokens: np.ndarray, order: int) -> np.ndarray:
-        """The first tokens of an ascending set in an order: so many that a similar set cannot lack them all."""
+    def prefix(self, tokens: np.ndarray, order: int, n_extra: int = 0) -> np.ndarray:
+        """The first tokens of an ascending set in an order: so many that a similar set has `n_extra` + 1 of them."""
         keys = self.commonness_of(tokens)
         if order:
             shuffled = _scramble(tokens.view(np.uint64) + np.uint64(order))
             keys = keys.astype(np.uint64) << np.uint64(56) | shuffled >> np.uint64(8)
-        n_spare = len(tokens) * (self.threshold.denominator - self.threshold.numerator) // self.threshold.denominator
-        return tokens[np.argsort(keys, kind="stable")[: n_spare + 1]]
+        return tokens[np.argsort(keys, kind="stable")[: self._n_spare(len(tokens)) + n_extra + 1]]
+
+    def long_prefix(self, tokens: np.ndarray) -> tuple[np.ndarray, int]:
+        """A prefix in order 0 that is about a tenth of the set longer, and how many of its tokens may be alone.
+
+        The others are also in the long prefix of any similar set, even of the smallest that there can be.
+        """
+
+        def n_extra(size: int) -> int:
+            return size * self.threshold.numerator // (8 * self.threshold.denominator)
+
+        prefix = self.prefix(tokens, 0, n_extra(len(tokens)))
+        return prefix, len(prefix) - 1 - n_extra(len(tokens) - self._n_spare(len(tokens)))
 
     def reach(self, size: int, n_prefix: int) -> np.ndarray:
         """For each prefix token, the largest set that can be similar if that is the first token the two share."""
@@ -76,6 +87,10 @@ class PrefixFilter:
     def is_similar(self, n_shared: np.ndarray, n_union: np.ndarray) -> np.ndarray:
         return n_shared * self.threshold.denominator >= n_union * self.threshold.numerator
 
+    def _n_spare(self, size: int) -> int:
+        """How many of a set's tokens a similar set can lack."""
+        return size * (self.threshold.denominator - self.threshold.numerator) // self.threshold.denominator
+
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hash and the length of every word, and the number of words in each text."""

@@ -1,3 +1,4 @@
+import math
 import random
 import re
 from collections import Counter
@@ -98,6 +99,17 @@ def test_each_further_order_removes_candidates():
     assert n_candidates[0] > n_candidates[1] > n_candidates[2]
 
 
+def test_a_similar_set_of_any_size_leaves_no_more_of_a_long_prefix_alone_than_allowed():
+    for threshold in (Fraction(1, 10), Fraction(4, 5), Fraction(17, 20), Fraction(1)):
+        filters = PrefixFilter(threshold, 1, np.zeros(1, np.uint8))
+        for size in range(1, 300):
+            whole = np.arange(size)
+            part = whole[size - math.ceil(threshold * size) :]
+            for one, other in ((whole, part), (part, whole)):
+                prefix, most_alone = filters.long_prefix(one)
+                assert len(set(prefix) - set(filters.long_prefix(other)[0])) <= most_alone
+
+
 def test_a_family_of_near_copies_is_not_compared_pair_by_pair(monkeypatch):
     block, verified = block_of([f"{prose(0, 100)} {n}" for n in range(400)], Fraction(4, 5), 3), []
     verify = block.verify
