@@ -32,8 +32,7 @@ def split_pieces(pieces: DataFrame, tag: str, root: str = "") -> DataFrame:
         "line_text",
         F.when(F.col("ends_inside"), _CLOSE),
     )
-    located = lookup(pieces, _commented_pieces(pieces), _PIECE).withColumn("content", content)
-    located = located.drop("line_text", "starts_inside", "ends_inside")
+    located = _rejoined(lookup(pieces, _commented_pieces(pieces), _PIECE).withColumn("content", content))
     found = documents.split_xml(located, tag).withColumnRenamed("record_pos", "in_piece").dropna(subset="in_piece")
     records = scan_in_order(found, ["file_name"], ["line_num", "in_piece"], running={"record_pos": F.lit(1)})
     if root:
@@ -41,6 +40,15 @@ def split_pieces(pieces: DataFrame, tag: str, root: str = "") -> DataFrame:
     return records.withColumn("record_pos", F.col("record_pos").cast("int")).drop("line_num", "in_piece")
 
 
+def _rejoined(pieces: DataFrame) -> DataFrame:
+    """Undo the cuts that fell inside a comment, as they may also lie inside a record. What is all comment goes."""
+    plain = pieces.where("chain IS NULL").drop("line_text", "starts_inside", "ends_inside", "chain")
+    chained = pieces.where(~F.col("starts_inside") | F.col("starts_inside") & F.col("line_text").contains(_CLOSE))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_num", "content")))["content"], "")
+    chains = chained.groupBy("chain", *plain.drop("line_num", "content").columns)
+    return plain.unionByName(chains.agg(F.min("line_num").alias("line_num"), text.alias("content")).drop("chain"))
+
+
 def _with_root_tags(records: DataFrame, pieces: DataFrame, tag: str, root: str) -> DataFrame:
     """A root holds from the first record behind it until the next root does, which may be many pieces on."""
     entries = F.posexplode(xml_text.split_under_roots(F.col("content"), tag, root)).alias("index", "entry")
@@ -53,7 +61,7 @@ def _with_root_tags(records: DataFrame, pieces: DataFrame, tag: str, root: str)
 
 
 def _commented_pieces(pieces: DataFrame) -> DataFrame:
-    """The pieces that start or end inside a comment. One that is never closed is no comment."""
+    """The pieces that start or end inside a comment, and the `chain` they form. One never closed is no comment."""
     text = F.col("line_text")
     marked = pieces.select(
         *_PIECE,
@@ -65,6 +73,7 @@ def _commented_pieces(pieces: DataFrame) -> DataFrame:
     linked = scan_in_order(marked, ["file_name"], ["line_num"], following={"until": F.col("line_num")})
     spans = lookup(linked, last_closes, ["file_name"]).where("opens AND line_num < last_close")
     covered = spans.selectExpr("file_name", "line_num AS since", "until", "explode(sequence(line_num, until)) AS piece")
-    return covered.groupBy("file_name", F.col("piece").alias("line_num")).agg(
+    commented = covered.groupBy("file_name", F.col("piece").alias("line_num")).agg(
         F.expr("any(piece > since) AS starts_inside"), F.expr("any(piece < until) AS ends_inside")
     )
+    return scan_in_order(commented, ["file_name"], ["line_num"], running={"chain": F.expr("int(NOT starts_inside)")})

@@ -95,10 +95,10 @@ def test_a_bulk_file_is_read_in_blocks_with_exact_line_numbers(spark, tmp_path,
 
 
 def test_bulk_files_give_the_same_rows_as_whole_ones(spark, tmp_path, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "700"})
+    configure({"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "0"})
     chance, tables = random.Random(4), awkward.tables()
     parts = [xml_record(), xml_record()[:70], "<Transaction a='1'/>", "<!-- ", " -->", "<!-- note -->", "\r\n \r\n"]
-    parts += ["<SalesData client='one'>", '<SalesData client="two">']
+    parts += ["<SalesData client='one'>", '<SalesData client="two">', xml_record(extra="<!-- <Transaction> -->")]
     files = {name: content for name, *_, content in (*tables["xml_files"], *tables["csv_files"][:6])}
     files |= {f"xml/mixed-{number}.xml.gz": "".join(chance.choices(parts, k=25)) for number in range(8)}
     files["xml/long.xml"] = "".join(chance.choices(parts, k=120))
@@ -168,7 +168,7 @@ def test_an_empty_file_in_a_folder_keeps_its_time(spark, tmp_path):
     drop_file(tmp_path, "xml/sender=1/empty.xml", "", at("2024-01-01"))
     drop_file(tmp_path, "xml/sender=1/full.xml", xml_record(), at("2024-01-05"))
     assert [row.in_first_run for row in jobs.resume_file_load(spark, str(tmp_path)).collect()] == [True, True]
-    assert 4 * 24 * 3600 in sender_scorecard(spark, str(tmp_path)).first()
+    assert sender_scorecard(spark, str(tmp_path)).first().longest_silence_seconds == 4 * 24 * 3600
 
 
 def test_a_backlog_is_loaded_in_portions_and_a_stop_costs_only_one(spark, tmp_path, warehouse, monkeypatch):
