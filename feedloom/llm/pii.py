@@ -2,9 +2,9 @@
 
 Regular expressions with checksums find the identifiers of a known form. They are the seeds. The words around
 them become patterns, such as `call me on <>`, and the corpus becomes a graph between patterns and the distinct
-identifiers, or instances, that fill them. Spark scores that graph in rounds: a pattern is trusted as far as its
+identifiers, or instances, that fill them. Spark scores that graph iteratively: a pattern is trusted as far as its
 instances are known to be of one kind, and an unknown instance takes the kind of its most trusted pattern. Each
-round can so reach identifiers that no expression describes, and patterns that no seed stands in.
+pass can so reach identifiers that no expression describes, and patterns that no seed stands in.
 
 The confidence follows Agichtein and Gravano, "Snowball" (2000). Instances count once however often they occur,
 so copies of a page give a pattern no weight. The working tables hold hashes and positions, not identifiers.
@@ -39,7 +39,7 @@ class Bootstrap:
     one unknown instance, and a pattern never vouches for more unknown instances than it has known ones.
     """
 
-    rounds: int = 3
+    iterations: int = 3
     min_confidence: float = 0.8
     prior_doubt: float = 2.0
     conflict_weight: float = 2.0
@@ -113,11 +113,11 @@ def find_mentions(docs: DataFrame, text_column: str = "text") -> DataFrame:
 def score_instances(edges: DataFrame, seeds: DataFrame, bootstrap: Bootstrap = DEFAULT_BOOTSTRAP) -> DataFrame:
     """The `instance`, `kind` and `score` of the `seeds` and of all that the `edges` (`pattern`, `instance`) lead to.
 
-    An instance keeps the kind and score of the round that found it. Every step is a sum or a maximum that is
+    An instance keeps the kind and score of the pass that found it. Every step is a sum or a maximum that is
     combined before its shuffle, so a pattern with billions of instances is never gathered in one task.
     """
     scored = write_out(seeds.groupBy("instance").agg(F.max("kind").alias("kind"), F.lit(1.0).alias("score")))
-    for _ in range(bootstrap.rounds):
+    for _ in range(bootstrap.iterations):
         labelled = lookup(edges, scored, ["instance"])
         trusted = write_out(_trusted_patterns(labelled, bootstrap))
         if trusted.isEmpty():

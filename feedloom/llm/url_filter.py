@@ -188,7 +188,7 @@ def _longest_rules(hosts: list[str], paths: list[str], arrays: Mapping[int, Dige
 
 
 def _ruled_domains(hosts: set[str], arrays: Mapping[int, DigestArray], n_shards: int) -> dict[str, list]:
-    """For each host, its domains that have rules, longest first, with their path lengths. A label goes per round."""
+    """For each host, its domains that have rules, longest first, with their path lengths. Each step drops a label."""
     ruled: dict[str, list] = {}
     domains = {host: host for host in hosts if host}
     while domains:

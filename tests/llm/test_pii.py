@@ -65,7 +65,7 @@ def test_patterns_lead_to_identifiers_that_no_expression_describes(spark):
     assert all(found[text] == [("phone", text[-13:])] for text in second_hand)
     assert found[far] == [("phone", "0113-496-0000")]
     assert found[harmless] == []
-    assert found_in(spark, texts, bootstrap=Bootstrap(rounds=1))[far] == []
+    assert found_in(spark, texts, bootstrap=Bootstrap(iterations=1))[far] == []
 
 
 def test_copies_and_mixed_company_give_a_pattern_no_weight(spark):
