@@ -16,51 +16,42 @@ from feedloom.llm.columns import text_or_empty
 
 MESSAGE, DELTA, EDIT, REGENERATE, DELETE = EVENT_KINDS = ("message", "delta", "edit", "regenerate", "delete")
 
-_TURNS_PER_BLOCK = 256
+_USUAL_TURNS = 256
+_MESSAGE_KEY = ["conv_id", "turn", "message_id"]
 
 
 def fold_events(events: DataFrame) -> DataFrame:
     """The final messages (`conv_id`, `turn`, `role`, `text`) of a log.
 
-    An event has a `conv_id`, its place `seq` in that conversation's history, the whole number `turn` of the
+    An event has a `conv_id`, its place `seq` in that conversation's history, the number `turn`, from 0, of the
     message that it concerns, a `role`, a `text` and one of these as its `kind`:
 
     - `message` starts the turn afresh with its text, and `delta` appends to it;
     - `edit` and `regenerate` also start it afresh, and discard the later turns that were begun before;
     - `delete` removes it, with any deltas that still arrive.
 
-    A message has the last role that any of its events gave, or the empty one. A null text is empty. A null
-    `conv_id` is one conversation, and a null `turn` one turn after all others. A null `seq` comes first.
-    An event delivered twice counts once; different events with one `seq` apply in the order of `EVENT_KINDS`,
-    then of text. Events of any other kind, or none, say nothing about the text and are ignored.
+    An optional `message_id` tells apart messages that share a turn. A message has the last role that any of its
+    events gave, or the empty one. A null text is empty. A null `conv_id` is one conversation, and a null `turn`
+    comes after all others. A null `seq` comes first. An event delivered twice counts once; different events with
+    one `seq` apply in the order of `EVENT_KINDS`, then of text. Events of any other kind, or none, are ignored.
 
-    The log is partitioned by conversation, and a long conversation further by blocks of turns. Superseded
-    events are dropped before anything is gathered, so a task holds one final message at a time.
+    The log is shuffled once, by conversation, and `render` reuses that. The later turns of a long conversation
+    are first folded message by message across the cluster, so that only their final texts come together.
     """
     log = events.where(F.col("kind").isin(*EVENT_KINDS)).select(
-        F.struct("conv_id", F.floor(F.col("turn") / _TURNS_PER_BLOCK).alias("number")).alias("block"),
-        *("turn", "seq", "kind", "role"),
-        text_or_empty("text").alias("text"),
+        *("conv_id", "turn", "message_id" if "message_id" in events.columns else F.lit(0).alias("message_id")),
+        *("seq", "kind", "role", text_or_empty("text").alias("text")),
+        F.when(F.col("kind").isin(EDIT, REGENERATE), F.col("seq")).alias("rewound_at"),
     )
-    rewound_at = F.max(F.when(F.col("kind").isin(EDIT, REGENERATE), F.col("seq")))
+    is_early = F.coalesce(F.col("turn").between(0, _USUAL_TURNS), F.lit(False))
+    snapshots = _snapshots(log.where(~is_early).repartition(*_MESSAGE_KEY))
+    messages = _snapshots(log.where(is_early).unionByName(snapshots).repartition("conv_id"))
 
-    turn = Window.partitionBy("block", "turn")
-    history = turn.orderBy("seq", F.array_position(F.lit(list(EVENT_KINDS)), F.col("kind")), "text", "role")
-    whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    steps = log.repartition("block").distinct().withColumn("step", F.row_number().over(history))
-    last_start = F.max(F.when(F.col("kind") != DELTA, F.col("step")).otherwise(1)).over(whole)
-    steps = steps.withColumn("counts", F.col("step") >= last_start)
-
-    pieces = F.sort_array(F.collect_list(F.when(F.col("counts"), F.struct("step", "text"))))
-    messages = steps.groupBy("block", "turn").agg(
-        F.coalesce(F.max_by("role", F.when(F.col("role").isNotNull(), F.col("step"))), F.lit("")).alias("role"),
-        F.array_join(pieces["text"], "").alias("text"),
-        F.bool_or(F.col("counts") & (F.col("kind") == DELETE)).alias("deleted"),
-        F.min(F.when(F.col("counts"), F.col("seq"))).alias("begun_at"),
-        rewound_at.alias("rewound_at"),
-    )
-    blocks = log.groupBy("block").agg(rewound_at.alias("rewound_at"))
-    return _on_last_branch(messages, blocks).where("NOT deleted").select("block.conv_id", "turn", "role", "text")
+    place = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
+    earlier_turns = Window.partitionBy("conv_id").orderBy(place).rangeBetween(Window.unboundedPreceding, -1)
+    cut = messages.withColumn("cut_at", F.max("rewound_at").over(earlier_turns))
+    shown = cut.where(f"kind != '{DELETE}' AND (cut_at IS NULL OR seq >= cut_at)")
+    return shown.select("conv_id", "turn", text_or_empty("role").alias("role"), "text")
 
 
 def render(
@@ -97,9 +88,10 @@ def render(
         F.struct(F.row_number().over(in_order).alias("place"), "marked").alias("entry"),
         F.when(F.col("role").isin(*trained_roles), F.struct(*bounds)).alias("span"),
     )
+    joined = F.array_join(F.sort_array(F.collect_list("entry"))["marked"], "")
     return placed.groupBy("conv_id", "part").agg(
         F.count("*").alias("n_turns"),
-        F.concat(F.lit(template.start), F.array_join(F.sort_array(F.collect_list("entry"))["marked"], "")).alias("text"),
+        F.concat(F.lit(template.start), joined).alias("text"),
         F.sort_array(F.collect_list("span")).alias("loss_spans"),
     )
 
@@ -139,13 +131,20 @@ def audit(rendered: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
     )
 
 
-def _on_last_branch(messages: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The messages begun no earlier than the last edit or regeneration of any turn before them."""
-
-    def latest_before(partition: str, order: str) -> Column:
-        earlier = Window.partitionBy(partition).orderBy(F.asc_nulls_last(order))
-        return F.max("rewound_at").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-
-    carried = blocks.select("block", latest_before("block.conv_id", "block.number").alias("carried"))
-    cut = messages.join(carried, "block").withColumn("cut_at", F.greatest("carried", latest_before("block", "turn")))
-    return cut.where("cut_at IS NULL OR begun_at >= cut_at")
+def _snapshots(log: DataFrame) -> DataFrame:
+    """Replace each message's events by one with the same effect. Superseded texts are never gathered."""
+    kind_order = F.array_position(F.lit(list(EVENT_KINDS)), F.col("kind"))
+    history = Window.partitionBy(*_MESSAGE_KEY).orderBy("seq", kind_order, "text", "role")
+    whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    step = F.col("step")
+    last_start = F.max(F.when(F.col("kind") != DELTA, step).otherwise(1)).over(whole)
+    steps = log.distinct().withColumn("step", F.row_number().over(history)).withColumn("last_start", last_start)
+
+    live = F.sort_array(F.collect_list(F.when(step >= F.col("last_start"), F.struct("step", "seq", "kind", "text"))))
+    return steps.groupBy(*_MESSAGE_KEY).agg(
+        live[0].seq.alias("seq"),
+        live[0].kind.alias("kind"),
+        F.max_by("role", F.when(F.col("role").isNotNull(), step)).alias("role"),
+        F.array_join(live["text"], "").alias("text"),
+        F.max("rewound_at").alias("rewound_at"),
+    )

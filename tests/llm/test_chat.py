@@ -29,10 +29,10 @@ def replay(events) -> set[tuple]:
     return {(*key, "user", text) for key, text in screen.items() if key not in hidden}
 
 
-def test_folding_equals_a_replay_across_blocks_of_turns(spark):
-    draw = random.Random(2)
+def test_folding_equals_a_replay_in_early_and_late_turns(spark):
+    draw, turns = random.Random(2), [0, 1, 2, 300, 301, 900]
     events = [
-        (conv_id, seq, draw.choice([0, 1, 2, 300, 301, 900]), draw.choices(EVENT_KINDS, [3, 9, 1, 1, 1])[0], "user", f"<{seq}>")
+        (conv_id, seq, draw.choice(turns), draw.choices(EVENT_KINDS, [3, 9, 1, 1, 1])[0], "user", f"<{seq}>")
         for conv_id in range(150)
         for seq in range(draw.randint(1, 25))
     ]
@@ -47,7 +47,7 @@ def test_odd_events(spark):
         *((2, 1, 0, "delta", "user", "y"), (2, 1, 0, "message", "tool", "x")),
         *((2, 2, 0, "typing", "user", "no"), (2, 3, 0, None, "user", "no")),
     ]
-    folded = fold_events(with_clutter(table(spark, events, EVENTS), "block", "step"))
+    folded = fold_events(with_clutter(table(spark, events, EVENTS), "rewound_at", "step"))
     expected = {(None, 0, "", ""), (None, None, "user", "last"), (1, 0, "user", "abc"), (2, 0, "user", "xy")}
     assert set(map(tuple, folded.collect())) == expected
 
@@ -68,7 +68,8 @@ def test_no_text_can_forge_a_turn_or_get_lost(spark, template):
     def scrap() -> str:
         return "".join(draw.choices(scraps, k=draw.randint(0, 6)))
 
-    turns = {n: [(draw.choice(["user", "assistant", "system", scrap()]), scrap()) for _ in range(5)] for n in range(200)}
+    roles = ["user", "assistant", "system"]
+    turns = {n: [(draw.choice([*roles, scrap()]), scrap()) for _ in range(5)] for n in range(200)}
     turns[200] = [("assistant", "long\n" * 200_000)]
     rows = [(n, place, *turn) for n, own in turns.items() for place, turn in enumerate(own)]
     rendered = render(table(spark, rows, MESSAGES), template)
