@@ -18,6 +18,8 @@ from feedloom.runtime import write_out
 MAX_WORDS = 2**22
 
 _LANES = 4
+# The size of a filter is bounded, so it needs only a few files however many partitions the input has.
+_FILES = 8
 
 
 @dataclass(frozen=True)
@@ -41,7 +43,7 @@ class BloomFilter:
 def seen(rows: DataFrame, hashed: Column, max_words: int = MAX_WORDS) -> BloomFilter:
     """A filter of the hashes of all rows."""
     words = _positions(rows, hashed, max_words).groupBy("word").agg(F.bit_or("mask").alias("bits"))
-    return BloomFilter(write_out(words), max_words)
+    return BloomFilter(write_out(words.coalesce(_FILES)), max_words)
 
 
 def possibly_in(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
@@ -68,7 +70,7 @@ def seen_twice(rows: DataFrame, hashed: Column, max_words: int = MAX_WORDS) -> B
     # No probe can pass a word that has fewer bits than a mask.
     words = masks.groupBy("word").agg(twice.alias("bits")).where(F.bit_count("bits") >= _LANES)
     folded = words.groupBy(F.pmod("word", F.lit(max_words)).alias("word")).agg(F.bit_or("bits").alias("bits"))
-    return BloomFilter(write_out(folded), max_words)
+    return BloomFilter(write_out(folded.coalesce(_FILES)), max_words)
 
 
 def _positions(rows: DataFrame, hashed: Column, n_words: int) -> DataFrame:
