@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.runtime import materialize, shuffle_partitions
+from feedloom.runtime import shuffle_partitions
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -31,9 +31,9 @@ def lookup_as_of(rows: DataFrame, changes: DataFrame, keys: Sequence[str], day:
     """Give each row the `value` of its key's last change on or before its `day`, or null.
 
     `changes` has at most one row per key and day. Values are carried forward over distinct days
-    only, so a key's window is bounded by the calendar and not by its number of rows.
+    only, so a key's window is bounded by the calendar and not by its number of rows. `rows` are read
+    twice, so store them first if they are costly to compute.
     """
-    rows = materialize(rows)
     asked = rows.select(*keys, day).distinct().withColumn("_asked", F.lit(True))
     timeline = asked.unionByName(changes.select(*keys, day, value), allowMissingColumns=True)
     so_far = (

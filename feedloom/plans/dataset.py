@@ -11,7 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.feeds import C_PAYMENTS, TRANSACTION_FEEDS, CsvFeed, TransactionFeed
-from feedloom.model import FACT_LINE, ITEM_LINEAGE
+from feedloom.model import FACT_KEY, FACT_LINE, ITEM_LINEAGE
 from feedloom.operators.joins import stack
 from feedloom.plans import customers, orders, products, transactions
 from feedloom.plans.transactions import ALL_FIELDS, DECIDING_FIELDS, FACT_FIELDS
@@ -83,6 +83,10 @@ class Dataset(ABC):
         items = self.line_items((*DECIDING_FIELDS, *fields), [feed] if feed else TRANSACTION_FEEDS)
         return transactions.kept_items(items).select(_fact_columns(fields))
 
+    def stored_fact(self, fields: Collection[str]) -> DataFrame:
+        """The fact's key and `fields`, for a job that reads them more than once."""
+        return materialize(self.fact(fields).select(*FACT_KEY, *fields))
+
     def totals(self, fields: Collection[str] = FACT_FIELDS, feed: TransactionFeed | None = None) -> DataFrame:
         """One row per transaction of the fact, with its total and those of `fields` that are not per item."""
         return transactions.totals(self.fact(fields, feed))
@@ -151,11 +155,17 @@ class SilverData(BronzeData):
         return table.read() if table.version() else super().dim_products()
 
     def fact(self, fields: Collection[str] = FACT_FIELDS, feed: TransactionFeed | None = None) -> DataFrame:
-        stored = self.warehouse.fact
-        if not any(part.version() for part in stored.parts()):
+        if not self._has_fact():
             return super().fact(fields, feed)
+        stored = self.warehouse.fact
         return (stored.part(feed.client_source) if feed else stored).read().select(_fact_columns(fields))
 
+    def stored_fact(self, fields: Collection[str]) -> DataFrame:
+        return self.fact(fields).select(*FACT_KEY, *fields) if self._has_fact() else super().stored_fact(fields)
+
+    def _has_fact(self) -> bool:
+        return any(part.version() for part in self.warehouse.fact.parts())
+
 
 class _ParsedData(Dataset):
     def __init__(self, source: Dataset, fields: Collection[str]):

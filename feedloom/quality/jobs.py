@@ -158,7 +158,8 @@ def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_variance_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each sold line's price with the list price in force on its order date."""
     data = open_dataset(spark, data_dir)
-    return reconcile.prices_with_list(data.fact(["order_date", "unit_price", "currency"]), data.product_deliveries())
+    fact = data.stored_fact(["order_date", "unit_price", "currency"])
+    return reconcile.prices_with_list(fact, data.product_deliveries())
 
 
 def transaction_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ from feedloom.storage.warehouse import Warehouse
 def star_view(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish one wide table of line items with their customer and product attributes, losing no line."""
     data, warehouse = open_dataset(spark, data_dir), Warehouse(spark, output_dir)
-    return star.publish_wide_lines(warehouse, data.fact(star.LINE_FIELDS), data.dim_customers(), data.dim_products())
+    fact = data.stored_fact(star.LINE_FIELDS)
+    return star.publish_wide_lines(warehouse, fact, data.dim_customers(), data.dim_products())
 
 
 def transaction_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,7 @@ def by_segment_at_sale(fact: DataFrame, customer_deliveries: DataFrame) -> DataF
     changes = keep_last(stated, [*customer, day], ["landed_at", "file_name", "line_num"])
     month, is_known = month_of(day).alias("order_month"), F.isnotnull("state").alias("customer_known")
     return (
-        lookup_as_of(sales, changes, customer, day, "state")
+        lookup_as_of(materialize(sales), changes, customer, day, "state")
         .groupBy("client_source", month, "currency", is_known, "state.customer_segment")
         .agg(F.sum("n_lines").alias("n_lines"), sum_money("revenue").alias("revenue"))
     )

@@ -8,7 +8,6 @@ from feedloom.functions.measures import line_amount
 from feedloom.model import FACT_KEY, MONEY_SUM
 from feedloom.operators.joins import lookup
 from feedloom.plans import transactions
-from feedloom.runtime import cached
 from feedloom.storage.warehouse import Warehouse
 
 LINE_FIELDS = ("customer_key", "order_date", "quantity", "unit_price", "currency")
@@ -32,14 +31,13 @@ def wide_lines(fact: DataFrame, customers: DataFrame, products: DataFrame) -> Da
 
 
 def publish_wide_lines(warehouse: Warehouse, fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Write `wide_lines` to `reports/star_view`, unless the joins changed the number of rows."""
-    with cached(fact.select(*FACT_KEY, *LINE_FIELDS)) as lines:
+    """Write `wide_lines` to `reports/star_view`, unless the joins changed the number of rows. `fact` is read twice."""
 
-        def require_all_lines(stored: DataFrame) -> None:
-            if (n_stored := stored.count()) != (n_lines := lines.count()):
-                raise DataQualityError(f"The reporting table has {n_stored} rows, but the fact has {n_lines}.")
+    def require_all_lines(stored: DataFrame) -> None:
+        if (n_stored := stored.count()) != (n_lines := fact.count()):
+            raise DataQualityError(f"The reporting table has {n_stored} rows, but the fact has {n_lines}.")
 
-        return warehouse.publish("reports/star_view", wide_lines(lines, customers, products), require_all_lines)
+    return warehouse.publish("reports/star_view", wide_lines(fact, customers, products), require_all_lines)
 
 
 def reconciled_totals(fact: DataFrame) -> DataFrame:

@@ -45,6 +45,14 @@ def test_a_report_reads_only_its_columns_of_the_stored_fact(spark, loaded):
     assert "from_xml" not in plan and "row_number" not in plan
 
 
+@pytest.mark.parametrize("name", ["star_view", "price_variance_asof"])
+def test_a_stored_fact_is_read_again_rather_than_copied(spark, loaded, name):
+    frames = type(spark.range(0))
+    with mock.patch.object(frames, "checkpoint") as checkpoint, mock.patch.object(frames, "persist") as persist:
+        assert JOBS[name](spark, loaded.root).count() == loaded.fact.read().count()
+    assert not checkpoint.called and not persist.called
+
+
 def test_a_time_limit_on_landed_files_reaches_the_scan(spark, awkward_dir):
     files = Landing(spark, awkward_dir).before(MID_YEAR).files(A_TRANSACTIONS.file_format)
     assert "LessThan(landed_at,2024-07-01T00:00)" in final_plan(files)
