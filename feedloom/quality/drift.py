@@ -9,9 +9,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.feeds import Layout
+from feedloom.feeds import CSV_HEADER_LINE, Layout
 from feedloom.functions import xml_walks
-from feedloom.functions.csv_text import is_well_quoted, split_fields
+from feedloom.functions.csv_text import header_names, is_well_quoted, split_fields
 from feedloom.functions.json_text import typed_at
 from feedloom.functions.json_walks import descendants
 from feedloom.functions.text import END_BANNER, split_lines
@@ -71,17 +71,54 @@ def json_extras(documents: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def csv_headers(files: DataFrame) -> DataFrame:
-    """Compare the header of each file of a declared feed with that feed's columns, and its rows with the header."""
-    header, expected, widths = F.col("header"), F.col("expected"), F.col("widths")
-    rows = F.filter("lines", lambda line, index: banner_csv.is_data_line(line, index + 1) & is_well_quoted(line))
+def csv_outlines(files: DataFrame) -> DataFrame:
+    """Each file's `header`, whether it has an end banner, and its rows: all, and those shorter or longer than that."""
+    header, widths = F.col("header"), F.col("widths")
+    rows = F.filter("lines", lambda line, index: _is_row(line, index + 1))
     inspected = (
-        files.withColumn("expected", banner_csv.expected_columns())
-        .where(expected.isNotNull())
-        .withColumn("content", F.coalesce("content", F.lit("")))
+        files.withColumn("content", F.coalesce("content", F.lit("")))
         .withColumns({"header": banner_csv.delivered_columns(), "lines": split_lines(F.col("content"))})
         .withColumn("widths", F.transform(rows, lambda line: F.size(split_fields(line))))
     )
+    return inspected.select(
+        *("feed", "file_name", "header"),
+        F.exists("lines", lambda line: line.startswith(END_BANNER)).alias("has_end_banner"),
+        F.size(widths).cast("bigint").alias("n_rows"),
+        F.size(F.filter(widths, lambda width: width < F.size(header))).cast("bigint").alias("n_short"),
+        F.size(F.filter(widths, lambda width: width > F.size(header))).cast("bigint").alias("n_long"),
+    )
+
+
+def bulk_csv_outlines(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """`csv_outlines` for files that come as numbered lines. Only one row per width meets a file's header."""
+    line, width, n_names = F.col("line_text"), F.col("width"), F.size("header")
+
+    def n_rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    measured = lines.withColumn("width", F.when(_is_row(line, F.col("line_num")), F.size(split_fields(line))))
+    widths = measured.groupBy("file_name", "width").agg(
+        F.count("*").alias("n"),
+        F.max(F.when(F.col("line_num") == CSV_HEADER_LINE, line)).alias("header_line"),
+        F.bool_or(line.startswith(END_BANNER)).alias("ends"),
+    )
+    headed = (
+        files.join(widths, "file_name", "left")
+        .withColumn("header_line", F.max("header_line").over(Window.partitionBy("file_name")))
+        .withColumn("header", header_names(F.col("header_line")))
+    )
+    return headed.groupBy("feed", "file_name", "header").agg(
+        (F.count_if("ends") > 0).alias("has_end_banner"),
+        n_rows_where(width.isNotNull()).alias("n_rows"),
+        n_rows_where(width < n_names).alias("n_short"),
+        n_rows_where(width > n_names).alias("n_long"),
+    )
+
+
+def csv_headers(outlines: DataFrame) -> DataFrame:
+    """Compare the header in each of the `csv_outlines` of a declared feed with that feed's columns."""
+    header, expected = F.col("header"), F.col("expected")
+    declared = outlines.withColumn("expected", banner_csv.expected_columns()).where(expected.isNotNull())
     missing = F.array_except(expected, header)
     verdict = (
         F.when(F.size(header) == 0, "no_header")
@@ -90,19 +127,20 @@ def csv_headers(files: DataFrame) -> DataFrame:
         .when(F.size(missing) > 0, "incomplete")
         .otherwise("reordered")
     )
-    return inspected.select(
+    return declared.select(
         "feed",
         "file_name",
         verdict.alias("verdict"),
         F.array_join(missing, ",").alias("missing_columns"),
         F.array_join(F.filter(header, lambda name: ~F.array_contains(expected, name)), ",").alias("extra_columns"),
-        F.exists("lines", lambda line: line.startswith(END_BANNER)).alias("has_end_banner"),
-        F.size(widths).cast("bigint").alias("n_rows"),
-        F.size(F.filter(widths, lambda width: width < F.size(header))).cast("bigint").alias("n_short"),
-        F.size(F.filter(widths, lambda width: width > F.size(header))).cast("bigint").alias("n_long"),
+        *("has_end_banner", "n_rows", "n_short", "n_long"),
     )
 
 
+def _is_row(line: Column, line_num: Column) -> Column:
+    return banner_csv.is_data_line(line, line_num) & is_well_quoted(line)
+
+
 def _seen_between() -> list[Column]:
     return [F.min("landed_at").alias("first_landed_at"), F.max("landed_at").alias("last_landed_at")]
 

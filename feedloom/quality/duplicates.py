@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.measures import interval, varies, whole_seconds
-from feedloom.functions.text import file_body, is_filled
+from feedloom.functions.text import file_body, is_banner, is_blank, is_filled
 from feedloom.model import UNKNOWN_ORDER, Schema
 from feedloom.operators.joins import lookup
 from feedloom.operators.ordered import scan_in_order
@@ -15,6 +15,8 @@ from feedloom.runtime import materialize
 
 DOUBLE_CHARGE_WINDOW = datetime.timedelta(hours=72)
 
+_HEX_DIGITS_PER_LONG = 15
+
 
 def conflicting_keys(dimension: str, schema: Schema, deliveries: DataFrame) -> DataFrame:
     """The keys of a dimension that were delivered more than once, and the columns they disagree on."""
@@ -47,13 +49,30 @@ def repeated_transactions(headers: DataFrame) -> DataFrame:
     return transactions.where("n_copies > 1")
 
 
-def repeated_files(files: DataFrame) -> DataFrame:
-    """The files whose body equals that of an earlier one of their `file_format`.
+def with_body_digest(files: DataFrame) -> DataFrame:
+    """Replace `content` by a `digest`, the SHA-256 of its body. Banners, blank lines and line ends do not count."""
+    return files.withColumn("digest", F.sha2(file_body(F.col("content")), 256)).drop("content")
+
+
+def with_line_digest(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """The listed files that have a body, with a `digest` of it that is put together from their numbered lines.
 
-    Banners, blank lines and line ends do not count. Only a SHA-256 of each body is shuffled.
+    Each line is hashed with its place in the body, and the hashes are combined in any order, so no task needs a
+    whole file. These digests can be compared with each other, but not with those of `with_body_digest`.
     """
+    text = F.col("line_text")
+    body = lines.where(~is_blank(text) & ~is_banner(text)).withColumn("hash", F.sha2(text, 256)).drop("line_text")
+    placed = scan_in_order(body, ["file_name"], ["line_num"], running={"place": F.lit(1)})
+    hashed = placed.withColumn("hash", F.sha2(F.concat_ws(" ", "place", "hash"), 256))
+    parts = (F.substring("hash", 1 + part * _HEX_DIGITS_PER_LONG, _HEX_DIGITS_PER_LONG) for part in range(4))
+    digest = F.concat_ws("-", *(F.bit_xor(F.conv(part, 16, 10).cast("long")) for part in parts))
+    return files.join(hashed.groupBy("file_name").agg(digest.alias("digest")), "file_name")
+
+
+def repeated_files(files: DataFrame) -> DataFrame:
+    """The files whose body, going by its `digest`, equals that of an earlier one of their `file_format`."""
     delivery = F.struct("landed_at", "file_name", "sender_id")
-    digests = materialize(files.withColumn("digest", F.sha2(file_body(F.col("content")), 256)).drop("content"))
+    digests = materialize(files)
     originals = (
         digests.where(F.col("digest") != F.sha2(F.lit(""), 256))
         .groupBy("file_format", "digest")

@@ -17,6 +17,7 @@ from feedloom.plans.dataset import LandedData, open_dataset
 from feedloom.plans.transactions import CUSTOMER_FIELDS, DECIDING_FIELDS, HEADER_FIELDS
 from feedloom.quality import arrivals, audit, drift, duplicates, integrity, profile, reconcile
 from feedloom.runtime import materialize, run_together
+from feedloom.sources import deliveries
 from feedloom.sources.landing import Landing
 from feedloom.storage.warehouse import Warehouse
 
@@ -80,9 +81,17 @@ def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Detect transaction files that were uploaded again under another name."""
-    landing, formats = Landing(spark, landing_dir), [feed.file_format for feed in TRANSACTION_FEEDS]
-    files = stack(landing.files(name).withColumn("file_format", F.lit(name)) for name in formats)
-    return duplicates.repeated_files(files)
+    landing = Landing(spark, landing_dir)
+
+    def digested(file_format: str) -> DataFrame:
+        if landing.bulk_files(file_format) is None:
+            files = duplicates.with_body_digest(landing.ordinary_files(file_format))
+        else:
+            lines = deliveries.numbered_lines(landing, file_format)
+            files = duplicates.with_line_digest(deliveries.listing(landing, file_format), lines)
+        return files.withColumn("file_format", F.lit(file_format))
+
+    return duplicates.repeated_files(stack(digested(feed.file_format) for feed in TRANSACTION_FEEDS))
 
 
 def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +121,12 @@ def rescue_json_extras(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_header_drift(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Check each waiting CSV file's header and framing before a positional load can misplace its columns."""
-    return drift.csv_headers(Landing(spark, landing_dir).files("csv"))
+    landing = Landing(spark, landing_dir)
+
+    def of_bulk(files: DataFrame) -> DataFrame:
+        return drift.bulk_csv_outlines(files, deliveries.bulk_numbered_lines(landing, "csv", files))
+
+    return drift.csv_headers(deliveries.of_both_kinds(landing, "csv", drift.csv_outlines, of_bulk))
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ A bulk file gives the same rows as it would if it were small enough to be read w
 
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,22 +22,18 @@ Reader = Callable[[DataFrame], DataFrame]
 
 def listing(landing: Landing, file_format: str) -> DataFrame:
     """One row per file, without its content."""
-    return _of_both_kinds(landing, file_format, lambda files: files.drop("content"), lambda files: files)
+    return of_both_kinds(landing, file_format, lambda files: files.drop("content"), lambda files: files)
 
 
 def numbered_lines(landing: Landing, file_format: str) -> DataFrame:
     """`file_name`, `line_num` from 1, and `line_text`, null if empty."""
-
-    def of_bulk(files: DataFrame) -> DataFrame:
-        text = blank_to_null(F.regexp_replace("line_text", r"\r\z", ""))
-        return landing.bulk_lines(file_format, files, "\n").withColumn("line_text", text)
-
-    return _of_both_kinds(landing, file_format, number_lines, of_bulk).select("file_name", "line_num", "line_text")
+    lines = of_both_kinds(landing, file_format, number_lines, partial(bulk_numbered_lines, landing, file_format))
+    return lines.select("file_name", "line_num", "line_text")
 
 
 def csv_lines(landing: Landing, by_header: bool = False) -> DataFrame:
     """The rows of `banner_csv.parse_files`."""
-    return _of_both_kinds(
+    return of_both_kinds(
         landing,
         "csv",
         lambda files: banner_csv.parse_files(files, by_header),
@@ -46,7 +43,7 @@ def csv_lines(landing: Landing, by_header: bool = False) -> DataFrame:
 
 def parsed_documents(landing: Landing, layout: Layout) -> DataFrame:
     """The rows of `documents.parse_files`."""
-    return _of_both_kinds(
+    return of_both_kinds(
         landing,
         layout.file_format,
         lambda files: documents.parse_files(files, layout),
@@ -56,7 +53,7 @@ def parsed_documents(landing: Landing, layout: Layout) -> DataFrame:
 
 def records(landing: Landing, layout: Layout) -> DataFrame:
     """The rows of `read_records`, for an XML or JSON layout."""
-    return _of_both_kinds(
+    return of_both_kinds(
         landing,
         layout.file_format,
         lambda files: read_records(files, layout),
@@ -64,6 +61,12 @@ def records(landing: Landing, layout: Layout) -> DataFrame:
     )
 
 
+def bulk_numbered_lines(landing: Landing, file_format: str, files: DataFrame) -> DataFrame:
+    """`numbered_lines` for some of the bulk files."""
+    text = blank_to_null(F.regexp_replace("line_text", r"\r\z", ""))
+    return landing.bulk_lines(file_format, files, "\n").withColumn("line_text", text)
+
+
 def bulk_csv_lines(landing: Landing, files: DataFrame, by_header: bool) -> DataFrame:
     """`banner_csv.parse_files` for some of the bulk files. Each also gets a row of its own, in case it has no line."""
     lines = banner_csv.parse_bulk(landing.bulk_lines("csv", files, "\n"), by_header)
@@ -80,6 +83,7 @@ def bulk_xml_records(landing: Landing, files: DataFrame, layout: Layout) -> Data
     return found.unionByName(barren, allowMissingColumns=True)
 
 
-def _of_both_kinds(landing: Landing, file_format: str, of_ordinary: Reader, of_bulk: Reader) -> DataFrame:
+def of_both_kinds(landing: Landing, file_format: str, of_ordinary: Reader, of_bulk: Reader) -> DataFrame:
+    """What one reader makes of the ordinary files, and the other of the listing of any bulk files."""
     rows, bulk_files = of_ordinary(landing.ordinary_files(file_format)), landing.bulk_files(file_format)
     return rows if bulk_files is None else rows.union(of_bulk(bulk_files).select(rows.columns))

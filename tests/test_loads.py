@@ -16,7 +16,14 @@ from feedloom.errors import DataQualityError
 from feedloom.feeds import A_CUSTOMERS, A_ORDERS, C_TRANSACTIONS, CSV_FEEDS
 from feedloom.model import FACT_TRANSACTIONS
 from feedloom.plans import bronze, jobs, medallion
-from feedloom.quality.jobs import duplicate_files, infer_missing_customers, load_balance, orphan_keys, sender_scorecard
+from feedloom.quality.jobs import (
+    csv_header_drift,
+    duplicate_files,
+    infer_missing_customers,
+    load_balance,
+    orphan_keys,
+    sender_scorecard,
+)
 from feedloom.runtime import run_together, shuffle_partitions
 from feedloom.sources.jobs import file_lineage
 from feedloom.sources.landing import Landing
@@ -116,7 +123,40 @@ def test_bulk_files_give_the_same_rows_as_whole_ones(spark, tmp_path, configure)
     facts = (jobs.fact_from_xml, jobs.fact_transactions, jobs.merge_facts, jobs.reload_source)
     run_together(spark, [partial(compare, job) for job in (*loads, *facts, file_lineage, load_balance)])
     with pytest.raises(ValueError, match="bulk_xml"):
-        duplicate_files(spark, str(tmp_path / "cut"))
+        Landing(spark, str(tmp_path / "cut")).files("xml")
+
+
+def test_the_headers_of_bulk_files_are_judged_like_those_of_whole_ones(spark, tmp_path):
+    files = {name: content for name, *_, content in awkward.tables()["csv_files"]}
+    files |= {"csv/client_a_orders/nothing.csv": "", "csv/client_a_orders/banner-only.csv": "----- END"}
+    for name, content in files.items():
+        for path in (name, f"bulk_{name}"):
+            drop_file(tmp_path, path, content or "")
+
+    judged = {row.file_name: (row.feed, *row[2:]) for row in csv_header_drift(spark, str(tmp_path)).collect()}
+    whole = {name: row for name, row in judged.items() if name in files}
+    assert judged == whole | {f"bulk_{name}": row for name, row in whole.items()}
+    assert len({verdict for _, verdict, *_ in whole.values()}) > 2
+
+
+def test_a_file_sent_again_is_found_among_whole_and_bulk_files(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"})
+    lines = [f"<Line>{number}</Line>" for number in range(300)]
+    files = {
+        "xml/first.xml": "\n".join(lines),
+        "bulk_xml/framed.xml": "\r\n".join(["----- START", *lines[:9], "", "  ", *lines[9:], "----- END", ""]),
+        "bulk_xml/swapped.xml": "\n".join([lines[1], lines[0], *lines[2:]]),
+        "bulk_xml/longer.xml": "\n".join([*lines, "twice", "twice"]),
+        "xml/longer.xml": "\n".join([*lines, "twice", "twice", ""]),
+        "xml/blank.xml": " \n",
+        "bulk_xml/blank.xml": " \n",
+    }
+    for day, (name, content) in enumerate(files.items(), start=1):
+        drop_file(tmp_path, name, content, at(f"2024-01-0{day}"))
+
+    repeats = duplicate_files(spark, str(tmp_path)).select("file_name", "original_file_name", "delay_seconds")
+    expected = [("bulk_xml/framed.xml", "xml/first.xml", 86_400), ("xml/longer.xml", "bulk_xml/longer.xml", 86_400)]
+    assert_same_rows(repeats, expected)
 
 
 @pytest.mark.parametrize("table", ["raw_client_c_orders", "ledger/xml", "CLIENT_C_JSON"])
