@@ -1,4 +1,5 @@
 import os
+import threading
 from pathlib import Path
 
 import pytest
@@ -74,3 +75,24 @@ def configure(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def losses(spark):
+    """Drop all shuffle output and cached rows again and again, until the test ends."""
+    context, finished = spark.sparkContext._jsc, threading.Event()
+    environment = context.sc().env()
+
+    def lose_everything() -> None:
+        """The pauses grow, so that even a slow machine gets through in the end."""
+        pause = 0.3
+        while not finished.wait(pause := pause * 1.1):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for rdd_id in context.getPersistentRDDs():
+                environment.blockManager().master().removeRdd(rdd_id, False)
+
+    thread = threading.Thread(target=lose_everything)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()
