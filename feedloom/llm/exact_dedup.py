@@ -48,16 +48,19 @@ def drop_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def _mark_groups(suspects: DataFrame, id_column: str, text_column: str, marks: tuple[str, str, str]) -> DataFrame:
-    """Settle the rows that may have copies. A group is salted by id, so that no task gets all of a large one."""
-    digest, salt, largest, size = working = spare_names(suspects, "digest", "salt", "largest", "size")
+    """Settle the rows that may have copies.
+
+    Each row is stored with a serial number, which salts its group and breaks ties. So no task gets all of a large
+    group, even if its rows share one id or have none.
+    """
+    digest, serial, salt, keeper, size = working = spare_names(suspects, "digest", "serial", "salt", "keeper", "size")
     n_salts = _SALTS_PER_TASK * shuffle_partitions(suspects.sparkSession)
-    keys = {digest: text_digest(text_column), salt: F.pmod(F.xxhash64(id_column), F.lit(n_salts))}
-    salted = materialize(suspects.withColumns(keys))
+    keys = {digest: text_digest(text_column), serial: F.monotonically_increasing_id()}
+    salted = materialize(suspects.withColumns(keys)).withColumn(salt, F.pmod(F.xxhash64(serial), F.lit(n_salts)))
 
-    group = Window.partitionBy(digest)
-    slices = salted.groupBy(digest, salt).agg(F.max(id_column).alias(largest), F.count("*").alias(size))
-    totals = slices.withColumns({largest: F.max(largest).over(group), size: F.sum(size).over(group)})
+    group, claim = Window.partitionBy(digest), F.struct(F.col(id_column).alias("id"), serial)
+    slices = salted.groupBy(digest, salt).agg(F.max(claim).alias(keeper), F.count("*").alias(size))
+    totals = slices.withColumns({keeper: F.max(keeper).over(group), size: F.sum(size).over(group)})
 
-    is_first = F.row_number().over(Window.partitionBy(digest, salt).orderBy(F.desc_nulls_last(id_column))) == 1
-    values = (F.col(largest), F.col(size), is_first & F.col(id_column).eqNullSafe(F.col(largest)))
+    values = (F.col(keeper).id, F.col(size), F.col(keeper)[serial] == F.col(serial))
     return salted.join(totals, [digest, salt]).withColumns(dict(zip(marks, values, strict=True))).drop(*working)

@@ -9,6 +9,12 @@ COMMON_WORDS = {
     "en": "the of and to a in is that it for was on with as be by are this at from".split(),
     "de": "der die und im den von zu das sich mit des auf für ist nicht dem ein eine als auch".split(),
 }
+# Settings under which a few rows are shuffled as a large table would be.
+UNMERGED_SHUFFLES = {
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def prose(seed: int, n_words: int, language: str = "en") -> str:

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from feedloom.llm import bloom
 from feedloom.llm.exact_dedup import drop_duplicates, mark_duplicates
-from tests.llm.corpus import assert_clutter_survives, assert_runs_no_python, plan_of, table, with_clutter
+from tests.llm.corpus import (
+    UNMERGED_SHUFFLES,
+    assert_clutter_survives,
+    assert_runs_no_python,
+    plan_of,
+    table,
+    with_clutter,
+)
 
 LONG = "word " * 400_000
 ROWS = [
@@ -39,6 +46,18 @@ def test_dropping_leaves_the_columns_as_they_were(spark):
     assert sorted(map(tuple, kept.collect())) == [(2, "a", "mine", "mine", "mine"), (3, None, "mine", "mine", "mine")]
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_one_row_repeated_many_times_is_spread_over_the_tasks(spark, configure, doc_id):
+    configure(UNMERGED_SHUFFLES)
+    marked = mark_duplicates(table(spark, [(doc_id, "hot")] * 3000)).withColumn("task", F.spark_partition_id())
+    rows = marked.collect()
+    assert Counter((row.keep_id, row.group_size, row.kept) for row in rows) == {
+        (doc_id, 3000, True): 1,
+        (doc_id, 3000, False): 2999,
+    }
+    assert max(Counter(row.task for row in rows).values()) < 750
+
+
 def test_no_documents_give_none(spark):
     assert mark_duplicates(table(spark, [])).collect() == []
 
