@@ -8,15 +8,22 @@ pass can so reach identifiers that no expression describes, and patterns that no
 
 The confidence follows Agichtein and Gravano, "Snowball" (2000). Instances count once however often they occur,
 so copies of a page give a pattern no weight. The working tables hold hashes and positions, not identifiers.
+
+Seeds depend on their own text alone, so the last pass finds them again where the text is read. Only a text in
+which the patterns have found something is shuffled to meet its spans.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
+from feedloom.llm import bloom
 from feedloom.llm.batches import in_slices
 from feedloom.llm.columns import spare_names, text_digest, text_or_empty
 from feedloom.llm.identifiers import SEED_KINDS, TELLTALE, candidate_spans, context_patterns, seed_spans
@@ -66,9 +73,16 @@ def find_personal_data(
     any id, so repeated rows get the same ones. An instance that two kinds claim equally takes the later in
     alphabetical order. An empty table gives an empty one.
     """
-    (found,) = spare_names(docs, "spans")
-    suspects, clean = _split(docs, text_column, found, known, bootstrap)
-    return suspects.withColumn("spans", F.col(found)).drop(found).union(clean.withColumn("spans", _no_spans()))
+    spans_type = to_arrow_type(DataType.fromDDL(SPANS))
+
+    @F.arrow_udf(SPANS)
+    def find(texts: pa.Array, learnt: pa.Array) -> pa.Array:
+        return pa.array(map(_all_spans, texts.to_pylist(), learnt.to_pylist()), spans_type)
+
+    (learnt,) = spare_names(docs, "learnt")
+    suspects, clean = _split(docs, text_column, learnt, known, bootstrap)
+    found = suspects.withColumn("spans", find(text_or_empty(text_column), learnt)).drop(learnt)
+    return found.union(clean.withColumn("spans", F.array().cast(SPANS)))
 
 
 def redact_personal_data(
@@ -84,12 +98,12 @@ def redact_personal_data(
     """
 
     @F.arrow_udf("string")
-    def redact(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array(map(_redacted, texts.to_pylist(), spans.to_pylist()), pa.string())
+    def redact(texts: pa.Array, learnt: pa.Array) -> pa.Array:
+        return pa.array(map(_redacted, texts.to_pylist(), learnt.to_pylist()), pa.string())
 
-    (found,) = spare_names(docs, "spans")
-    suspects, clean = _split(docs, text_column, found, known, bootstrap)
-    return suspects.withColumn(text_column, redact(text_column, found)).drop(found).union(clean)
+    (learnt,) = spare_names(docs, "learnt")
+    suspects, clean = _split(docs, text_column, learnt, known, bootstrap)
+    return suspects.withColumn(text_column, redact(text_or_empty(text_column), learnt)).drop(learnt).union(clean)
 
 
 def list_spans(spans: Column) -> Column:
@@ -145,32 +159,31 @@ def _trusted_patterns(labelled: DataFrame, bootstrap: Bootstrap) -> DataFrame:
 
 
 def _split(
-    docs: DataFrame, text_column: str, spans_column: str, known: DataFrame | None, bootstrap: Bootstrap
+    docs: DataFrame, text_column: str, learnt_column: str, known: DataFrame | None, bootstrap: Bootstrap
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows that may hold an identifier, with their spans, and the others, which see no Python and no shuffle."""
+    """The rows that may hold an identifier, with their learnt spans or null, and the others, which see no Python."""
     (key,) = spare_names(docs, "text_key")
     is_suspect = text_or_empty(text_column).rlike(TELLTALE)
     suspects = docs.where(is_suspect)
-    spans = _spans_by_text(write_out(find_mentions(suspects, text_column)), known, bootstrap)
-    joined = lookup(suspects.withColumn(key, text_digest(text_column)), spans.toDF(key, spans_column), [key])
-    return joined.withColumn(spans_column, F.coalesce(spans_column, _no_spans())).drop(key), docs.where(~is_suspect)
+    mentions = write_out(find_mentions(suspects, text_column))
+    learnt = write_out(_learnt_spans(mentions, known, bootstrap).toDF(key, learnt_column))
 
+    keyed = suspects.withColumn(key, text_digest(text_column))
+    moving, staying = bloom.seen(learnt, F.xxhash64(key)).split(keyed, F.xxhash64(key))
+    joined = lookup(moving, learnt, [key]).union(staying.withColumn(learnt_column, F.lit(None)))
+    return joined.drop(key), docs.where(~is_suspect)
 
-def _spans_by_text(mentions: DataFrame, known: DataFrame | None, bootstrap: Bootstrap) -> DataFrame:
-    by_rule = mentions.where("kind IS NOT NULL")
-    seeds = by_rule.select("instance", "kind")
+
+def _learnt_spans(mentions: DataFrame, known: DataFrame | None, bootstrap: Bootstrap) -> DataFrame:
+    """Each `text_key` that has identifiers besides its seeds, and their spans."""
+    seeds = mentions.where("kind IS NOT NULL").select("instance", "kind")
     if known is not None:
         seeds = seeds.union(known.dropna(subset=["kind", "value"]).select(_instance(F.col("value")), "kind"))
     edges = write_out(mentions.select(F.explode("patterns").alias("pattern"), "instance").distinct())
     scored = score_instances(edges, seeds, bootstrap)
     learnt = lookup(mentions.where("kind IS NULL").drop("kind"), scored, ["instance"], "inner")
-
-    place = ["text_key", "start", "end", "kind"]
-    found = by_rule.selectExpr(*place, "true AS by_rule", "1.0D AS confidence")
-    found = found.union(learnt.selectExpr(*place, "false", "score"))
-    span = F.struct("start", "end", "kind", "by_rule", "confidence").alias("span")
-    ordered = F.struct("start", F.array_position(F.lit(list(SEED_KINDS)), F.col("kind")), span)
-    return found.groupBy("text_key").agg(F.sort_array(F.collect_set(ordered))["span"].cast(SPANS))
+    span = F.struct("start", "end", "kind", F.lit(False).alias("by_rule"), F.col("score").alias("confidence"))
+    return learnt.groupBy("text_key").agg(F.collect_set(span).cast(SPANS))
 
 
 def _instance(value: Column) -> Column:
@@ -178,10 +191,6 @@ def _instance(value: Column) -> Column:
     return F.xxhash64(F.translate(F.lower(value), " ()-", ""))
 
 
-def _no_spans() -> Column:
-    return F.array().cast(SPANS)
-
-
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     types = (pa.binary(), pa.int32(), pa.int32(), pa.string(), pa.string(), pa.list_(pa.string()))
     names = ["text_key", "start", "end", "kind", "value", "patterns"]
@@ -195,9 +204,15 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(list(map(pa.array, zip(*rows, strict=True), types)), names=names)
 
 
-def _redacted(text: str, spans: list[dict]) -> str:
+def _all_spans(text: str, learnt: list[dict] | None) -> list[dict]:
+    """No learnt span starts where another span does, so sorting by start keeps the seeds in their order."""
+    by_rule = [{**span._asdict(), "by_rule": True, "confidence": 1.0} for span in seed_spans(text)]
+    return sorted(by_rule + (learnt or []), key=itemgetter("start"))
+
+
+def _redacted(text: str, learnt: list[dict] | None) -> str:
     parts, done = [], 0
-    for span in spans:
+    for span in _all_spans(text, learnt):
         if span["start"] >= done:
             parts += [text[done : span["start"]], f"[{span['kind'].upper()}]"]
         done = max(done, span["end"])

@@ -5,9 +5,11 @@ import re
 import time
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from feedloom.llm.identifiers import candidate_spans, seed_spans
 from feedloom.llm.pii import Bootstrap, find_personal_data, redact_personal_data
-from tests.llm.corpus import assert_clutter_survives, prose, table, with_clutter
+from tests.llm.corpus import UNMERGED_SHUFFLES, assert_clutter_survives, prose, table, with_clutter
 
 
 def passes_luhn(digits: str) -> bool:
@@ -81,6 +83,15 @@ def test_known_identifiers_seed_a_kind_of_their_own(spark):
     assert sorted(found.values()) == [[("account", f"AC-{n:05}")] for n in range(25)]
 
 
+def test_only_texts_with_learnt_spans_leave_their_partition(spark, configure, tmp_path):
+    configure(UNMERGED_SHUFFLES)
+    texts = [*(f"Please ring +44 20 7946 {n:04}" for n in range(200)), "Please ring 020 7946 0999 or jo@example.com"]
+    table(spark, enumerate(texts)).coalesce(1).write.parquet(path := str(tmp_path / "documents"))
+    rows = redact_personal_data(spark.read.parquet(path)).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row.text for row in rows) == {"Please ring [PHONE]": 200, "Please ring [PHONE] or [EMAIL]": 1}
+    assert sorted(Counter(row.task for row in rows).values()) == [1, 200]
+
+
 def test_odd_rows_are_found_and_redacted(spark):
     long = prose(6, 200_000)
     redactions = {
