@@ -1,8 +1,12 @@
 """A product's category from the words of its name, by naive Bayes.
 
 The model is a table of counts, so it holds every category and every word however many there are, and short
-rows shift stray values into the category column without end. To keep scoring linear all the same, each word
-of a name nominates the category that it occurs in most, and each nominee is weighed against all the rest.
+rows shift stray values into the category column without end. Each category is weighed against all the rest,
+and the one with the best odds wins.
+
+A category's log odds are what they would be if it had none of the name's words, plus a gain for each word that
+it does have. The first part ranks the categories by their sizes and the number of words alone, and gains are
+positive. So none that shares no word can beat the first in that ranking, and only those go unscored.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +14,8 @@ from pyspark.sql import functions as F
 
 from feedloom.matching.lookalikes import WORD_PATTERN
 from feedloom.operators.dedupe import keep_first
-from feedloom.operators.joins import lookup
+from feedloom.operators.joins import lookup, tiled_join
+from feedloom.runtime import write_out
 from feedloom.storage.tables import Table
 from feedloom.storage.warehouse import Warehouse
 
@@ -46,18 +51,28 @@ def train(examples: DataFrame) -> DataFrame:
 
 
 def predict(products: DataFrame, model: DataFrame) -> DataFrame:
-    """Add `predicted_category` and its `confidence` to named products; both null if the model is empty."""
-    favourite = F.min(F.struct(-F.col("n"), "category")).category
-    usage = model.groupBy("word").agg(F.sum("n").alias("n_anywhere"), favourite.alias("nominee"))
-    known = lookup(_words(products.select("product_name").distinct()), usage, ["word"], "inner")
+    """Add `predicted_category` and its `confidence` to named products; both null if the model is empty.
+
+    Words that the model lacks say nothing, and of categories with equal odds the first in order wins.
+    """
+    is_word = F.col("word") != ""
+    total = model.where(~is_word).agg(F.sum("n").alias("n_examples"))
+    sizes = model.where(~is_word).select("category", F.col("n").alias("n_inside")).crossJoin(total)
+    usage = model.groupBy("word").agg(F.sum("n").alias("n_anywhere")).crossJoin(total)
+    known = write_out(lookup(_words(products.select("product_name").distinct()), usage, ["word"], "inner"))
+    if_absent, if_present = _word_term(F.lit(0)), _word_term(F.col("n"))
     names = known.groupBy("product_name").agg(
-        F.collect_set("nominee").alias("nominees"), F.collect_list(F.struct("word", "n_anywhere")).alias("words")
+        F.count_if(is_word).alias("n_words"), F.sum(F.when(is_word, if_absent).otherwise(0)).alias("if_absent")
     )
-    asked = names.select("product_name", F.explode("nominees").alias("category"), F.inline("words"))
-    counts = F.sort_array(F.collect_list(F.struct("word", "n_anywhere", F.zeroifnull("n").alias("n"))))
-    nominees = lookup(asked, model, ["word", "category"]).groupBy("product_name", "category")
 
-    scored = nominees.agg(counts.alias("counts")).withColumn("log_odds", _log_odds(F.col("counts")))
+    gains = lookup(model.where(is_word), usage, ["word"]).withColumn("gain", if_present - if_absent)
+    asked = known.where(is_word).select("product_name", "word")
+    shared = tiled_join(asked, gains.select("word", "category", "gain"), ["word"]).drop("word")
+    candidates = shared.unionByName(_best_by_size(names, sizes).withColumn("gain", F.lit(0)))
+    summed = candidates.groupBy("product_name", "category").agg(F.sum("gain").alias("gain"))
+
+    log_odds = _size_term() + (F.col("if_absent") + F.col("gain")).cast("double")
+    scored = lookup(lookup(summed, sizes, ["category"]), names, ["product_name"]).withColumn("log_odds", log_odds)
     best = keep_first(scored, ["product_name"], [F.desc("log_odds"), "category"])
     answer = ("category AS predicted_category", "1 / (1 + exp(-log_odds)) AS confidence")
     return lookup(products, best.selectExpr("product_name", *answer), ["product_name"])
@@ -68,14 +83,20 @@ def _words(products: DataFrame) -> DataFrame:
     return products.withColumn("word", F.explode(F.array_distinct(words)))
 
 
-def _log_odds(counts: Column) -> Column:
-    """Of one category against all others, from the counts of a name's words, the empty word first."""
-    n_examples, n_inside = counts[0].n_anywhere, counts[0].n
-    n_outside = n_examples - n_inside
+def _best_by_size(names: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each name with the category that would win if none had any of its words."""
+    contests = names.select("n_words").distinct().crossJoin(keep_first(sizes, ["n_inside"], ["category"]))
+    winners = keep_first(contests, ["n_words"], [_size_term().desc(), "category"])
+    return lookup(names, winners, ["n_words"], "inner").select("product_name", "category")
+
+
+def _word_term(n: Column) -> Column:
+    """The log of a word's `n` uses inside a category over those outside, as a decimal, whose sums ignore order."""
+    inside = n + _PRIOR_EXAMPLES * F.col("n_anywhere") / F.col("n_examples")
+    return F.log(inside / (F.col("n_anywhere") - n + 0.5)).cast("decimal(17,14)")
 
-    def evidence(word: Column) -> Column:
-        inside = (word.n + _PRIOR_EXAMPLES * word.n_anywhere / n_examples) / (n_inside + _PRIOR_EXAMPLES)
-        outside = (word.n_anywhere - word.n + 0.5) / (n_outside + 0.5)
-        return F.log(inside / outside)
 
-    return F.aggregate(counts, F.log(n_inside / (n_outside + 0.5)), lambda total, word: total + evidence(word))
+def _size_term() -> Column:
+    """A category's prior log odds, and for each of `n_words` what turns the counts of `_word_term` into rates."""
+    n_inside, n_outside = F.col("n_inside"), F.col("n_examples") - F.col("n_inside") + 0.5
+    return F.log(n_inside / n_outside) + F.col("n_words") * F.log(n_outside / (n_inside + _PRIOR_EXAMPLES))

@@ -48,6 +48,50 @@ def test_no_category_and_no_word_is_left_out_of_the_model(spark):
     assert predicted.where("predicted_category = category").count() == 100_000
 
 
+def confidences_plainly(name: str, examples: list[tuple[str, str]]) -> dict[str, float]:
+    confidences = {}
+    for category in {category for _, category in examples}:
+        inside = [text.split() for text, label in examples if label == category]
+        outside = [text.split() for text, label in examples if label != category]
+        odds = len(inside) / (len(outside) + 0.5)
+        for word in set(name.split()):
+            here, elsewhere = (sum(word in words for words in side) for side in (inside, outside))
+            if here + elsewhere:
+                rate = (here + 20 * (here + elsewhere) / len(examples)) / (len(inside) + 20)
+                odds *= rate / ((elsewhere + 0.5) / (len(outside) + 0.5))
+        confidences[category] = odds / (1 + odds)
+    return confidences
+
+
+def assert_best_categories(spark, names: set[str], examples: list[tuple[str, str]]) -> dict[str, str]:
+    model = categories.train(spark.createDataFrame(examples, "product_name string, category string"))
+    rows = categories.predict(spark.createDataFrame(list(zip(names)), "product_name string"), model).collect()
+    assert len(rows) == len(names)
+    for name, category, confidence in rows:
+        expected = confidences_plainly(name, examples)
+        best = max(expected.values())
+        assert category == min(label for label, value in expected.items() if math.isclose(value, best, rel_tol=1e-12))
+        assert confidence == pytest.approx(best)
+    return {row.product_name: row.predicted_category for row in rows}
+
+
+def test_a_hot_category_does_not_take_the_products_of_small_ones_that_share_its_words(spark):
+    draw, words = random.Random(3), [f"w{n}" for n in range(12)]
+    small = [(" ".join(draw.sample(words, 3)), f"small-{n}") for n in range(20)]
+    examples = [(" ".join(draw.sample(words, 2)), "hot") for _ in range(800)]
+    examples += [("steel", "hot"), ("pan", "hot")] * 100 + [("steel pan", "pans")] * 50
+    examples += [example for example in small for _ in range(draw.randint(1, 30))]
+    names = {name for name, _ in examples} | {"", "unseen", "steel unseen pan", " ".join(words)}
+
+    assert assert_best_categories(spark, names, examples)["steel pan"] == "pans"
+
+
+def test_a_category_can_win_without_any_of_the_words(spark):
+    examples = [("mug", "Kitchen"), ("hose", "Garden")] * 20 + [("odd", f"stray-{n}") for n in range(10)]
+
+    assert assert_best_categories(spark, {"odd"}, examples) == {"odd": "Garden"}
+
+
 def test_held_out_labels_change_no_prediction(spark, tmp_path):
     def predictions(folder: str, flipped: bool) -> list:
         products, payments = [], []
