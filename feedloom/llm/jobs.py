@@ -63,11 +63,10 @@ def archived_pages(spark: SparkSession, sf_dir: str, output_dir: str | None = No
 def shard_assignments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Deal all documents into `N_SHARDS` shards of equal row counts, each with the corpus's mixture of sources."""
     text = text_or_empty("text")
-    docs = read_table(spark, sf_dir, "documents").select(
-        "doc_id", "source", (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32")
-    )
-    sharded = sharding.assign_shards(docs, N_SHARDS, keys=["doc_id", "text_crc32", "size"])
-    return sharded.selectExpr(
+    size, checksum = F.octet_length(text).cast("long") + 1, F.crc32(text)
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "source", "text")
+    sharded = sharding.assign_shards(docs, N_SHARDS, keys=["doc_id", checksum, size])
+    return sharded.withColumns({"size": size, "text_crc32": checksum}).selectExpr(
         "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "source"
     )
 
@@ -103,10 +102,10 @@ def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None =
 
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document goes, with a checksum in place of its ids."""
+    """Where each piece of each document goes, with a checksum of the ids that arrived there."""
     pieces = cut_into_pieces(docs, _tokenizer_file(tokenizer_dir, WORD_TOKENIZER), SEQUENCE_LENGTH, END_OF_DOCUMENT)
-    listed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack_pieces(listed, SEQUENCE_LENGTH, keys=["doc_id", "piece", "ids_crc32"])
+    packed = packing.pack_pieces(pieces, SEQUENCE_LENGTH, keys=["doc_id", "piece", F.crc32("ids")])
+    return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def _tokenizer_file(folder: str | None, name: str) -> str:

@@ -9,19 +9,19 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.llm.columns import spare_names
 from feedloom.llm.packing_plan import Pattern, plan_patterns
 from feedloom.llm.ranking import shuffle_groups
-from feedloom.runtime import materialize
+from feedloom.runtime import write_out
 
 _PLACES = pa.schema(dict.fromkeys(("length", "first_rank", "end_rank", "copies", "sequence", "offset"), pa.int64()))
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int, *, keys: Sequence[str] = ("doc_id", "piece"), seed: int = 0
+    pieces: DataFrame, capacity: int, *, keys: Sequence[Column | str] = ("doc_id", "piece"), seed: int = 0
 ) -> DataFrame:
     """Add `sequence_id`, gapless from 0, and `offset`, where the piece starts in its sequence of `capacity` ids.
 
@@ -33,7 +33,7 @@ def pack_pieces(
     rank, n_alike, place = working = spare_names(pieces, "rank", "n_alike", "place")
     # All unfit lengths count as one of two, so the histogram is bounded by the capacity.
     length = F.least(F.greatest(F.col("length"), F.lit(0)), F.lit(capacity + 1)).cast("long")
-    ranking = shuffle_groups(materialize(pieces), length, keys, seed, rank, n_alike)
+    ranking = shuffle_groups(write_out(pieces), length, keys, seed, rank, n_alike)
     histogram = dict(ranking.buckets.where("first_rank = 0").select("group", "group_size").collect())
 
     table = pa.Table.from_pylist(list(_places(plan_patterns(histogram, capacity))), _PLACES)

@@ -22,7 +22,12 @@ _BANDS_PER_TASK = 8
 
 
 def assign_shards(
-    docs: DataFrame, n_shards: int, *, source_column: str = "source", keys: Sequence[str] = ("doc_id",), seed: int = 0
+    docs: DataFrame,
+    n_shards: int,
+    *,
+    source_column: str = "source",
+    keys: Sequence[Column | str] = ("doc_id",),
+    seed: int = 0,
 ) -> DataFrame:
     """Add `shard`, from 0, and `slot`, the row's place in its shard, gapless from 0.
 

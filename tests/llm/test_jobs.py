@@ -3,9 +3,10 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from feedloom.duckdb_sql import statement
-from feedloom.llm import jobs
+from feedloom.llm import jobs, packing, sharding
 from feedloom.llm.identifiers import SEED_KINDS, seed_spans
 from tests.compare import assert_same_rows
 
@@ -29,6 +30,28 @@ def test_the_sample_has_no_contexts_to_learn_from_so_only_its_seeds_are_listed(s
         assert [row[f"n_{kind}"] for kind in SEED_KINDS] == [row.spans.count(kind) for kind in SEED_KINDS]
 
 
+@pytest.mark.parametrize(
+    ("job", "module", "operator", "payload"),
+    [
+        (jobs.shard_assignments, sharding, "assign_shards", "text"),
+        (jobs.packed_pieces, packing, "pack_pieces", "ids"),
+    ],
+)
+def test_checksums_are_of_what_the_operator_delivers(spark, tmp_path, monkeypatch, job, module, operator, payload):
+    place = getattr(module, operator)
+
+    def place_and_damage(rows, *arguments, **options):
+        """The damage is made up for the test."""
+        placed = place(rows, *arguments, **options)
+        assert payload in placed.columns
+        return placed.withColumn(payload, F.lit("damaged"))
+
+    monkeypatch.setattr(module, operator, place_and_damage)
+    docs = spark.createDataFrame([(1, "one two", "web"), (2, "three", "web")], ["doc_id", "text", "source"])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert [row[f"{payload}_crc32"] for row in job(spark, str(tmp_path)).collect()] == [zlib.crc32(b"damaged")] * 2
+
+
 def test_the_sample_is_dealt_into_equal_shards(spark, sample_dir, documents):
     rows = jobs.shard_assignments(spark, sample_dir).collect()
     encoded = ((row.doc_id, row.text.encode()) for row in documents.collect())
