@@ -6,6 +6,10 @@ them by Jensen-Shannon distance, which runs from 0 for equal shares to 1 for non
 shouting and number dumps are far off in characters; keyword lists, menus and text in another language are
 far off in words.
 
+A document without a reference of its own borrows the nearest one. If its language is not stated, it may be any
+of the fitted ones, and both histograms count. If it is stated but rare, only the characters do, because sound
+text lacks another language's common words too. Neither is blamed for a script that has no case.
+
 Short texts have noisy histograms. So a histogram with too few counts is not judged at all, and above that
 minimum the divergence that chance alone gives a sample of that size is not held against it.
 
@@ -27,6 +31,9 @@ from feedloom.runtime import write_out
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+# The places of lower-case and of caseless letters among the `CHARACTER_CLASSES`.
+_PLAIN_LETTERS = (0, 3)
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -62,12 +69,18 @@ def fit_references(
     All documents long enough to be judged count. Character shares are medians over documents, so junk does
     not move them while it is in the minority. Common words are the most frequent ones, ties going to
     the first in order; `word_shares` ends with the share of all other words. A null language, and one with
-    fewer than `min_documents` such documents, gets no reference.
+    fewer than `min_documents` such documents, gets no reference of its own. If that leaves none to borrow,
+    the only row has a null language and the character shares of the whole corpus.
     """
     texts = docs.select(F.col(language_column).cast("string"), text_or_empty(text_column)).toDF("language", "text")
-    texts = texts.where(F.col("language").isNotNull() & (F.length("text") >= rules.min_histogram_chars))
-    characters = _typical_characters(texts).where(F.col("n_documents") >= min_documents).drop("n_documents")
-    return write_out(characters.join(_common_words(texts, n_common_words), "language", "left"))
+    texts = texts.where(F.length("text") >= rules.min_histogram_chars)
+    stated = texts.where(F.col("language").isNotNull())
+    characters = _typical_characters(stated).where(F.col("n_documents") >= min_documents).drop("n_documents")
+    references = write_out(characters.join(_common_words(stated, n_common_words), "language", "left"))
+    if not references.isEmpty():
+        return references
+    pooled = _typical_characters(texts.withColumn("language", F.lit(None).cast("string"))).drop("n_documents")
+    return write_out(references.unionByName(pooled, allowMissingColumns=True))
 
 
 def judge_quality(
@@ -84,7 +97,8 @@ def judge_quality(
     true, if it fails none.
 
     A null text is empty, and so too short. Long texts are measured whole. A distance is null, and fails
-    nothing, if the histogram is too small or the language is null or has no reference. Rows are judged
+    nothing, if the histogram is too small. A row whose language is null or has no reference is judged against
+    the nearest one; a stated language borrows no common words, so its word distance is null. Rows are judged
     one by one, repeated ones too, and an empty table gives an empty one.
     """
     judged, verdict = _with_verdict(docs, references, text_column, language_column, rules)
@@ -120,31 +134,62 @@ def _with_verdict(
     """The rows with one more column, a struct of all results, and its name."""
     if references is None:
         references = fit_references(docs, text_column, language_column, rules=rules)
-    *working, verdict = spare_names(docs, "language", "reference", "counts", "characters", "words", "verdict")
-    language, reference, counts, characters, words = working
+    *working, verdict = spare_names(docs, "language", "reference", "fitted", "counts", "characters", "words", "verdict")
+    language, reference, fitted, counts, characters, words = working
     text, expected = text_or_empty(text_column), F.col(reference)
 
     packed = references.select("language", F.struct("char_shares", "common_words", "word_shares"))
+    packed = packed.toDF(language, reference)
     rows = docs.withColumn(language, F.col(language_column).cast("string"))
-    rows = lookup(rows, packed.toDF(language, reference), [language])
-    measures = {
-        counts: surface_counts(text),
-        characters: _compare(
-            character_counts(text), expected.char_shares, rules.min_histogram_chars, rules.max_char_distance
-        ),
-        words: _compare(
-            _word_counts(text, expected.common_words),
-            expected.word_shares,
-            rules.min_histogram_words,
-            rules.max_word_distance,
-        ),
-    }
+    rows = lookup(rows, packed.where(F.col(language).isNotNull()), [language])
+    # A single row, which holds one reference per language.
+    rows = rows.crossJoin(F.broadcast(packed.agg(F.collect_list(reference).alias(fitted))))
+    rows = rows.withColumn(reference, F.coalesce(expected, _nearest(text, F.col(language), F.col(fitted), rules)))
+    by_characters, by_words = _comparisons(text, character_counts(text), expected, rules)
+    measures = {counts: surface_counts(text), characters: by_characters, words: by_words}
     for name, measure in measures.items():
         rows = with_column_once(rows, name, measure)
     results = _verdict(F.col(counts), F.col(characters), F.col(words), rules)
     return rows.withColumn(verdict, results).drop(*working), verdict
 
 
+def _nearest(text: Column, language: Column, references: Column, rules: QualityRules) -> Column:
+    """That one of an array of references against which the text uses least of its allowance, as it is borrowed."""
+
+    def nearest_to(char_counts: Column) -> Column:
+        def borrowed(reference: Column) -> Column:
+            return F.struct(
+                _in_script_of(char_counts, reference.char_shares).alias("char_shares"),
+                *(F.when(language.isNull(), reference[name]).alias(name) for name in ("common_words", "word_shares")),
+            )
+
+        def tried(reference: Column) -> Column:
+            characters, words = _comparisons(text, char_counts, reference, rules)
+            used = F.zeroifnull(characters.used) + F.zeroifnull(words.used)
+            return F.struct(used.alias("used"), characters.distance.alias("distance"), reference.alias("reference"))
+
+        return F.array_min(F.transform(F.transform(references, borrowed), tried)).reference
+
+    return let(character_counts(text), nearest_to)
+
+
+def _in_script_of(char_counts: Column, char_shares: Column) -> Column:
+    """The shares, with those of lower-case and of caseless letters divided between the two as they are counted."""
+    per_letter = F.try_divide(sum(char_shares[i] for i in _PLAIN_LETTERS), sum(char_counts[i] for i in _PLAIN_LETTERS))
+    return F.transform(
+        char_shares, lambda share, i: F.coalesce(F.when(i.isin(*_PLAIN_LETTERS), char_counts[i] * per_letter), share)
+    )
+
+
+def _comparisons(text: Column, char_counts: Column, reference: Column, rules: QualityRules) -> tuple[Column, Column]:
+    """What `_compare` makes of the characters and of the words."""
+    word_counts = _word_counts(text, reference.common_words)
+    return (
+        _compare(char_counts, reference.char_shares, rules.min_histogram_chars, rules.max_char_distance),
+        _compare(word_counts, reference.word_shares, rules.min_histogram_words, rules.max_word_distance),
+    )
+
+
 def _verdict(counts: Column, characters: Column, words: Column, rules: QualityRules) -> Column:
     too_short = counts.n_words < rules.min_words
     repetitive = 100 * counts.n_repeat_words > rules.max_repeat_percent * counts.n_words

@@ -76,6 +76,30 @@ def test_each_kind_of_junk_fails_its_rule(spark, references):
     assert kept.columns == docs.columns and kept.count() == sum(row.kept for row in rows)
 
 
+def test_rows_without_a_reference_borrow_the_nearest(spark, references):
+    """The junk, and the text in Hebrew letters, are made up for the test."""
+    clean, german = prose(100, 200), prose(104, 200, "de")
+    caseless = re.sub("[a-z]", lambda letter: chr(0x5D0 + ord(letter[0]) - ord("a")), clean.lower())
+    keywords = " ".join(word for word in clean.split() if len(word) > 5)
+    junk = (clean.upper(), clean.replace(" ", "$$$ "))
+    reasons = {
+        **{(text, language): "characters" for text in junk for language in (None, "rare")},
+        **{(german, language): None for language in (None, "rare", "de")},
+        (keywords, None): "words",
+        (caseless, "rare"): None,
+    }
+    rows = {(row.text, row.lang): row for row in judge_quality(table(spark, reasons, SCHEMA), references).collect()}
+    assert [rows[key].reason for key in reasons] == [*reasons.values()]
+    assert rows[german, None].word_distance == rows[german, "de"].word_distance
+
+
+def test_without_any_fitted_language_the_whole_corpus_is_the_reference(spark):
+    """The shouting is made up for the test."""
+    sound = [(prose(n, 200), f"rare-{n}" if n % 2 else None) for n in range(8)]
+    shouted = [(prose(9, 200).upper(), language) for language in (None, "rare-1")]
+    assert set(drop_low_quality(table(spark, [*sound, *shouted], SCHEMA)).collect()) == set(sound)
+
+
 def test_references_describe_the_language_and_not_its_junk(references):
     found = {row.language: row for row in references.collect()}
     assert {language: set(row.common_words) for language, row in found.items()} == {
