@@ -15,6 +15,7 @@ which the patterns have found something is shuffled to meet its spans.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -44,9 +45,12 @@ class Bootstrap:
     of that kind, 1 for a seed. Doubt is `prior_doubt`, plus `conflict_weight` times the scores of its instances of
     other kinds, plus `unknown_weight` for each unknown one. With these values it takes nine seeds to vouch for
     one unknown instance, and a pattern never vouches for more unknown instances than it has known ones.
+
+    The passes go on until no trusted pattern has an unknown instance, unless `iterations` asks for fewer. Each
+    pass labels at least one instance for good, so they end.
     """
 
-    iterations: int = 3
+    iterations: int | None = None
     min_confidence: float = 0.8
     prior_doubt: float = 2.0
     conflict_weight: float = 2.0
@@ -131,7 +135,7 @@ def score_instances(edges: DataFrame, seeds: DataFrame, bootstrap: Bootstrap = D
     combined before its shuffle, so a pattern with billions of instances is never gathered in one task.
     """
     scored = write_out(seeds.groupBy("instance").agg(F.max("kind").alias("kind"), F.lit(1.0).alias("score")))
-    for _ in range(bootstrap.iterations):
+    for _ in islice(count(), bootstrap.iterations):
         labelled = lookup(edges, scored, ["instance"])
         trusted = write_out(_trusted_patterns(labelled, bootstrap))
         if trusted.isEmpty():

@@ -70,6 +70,19 @@ def test_patterns_lead_to_identifiers_that_no_expression_describes(spark):
     assert found_in(spark, texts, bootstrap=Bootstrap(iterations=1))[far] == []
 
 
+def test_a_chain_of_patterns_is_followed_to_its_end(spark):
+    texts, numbers = [], [f"+44 20 7946 {n:04}" for n in range(100)]
+    for step, (cue, size) in enumerate({"ring": 70, "dial": 45, "fax": 27, "mobile": 13, "pager": 1}.items()):
+        further = [f"0113-496-{step}{n:03}" for n in range(size)]
+        texts += [f"{cue} {cue} {number} {cue} {cue}" for number in (*numbers, *further)]
+        numbers = further
+    harmless = "Invoice 020 7946 9999 is due"
+
+    rows = redact_personal_data(table(spark, enumerate([*texts, harmless]))).collect()
+    assert len(rows) == len(texts) + 1
+    assert [row.text for row in rows if "[PHONE]" not in row.text] == [harmless]
+
+
 def test_copies_and_mixed_company_give_a_pattern_no_weight(spark):
     copies = [f"{n} write to jo@example.com" for n in range(50)]
     mixed = [f"see also {value}" for n in range(40) for value in (f"u{n}@example.com", f"192.0.2.{n}")]
