@@ -37,7 +37,7 @@ def full_load(landing: Landing, warehouse: Warehouse, strict: bool = False) -> N
     stop, run the load again.
     """
     warehouse.reset(["bronze"])
-    load_bronze(landing, warehouse)
+    load_bronze(landing.in_place(), warehouse)
     if strict:
         validation.require_none(silver.type_violations(BronzeData(warehouse)))
     _write_silver(warehouse, silver.rebuild_fact)

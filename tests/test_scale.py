@@ -6,16 +6,17 @@ from unittest import mock
 import pytest
 
 from feedloom.catalog import JOBS
-from feedloom.feeds import A_TRANSACTIONS
+from feedloom.feeds import A_ORDERS, A_TRANSACTIONS
 from feedloom.functions.json_text import SAFE_BYTES
 from feedloom.operators.joins import lookup
+from feedloom.plans import bronze, medallion
 from feedloom.plans.dataset import BronzeData
 from feedloom.plans.jobs import MID_YEAR
 from feedloom.runtime import checkpoint_folder
 from feedloom.sources.landing import Landing
 from feedloom.storage.warehouse import Warehouse
-from tests.compare import final_plan
-from tests.deliveries import at, drop_file
+from tests.compare import assert_same_rows, final_plan
+from tests.deliveries import at, csv_file, drop_file, land, raw_rows, xml_file, xml_record
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +54,41 @@ def test_a_stored_fact_is_read_again_rather_than_copied(spark, loaded, name):
     assert not checkpoint.called and not persist.called
 
 
+@pytest.mark.parametrize("is_rerun", [False, True])
+def test_a_full_load_broadcasts_no_table_however_small_its_files(spark, tmp_path, warehouse, is_rerun):
+    file = csv_file(A_ORDERS, "1.csv", "2024-03-01", "O-1,from file", "O-2,from file")
+    given = raw_rows(file[0], "2024-03-01", ("O-1", "handed over", None, None, None))
+    landing = Landing(spark, land(tmp_path / "landing", {"csv_files": [file], A_ORDERS.table: given * 2}))
+    if is_rerun:
+        medallion.full_load(landing, warehouse)
+    frames = type(spark.range(0))
+
+    with mock.patch.object(frames, "join", autospec=True, side_effect=frames.join) as join:
+        medallion.full_load(landing, warehouse)
+
+    joins = [frames.join(*call.args, **call.kwargs) for call in join.call_args_list]
+    assert joins and not any("Broadcast" in rows._jdf.queryExecution().sparkPlan().toString() for rows in joins)
+    loaded = warehouse.raw_rows(A_ORDERS).read().select("order_id", "customer_id")
+    assert_same_rows(loaded, [("O-1", "handed over"), ("O-2", "from file")])
+
+
+@pytest.mark.parametrize("is_lopsided", [False, True])
+def test_a_full_load_shuffles_texts_only_if_one_file_of_their_table_holds_too_many(
+    spark, tmp_path, warehouse, is_lopsided
+):
+    sizes = [2000 if is_lopsided else 1, *[1] * 2 * spark.sparkContext.defaultParallelism]
+    for part, size in enumerate(sizes):
+        files = [xml_file(f"{part}-{n}.xml", "2024-03-01", xml_record(f"T-{part}-{n}")) for n in range(size)]
+        landing_dir = land(tmp_path / "landing", {"xml_files": files})
+
+    with mock.patch.object(bronze, "cached", wraps=bronze.cached) as cached:
+        medallion.full_load(Landing(spark, landing_dir), warehouse)
+
+    (records,) = (call.args[0] for call in cached.call_args_list if "root_tag" in call.args[0].columns)
+    assert ("Repartition" in records._jdf.queryExecution().analyzed().toString()) == is_lopsided
+    assert warehouse.fact.read().count() == sum(sizes)
+
+
 def test_a_time_limit_on_landed_files_reaches_the_scan(spark, awkward_dir):
     files = Landing(spark, awkward_dir).before(MID_YEAR).files(A_TRANSACTIONS.file_format)
     assert "LessThan(landed_at,2024-07-01T00:00)" in final_plan(files)
