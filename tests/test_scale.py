@@ -72,6 +72,19 @@ def test_a_full_load_broadcasts_no_table_however_small_its_files(spark, tmp_path
     assert_same_rows(loaded, [("O-1", "handed over"), ("O-2", "from file")])
 
 
+def test_a_full_load_finds_its_bulk_files_without_broadcasting_the_ledger(spark, tmp_path, warehouse):
+    drop_file(tmp_path, "landing/xml/1.xml", xml_record("T-1"))
+    drop_file(tmp_path, "landing/bulk_xml/2.xml", xml_record("T-2"))
+
+    with mock.patch.object(bronze, "materialize", wraps=bronze.materialize) as materialize:
+        medallion.full_load(Landing(spark, str(tmp_path / "landing")), warehouse)
+
+    (new_files,) = (call.args[0] for call in materialize.call_args_list)
+    plan = new_files._jdf.queryExecution().sparkPlan().toString()
+    assert "LeftAnti" in plan and "Broadcast" not in plan
+    assert_same_rows(warehouse.fact.read().select("transaction_id"), [("T-1",), ("T-2",)])
+
+
 @pytest.mark.parametrize("is_lopsided", [False, True])
 def test_a_full_load_shuffles_texts_only_if_one_file_of_their_table_holds_too_many(
     spark, tmp_path, warehouse, is_lopsided
